@@ -1,0 +1,140 @@
+"""Writing streams to stored tables, and running them.
+
+A streaming job is a function that returns a `DataStreamWriter`. Its checkpoint lies with its target table, so
+starting it again, in any session, carries on where it stopped.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from galley.operators.ordering import last_per_key
+from galley.sources.warehouse import Layer, Table
+
+BATCH_ID = "batch_id"
+
+# No job here drops late rows, so state never expires and must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def catch_up(*jobs: DataStreamWriter) -> None:
+    """Run the jobs side by side until they have taken in everything that has arrived."""
+    queries = []
+    try:
+        for job in jobs:
+            queries.append(job.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def follow(job: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
+    """Start a job that keeps running and looks for new input at that interval."""
+    return job.trigger(processingTime=interval).start()
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose RocksDB for streaming state, unless the session has made its own choice."""
+    for key, value in _STATE_ON_DISK.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def append_stream(stream: DataFrame, target: Table) -> DataStreamWriter:
+    """Append each row to the table exactly once, across restarts."""
+    location = target.create_if_absent(stream.schema)
+    return stream.writeStream.format("parquet").options(path=location, checkpointLocation=target.stream_checkpoint)
+
+
+def each_batch(stream: DataFrame, target: Table, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call `handle` with each batch and its id. The last batch comes again after a failure."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.stream_checkpoint)
+
+
+def write_batch(target: Table, rows: DataFrame, batch_id: int) -> None:
+    """Store a batch as its own partition, so that a replay replaces it rather than repeats it."""
+    target.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), [BATCH_ID])
+
+
+def prepare_for_batches(target: Table, like: DataFrame) -> None:
+    """Create the table that `write_batch` will fill, so that it can be read even if no batch ever comes."""
+    target.create_if_absent(like.withColumn(BATCH_ID, F.lit(0).cast("bigint")).schema, [BATCH_ID])
+
+
+class KeyedTable:
+    """A stored table with one row per key, which a stream upserts into after each batch.
+
+    Rewriting a Parquet table for every batch would make each batch cost as much as the table. Instead a batch
+    adds its changed rows to the table `<name>_rows`, and the view `<name>` shows the last row of each key by
+    `sequence`, unless `deleted` is true of it. Every `compact_after` batches the superseded rows are dropped.
+    """
+
+    def __init__(
+        self,
+        layer: Layer,
+        name: str,
+        keys: Sequence[str],
+        sequence: Sequence[str] = (BATCH_ID,),
+        deleted: str = "false",
+        compact_after: int = 50,
+    ):
+        self.rows = layer.table(f"{name}_rows")
+        self.catalog_name = f"{layer.database}.{name}"
+        self.keys = list(keys)
+        self.sequence = list(sequence)
+        self.deleted = deleted
+        self.compact_after = compact_after
+
+    def prepare(self, like: DataFrame) -> None:
+        """Create the table with the columns of `like` if it is absent, and put it and its view in the catalog."""
+        if self.rows.exists():
+            self.rows.register()
+        else:
+            prepare_for_batches(self.rows, like)
+        newest_first = ", ".join(f"{name} DESC" for name in self.sequence)
+        self.rows.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.catalog_name} AS
+            SELECT * EXCEPT ({BATCH_ID}, age) FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {newest_first}) AS age
+                FROM {self.rows.catalog_name}
+            ) WHERE age = 1 AND NOT ({self.deleted})"""
+        )
+
+    def start_from(self, initial: DataFrame) -> None:
+        """Create the table with these rows, unless it exists."""
+        if not self.rows.exists():
+            write_batch(self.rows, initial, -1)
+        self.prepare(initial)
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that a batch changed, at most one per key."""
+        if len(self._batches(before=batch_id)) > self.compact_after:
+            survivors = self._newest(before=batch_id).withColumn(BATCH_ID, F.lit(batch_id - 1).cast("bigint"))
+            self.rows.replace(survivors, [BATCH_ID])
+        write_batch(self.rows, changed, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current when the batch `before` began."""
+        return self._newest(before).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
+
+    def _batches(self, before: int | None) -> list[int]:
+        return [batch for batch in map(int, self.rows.partition_values()) if before is None or batch < before]
+
+    def _newest(self, before: int | None) -> DataFrame:
+        batches = self._batches(before)
+        rows = self.rows.read().filter(F.col(BATCH_ID) <= max(batches, default=-1))
+        return last_per_key(rows, self.keys, self.sequence) if len(batches) > 1 else rows
+
+
+def upsert_stream(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
+    keep_state_on_disk(aggregate.sparkSession)
+    target.prepare(aggregate)
+    return each_batch(aggregate, target.rows, target.upsert).outputMode("update")
