@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from galley.operators.columns import LOAD_COLUMNS
 from galley.operators.ordering import last_per_key
 
-# Operations that say what a row is after the change. An `update_before` image only repeats the past.
-EFFECTIVE_OPERATIONS = ("insert", "update", "update_after", "delete")
+# Operations of a change log that say what a row is afterwards. An `update_before` image only repeats the past.
+EFFECTIVE_OPERATIONS = ("insert", "update_after", "delete")
 IS_DELETE = "operation <=> 'delete'"
 
 
@@ -69,8 +69,8 @@ def net_changes(
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
-    """The target after a complete change feed: the last change of a key wins, and a delete removes the row."""
-    winners = net_changes(changes, keys, sequence)
+    """The target after a change log or captured changes: a key's last change wins, and a delete removes the row."""
+    winners = net_changes(changes, keys, sequence, (*EFFECTIVE_OPERATIONS, "update"))
     return unmatched(target, winners, keys).unionByName(winners.filter(f"NOT {IS_DELETE}").select(*target.columns))
 
 

@@ -21,10 +21,12 @@ class ParquetFolder:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.location(spec))
 
-    def read_stream(self, spec: TableSpec, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def read_stream(self, spec: TableSpec, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The table's files as a stream; with no limit, each batch takes all that have arrived."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         # A file stream refuses a path that is a single file, but accepts a pattern that matches one.
         pattern = self.location(spec).removesuffix("parquet") + "{parquet}"
-        return self.spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(spec.ddl).options(**limit).parquet(pattern)
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """Shuffle a table's rows over all cores ahead of costly parsing, but only if it has too few splits."""

@@ -120,16 +120,21 @@ class KeyedTable:
             self.rows.replace(survivors, [BATCH_ID])
         write_batch(self.rows, changed, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current when the batch `before` began."""
-        return self._newest(before).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current when the batch `before` began.
+
+        `among` holds values of some key columns, and narrows the read to them before any row is compared.
+        """
+        return self._newest(before, among).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
 
     def _batches(self, before: int | None) -> list[int]:
         return [batch for batch in map(int, self.rows.partition_values()) if before is None or batch < before]
 
-    def _newest(self, before: int | None) -> DataFrame:
+    def _newest(self, before: int | None, among: DataFrame | None = None) -> DataFrame:
         batches = self._batches(before)
         rows = self.rows.read().filter(F.col(BATCH_ID) <= max(batches, default=-1))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
         return last_per_key(rows, self.keys, self.sequence) if len(batches) > 1 else rows
 
 
