@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def churn_examples(order_days: DataFrame, as_of: list[date], horizon_days: int)
     examples = seen.groupBy("customer_id", "as_of").agg(
         features.alias("features"), visits.alias("visits"), (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned")
     )
-    return examples.filter("visits > 0").withColumn("features", array_to_vector("features"))
+    return examples.filter("visits > 0")
 
 
 def predict_customer_churn(orders: DataFrame, as_of: date, horizon_days: int = 30, periods: int = 2) -> DataFrame:
@@ -62,8 +62,10 @@ def predict_customer_churn(orders: DataFrame, as_of: date, horizon_days: int = 3
     rate = past.agg(F.avg(F.col("churned").cast("int"))).head()[0]
     if rate in (None, 0, 1):
         return present.select("customer_id", F.lit(0.5 if rate is None else rate).alias("churn_probability"), "churned")
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(past.withColumn("label", F.col("churned").cast("int")))
-    return model.transform(present).select("customer_id", vector_to_array("probability")[1].alias("churn_probability"), "churned")
+    labelled = past.select(array_to_vector("features").alias("features"), F.col("churned").cast("int").alias("label"))
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
+    log_odds = sum((F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.tolist())), model.intercept)
+    return present.select("customer_id", (1 / (1 + F.exp(-log_odds))).alias("churn_probability"), "churned")
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

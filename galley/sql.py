@@ -10,6 +10,10 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, complete with everything that it uses."""
     return expand(_text(name))

@@ -5,6 +5,8 @@ import pytest
 
 from galley.session import build_session
 from galley.sources.warehouse import Warehouse
+from tests.awkward_chain import awkward_tables
+from tests.building import deliver
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,11 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
