@@ -35,6 +35,7 @@ def field_types(text: Column) -> Column:
         kind = F.when(entry["value"].isNull(), "null")
         for first, name in _TYPE_BY_FIRST_CHARACTER.items():
             kind = kind.when(entry["value"].startswith(first), name)
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), kind.otherwise("number").alias("json_type"))
+        unmarked_name = F.substr(entry["key"], F.lit(2))
+        return F.struct(unmarked_name.alias("field_name"), kind.otherwise("number").alias("json_type"))
 
     return F.transform(F.map_entries(parse_whole(marked, "map<string, string>")), describe)

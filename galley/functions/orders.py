@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from galley.functions.json_text import parse_whole, struct_of
-from galley.functions.money import to_money
+from galley.functions.money import as_total, to_money
 from galley.schemas import ORDER_LINE_FIELDS
 
 # Each sales channel with the values of order_type that mean it.
@@ -46,6 +46,11 @@ def item_names(items: Column) -> Column:
     return F.array_compact(parse_items(items, fields=["name"])["name"])
 
 
+def line_total(lines: Column) -> Column:
+    """The sum of the subtotals in an array of parsed lines; 0 if it is empty."""
+    return F.aggregate(lines, as_total(F.lit(0)), lambda total, line: as_total(total + as_total(line["subtotal"])))
+
+
 def channel(order_type: Column) -> Column:
     """dine_in, takeaway or delivery; `other` for any other order type, null included."""
     known = (F.when(order_type.isin(*spellings), name) for name, spellings in CHANNELS.items())

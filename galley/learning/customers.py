@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.reports.customers import rfm_measures
 from galley.session import checkpoint, concurrently
 
@@ -45,7 +45,9 @@ def churn_examples(order_days: DataFrame, as_of: list[date], horizon_days: int)
     counts = (F.count_if(age.between(1, days)) for days in (horizon_days, 3 * horizon_days))
     features = F.array(*map(F.log1p, (recency, tenure, visits, missed_visits, *counts)))
     examples = seen.groupBy("customer_id", "as_of").agg(
-        features.alias("features"), visits.alias("visits"), (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned")
+        features.alias("features"),
+        visits.alias("visits"),
+        (F.count_if(age.between(1 - horizon_days, 0)) == 0).alias("churned"),
     )
     return examples.filter("visits > 0")
 
@@ -64,15 +66,16 @@ def predict_customer_churn(orders: DataFrame, as_of: date, horizon_days: int = 3
         return present.select("customer_id", F.lit(0.5 if rate is None else rate).alias("churn_probability"), "churned")
     labelled = past.select(array_to_vector("features").alias("features"), F.col("churned").cast("int").alias("label"))
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(labelled)
-    log_odds = sum((F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.tolist())), model.intercept)
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.tolist()))
+    log_odds = sum(terms, model.intercept)
     return present.select("customer_id", (1 / (1 + F.exp(-log_odds))).alias("churn_probability"), "churned")
 
 
 def run_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers with similar recency, frequency and spend."""
-    return customer_segments(ChainData(spark, data_dir).fact_orders())
+    return customer_segments(open_chain(spark, data_dir).fact_orders())
 
 
 def run_predict_customer_churn(spark: SparkSession, data_dir: str, as_of: date = CHURN_AS_OF) -> DataFrame:
     """Each customer's chance of not ordering in the next thirty days."""
-    return predict_customer_churn(ChainData(spark, data_dir).fact_orders(), as_of)
+    return predict_customer_churn(open_chain(spark, data_dir).fact_orders(), as_of)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galley.functions.money import as_total, money_sum
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.schemas import RESTAURANTS
 from galley.session import checkpoint
 
@@ -32,8 +32,10 @@ def weekday_forecasts(daily: DataFrame, start: date, history_weeks: int = 26, ha
     # The calendar runs a week past the history, with no weight, so that every weekday occurs even for a new branch.
     days = branches.withColumn("order_date", F.explode(F.sequence("first_day", F.lit(start + timedelta(days=6)))))
     age = F.datediff(F.lit(start), "order_date")
-    weight, order_rows = F.when(age > 0, F.pow(0.5, age / half_life_days)).otherwise(0), F.coalesce("order_rows", F.lit(0))
-    weekdays = days.join(past, ["restaurant_id", "order_date"], "left").groupBy("restaurant_id", "order_value", F.weekday("order_date").alias("weekday")).agg(
+    weight = F.when(age > 0, F.pow(0.5, age / half_life_days)).otherwise(0)
+    order_rows = F.coalesce("order_rows", F.lit(0))
+    calendar = days.join(past, ["restaurant_id", "order_date"], "left").withColumn("weekday", F.weekday("order_date"))
+    weekdays = calendar.groupBy("restaurant_id", "order_value", "weekday").agg(
         F.count_if(age > 0).alias("days"),
         F.sum(order_rows).alias("orders"),
         F.sum(weight).alias("weight"),
@@ -51,7 +53,9 @@ def weekday_forecasts(daily: DataFrame, start: date, history_weeks: int = 26, ha
 def forecast_restaurant_revenue(restaurants: DataFrame, orders: DataFrame, start: date, days: int = 14) -> DataFrame:
     """A forecast for every restaurant and each of the `days` from `start`, beside the revenue seen there so far."""
     daily = checkpoint(
-        orders.groupBy("restaurant_id", "order_date").agg(F.count("*").alias("order_rows"), money_sum("total_amount").alias("revenue"))
+        orders.groupBy("restaurant_id", "order_date").agg(
+            F.count("*").alias("order_rows"), money_sum("total_amount").alias("revenue")
+        )
     )
     dates = F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1))))
     return (
@@ -70,5 +74,5 @@ def forecast_restaurant_revenue(restaurants: DataFrame, orders: DataFrame, start
 
 def run_forecast_restaurant_revenue(spark: SparkSession, data_dir: str, start: date = FORECAST_FROM) -> DataFrame:
     """Each restaurant's daily revenue for the next fourteen days."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return forecast_restaurant_revenue(data.read(RESTAURANTS), data.fact_orders(), start)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.reports.baskets import baskets
 from galley.session import checkpoint
 
@@ -24,11 +24,12 @@ def taste_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
     That is a unit vector, so the walk-in account weighs no more than anyone else.
     """
     purchases = orders.select("order_id", "customer_id").distinct().join(baskets(lines), "order_id")
-    counts = purchases.select("customer_id", F.explode("dishes").alias("item_id")).groupBy("customer_id", "item_id").count()
+    counts = purchases.withColumn("item_id", F.explode("dishes")).groupBy("customer_id", "item_id").count()
     bought = counts.groupBy("customer_id").agg(
         F.map_from_entries(F.collect_list(F.struct("item_id", "count"))).alias("counts"), F.sum("count").alias("total")
     )
-    return bought.select("customer_id", F.transform_values("counts", lambda _, count: F.sqrt(count / F.col("total"))).alias("liking"))
+    liking = F.transform_values("counts", lambda _, count: F.sqrt(count / F.col("total")))
+    return bought.select("customer_id", liking.alias("liking"))
 
 
 def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes: int = 16) -> DataFrame:
@@ -52,9 +53,11 @@ def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes
         .join(grouped.groupBy("taste").count(), "taste")
         .select("taste", "item_id", (F.col("liking") / (F.col("count") + 1)).alias("score"))
     )
-    rankings = scores.groupBy("taste").agg(F.sort_array(F.collect_list(F.struct("score", "item_id")), asc=False).alias("ranking"))
+    best_first = F.sort_array(F.collect_list(F.struct("score", "item_id")), asc=False)
+    rankings = scores.groupBy("taste").agg(best_first.alias("ranking"))
     untried = F.filter("ranking", lambda dish: ~F.array_contains(F.map_keys("liking"), dish["item_id"]))
-    chosen = grouped.join(rankings, "taste").select("customer_id", F.posexplode(F.slice(untried, 1, picks)).alias("place", "dish"))
+    picked = F.posexplode(F.slice(untried, 1, picks)).alias("place", "dish")
+    chosen = grouped.join(rankings, "taste").select("customer_id", picked)
     return chosen.selectExpr("customer_id", "place + 1 AS pick_rank", "dish.item_id", "dish.score")
 
 
@@ -68,5 +71,5 @@ def _with_taste_group(profiles: DataFrame, dishes: list[str], tastes: int) -> Da
 
 def run_recommend_dishes(spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE) -> DataFrame:
     """Five dishes that each customer has not tried yet."""
-    orders, lines = ChainData(spark, data_dir).order_facts()
+    orders, lines = open_chain(spark, data_dir).order_facts()
     return recommend_dishes(orders, lines.filter(F.col("order_date") < learn_before))

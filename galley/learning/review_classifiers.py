@@ -9,9 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.functions.text import words
+from galley.functions.text import word_pairs, words
 from galley.operators.columns import evaluate_once
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.schemas import ISSUES, REVIEWS, SENTIMENTS
 from galley.session import checkpoint, concurrently, literal_rows
 from galley.sources.versions import VersionedFolder
@@ -26,9 +26,10 @@ ISSUE_THRESHOLD = 0.35
 
 def with_text_features(reviews: DataFrame, size: int = HASHED_TERMS) -> DataFrame:
     """Add `features`: which words and pairs of neighbouring words `review_text` has. The pairs catch negation."""
-    pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
-    terms = evaluate_once(reviews, "words", words(F.col("review_text"))).withColumn("terms", F.expr(f"words || {pairs}"))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True).transform(terms).drop("words", "terms")
+    worded = evaluate_once(reviews, "words", words(F.col("review_text")))
+    terms = worded.withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
+    return hashing.transform(terms).drop("words", "terms")
 
 
 def train_sentiment_model(labelled: DataFrame, store: VersionedFolder) -> None:
@@ -42,21 +43,27 @@ def classify_sentiment(reviews: DataFrame, store: VersionedFolder) -> DataFrame:
     """The most likely sentiment of each review under the stored model, and its probability."""
     scored = _probabilities(reviews, store, ["sentiment"]).withColumn("confidence", F.array_max("sentiment"))
     best = F.array_position("sentiment", F.col("confidence")).cast("int")
-    return scored.select("review_id", F.element_at(F.lit(list(SENTIMENTS)), best).alias("predicted_sentiment"), "confidence")
+    sentiment = F.element_at(F.lit(list(SENTIMENTS)), best)
+    return scored.select("review_id", sentiment.alias("predicted_sentiment"), "confidence")
 
 
 def train_issue_models(labelled: DataFrame, store: VersionedFolder) -> None:
     """Fit one model per issue, each on the rows whose flag is known, and store the four as one version."""
     flags = (F.col(f"issue_{issue}").cast("int").alias(issue) for issue in ISSUES)
     examples = _examples(labelled.select("review_text", *flags), classes=2)
-    store.publish(lambda folder: concurrently(store.spark, (partial(_fit, examples, issue, folder) for issue in ISSUES)))
+
+    def fit_all(folder: str) -> None:
+        concurrently(store.spark, (partial(_fit, examples, issue, folder) for issue in ISSUES))
+
+    store.publish(fit_all)
 
 
 def tag_issues(reviews: DataFrame, store: VersionedFolder, threshold: float = ISSUE_THRESHOLD) -> DataFrame:
     """One row per review and issue, with the stored model's probability of a complaint."""
     scored = _probabilities(reviews, store, list(ISSUES)).unpivot("review_id", list(ISSUES), "issue", "classes")
     probability = F.col("classes")[1]
-    return scored.select("review_id", "issue", probability.alias("probability"), (probability >= threshold).alias("flagged"))
+    flagged = probability >= threshold
+    return scored.select("review_id", "issue", probability.alias("probability"), flagged.alias("flagged"))
 
 
 def _examples(labelled: DataFrame, classes: int) -> DataFrame:
@@ -75,14 +82,18 @@ def _fit(examples: DataFrame, label: str, folder: str) -> None:
 
 def _probabilities(reviews: DataFrame, store: VersionedFolder, labels: list[str]) -> DataFrame:
     """Each review's id and, for each stored model, an array of class probabilities."""
-    models = concurrently(store.spark, (partial(LogisticRegressionModel.load, f"{store.current()}/{label}") for label in labels))
+    folder = store.current()
+    if folder is None:
+        raise FileNotFoundError(f"No model has been stored in {store.path}")
+    models = concurrently(store.spark, (partial(LogisticRegressionModel.load, f"{folder}/{label}") for label in labels))
     scored = with_text_features(reviews.select("review_id", "review_text"), models[0].numFeatures)
     for label, model in zip(labels, models):
         scored = model.setProbabilityCol(label).setRawPredictionCol("").setPredictionCol("").transform(scored)
     return scored.select("review_id", *(vector_to_array(label).alias(label) for label in labels))
 
 
-def _past_and_new(data: ChainData, learn_before: datetime) -> tuple[DataFrame, DataFrame]:
+def _past_and_new(spark: SparkSession, data_dir: str, learn_before: datetime) -> tuple[DataFrame, DataFrame]:
+    data = open_chain(spark, data_dir)
     is_past = F.coalesce(F.col("review_timestamp") < learn_before, F.lit(False))
     return data.fact_reviews().filter(is_past), data.read(REVIEWS).filter(~is_past).dropna(subset="review_text")
 
@@ -92,7 +103,7 @@ def run_learn_review_sentiment(
 ) -> DataFrame:
     """Learn sentiment from the replies to earlier reviews, and classify the later ones with the stored model."""
     store = (warehouse or Warehouse.scratch(spark)).artifact("sentiment_model")
-    past, new = _past_and_new(ChainData(spark, data_dir), learn_before)
+    past, new = _past_and_new(spark, data_dir, learn_before)
     train_sentiment_model(past, store)
     return classify_sentiment(new, store)
 
@@ -102,6 +113,6 @@ def run_learn_review_issues(
 ) -> DataFrame:
     """Learn the four complaint flags from the replies to earlier reviews, and tag the later ones."""
     store = (warehouse or Warehouse.scratch(spark)).artifact("issue_models")
-    past, new = _past_and_new(ChainData(spark, data_dir), learn_before)
+    past, new = _past_and_new(spark, data_dir, learn_before)
     train_issue_models(past, store)
     return tag_issues(new, store)

@@ -4,26 +4,39 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from galley.functions.text import sentences, words
+from galley.functions.text import sentences, word_pairs, words
+from galley.operators.columns import evaluate_once
 from galley.operators.ordering import first_per_key
-from galley.plans.chain_data import ChainData
+from galley.operators.skew import salted_join
+from galley.plans.chain_data import open_chain
 from galley.schemas import ISSUE_FLAGS, ISSUES
 from galley.session import checkpoint
 
 NO_THEME = "(other)"
+TYPICAL_WORDS = 5
 
-# The log-likelihood ratio from which a word's preference for negative reviews is significant at the 1% level.
-_SIGNIFICANT = 6.63
+# The log-likelihood ratio from which a term's preference for negative reviews is significant at the 0.1% level.
+_SIGNIFICANT = 10.83
+_SENTENCE = ["review_id", "place"]
 
 
-def complaint_words(reviews: DataFrame, min_reviews: int = 3, min_ratio: float = 2.0) -> DataFrame:
-    """Words that negative reviews use at least `min_ratio` times as often as others do, with their `keyness`.
+def split_sentences(reviews: DataFrame) -> DataFrame:
+    """One row per sentence, its `quote`, with its content `words` in order."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    is_content = F.expr(f"filter(words, word -> word NOT IN ({', '.join(map(repr, stop_words))}))")
+    each_sentence = F.posexplode(sentences(F.col("review_text"))).alias("place", "quote")
+    quotes = reviews.select("review_id", "is_negative", each_sentence)
+    return evaluate_once(quotes, "words", words(F.col("quote"))).withColumn("words", is_content)
+
+
+def complaint_terms(quotes: DataFrame, min_ratio: float = 2.0) -> DataFrame:
+    """Words and word pairs that negative reviews use at least `min_ratio` times as often as others, with `keyness`.
 
     This leaves out small talk and dish names. Keyness is the log-likelihood ratio of Dunning, "Accurate Methods
     for the Statistics of Surprise and Coincidence" (1993).
     """
     sides = (F.count_if("is_negative").alias("negative"), F.count_if(~F.col("is_negative")).alias("other"))
-    sizes = reviews.agg(*sides).head()
+    sizes = quotes.agg(*sides).head()
     negative_share = (sizes.negative + 1) / (sizes.negative + sizes.other + 2)
     negative, other = F.col("negative"), F.col("other")
 
@@ -31,52 +44,81 @@ def complaint_words(reviews: DataFrame, min_reviews: int = 3, min_ratio: float =
         return F.coalesce(2 * seen * F.log(seen / ((negative + other) * share)), F.lit(0.0))
 
     return (
-        reviews.select("is_negative", F.explode(_content_words("review_text")).alias("word"))
-        .groupBy("word")
+        quotes.select("is_negative", _terms())
+        .groupBy("term")
         .agg(*sides)
-        .filter((negative >= min_reviews) & (negative / negative_share >= min_ratio * other / (1 - negative_share)))
-        .select("word", (evidence(negative, negative_share) + evidence(other, 1 - negative_share)).alias("keyness"))
+        .filter(negative / negative_share >= min_ratio * other / (1 - negative_share))
+        .select("term", (evidence(negative, negative_share) + evidence(other, 1 - negative_share)).alias("keyness"))
         .filter(F.col("keyness") >= _SIGNIFICANT)
     )
 
 
-def discover_complaint_themes(reviews: DataFrame, typical_words: int = 5, issue_overlap: float = 0.8) -> DataFrame:
-    """One row per theme and negative review in it, from rows of the review fact.
+def find_themes(quotes: DataFrame, count: int, min_sentences: int) -> DataFrame:
+    """The `count` largest themes, each with its `size` and its `typical` words, the most frequent first.
 
-    Each sentence of a negative review goes to the theme of its strongest complaint word, so a review can be in
-    several; one without such words is in the theme `(other)`. A theme has a `fixed_issue` if that flag is set on
-    `issue_overlap` of its reviews. The themes without one are what the four flags miss.
+    A sentence votes for its most telling complaint term, a pair before a single word. A word is typical of a theme
+    if half of the theme's sentences have it, which leaves out misspellings and the dishes that happen to be named.
     """
-    reviews = checkpoint(reviews.select("review_id", "review_text", (F.col("sentiment") == "negative").alias("is_negative"), *ISSUE_FLAGS))
-    negative = reviews.filter("is_negative")
-    mentions = (
-        negative.select("review_id", F.posexplode(sentences(F.col("review_text"))).alias("place", "quote"))
-        .withColumn("word", F.explode(_content_words("quote")))
-        .join(complaint_words(reviews), "word")
+    mentions = quotes.filter("is_negative").select(*_SENTENCE, "words", _terms())
+    preference = [~F.col("term").contains(" "), -F.col("keyness"), "term"]
+    votes = checkpoint(first_per_key(salted_join(mentions, complaint_terms(quotes), ["term"]), _SENTENCE, preference))
+    sizes = votes.groupBy("term").agg(F.count("*").alias("size")).filter(F.col("size") >= min_sentences)
+    largest = F.broadcast(sizes.orderBy(F.desc("size"), "term").limit(count))
+    uses = (
+        votes.join(largest, "term")
+        .select("term", "size", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("term", "size", "word")
+        .count()
+        .filter(2 * F.col("count") >= F.col("size"))
     )
-    themed = first_per_key(mentions, ["review_id", "place"], [-F.col("keyness"), "word"]).withColumnRenamed("word", "theme")
-    quotes = first_per_key(themed.drop("keyness"), ["review_id", "theme"], ["place"]).drop("place")
-    members = checkpoint(negative.select("review_id", *ISSUE_FLAGS).join(quotes, "review_id", "left").fillna({"theme": NO_THEME}))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "word"))
+    typical = uses.withColumn("rank", rank).filter(F.col("rank") <= TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return typical.groupBy(F.col("term").alias("theme"), "size").agg(in_order.alias("typical"))
 
-    covered = (F.when(F.count_if(f"issue_{issue}") >= issue_overlap * F.count("*"), issue) for issue in ISSUES)
-    themes = members.groupBy("theme").agg(F.count("*").alias("theme_reviews"), F.coalesce(*covered).alias("fixed_issue"))
-    described = themes.join(_typical_words(members, typical_words), "theme", "left")
-    return members.join(described, "theme").select("theme", "typical_words", "theme_reviews", "fixed_issue", "review_id", "quote")
 
+def discover_complaint_themes(
+    reviews: DataFrame, count: int = 40, min_sentences: int = 3, issue_overlap: float = 0.8
+) -> DataFrame:
+    """One row per theme and negative review in it, with the sentence that says so, from rows of the review fact.
 
-def _typical_words(members: DataFrame, count: int) -> DataFrame:
-    uses = members.select("theme", F.explode(_content_words("quote")).alias("word")).groupBy("theme", "word").count()
-    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("count"), "word"))
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
-    top = uses.withColumn("rank", rank).filter(F.col("rank") <= count)
-    return top.groupBy("theme").agg(F.array_join(ranked["word"], ", ").alias("typical_words"))
+    Each sentence joins the theme of whose typical words it has the largest share, if that is over half. So a review
+    can be in several themes; one that fits none is in the theme `(other)`. A theme has a `fixed_issue` if that flag
+    is set on `issue_overlap` of its reviews. The themes without one are what the four flags miss.
+    """
+    is_negative = (F.col("sentiment") == "negative").alias("is_negative")
+    reviews = checkpoint(reviews.select("review_id", "review_text", is_negative, *ISSUE_FLAGS))
+    quotes = checkpoint(split_sentences(reviews))
+    # There are at most `count` themes of a few words each, so whatever describes them can be broadcast.
+    themes = checkpoint(find_themes(quotes, count, min_sentences))
+    fits = (
+        quotes.filter("is_negative")
+        .withColumn("word", F.explode(F.array_distinct("words")))
+        .join(F.broadcast(themes.withColumn("word", F.explode("typical"))), "word")
+        .groupBy(*_SENTENCE, "quote", "theme", "size")
+        .agg(F.sum(1 / F.size("typical")).alias("fit"))
+        .filter("fit > 0.5")
+    )
+    best = first_per_key(fits, _SENTENCE, [-F.round("fit", 6), -F.col("size"), "theme"])
+    evidence = first_per_key(best, ["review_id", "theme"], ["place"]).select("review_id", "theme", "quote")
+    negative = reviews.filter("is_negative").select("review_id", *ISSUE_FLAGS)
+    members = checkpoint(negative.join(evidence, "review_id", "left").fillna({"theme": NO_THEME}))
+
+    covered = (F.when(F.count_if(f"issue_{issue}") >= issue_overlap * F.count("*"), issue) for issue in ISSUES)
+    totals = members.groupBy("theme").agg(
+        F.count("*").alias("theme_reviews"), F.coalesce(*covered).alias("fixed_issue")
+    )
+    spelled_out = themes.withColumn("typical_words", F.array_join("typical", ", "))
+    described = totals.join(F.broadcast(spelled_out), "theme", "left")
+    return members.join(F.broadcast(described), "theme").select(
+        "theme", "typical_words", "theme_reviews", "fixed_issue", "review_id", "quote"
+    )
 
 
-def _content_words(text: str) -> Column:
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return F.array_except(words(F.col(text)), stop_words)
+def _terms() -> Column:
+    return F.explode(F.array_union("words", word_pairs(F.col("words")))).alias("term")
 
 
 def run_discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes of negative reviews, with their typical words and their reviews."""
-    return discover_complaint_themes(ChainData(spark, data_dir).fact_reviews())
+    return discover_complaint_themes(open_chain(spark, data_dir).fact_reviews())

@@ -1,6 +1,7 @@
 """Connected components of a graph that is given as an edge table."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galley.operators.skew import salted_join
 from galley.session import checkpoint
 
+# A task holds this many Arrow batches of edges at a time: a million edges with Spark's default batch size.
+_BATCHES_IN_MEMORY = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node but the roots, where a root is the lowest node of its component.
@@ -20,10 +25,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = _pointing_down(edges)
     while True:
-        links = checkpoint(_merge_within_tasks(links))
+        links = checkpoint(_merge_within_tasks(links).distinct())
         if _only_stars(links):
-            return links.distinct()
-        links = _small_star(_large_star(links))
+            return links
+        links = _small_star(checkpoint(_large_star(links)))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -34,27 +39,27 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    return salted_join(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    return _pointing_down(links.join(lowest, "node").selectExpr("IF(root = lowest, node, root) AS node", "lowest"))
+    relinked = salted_join(links, lowest, ["node"]).selectExpr("IF(root = lowest, node, root) AS node", "lowest")
+    return _pointing_down(relinked)
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node has one root, counting a root as its own."""
-    claims = links.union(links.select("root", "root")).distinct()
-    return claims.groupBy("node").count().filter("count > 1").isEmpty()
+    roles = links.selectExpr("stack(2, node, 1, root, 0) AS (id, links_out)")
+    return roles.groupBy("id").agg(F.expr("sum(links_out) + max(1 - links_out) AS roots")).filter("roots > 1").isEmpty()
 
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        held = pa.Table.from_batches(batches)
+    """Replace each bounded run of edges by the stars of its own components, which connect the same nodes."""
+
+    def stars(held: pa.Table) -> pa.RecordBatch:
         ids = pa.chunked_array([*held["node"].chunks, *held["root"].chunks]).unique().sort()
         high, low = (pc.index_in(held[end], ids).to_numpy() for end in ("node", "root"))
         root = np.arange(len(ids))
@@ -63,6 +68,10 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
         members = np.flatnonzero(root != np.arange(len(ids)))
-        yield pa.record_batch([ids.take(members), ids.take(root[members])], names=["node", "root"])
+        return pa.record_batch([ids.take(members), ids.take(root[members])], names=["node", "root"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield stars(pa.Table.from_batches(held))
 
     return links.mapInArrow(merge, links.schema)

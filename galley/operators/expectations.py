@@ -17,9 +17,14 @@ def column_rules(conditions: Mapping[str, str]) -> dict[str, str]:
     return {f"valid_{column}": f"{column} {condition}" for column, condition in conditions.items()}
 
 
+def passes_rules(rules: Rules) -> Column:
+    """Whether a row passes every rule; never null."""
+    return F.expr(f"({_conjunction(rules)}) IS TRUE")
+
+
 def expect_or_drop(df: DataFrame, rules: Rules) -> DataFrame:
     """The rows of a batch or stream that pass every rule."""
-    return df.filter(" AND ".join(f"({predicate})" for predicate in rules.values()) or "true")
+    return df.filter(_conjunction(rules))
 
 
 def failed_rules(rules: Rules) -> Column:
@@ -28,10 +33,24 @@ def failed_rules(rules: Rules) -> Column:
     return F.array_compact(F.array(*failures))
 
 
-def expectation_report(df: DataFrame, rules: Rules) -> DataFrame:
-    """How many rows pass and fail each rule on its own, counted in one pass."""
-    counts = df.agg(*_counters(rules)).unpivot(_ROWS, list(rules), "rule", "passed")
-    return counts.select("rule", "passed", (F.col(_ROWS) - F.col("passed")).alias("failed"))
+def expectation_report(
+    df: DataFrame, datasets: Mapping[str, Rules], scopes: Mapping[str, str] | None = None
+) -> DataFrame:
+    """How many rows pass and fail each rule on its own, for one or more named sets of rules, in a single pass.
+
+    `scopes` may limit a set to the rows that meet a SQL condition.
+    """
+
+    def counts(dataset: str, rule: str, predicate: str) -> str:
+        scope = (scopes or {}).get(dataset, "true")
+        return f"""named_struct(
+            'dataset', '{dataset}',
+            'rule', '{rule}',
+            'passed', count_if(({scope}) AND ({predicate})),
+            'failed', count_if(({scope}) AND ({predicate}) IS NOT TRUE))"""
+
+    entries = (counts(dataset, *rule) for dataset, rules in datasets.items() for rule in rules.items())
+    return df.selectExpr(f"array({', '.join(entries)}) AS counts").selectExpr("inline(counts)")
 
 
 class RuleMonitor:
@@ -40,15 +59,15 @@ class RuleMonitor:
     def __init__(self, df: DataFrame, rules: Rules):
         self._rules = rules
         self._observation = Observation()
-        self.valid_rows = expect_or_drop(df.observe(self._observation, *_counters(rules)), rules)
+        passes = (F.count_if(F.expr(predicate)).alias(name) for name, predicate in rules.items())
+        self.valid_rows = expect_or_drop(df.observe(self._observation, F.count("*").alias(_ROWS), *passes), rules)
 
     def report(self) -> DataFrame:
-        """The rows of `expectation_report`. Call it after `valid_rows` has been written."""
+        """Passed and failed rows per rule. Call it after `valid_rows` has been written."""
         counts = self._observation.get
         rows = [(name, counts[name], counts[_ROWS] - counts[name]) for name in self._rules]
         return literal_rows(self.valid_rows.sparkSession, rows, "rule string, passed bigint, failed bigint")
 
 
-def _counters(rules: Rules) -> list[Column]:
-    passes = (F.count_if(F.expr(predicate)).alias(name) for name, predicate in rules.items())
-    return [F.count("*").alias(_ROWS), *passes]
+def _conjunction(rules: Rules) -> str:
+    return " AND ".join(f"({predicate})" for predicate in rules.values()) or "true"

@@ -65,7 +65,8 @@ def classify_reviews(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) ->
     fields = [score.alias("score"), sentiment.alias("sentiment")]
     for issue in lexicon.bad:
         reason = F.get(F.array_intersect(mentions, F.lit(lexicon.evidence(issue))), 0)
-        fields += [reason.isNotNull().alias(f"issue_{issue}"), F.coalesce(reason, F.lit("")).alias(f"issue_{issue}_reason")]
+        fields.append(reason.isNotNull().alias(f"issue_{issue}"))
+        fields.append(F.coalesce(reason, F.lit("")).alias(f"issue_{issue}_reason"))
     found = evaluate_once(reviews, "_mentions", _mentions(F.col("review_text"), lexicon))
     return found.withColumn("verdict", F.when(mentions.isNotNull(), F.struct(*fields))).drop("_mentions")
 
@@ -76,6 +77,7 @@ def _mentions(text: Column, lexicon: Lexicon) -> Column:
     def any_of(words: Sequence[str]) -> str:
         return f"(?:{'|'.join(words)})" if words else "(?!)"
 
-    pattern = f"(?i)(?<![a-z])(?:{any_of(lexicon.negations)}[^a-z]++)?{any_of([*lexicon.good, *lexicon.bad_words])}(?![a-z])"
+    negation, listed = any_of(lexicon.negations), any_of([*lexicon.good, *lexicon.bad_words])
+    pattern = f"(?i)(?<![a-z])(?:{negation}[^a-z]++)?{listed}(?![a-z])"
     phrases = F.regexp_extract_all(text, F.lit(pattern), 0)
     return F.transform(phrases, lambda phrase: F.lower(F.regexp_replace(phrase, "(?i)^[a-z]+[^a-z]+", _NEGATED)))

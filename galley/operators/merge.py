@@ -23,10 +23,18 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"The source holds this key more than once: {repeated.asDict()}")
 
 
+def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key `others` has, however often. Null matches null.
+
+    A null-safe join also gets a shuffle of its own after the `distinct`, and only such a join can be split by
+    adaptive execution where `rows` has a hot key.
+    """
+    return _filter_by_keys(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `others` lacks. Null matches null, so that repeating a merge never adds a row."""
-    known = others.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    return rows.join(known, [F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys], "left_anti")
+    return _filter_by_keys(rows, others, keys, "left_anti")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,7 +44,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 def upsert_evolving(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An upsert that first adds the source's new columns to the target, where they are null."""
-    added = {field.name: F.lit(None).cast(field.dataType) for field in source.schema if field.name not in target.columns}
+    added = {name: F.lit(None).cast(kind) for name, kind in source.dtypes if name not in target.columns}
     return upsert(target.withColumns(added), source, keys)
 
 
@@ -84,3 +92,8 @@ def merge_change_logs(old: DataFrame, new: DataFrame, keys: Sequence[str], curso
     if "copied" not in new.columns:
         new = new.withColumn("copied", F.lit(False))
     return new.unionByName(pending.withColumn("copied", F.lit(True)), allowMissingColumns=True)
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    known = others.selectExpr(*(f"`{key}` AS `_known_{key}`" for key in keys))
+    return rows.join(known, F.expr(" AND ".join(f"`{key}` <=> `_known_{key}`" for key in keys)), how)

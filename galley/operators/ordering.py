@@ -49,7 +49,8 @@ def with_preceding(
         return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
 
     # Range bounds come from a sample, so the slices must be stored before they are read twice.
-    rows = checkpoint(df.withColumns(sums | latest).repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    in_ranges = df.withColumns(sums | latest).repartitionByRange(*keys, *order)
+    rows = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
     slices = rows.groupBy(*keys, _SLICE).agg(
         *(F.sum(name).alias(name) for name in sums),
         *(F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name) for name in latest),
@@ -102,7 +103,9 @@ def _join_nearest(
     """Sort both sides into one sequence per key and carry each right row forward, so no pairs are formed."""
     payload = F.struct(*(name for name in right.columns if name not in keys))
     probes = left.withColumns({"_at": left_at, "_after_ties": F.lit(inclusive)})
-    candidates = right.select(*keys, right_at.alias("_at"), F.lit(not inclusive).alias("_after_ties"), payload.alias("_match"))
+    candidates = right.select(
+        *keys, right_at.alias("_at"), F.lit(not inclusive).alias("_after_ties"), payload.alias("_match")
+    )
     sequence = probes.unionByName(candidates, allowMissingColumns=True)
     matched = with_preceding(sequence, keys, ["_at", "_after_ties"], latest={"_match": F.col("_match")})
     return matched.filter(F.col("_after_ties") == inclusive).select(*left.columns, "_match.*")

@@ -1,13 +1,16 @@
-"""The star schema computed on the fly from a folder of raw tables, for jobs that run without a warehouse."""
+"""The star schema that reports read: stored in a warehouse, or computed on the fly from a folder of raw tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from galley.operators.columns import add_load_metadata
 from galley.plans import facts
-from galley.plans.bronze import union_orders
-from galley.schemas import HISTORICAL_ORDERS, MODEL_REPLIES, REVIEWS
-from galley.session import checkpoint
+from galley.plans.bronze import BRONZE_ORDER_COLUMNS, union_orders
+from galley.plans.dimensions import DIMENSIONS, dimension
+from galley.schemas import HISTORICAL_ORDERS, MODEL_REPLIES, REVIEWS, TableSpec
+from galley.session import materialize
 from galley.sources.parquet import ParquetFolder
 from galley.sources.topic import FileTopic
+from galley.sources.warehouse import Warehouse
 
 
 class ChainData(ParquetFolder):
@@ -21,7 +24,7 @@ class ChainData(ParquetFolder):
 
     def bronze_orders(self) -> DataFrame:
         """Every message and history row. Messages also have their topic columns, which are null in history."""
-        return union_orders(self.topic().read(), self.history())
+        return union_orders(self.topic().read(), add_load_metadata(self.history(), HISTORICAL_ORDERS.name))
 
     def fact_orders(self) -> DataFrame:
         return facts.fact_orders(self.bronze_orders())
@@ -29,13 +32,9 @@ class ChainData(ParquetFolder):
     def fact_order_items(self) -> DataFrame:
         return facts.fact_order_items(self.bronze_orders())
 
-    def parsed_orders(self) -> DataFrame:
-        """Bronze orders with their lines, stored, so that a job that needs both facts parses the JSON only once."""
-        return checkpoint(facts.with_lines(self.bronze_orders().select(*HISTORICAL_ORDERS.columns)))
-
     def order_facts(self) -> tuple[DataFrame, DataFrame]:
-        """The order fact and the line fact, each cheap to read several times."""
-        parsed = self.parsed_orders()
+        """The order fact and the line fact, each cheap to read several times: their JSON is parsed once."""
+        parsed = materialize(facts.with_lines(self.bronze_orders().select(*HISTORICAL_ORDERS.columns)))
         return facts.fact_orders(parsed), facts.fact_order_items(parsed)
 
     def recorded_analysis(self, reviews: DataFrame) -> DataFrame:
@@ -44,3 +43,37 @@ class ChainData(ParquetFolder):
 
     def fact_reviews(self) -> DataFrame:
         return facts.fact_reviews(self.read(REVIEWS), self.recorded_analysis)
+
+
+class StoredChain:
+    """The same views over a refreshed warehouse, where they are plain column scans with no JSON left to parse."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A source table: its dimension if it has one, else its latest snapshot."""
+        if spec in DIMENSIONS:
+            return dimension(self.warehouse.silver, spec).read().select(*spec.columns)
+        return self.warehouse.bronze.read(spec).select(*spec.columns)
+
+    def bronze_orders(self) -> DataFrame:
+        return self.warehouse.bronze.table("orders").read().select(*BRONZE_ORDER_COLUMNS)
+
+    def fact_orders(self) -> DataFrame:
+        return self.warehouse.silver.table("fact_orders").read()
+
+    def fact_order_items(self) -> DataFrame:
+        return self.warehouse.silver.table("fact_order_items").read()
+
+    def order_facts(self) -> tuple[DataFrame, DataFrame]:
+        return self.fact_orders(), self.fact_order_items()
+
+    def fact_reviews(self) -> DataFrame:
+        return self.warehouse.silver.table("fact_reviews").read()
+
+
+def open_chain(spark: SparkSession, path: str) -> ChainData | StoredChain:
+    """The star schema at `path`, which is either the root of a warehouse or a folder of raw tables."""
+    warehouse = Warehouse(spark, path)
+    return StoredChain(warehouse) if warehouse.silver.table("fact_orders").exists() else ChainData(spark, path)

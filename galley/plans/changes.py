@@ -11,7 +11,7 @@ from galley.operators.merge import IS_DELETE, capture_changes, merge_change_logs
 from galley.operators.ordering import join_latest, with_preceding
 from galley.plans.chain_data import ChainData
 from galley.plans.dimensions import PRIOR_SNAPSHOT_FILES
-from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS
+from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS, MENU_ITEMS
 from galley.sources.parquet import ParquetFolder
 from galley.sources.warehouse import Layer, Table, Warehouse
 from galley.streaming.sinks import KeyedTable, catch_up, each_batch
@@ -78,7 +78,11 @@ def customer_city_history(customers: DataFrame, changes: DataFrame) -> DataFrame
     steps = with_preceding(timeline, CUSTOMERS.key, order, latest={"before": F.col("state")})
     moves = steps.filter(F.col("state") != F.coalesce("before", absent))
     ended = with_preceding(
-        moves, CUSTOMERS.key, order, sums={"version": F.col("state.exists").cast("int")}, latest={"valid_from": F.col("since")}
+        moves,
+        CUSTOMERS.key,
+        order,
+        sums={"version": F.col("state.exists").cast("int")},
+        latest={"valid_from": F.col("since")},
     )
     return ended.filter("before.exists").select(
         "customer_id", F.col("version").cast("int"), "before.city", "valid_from", F.col("since").alias("valid_to")
@@ -117,8 +121,17 @@ def run_capture_customer_changes(spark: SparkSession, data_dir: str) -> DataFram
     return capture_changes(prior.read(CUSTOMERS), current.read(CUSTOMERS), CUSTOMERS.key)
 
 
+def run_capture_menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes that each branch added, removed, repriced or otherwise altered since the earlier menu."""
+    prior, current = ParquetFolder(spark, data_dir, PRIOR_SNAPSHOT_FILES), ParquetFolder(spark, data_dir)
+    return capture_changes(prior.read(MENU_ITEMS), current.read(MENU_ITEMS), MENU_ITEMS.key)
+
+
 def run_merge_change_logs(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, consumed_until: datetime = OLD_LOG_CONSUMED_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    consumed_until: datetime = OLD_LOG_CONSUMED_UNTIL,
 ) -> DataFrame:
     """Move the unconsumed part of the old change log into the new one, so that consumers can switch without a gap."""
     changes = ParquetFolder(spark, data_dir).read(CUSTOMER_CHANGES)
@@ -136,7 +149,7 @@ def run_upsert_evolving_customers(spark: SparkSession, data_dir: str, warehouse:
         table.replace(data.read(CUSTOMERS))
     new_log = change_log(data.read(CUSTOMER_CHANGES), NEW_LOG)
     latest = net_changes(new_log, CUSTOMERS.key, CHANGE_IDENTITY, operations=("insert", "update_after"))
-    return table.upsert(latest.select(*CUSTOMERS.columns, ADDED_COLUMN), CUSTOMERS.key).read()
+    return table.upsert(latest.select(*CUSTOMERS.columns, ADDED_COLUMN), CUSTOMERS.key, known_unique=True).read()
 
 
 def run_customer_city_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ ORDER_RULES = column_rules(
     | {"order_status": f"IN {ORDER_STATUSES}", "payment_method": f"IN {PAYMENT_METHODS}"}
 )
 _LINE_CONDITIONS = {"item_id": "IS NOT NULL"} | dict.fromkeys(("quantity", "unit_price", "subtotal"), "> 0")
-LINE_RULES = column_rules(dict.fromkeys(("order_id", "restaurant_id", "order_timestamp"), "IS NOT NULL") | _LINE_CONDITIONS)
+LINE_RULES = column_rules(
+    dict.fromkeys(("order_id", "restaurant_id", "order_timestamp"), "IS NOT NULL") | _LINE_CONDITIONS
+)
 REVIEW_RULES = column_rules({"sentiment": f"IN {SENTIMENTS}", "rating": "> 0"})
 
 ORDER_COLUMNS = (
@@ -54,7 +56,8 @@ def with_lines(orders: DataFrame) -> DataFrame:
 
 def valid_lines() -> Column:
     """Those of a valid order's `lines` that the line fact keeps."""
-    return F.expr(f"filter(lines, line -> {' AND '.join(f'line.{name} {test}' for name, test in _LINE_CONDITIONS.items())})")
+    is_valid = " AND ".join(f"line.{name} {condition}" for name, condition in _LINE_CONDITIONS.items())
+    return F.expr(f"filter(lines, line -> {is_valid})")
 
 
 def calendar_columns(orders: DataFrame) -> DataFrame:
@@ -110,6 +113,8 @@ def extract_review_analysis(analyzed: DataFrame) -> DataFrame:
     return verdicts.drop("_reply").withColumns({flag: F.col(flag).try_cast("boolean") for flag in ISSUE_FLAGS})
 
 
-def fact_reviews(reviews: DataFrame, analyze: ReviewAnalysis = analyze_with_lexicon, rules: Rules = REVIEW_RULES) -> DataFrame:
+def fact_reviews(
+    reviews: DataFrame, analyze: ReviewAnalysis = analyze_with_lexicon, rules: Rules = REVIEW_RULES
+) -> DataFrame:
     """One row per review with a usable verdict and rating; the raw reply stays beside its fields."""
     return expect_or_drop(extract_review_analysis(analyze(reviews)), rules).select(*REVIEW_COLUMNS)

@@ -4,16 +4,17 @@ Distinct counts and favourites cannot be patched from their old values, so each
 computed again from all of its facts. That also makes repeating a refresh harmless.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from galley.operators.merge import unmatched
-from galley.plans.gold import customer_360, daily_sales_summary, one_file_per_date
+from galley.operators.merge import matched, unmatched
+from galley.plans.gold import PROFILE_ORDER_COLUMNS, customer_360, daily_sales_summary, one_file_per_date
 from galley.schemas import CUSTOMERS
-from galley.session import checkpoint
+from galley.session import checkpoint, materialize
 from galley.sources.warehouse import Table
 from galley.streaming.sinks import each_batch
 
@@ -24,39 +25,41 @@ class Facts(NamedTuple):
     reviews: DataFrame
 
 
-def refresh_sales(summary: Table, orders: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """Rewrite the dates that `new_orders`, a part of `orders`, touch. Returns the table with the flag `refreshed`."""
+def refresh_sales(summary: Table, orders: DataFrame, new_orders: DataFrame) -> Column:
+    """Rewrite the dates that `new_orders`, a part of `orders`, touch. Returns the condition that selects them."""
     # One value per calendar day. As a literal list it reaches the scan, which skips the files of other dates.
     dates = new_orders.agg(F.collect_set(F.col("order_date").cast("string"))).head()[0]
     touched = F.expr(f"order_date IN ({', '.join(f'DATE {date!r}' for date in dates)})" if dates else "false")
-    summary.replace_partitions(one_file_per_date(daily_sales_summary(orders.filter(touched))), ["order_date"])
-    return summary.read().withColumn("refreshed", touched)
+    summary.replace_partitions(one_file_per_date(daily_sales_summary(orders.filter(touched))), "order_date", dates)
+    return touched
 
 
 def stream_sales_refresh(order_fact: Table, summary: Table) -> DataStreamWriter:
     """Follow an append-only order fact and refresh the dates of its new rows; the checkpoint knows which those are."""
-    summary.create_if_absent(daily_sales_summary(order_fact.read()).schema, ["order_date"])
+    summary.create_if_absent(daily_sales_summary(order_fact.read()).schema, "order_date")
     new_dates = order_fact.read_stream().select("order_date")
     return each_batch(new_dates, summary, lambda batch, _: refresh_sales(summary, order_fact.read(), batch))
 
 
 def affected_customers(orders: DataFrame, new: Facts) -> DataFrame:
     """Customers with a new order or review, or with any order, however old, that shares its id with a new line."""
-    sharing_an_id = orders.join(new.items.select("order_id").distinct(), "order_id", "left_semi")
-    ids = new.orders.select("customer_id").union(new.reviews.select("customer_id"))
-    return ids.union(sharing_an_id.select("customer_id")).distinct()
+    concerned = (new.orders, new.reviews, matched(orders, new.items, ["order_id"]))
+    return reduce(DataFrame.union, (rows.select("customer_id") for rows in concerned)).distinct()
 
 
-def refresh_profiles(profiles: Table, customers: DataFrame, restaurants: DataFrame, facts: Facts, new: Facts) -> DataFrame:
+def refresh_profiles(
+    profiles: Table, customers: DataFrame, restaurants: DataFrame, facts: Facts, new: Facts
+) -> DataFrame:
     """Upsert the profiles that `new`, a part of `facts`, changes. Returns the table with the flag `changed`."""
     affected = checkpoint(affected_customers(facts.orders, new))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "customer_id", "left_semi")
 
-    orders = of_affected(facts.orders)
-    items = facts.items.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    orders = materialize(of_affected(facts.orders).select(*PROFILE_ORDER_COLUMNS))
+    items = matched(facts.items, orders, ["order_id"])
     fresh = customer_360(of_affected(customers), restaurants, orders, items, of_affected(facts.reviews))
-    changed = checkpoint(unmatched(fresh, of_affected(profiles.read()), fresh.columns))
+    changed = checkpoint(unmatched(fresh, profiles.read(), fresh.columns))
+    profiles.upsert(changed, CUSTOMERS.key, known_unique=True)
     marks = changed.select("customer_id", F.lit(True).alias("changed"))
-    return profiles.upsert(changed, CUSTOMERS.key).read().join(marks, "customer_id", "left").fillna({"changed": False})
+    return profiles.read().join(marks, "customer_id", "left").fillna({"changed": False})

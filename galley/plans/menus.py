@@ -18,7 +18,8 @@ PRICE_BANDS = tuple(Decimal(percent) / 100 for percent in range(95, 106))
 def master_menu(menu_items: DataFrame) -> DataFrame:
     """Each dish that has a price anywhere, as the first branch by id lists it."""
     priced = menu_items.dropna(subset="price").select("item_id", "name", "category", "price", "restaurant_id")
-    return first_per_key(priced, ["item_id"], ["restaurant_id"]).drop("restaurant_id").withColumnRenamed("price", "base_price")
+    first_listing = first_per_key(priced, ["item_id"], ["restaurant_id"])
+    return first_listing.drop("restaurant_id").withColumnRenamed("price", "base_price")
 
 
 def assign_price_bands(restaurants: DataFrame, bands: int = len(PRICE_BANDS)) -> DataFrame:

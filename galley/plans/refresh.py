@@ -88,6 +88,7 @@ def _refresh_gold(warehouse: Warehouse) -> None:
         warehouse.gold.table("customer_360").replace(rows)
 
     def scorecards() -> None:
-        warehouse.gold.table("daily_restaurant_reviews").replace(gold.daily_restaurant_reviews(restaurants, reviews.read()))
+        rows = gold.daily_restaurant_reviews(restaurants, reviews.read())
+        warehouse.gold.table("daily_restaurant_reviews").replace(rows)
 
     concurrently(warehouse.spark, [sales, profiles, scorecards])

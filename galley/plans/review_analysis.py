@@ -1,6 +1,7 @@
 """Jobs that classify reviews, with a language model or with word lists."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.reviews import REVIEW_INSTRUCTION
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
+from galley.operators.model_calls import TextModel
 from galley.plans.facts import ReviewAnalysis, analyze_with_lexicon, analyze_with_model, extract_review_analysis
 from galley.schemas import REVIEWS, VERDICT_FIELDS
 from galley.sources.parquet import ParquetFolder
@@ -21,38 +23,45 @@ log = logging.getLogger(__name__)
 MODEL_URL_SETTING = "spark.galley.model.url"
 MODEL_NAME_SETTING = "spark.galley.model.name"
 WORD_LISTS = "word_lists"
+DRY_RUN = partial(DryRunModel, REVIEW_INSTRUCTION)
 
 
 def configured_analysis(spark: SparkSession) -> tuple[str, ReviewAnalysis]:
     """The name and analysis of the language model in the session's settings, or of the word lists if it has none."""
     url = spark.conf.get(MODEL_URL_SETTING, None)
     if url is None:
-        log.warning("%s is not set, so reviews are classified by word lists, not by a language model", MODEL_URL_SETTING)
+        log.warning("%s is not set, so word lists classify the reviews, not a language model", MODEL_URL_SETTING)
         return WORD_LISTS, analyze_with_lexicon
     name = spark.conf.get(MODEL_NAME_SETTING)
     return name, partial(analyze_with_model, model_factory=partial(ChatEndpoint, url, name))
 
 
 def stream_verdicts(reviews: DataFrame, analyze: ReviewAnalysis, classified_by: str, target: Table) -> DataStreamWriter:
-    """Append a verdict for each new review with text. Unusable replies are kept, with null fields, for a second look."""
+    """Append a verdict for each new review with text. An unusable reply is kept, with null fields."""
     verdicts = extract_review_analysis(analyze(reviews.dropna(subset="review_text")))
     columns = ("review_id", F.lit(classified_by).alias("classified_by"), *VERDICT_FIELDS, "analysis_json")
     return append_stream(verdicts.select(*columns), target)
 
 
-def run_query_review_model(spark: SparkSession, data_dir: str, model_factory=partial(DryRunModel, REVIEW_INSTRUCTION)) -> DataFrame:
+def run_query_review_model(
+    spark: SparkSession, data_dir: str, model_factory: Callable[[], TextModel] = DRY_RUN
+) -> DataFrame:
     """Each review's prompt and the model's raw reply. The default model only counts the characters it is sent."""
     reviews = ParquetFolder(spark, data_dir).read(REVIEWS)
     return analyze_with_model(reviews, model_factory).select("review_id", "prompt", "analysis_json")
 
 
-def run_classify_reviews_by_lexicon(spark: SparkSession, data_dir: str, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def run_classify_reviews_by_lexicon(
+    spark: SparkSession, data_dir: str, lexicon: Lexicon = DEFAULT_LEXICON
+) -> DataFrame:
     """Score, sentiment and complaints of every review with text, from word lists."""
     reviews = ParquetFolder(spark, data_dir).read(REVIEWS).dropna(subset="review_text")
     return classify_reviews(reviews, lexicon).select("review_id", "verdict.*")
 
 
-def run_classify_reviews_by_language_model(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_classify_reviews_by_language_model(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Have the configured language model classify new reviews; without one, word lists do, as `classified_by` shows."""
     target = (warehouse or Warehouse.scratch(spark)).silver.table("review_verdicts")
     data = ParquetFolder(spark, data_dir)

@@ -44,7 +44,8 @@ def load_csv_tables(
     loaded = reduce(DataFrame.unionByName, (uploads.usable_files(*entry) for entry in files.items()))
     status = F.when(F.isnotnull("record_count"), "loaded").when(F.col("present"), "failed").otherwise("missing")
     outcomes = expected.join(listing, ["folder", "file_name"], "left").join(loaded, ["folder", "file_name"], "left")
-    return outcomes.select(_drop_id(), "table_name", status.alias("status"), F.coalesce("record_count", F.lit(0)).alias("row_count"))
+    row_count = F.coalesce("record_count", F.lit(0))
+    return outcomes.select(_drop_id(), "table_name", status.alias("status"), row_count.alias("row_count"))
 
 
 def read_uploads(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
@@ -63,7 +64,7 @@ def upsert_menu_uploads(root: str, menu: Table) -> Table:
     """Merge uploaded price lists into the menu. Of several records for a dish, the one sent last wins."""
     records = read_uploads(menu.spark, root, MENU_ITEMS).dropna(subset=MENU_ITEMS.key)
     latest = last_per_key(records, MENU_ITEMS.key, ["drop_id", "position"]).drop("position")
-    return menu.upsert(latest, MENU_ITEMS.key)
+    return menu.upsert(latest, MENU_ITEMS.key, known_unique=True)
 
 
 def _drop_id() -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.session import checkpoint
 
 
@@ -62,9 +62,9 @@ def frequent_dish_sets(lines: DataFrame, min_baskets: int = 5, one_in: int = 500
 
 def run_dish_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more often than by chance two dishes share an order, for set meals and upselling."""
-    return dish_pair_affinity(ChainData(spark, data_dir).fact_order_items())
+    return dish_pair_affinity(open_chain(spark, data_dir).fact_order_items())
 
 
 def run_frequent_dish_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of dishes that are often ordered together."""
-    return frequent_dish_sets(ChainData(spark, data_dir).fact_order_items())
+    return frequent_dish_sets(open_chain(spark, data_dir).fact_order_items())

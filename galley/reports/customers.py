@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galley.functions.loyalty import TIER_BOUNDS
@@ -11,7 +11,8 @@ from galley.functions.text import fold_text
 from galley.functions.times import month_number, month_start
 from galley.operators.components import connected_components
 from galley.operators.ordering import cumulative_counts, with_preceding
-from galley.plans.chain_data import ChainData
+from galley.operators.skew import salted_join
+from galley.plans.chain_data import open_chain
 from galley.plans.gold import customer_order_stats
 from galley.schemas import CUSTOMERS
 from galley.session import checkpoint
@@ -64,7 +65,12 @@ def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .filter("months_since >= 0")
     )
     return activity.join(sizes, "cohort_month").selectExpr(
-        "cohort_month", "months_since", "cohort_size", "active_customers", "active_customers / cohort_size AS retention", "revenue"
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        "active_customers / cohort_size AS retention",
+        "revenue",
     )
 
 
@@ -91,13 +97,14 @@ def customer_rfm(orders: DataFrame, grades: int = 5) -> DataFrame:
         "frequency_score": as_total("frequency"),
         "spend_score": as_total("spend"),
     }
-    histogram = measures.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
-    ranked = cumulative_counts(histogram, ["measure"], "merit", "count")
-    starts = ranked.groupBy("measure", F.expr(f"int(1 + {grades} * below div total) AS score")).agg(F.min("merit").alias("start"))
+    values = measures.withColumns(merits).unpivot([], list(merits), "measure", "merit")
+    ranked = cumulative_counts(values.groupBy("measure", "merit").count(), ["measure"], "merit", "count")
+    graded = ranked.withColumn("score", F.expr(f"int(1 + {grades} * below div total)"))
+    starts = graded.groupBy("measure", "score").agg(F.min("merit").alias("start"))
     # At most `grades` rows for each of the three measures.
     scale = starts.orderBy(F.desc("score")).take(len(merits) * grades)
 
-    def score(name: str):
+    def score(name: str) -> Column:
         reached = (F.when(merits[name] >= row.start, row.score) for row in scale if row.measure == name)
         return F.coalesce(*reached, F.lit(1))
 
@@ -113,42 +120,42 @@ def link_customer_accounts(customers: DataFrame, orders: DataFrame) -> DataFrame
     email, phone = fold_text("email"), F.regexp_replace("phone", "[^0-9]", "")
     usable = F.array_compact(F.array(F.when(email.contains("@"), email), F.when(phone.rlike("[1-9]"), phone)))
     contacts = customers.select("customer_id", F.explode(usable).alias("contact"))
-    shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
-    links = contacts.join(shared.filter("accounts > 1"), "contact").select("customer_id", "first_id")
-    members = (
-        customers.join(connected_components(links).toDF("customer_id", "root"), "customer_id", "left")
-        .select("customer_id", F.coalesce("root", "customer_id").alias("group_id"))
+    holders = contacts.groupBy("contact").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
+    links = salted_join(contacts, holders.filter("accounts > 1"), ["contact"]).select("customer_id", "first_id")
+    roots = connected_components(links).toDF("customer_id", "root")
+    members = customers.join(roots, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(root, customer_id) AS group_id"
     )
     spend = orders.groupBy("customer_id").agg(F.sum("total_amount").alias("spend"))
     groups = members.join(spend, "customer_id", "left").groupBy("group_id").agg(
         F.count("*").alias("group_size"), money_sum("spend").alias("group_spend")
     )
-    return members.join(groups, "group_id").select("customer_id", *groups.columns)
+    return salted_join(members, groups, ["group_id"]).select("customer_id", *groups.columns)
 
 
 def run_loyalty_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers and spend divide across loyalty tiers in each city."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return loyalty_tier_summary(data.read(CUSTOMERS), data.fact_orders())
 
 
 def run_loyalty_tier_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each customer reached Silver, Gold and Platinum."""
-    return loyalty_tier_upgrades(ChainData(spark, data_dir).fact_orders())
+    return loyalty_tier_upgrades(open_chain(spark, data_dir).fact_orders())
 
 
 def run_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of each month's sign-ups."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return cohort_retention(data.read(CUSTOMERS), data.fact_orders())
 
 
 def run_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend scores of every ordering customer."""
-    return customer_rfm(ChainData(spark, data_dir).fact_orders())
+    return customer_rfm(open_chain(spark, data_dir).fact_orders())
 
 
 def run_link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped into persons or households, with their joint spend."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return link_customer_accounts(data.read(CUSTOMERS), data.fact_orders())

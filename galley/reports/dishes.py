@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from galley.functions.money import money_sum, share
 from galley.functions.text import fold_text
 from galley.functions.times import month_start, week_start
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.schemas import MENU_ITEMS
 from galley.session import checkpoint
 
@@ -27,7 +27,9 @@ def top_dishes(lines: DataFrame, menu: DataFrame, top: int = 5) -> DataFrame:
         share(F.col("revenue"), F.sum("revenue").over(month)).alias("revenue_share"),
     )
     named = ranked.filter(F.col("dish_rank") <= top).join(menu.withColumnRenamed("name", "menu_name"), _DISH, "left")
-    return named.select("restaurant_id", "order_month", "dish_rank", "item_id", "menu_name", "units", "revenue", "revenue_share")
+    return named.select(
+        "restaurant_id", "order_month", "dish_rank", "item_id", "menu_name", "units", "revenue", "revenue_share"
+    )
 
 
 def category_mix(lines: DataFrame, menu: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def category_mix(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 def unsold_menu_items(lines: DataFrame, menu: DataFrame, days: int = 30) -> DataFrame:
     """Dishes on a menu that the branch has not sold in the last `days` days of the chain's sales."""
-    sales = checkpoint(lines.groupBy(*_DISH).agg(F.max("order_date").alias("last_sold_date"), F.sum("quantity").alias("units")))
+    sales = checkpoint(
+        lines.groupBy(*_DISH).agg(F.max("order_date").alias("last_sold_date"), F.sum("quantity").alias("units"))
+    )
     today = sales.agg(F.max("last_sold_date")).scalar()
     listed = menu.join(sales, _DISH, "left").select(
         *_DISH,
@@ -72,23 +76,23 @@ def ingredient_demand(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 def run_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling dishes of each restaurant and month."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return top_dishes(data.fact_order_items(), data.read(MENU_ITEMS))
 
 
 def run_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by menu category, and the vegetarian share."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return category_mix(data.fact_order_items(), data.read(MENU_ITEMS))
 
 
 def run_unsold_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes that a branch lists but has not sold for thirty days."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return unsold_menu_items(data.fact_order_items(), data.read(MENU_ITEMS))
 
 
 def run_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand for each ingredient, for purchasing."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return ingredient_demand(data.fact_order_items(), data.read(MENU_ITEMS))

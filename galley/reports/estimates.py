@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.functions.times import month_start
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.sources.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -28,7 +28,8 @@ def daily_customer_sketches(orders: DataFrame, *group: str) -> DataFrame:
 def approx_unique_customers(sketches: DataFrame) -> DataFrame:
     """Monthly distinct customers per restaurant and for the chain, from daily sketches per restaurant alone."""
     monthly = sketches.withColumn("order_month", month_start("order_date"))
-    groups = monthly.groupingSets([("order_month", "restaurant_id"), ("order_month",)], "order_month", "restaurant_id").agg(
+    per_restaurant, per_chain = ("order_month", "restaurant_id"), ("order_month",)
+    groups = monthly.groupingSets([per_restaurant, per_chain], *per_restaurant).agg(
         (F.grouping("restaurant_id") == 1).alias("is_chain"),
         F.sum("order_rows").alias("order_rows"),
         _distinct(F.col("customers")).alias("unique_customers"),
@@ -65,8 +66,10 @@ def approx_heavy_customers(orders: DataFrame, min_share: float = 0.001) -> DataF
     partial = orders.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("merger")).agg(
         F.count("*").alias("order_rows"), F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch")
     )
-    merged = partial.selectExpr(
-        "sum(order_rows) AS total_rows", f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS top"
+    # Spark's merge of no sketches at all fails. Under a grouping key, a task without rows attempts none.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("order_rows").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS top"),
     )
     customers = merged.select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
     return customers.filter(F.col("estimated_rows") >= F.floor(F.col("total_rows") * min_share))
@@ -79,20 +82,20 @@ def _distinct(sketch: Column) -> Column:
 def run_approx_unique_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store a customer sketch per restaurant and day, and estimate monthly distinct customers from that table."""
     table = (warehouse or Warehouse.scratch(spark)).gold.table("daily_customer_sketches")
-    table.replace(daily_customer_sketches(ChainData(spark, data_dir).fact_orders(), "restaurant_id"))
+    table.replace(daily_customer_sketches(open_chain(spark, data_dir).fact_orders(), "restaurant_id"))
     return approx_unique_customers(table.read())
 
 
 def run_approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's daily, weekly and monthly active customers for every day."""
-    return approx_active_customers(daily_customer_sketches(ChainData(spark, data_dir).fact_orders()))
+    return approx_active_customers(daily_customer_sketches(open_chain(spark, data_dir).fact_orders()))
 
 
 def run_approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large order values per restaurant."""
-    return approx_order_value_quantiles(ChainData(spark, data_dir).fact_orders())
+    return approx_order_value_quantiles(open_chain(spark, data_dir).fact_orders())
 
 
 def run_approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that place one order in a thousand or more."""
-    return approx_heavy_customers(ChainData(spark, data_dir).fact_orders())
+    return approx_heavy_customers(open_chain(spark, data_dir).fact_orders())

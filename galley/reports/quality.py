@@ -1,22 +1,18 @@
 """Audits of the data itself: profiles, rule counts, repeats, arithmetic, prices and keys."""
 
-from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.functions.money import as_total, money_sum
-from galley.functions.times import HOUR, micros_between, period_number
-from galley.operators.expectations import Rules, expectation_report
+from galley.functions.orders import line_total
+from galley.operators.expectations import expectation_report, passes_rules
 from galley.operators.foreign_keys import ForeignKey, check_foreign_keys
-from galley.operators.ordering import with_preceding
 from galley.plans import facts
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import ChainData, open_chain
 from galley.plans.dimensions import PRIOR_SNAPSHOT_FILES, PRIOR_SNAPSHOT_TIME
 from galley.schemas import CUSTOMERS, HISTORICAL_ORDERS, MENU_ITEMS, RESTAURANTS, REVIEWS
-from galley.session import checkpoint
 from galley.sources.parquet import ParquetFolder
 
 STAR_SCHEMA_KEYS = (
@@ -49,18 +45,27 @@ def profile_reviews(reviews: DataFrame) -> DataFrame:
         F.min("review_timestamp").alias("first_review"),
         F.max("review_timestamp").alias("last_review"),
     )
-    overall = per_rating.selectExpr("true", "NULL", "coalesce(sum(review_count), 0)", "min(first_review)", "max(last_review)")
+    overall = per_rating.selectExpr(
+        "true", "NULL", "coalesce(sum(review_count), 0)", "min(first_review)", "max(last_review)"
+    )
     return per_rating.selectExpr("false AS is_total", "*").union(overall)
 
 
-def rule_counts(datasets: Mapping[str, tuple[DataFrame, Rules]]) -> DataFrame:
-    """Passes and failures of each rule, for several named datasets before any of their rows is dropped."""
-    reports = (expectation_report(*tested).select(F.lit(name).alias("dataset"), "*") for name, tested in datasets.items())
-    return reduce(DataFrame.unionByName, reports)
+def fact_rule_counts(bronze_orders: DataFrame, analyzed_reviews: DataFrame) -> DataFrame:
+    """Passes and failures of every rule of the three facts, before any row is dropped.
+
+    Orders and lines are judged in one pass: each order is flattened, and counts as an order on its first row only.
+    """
+    orders = facts.typed_orders(facts.with_lines(bronze_orders))
+    flat = orders.select("*", F.posexplode_outer("lines").alias("place", "line")).select("*", "line.*")
+    datasets = {"fact_orders": facts.ORDER_RULES, "fact_order_items": facts.LINE_RULES}
+    scopes = {"fact_orders": "coalesce(place, 0) = 0", "fact_order_items": "place IS NOT NULL"}
+    reviews = expectation_report(facts.extract_review_analysis(analyzed_reviews), {"fact_reviews": facts.REVIEW_RULES})
+    return expectation_report(flat, datasets, scopes).unionByName(reviews)
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
-    """Order ids with several fact rows, why they repeat, and the revenue they overstate. Needs the flag `in_history`."""
+    """Order ids with several fact rows, why they repeat and the revenue they overstate. Needs the flag `in_history`."""
     identity = F.struct("order_timestamp", "restaurant_id", "customer_id", "total_amount")
     kind = F.when(F.min(identity) != F.max(identity), "conflict")
     kind = kind.when(F.min("order_status") != F.max("order_status"), "status_update").otherwise("copy")
@@ -73,12 +78,34 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
     return per_order.filter("row_count > 1")
 
 
+def revenue_bridge(bronze_orders: DataFrame) -> DataFrame:
+    """For each date, the way from the amounts received to the revenue in gold, and on to that of distinct orders.
+
+    Received less rejected is reported, and reported less repeated is net; of an order's rows on a date, the one
+    with the greatest amount counts as the order. Rows without a readable time are listed under a null date.
+    """
+    orders = facts.typed_orders(bronze_orders).withColumn("is_valid", passes_rules(facts.ORDER_RULES))
+    per_order = orders.groupBy("order_date", "order_id", "is_valid").agg(
+        F.count("*").alias("rows"), F.sum("total_amount").alias("amount"), F.max("total_amount").alias("greatest")
+    )
+    valid, rows, amount = F.col("is_valid"), F.col("rows"), F.col("amount")
+    return per_order.groupBy("order_date").agg(
+        F.sum(rows).alias("received_rows"),
+        money_sum(amount).alias("received_amount"),
+        F.sum(F.when(valid, 0).otherwise(rows)).alias("rejected_rows"),
+        money_sum(F.when(~valid, amount)).alias("rejected_amount"),
+        money_sum(F.when(valid, amount)).alias("reported_revenue"),
+        F.sum(F.when(valid, rows - 1).otherwise(0)).alias("repeated_rows"),
+        money_sum(F.when(valid, amount - F.col("greatest"))).alias("repeated_amount"),
+        money_sum(F.when(valid, F.col("greatest"))).alias("net_revenue"),
+    )
+
+
 def reconcile_order_totals(bronze_orders: DataFrame) -> DataFrame:
     """Valid orders that disagree with their own valid lines. Each row is checked in place, without a shuffle."""
     orders = facts.fact_orders(facts.with_lines(bronze_orders), "lines").withColumn("kept", facts.valid_lines())
-    line_total = F.aggregate("kept", as_total(F.lit(0)), lambda total, line: as_total(total + line["subtotal"]))
     miscalculated = F.filter("kept", lambda line: line["subtotal"] != line["unit_price"] * line["quantity"])
-    checked = orders.withColumn("line_total", line_total).select(
+    checked = orders.withColumn("line_total", line_total(F.col("kept"))).select(
         "order_id",
         "restaurant_id",
         "order_date",
@@ -108,43 +135,6 @@ def menu_price_audit(lines: DataFrame, prior_menu: DataFrame, menu: DataFrame, m
     return audit.filter(F.greatest(*faults) > 0)
 
 
-def verify_reviews(reviews: DataFrame, orders: DataFrame, within_hours: int = 168) -> DataFrame:
-    """Check that each review follows a real order of that customer and branch in time, and number it within its order.
-
-    Every test joins a review to at most one row, so a much repeated, much reviewed order multiplies nothing. For
-    the last test, time is cut into periods of `within_hours`: a review is in time if and only if the first order
-    of its own period, or the last order of the period before, is.
-    """
-    period = within_hours * HOUR
-    visit = ["order_id", "customer_id", "restaurant_id"]
-    reviews = reviews.select("review_id", *visit, "review_timestamp", F.isnull("review_timestamp").alias("undated"))
-    reviewed = orders.join(reviews.select("order_id").distinct(), "order_id", "left_semi")
-    spans = checkpoint(
-        reviewed.groupBy(*visit, period_number("order_timestamp", period).alias("period")).agg(
-            F.min("order_timestamp").alias("first_order"), F.max("order_timestamp").alias("last_order")
-        )
-    )
-    tested = with_preceding(reviews, ["order_id"], ["undated", "review_timestamp", "review_id"], sums={"earlier": F.lit(1)})
-    failures = ("no_order", "wrong_customer", "wrong_restaurant")
-    for depth, failure in enumerate(failures, start=1):
-        known = spans.select(*visit[:depth]).distinct().withColumn(f"not_{failure}", F.lit(True))
-        tested = tested.join(known, visit[:depth], "left")
-    nearest = (
-        spans.selectExpr(*visit, "stack(2, period, first_order, NULL, period + 1, NULL, last_order) AS (period, first, last)")
-        .groupBy(*visit, "period")
-        .agg(F.min("first").alias("first_in_period"), F.max("last").alias("last_before_period"))
-    )
-    tested = tested.withColumn("period", period_number("review_timestamp", period)).join(nearest, [*visit, "period"], "left")
-    in_time = (F.col("first_in_period") <= F.col("review_timestamp")) | (
-        micros_between("last_before_period", "review_timestamp") <= period
-    )
-    verdict = F.coalesce(
-        *(F.when(F.isnull(f"not_{failure}"), failure) for failure in failures), F.when(in_time, "verified"), F.lit("bad_time")
-    )
-    review_no = F.when(F.isnotnull("order_id"), F.col("earlier") + 1).cast("int")
-    return tested.select("review_id", "order_id", verdict.alias("verdict"), review_no.alias("review_no"))
-
-
 def run_profile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time range and revenue of the raw order history."""
     return profile_orders(ParquetFolder(spark, data_dir).read(HISTORICAL_ORDERS))
@@ -158,25 +148,23 @@ def run_profile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_expectation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pass and fail each rule of the three facts."""
     data = ChainData(spark, data_dir)
-    orders, reviews = data.parsed_orders(), data.recorded_analysis(data.read(REVIEWS))
-    return rule_counts(
-        {
-            "fact_orders": (facts.typed_orders(orders), facts.ORDER_RULES),
-            "fact_order_items": (facts.explode_items(orders), facts.LINE_RULES),
-            "fact_reviews": (facts.extract_review_analysis(reviews), facts.REVIEW_RULES),
-        }
-    )
+    return fact_rule_counts(data.bronze_orders(), data.recorded_analysis(data.read(REVIEWS)))
 
 
 def run_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that reached the fact more than once."""
-    bronze_orders = ChainData(spark, data_dir).bronze_orders().withColumn("in_history", F.isnull("message_offset"))
+    bronze_orders = open_chain(spark, data_dir).bronze_orders().withColumn("in_history", F.isnotnull("_source_table"))
     return repeated_orders(facts.fact_orders(bronze_orders, "in_history"))
 
 
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's raw order amounts become its published revenue, and how much of that is repeats."""
+    return revenue_bridge(open_chain(spark, data_dir).bronze_orders())
+
+
 def run_reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total or line arithmetic is off by a cent or more, or that lost lines."""
-    return reconcile_order_totals(ChainData(spark, data_dir).bronze_orders())
+    return reconcile_order_totals(open_chain(spark, data_dir).bronze_orders())
 
 
 def run_menu_price_audit(spark: SparkSession, data_dir: str, menu_from: date = PRIOR_SNAPSHOT_TIME.date()) -> DataFrame:
@@ -188,13 +176,8 @@ def run_menu_price_audit(spark: SparkSession, data_dir: str, menu_from: date = P
 
 def run_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that point to a customer, restaurant, dish or order that does not exist."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     orders, lines = data.order_facts()
     tables = {"orders": orders, "lines": lines, "reviews": data.fact_reviews()}
-    return check_foreign_keys(tables | {spec.name: data.read(spec) for spec in (CUSTOMERS, RESTAURANTS, MENU_ITEMS)}, STAR_SCHEMA_KEYS)
-
-
-def run_verify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each review belongs to an order that its author placed at that branch in the week before."""
-    data = ChainData(spark, data_dir)
-    return verify_reviews(data.read(REVIEWS), data.fact_orders())
+    tables |= {spec.name: data.read(spec) for spec in (CUSTOMERS, RESTAURANTS, MENU_ITEMS)}
+    return check_foreign_keys(tables, STAR_SCHEMA_KEYS)

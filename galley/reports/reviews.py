@@ -8,7 +8,7 @@ from galley.functions.reviews import has_issue
 from galley.functions.times import HOUR, micros_between, month_number, month_start, utc_date
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.ordering import join_next
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.reports.baskets import baskets
 from galley.schemas import ISSUE_FLAGS, ISSUES
 from galley.session import checkpoint
@@ -36,7 +36,7 @@ def review_issue_trends(reviews: DataFrame) -> DataFrame:
 
 
 def dish_ratings(reviews: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rate each dish by the reviews of the orders that contained it. Both sides are one row per order when they meet."""
+    """Rate each dish by the reviews of the orders that contained it. The two meet as one row per order each."""
     per_order = reviews.groupBy("order_id").agg(
         F.count("*").alias("reviews"),
         F.sum("rating").alias("stars"),
@@ -64,7 +64,8 @@ def classifier_agreement(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON)
     )
     paired = classify_reviews(reviews, lexicon).select("rating", F.inline(F.array(*comparisons)))
     cells = paired.groupBy("aspect", "rating", "model_value", "lexicon_value").agg(F.count("*").alias("reviews"))
-    return cells.withColumn("share", share(F.col("reviews"), F.sum("reviews").over(Window.partitionBy("aspect", "rating"))))
+    with_that_rating = F.sum("reviews").over(Window.partitionBy("aspect", "rating"))
+    return cells.withColumn("share", share(F.col("reviews"), with_that_rating))
 
 
 def return_after_review(reviews: DataFrame, orders: DataFrame, within_hours: int = 720) -> DataFrame:
@@ -94,21 +95,21 @@ def return_after_review(reviews: DataFrame, orders: DataFrame, within_hours: int
 
 def run_review_issue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly complaints about delivery, food, price and portions at each restaurant."""
-    return review_issue_trends(ChainData(spark, data_dir).fact_reviews())
+    return review_issue_trends(open_chain(spark, data_dir).fact_reviews())
 
 
 def run_dish_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dish's mean rating and complaints."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return dish_ratings(data.fact_reviews(), data.fact_order_items())
 
 
 def run_classifier_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the word lists agree with the recorded model replies, and so whether they can replace them."""
-    return classifier_agreement(ChainData(spark, data_dir).fact_reviews())
+    return classifier_agreement(open_chain(spark, data_dir).fact_reviews())
 
 
 def run_return_after_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether customers come back within thirty days of a positive, neutral or negative review."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return return_after_review(data.fact_reviews(), data.fact_orders())

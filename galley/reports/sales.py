@@ -11,7 +11,7 @@ from galley.functions.money import as_total, money_sum, share
 from galley.functions.orders import channel
 from galley.functions.times import month_start
 from galley.operators.ordering import cumulative_counts
-from galley.plans.chain_data import ChainData
+from galley.plans.chain_data import open_chain
 from galley.schemas import RESTAURANTS
 from galley.session import checkpoint
 
@@ -145,25 +145,25 @@ def _orders_and_revenue(orders: DataFrame, *group: Column | str) -> DataFrame:
 
 def run_restaurant_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's daily revenue beside its recent past and its rank in the chain."""
-    return restaurant_sales_trend(ChainData(spark, data_dir).fact_orders())
+    return restaurant_sales_trend(open_chain(spark, data_dir).fact_orders())
 
 
 def run_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by restaurant, city, country and chain."""
-    data = ChainData(spark, data_dir)
+    data = open_chain(spark, data_dir)
     return sales_rollup(data.fact_orders(), data.read(RESTAURANTS))
 
 
 def run_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand by weekday and hour, for staffing."""
-    return peak_hours(ChainData(spark, data_dir).fact_orders())
+    return peak_hours(open_chain(spark, data_dir).fact_orders())
 
 
 def run_channel_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order volume, revenue and median value across channels and payment methods."""
-    return channel_payment_mix(ChainData(spark, data_dir).fact_orders())
+    return channel_payment_mix(open_chain(spark, data_dir).fact_orders())
 
 
 def run_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a restaurant's revenue is far from its previous four weeks."""
-    return sales_anomalies(ChainData(spark, data_dir).fact_orders())
+    return sales_anomalies(open_chain(spark, data_dir).fact_orders())

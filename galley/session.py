@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -28,9 +29,26 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`."""
-    return SparkSession.builder.appName("galley").config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName("galley").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings for which the session has made no choice of its own."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="galley-")
     if context.getCheckpointDir() is None:
@@ -57,9 +75,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a file scan has fewer splits than the cluster has cores."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+def materialize(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: for wide results, of which each reader needs only a few columns."""
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

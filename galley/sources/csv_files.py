@@ -93,7 +93,7 @@ def _as_field_lists(scan: DataFrame, file_names: Collection[str]) -> DataFrame:
         nullif(left(field, length(field) - 1), ''),
         field))"""
     return (
-        scan.select(path_part(-2).alias("folder"), path_part(-1).alias("file_name"), F.array(*scan.columns).alias("raw"))
+        scan.withColumns({"folder": path_part(-2), "file_name": path_part(-1), "raw": F.array(*scan.columns)})
         .filter(F.col("file_name").isin(*file_names))
         .filter(r"NOT (raw[0] <=> '\r' AND size(array_compact(raw)) = 1)")
         # Multi-line files are never split, so these ids rise in the order of each file's records.

@@ -1,16 +1,22 @@
 """A folder that holds each raw table as `<name>.parquet`, either one file or a folder of files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from galley.schemas import TableSpec
-from galley.session import leaves_cores_idle
+from galley.session import cores, file_bytes
 from galley.sources.interfaces import FILES_PER_BATCH
 
+# Spark gives a scan task at least this much of a file, but a task that parses JSON is worth starting for far less.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+_BYTES_PER_PARSE_TASK = 2**18
+
 
 class ParquetFolder:
     """Reads raw tables with their declared schemas. `names` maps a table to another file, such as an older snapshot."""
 
-    def __init__(self, spark: SparkSession, path: str, names: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, names: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.names = names or {}
@@ -29,7 +35,8 @@ class ParquetFolder:
         return self.spark.readStream.schema(spec.ddl).options(**limit).parquet(pattern)
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """Shuffle a table's rows over all cores ahead of costly parsing, but only if it has too few splits."""
-        if leaves_cores_idle(self.read(spec)):
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *spec.key)
-        return rows
+        """Shuffle a table's rows ahead of costly parsing, but only if its scan would leave most cores idle."""
+        size = file_bytes(self.read(spec) if rows.isStreaming else rows)
+        scan_tasks = size // _BYTES_PER_SCAN_TASK + 1
+        parse_tasks = min(cores(self.spark), size // _BYTES_PER_PARSE_TASK + 1)
+        return rows.repartition(parse_tasks, *spec.key) if parse_tasks > 2 * scan_tasks else rows

@@ -1,17 +1,25 @@
 """Stored Parquet tables, grouped into layers and registered in the Spark catalog."""
 
-from collections.abc import Sequence
-from typing import Self
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from galley.operators.merge import require_unique, unmatched, upsert_evolving
 from galley.schemas import TableSpec
-from galley.session import scratch_folder
+from galley.session import cores, default_settings, scratch_folder
 from galley.sources.interfaces import FILES_PER_BATCH, LoadMode
 from galley.sources.versions import VersionedFolder
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class _Files(NamedTuple):
+    location: str
+    schema: StructType
+    partition_by: str | None
+
 
 class Table:
     """A stored table. Its files alone define it, so a job can resume in a session with an empty catalog."""
@@ -28,85 +36,100 @@ class Table:
         return self.folder.current() is not None
 
     def read(self) -> DataFrame:
-        location, schema, _ = self._definition()
-        return self.spark.read.schema(schema).parquet(location).select(*schema.names)
+        files = self._files()
+        # Left alone, Spark starts one task for every partition folder that it has to list.
+        with default_settings(self.spark, {_LISTING_TASKS: str(cores(self.spark))}):
+            return self.spark.read.schema(files.schema).parquet(files.location).select(*files.schema.names)
 
     def read_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The rows that an append-only table has, then those appended later."""
-        location, schema, _ = self._definition()
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+        files = self._files()
+        reader = self.spark.readStream.schema(files.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(files.location)
 
-    def create_if_absent(self, schema: StructType, partition_by: Sequence[str] = ()) -> str:
-        """Make sure that the table exists, empty if need be, and return its location."""
-        return self.folder.current() or self._publish(lambda _: None, schema, partition_by)
+    def create_if_absent(self, schema: StructType, partition_by: str | None = None) -> str:
+        """Make sure that the table exists, empty if need be, and is in the catalog. Returns its location."""
+        if not self.exists():
+            return self._publish(lambda _: None, schema, partition_by)
+        files = self._files()
+        self._refresh_catalog(files)
+        return files.location
 
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+    def replace(self, df: DataFrame, partition_by: str | None = None) -> Self:
         """Replace all rows, all or nothing. `df` may read this table."""
-        self._publish(df.write.partitionBy(*partition_by).parquet, df.schema, partition_by)
+        self._publish(_writer(df, partition_by).parquet, df.schema, partition_by)
         return self
 
-    def replace_partitions(self, df: DataFrame, partition_by: Sequence[str]) -> Self:
-        """Rewrite the partitions that `df` has rows for and leave the others in place."""
+    def replace_partitions(self, df: DataFrame, partition_by: str, values: Sequence) -> Self:
+        """Rewrite the partitions with these values, for which `df` has the rows, and leave the others in place."""
         if not self.exists():
             return self.replace(df, partition_by)
-        return self._write_in_place(df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        files = self._files()
+        _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(files.location)
+        self._refresh_catalog(files)
+        if values:
+            partitions = " ".join(f"PARTITION ({partition_by} = {_quoted(str(value))})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {partitions}")
+        return self
 
     def append(self, df: DataFrame) -> Self:
-        return self._write_in_place(df.write.mode("append")) if self.exists() else self.replace(df)
+        """Add rows to a table without partitions."""
+        if not self.exists():
+            return self.replace(df)
+        files = self._files()
+        df.write.mode("append").parquet(files.location)
+        self._refresh_catalog(files)
+        return self
 
     def append_unseen(self, snapshot: DataFrame, keys: Sequence[str]) -> Self:
         """Append the rows whose key the table lacks, which turns repeated snapshots into a feed for streams."""
         return self.append(unmatched(snapshot, self.read(), keys) if self.exists() else snapshot)
 
-    def upsert(self, source: DataFrame, keys: Sequence[str]) -> Self:
-        """Create the table or merge `source` into it, all or nothing. New source columns are added."""
-        require_unique(source, keys)
+    def upsert(self, source: DataFrame, keys: Sequence[str], known_unique: bool = False) -> Self:
+        """Create the table or merge `source` into it, all or nothing. New source columns are added.
+
+        A source that holds a key twice is refused. The check reads it a second time, which `known_unique` saves
+        for a source that has just been grouped by its keys.
+        """
+        if not known_unique:
+            require_unique(source, keys)
         return self.replace(upsert_evolving(self.read(), source, keys) if self.exists() else source)
 
     def partition_values(self) -> list[str]:
-        """The stored values of the first partition column."""
-        location, _, partition_by = self._definition()
-        prefix = f"{partition_by[0]}="
-        return [name.removeprefix(prefix) for name in self.folder.names_in(location) if name.startswith(prefix)]
+        files = self._files()
+        prefix = f"{files.partition_by}="
+        return [name.removeprefix(prefix) for name in self.folder.names_in(files.location) if name.startswith(prefix)]
 
-    def register(self) -> None:
-        """Point the catalog entry, tagged with the layer's quality, at the current files."""
-        self._register(*self._definition())
-
-    def _definition(self) -> tuple[str, StructType, list[str]]:
+    def _files(self) -> _Files:
         location = self.folder.current()
         if location is None:
             raise FileNotFoundError(f"Table {self.catalog_name} has not been written to {self.folder.path}")
         manifest = self.folder.manifest(location)
-        return location, StructType.fromJson(manifest["schema"]), manifest["partition_by"]
+        return _Files(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
 
-    def _publish(self, write, schema: StructType, partition_by: Sequence[str]) -> str:
+    def _publish(self, write: Callable[[str], None], schema: StructType, partition_by: str | None) -> str:
         schema = schema.toNullable()
-        location = self.folder.publish(write, {"schema": schema.jsonValue(), "partition_by": list(partition_by)})
-        self._register(location, schema, partition_by)
+        location = self.folder.publish(write, {"schema": schema.jsonValue(), "partition_by": partition_by})
+        self._register(_Files(location, schema, partition_by))
         return location
 
-    def _write_in_place(self, writer: DataFrameWriter) -> Self:
-        location, schema, partition_by = self._definition()
-        writer.partitionBy(*partition_by).parquet(location)
-        if not self.spark.catalog.tableExists(self.catalog_name):
-            self._register(location, schema, partition_by)
-        elif partition_by:
-            self.spark.catalog.recoverPartitions(self.catalog_name)
-        else:
+    def _refresh_catalog(self, files: _Files) -> None:
+        if self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.refreshTable(self.catalog_name)
-        return self
+        else:
+            self._register(files)
 
-    def _register(self, location: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    def _register(self, files: _Files) -> None:
+        """Point the catalog entry, tagged with the layer's quality, at these files."""
+        partitioning = f"PARTITIONED BY ({files.partition_by})" if files.partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.layer.database} LOCATION {_quoted(self.layer.path)}")
         # The entry is external: dropping it removes no file.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
         self.spark.sql(
-            f"CREATE TABLE {self.catalog_name} ({schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {_quoted(location)} TBLPROPERTIES ('quality' = '{self.layer.quality}')"
+            f"CREATE TABLE {self.catalog_name} ({files.schema.toDDL()}) USING parquet {partitioning} "
+            f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('quality' = '{self.layer.quality}')"
         )
-        if partition_by:
+        if files.partition_by:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
 
@@ -159,11 +182,19 @@ class Warehouse:
         """Every published table, from bronze to gold."""
         return [table for layer in (self.bronze, self.silver, self.gold) for table in layer.tables()]
 
+    def superseded(self) -> list[str]:
+        """The folders of table versions that a later one has replaced, for a retention job to remove."""
+        return [folder for table in (*self.tables(), *self.staging.tables()) for folder in table.folder.superseded()]
+
     def artifact(self, name: str) -> VersionedFolder:
         """The place of an output that is not a table, such as a trained model or an export."""
         return VersionedFolder(self.spark, f"{self.root}/artifacts/{name}")
 
 
+def _writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    return df.write.partitionBy(partition_by) if partition_by else df.write
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -12,7 +12,15 @@ from galley.plans.facts import ORDER_COLUMNS, ORDER_RULES, fact_orders, typed_or
 from galley.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
 from galley.session import checkpoint, literal_rows, scratch_folder
 from galley.sources.warehouse import Table, Warehouse
-from galley.streaming.sinks import BATCH_ID, KeyedTable, catch_up, each_batch, prepare_for_batches, upsert_stream, write_batch
+from galley.streaming.sinks import (
+    BATCH_ID,
+    KeyedTable,
+    catch_up,
+    each_batch,
+    prepare_for_batches,
+    upsert_stream,
+    write_batch,
+)
 
 MESSAGE_COLUMNS = ("partition_id", "message_offset", "enqueued_at")
 
@@ -26,7 +34,9 @@ def live_orders(messages: DataFrame) -> DataFrame:
     return fact_orders(decode_order_events(messages), *MESSAGE_COLUMNS)
 
 
-def stream_fact_orders(messages: DataFrame, target: Table, rule_counts: Table, rules: Rules = ORDER_RULES) -> DataStreamWriter:
+def stream_fact_orders(
+    messages: DataFrame, target: Table, rule_counts: Table, rules: Rules = ORDER_RULES
+) -> DataStreamWriter:
     """Append each batch's valid orders to `target`, and its passes and failures per rule to `rule_counts`."""
     orders = typed_orders(decode_order_events(messages)).select(*MESSAGE_COLUMNS, *ORDER_COLUMNS)
     prepare_for_batches(target, orders)
@@ -90,7 +100,8 @@ def run_stream_fact_orders(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Validate live orders as they arrive, with quality counts for every batch."""
     silver = (warehouse or Warehouse.scratch(spark)).silver
     target = silver.table("live_orders")
-    catch_up(stream_fact_orders(ChainData(spark, data_dir).topic().read_stream(), target, silver.table("live_order_rule_counts")))
+    messages = ChainData(spark, data_dir).topic().read_stream()
+    catch_up(stream_fact_orders(messages, target, silver.table("live_order_rule_counts")))
     return target.read().drop(BATCH_ID)
 
 

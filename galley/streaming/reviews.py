@@ -10,7 +10,7 @@ from galley.plans.facts import fact_reviews
 from galley.schemas import ORDER_EVENTS, REVIEWS
 from galley.sources.warehouse import Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import KeyedTable, append_stream, catch_up, keep_state_on_disk, upsert_stream
+from galley.streaming.sinks import KeyedTable, append_stream, catch_up, upsert_stream
 
 
 def reviewed_orders(reviews: DataFrame, orders: DataFrame, within_hours: int = 168, salts: int = 2) -> DataFrame:
@@ -25,7 +25,8 @@ def reviewed_orders(reviews: DataFrame, orders: DataFrame, within_hours: int = 1
         divided = rows.withColumn(own, F.pmod(F.hash(*identity), F.lit(salts)))
         return divided.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
-    reviews = reviews.select("review_id", "order_id", "rating", "review_timestamp").dropna(subset=["order_id", "review_timestamp"])
+    reviews = reviews.select("review_id", "order_id", "rating", "review_timestamp")
+    reviews = reviews.dropna(subset=["order_id", "review_timestamp"])
     orders = orders.select(*ORDER_EVENTS.key, "order_id", "restaurant_id", "total_amount", "order_timestamp")
     pairs = salted(reviews, "review_salt", "order_salt", REVIEWS.key).join(
         salted(orders, "order_salt", "review_salt", ORDER_EVENTS.key), ["order_id", "review_salt", "order_salt"]
@@ -57,14 +58,14 @@ def run_stream_reviewed_orders(spark: SparkSession, data_dir: str, warehouse: Wa
     """Match the review stream to the live orders of the seven days before each review."""
     target = (warehouse or Warehouse.scratch(spark)).silver.table("reviewed_orders")
     data = ChainData(spark, data_dir)
-    keep_state_on_disk(spark)
     catch_up(append_stream(reviewed_orders(data.read_stream(REVIEWS), live_orders(data.topic().read_stream())), target))
     return target.read()
 
 
 def run_stream_complaint_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Watch classified reviews and raise an alert for a restaurant with a bad week."""
-    target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "complaint_alerts", ["restaurant_id", "week_start"])
+    gold = (warehouse or Warehouse.scratch(spark)).gold
+    target = KeyedTable(gold, "complaint_alerts", ["restaurant_id", "week_start"])
     data = ChainData(spark, data_dir)
     catch_up(upsert_stream(complaint_alerts(fact_reviews(data.read_stream(REVIEWS), data.recorded_analysis)), target))
     return target.read()

@@ -28,8 +28,9 @@ def restaurant_daily_sales(orders: DataFrame) -> DataFrame:
     sightings are counted beside the amounts. State is one small row per id, never a growing set under one key.
     """
     day = ("restaurant_id", "order_date")
-    sightings = orders.selectExpr(*day, "stack(2, true, order_id, false, customer_id) AS (is_order, id)").dropDuplicates()
-    rows = orders.select(*day, "total_amount", "order_timestamp").unionByName(sightings.drop("id"), allowMissingColumns=True)
+    ids = orders.selectExpr(*day, "stack(2, true, order_id, false, customer_id) AS (is_order, id)")
+    sightings = ids.dropDuplicates().drop("id")
+    rows = orders.select(*day, "total_amount", "order_timestamp").unionByName(sightings, allowMissingColumns=True)
     return rows.groupBy(*day).agg(
         F.count_if("is_order").alias("total_orders"),
         F.count_if(~F.col("is_order")).alias("unique_customers"),
@@ -46,7 +47,8 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 def hourly_city_sales(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Rows and revenue per city and clock hour, apart for orders that came on time and late."""
     late, amount = is_late(), F.col("total_amount")
-    located = orders.join(restaurants.select("restaurant_id", "city"), "restaurant_id", "left").fillna({"city": "unknown"})
+    cities = restaurants.select("restaurant_id", "city")
+    located = orders.join(cities, "restaurant_id", "left").fillna({"city": "unknown"})
     return located.groupBy("city", period_start("order_timestamp", HOUR).alias("hour_start")).agg(
         F.count_if(~late).alias("order_rows"),
         money_sum(F.when(~late, amount)).alias("revenue"),
@@ -62,7 +64,9 @@ def kitchen_load(lines: DataFrame, length: str = "30 minutes", every: str = "10
         F.sum("quantity").alias("portions"),
         F.sum(F.when(F.col("item_category") == "Main Course", F.col("quantity")).otherwise(0)).alias("main_portions"),
     )
-    return periods.selectExpr("restaurant_id", "window.start AS period_start", "line_count", "portions", "main_portions")
+    return periods.selectExpr(
+        "restaurant_id", "window.start AS period_start", "line_count", "portions", "main_portions"
+    )
 
 
 def loyalty_status(history: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,10 +91,14 @@ def loyalty_status(history: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_restaurant_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_restaurant_daily_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep each restaurant's daily orders, customers and revenue current, however late orders arrive."""
-    target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "restaurant_daily_sales", ["restaurant_id", "order_date"])
-    catch_up(upsert_stream(restaurant_daily_sales(live_orders(ChainData(spark, data_dir).topic().read_stream())), target))
+    gold = (warehouse or Warehouse.scratch(spark)).gold
+    target = KeyedTable(gold, "restaurant_daily_sales", ["restaurant_id", "order_date"])
+    orders = live_orders(ChainData(spark, data_dir).topic().read_stream())
+    catch_up(upsert_stream(restaurant_daily_sales(orders), target))
     return target.read()
 
 

@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from galley.operators.merge import matched
 from galley.operators.ordering import last_per_key
+from galley.session import default_settings
 from galley.sources.warehouse import Layer, Table
 
 BATCH_ID = "batch_id"
 
 # No job here drops late rows, so state never expires and must be able to outgrow the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -27,7 +31,7 @@ def catch_up(*jobs: DataStreamWriter) -> None:
     queries = []
     try:
         for job in jobs:
-            queries.append(job.trigger(availableNow=True).start())
+            queries.append(_start(job.trigger(availableNow=True)))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -37,14 +41,7 @@ def catch_up(*jobs: DataStreamWriter) -> None:
 
 def follow(job: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
     """Start a job that keeps running and looks for new input at that interval."""
-    return job.trigger(processingTime=interval).start()
-
-
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Choose RocksDB for streaming state, unless the session has made its own choice."""
-    for key, value in _STATE_ON_DISK.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    return _start(job.trigger(processingTime=interval))
 
 
 def append_stream(stream: DataFrame, target: Table) -> DataStreamWriter:
@@ -60,12 +57,12 @@ def each_batch(stream: DataFrame, target: Table, handle: Callable[[DataFrame, in
 
 def write_batch(target: Table, rows: DataFrame, batch_id: int) -> None:
     """Store a batch as its own partition, so that a replay replaces it rather than repeats it."""
-    target.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), [BATCH_ID])
+    target.replace_partitions(_in_batch(rows, batch_id), BATCH_ID, [batch_id])
 
 
 def prepare_for_batches(target: Table, like: DataFrame) -> None:
     """Create the table that `write_batch` will fill, so that it can be read even if no batch ever comes."""
-    target.create_if_absent(like.withColumn(BATCH_ID, F.lit(0).cast("bigint")).schema, [BATCH_ID])
+    target.create_if_absent(_in_batch(like, 0).schema, BATCH_ID)
 
 
 class KeyedTable:
@@ -94,10 +91,7 @@ class KeyedTable:
 
     def prepare(self, like: DataFrame) -> None:
         """Create the table with the columns of `like` if it is absent, and put it and its view in the catalog."""
-        if self.rows.exists():
-            self.rows.register()
-        else:
-            prepare_for_batches(self.rows, like)
+        prepare_for_batches(self.rows, like)
         newest_first = ", ".join(f"{name} DESC" for name in self.sequence)
         self.rows.spark.sql(
             f"""CREATE OR REPLACE VIEW {self.catalog_name} AS
@@ -116,8 +110,7 @@ class KeyedTable:
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that a batch changed, at most one per key."""
         if len(self._batches(before=batch_id)) > self.compact_after:
-            survivors = self._newest(before=batch_id).withColumn(BATCH_ID, F.lit(batch_id - 1).cast("bigint"))
-            self.rows.replace(survivors, [BATCH_ID])
+            self.rows.replace(_in_batch(self._newest(before=batch_id), batch_id - 1), BATCH_ID)
         write_batch(self.rows, changed, batch_id)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
@@ -134,12 +127,20 @@ class KeyedTable:
         batches = self._batches(before)
         rows = self.rows.read().filter(F.col(BATCH_ID) <= max(batches, default=-1))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = matched(rows, among, among.columns)
         return last_per_key(rows, self.keys, self.sequence) if len(batches) > 1 else rows
 
 
 def upsert_stream(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
-    keep_state_on_disk(aggregate.sparkSession)
     target.prepare(aggregate)
     return each_batch(aggregate, target.rows, target.upsert).outputMode("update")
+
+
+def _start(job: DataStreamWriter) -> StreamingQuery:
+    with default_settings(SparkSession.active(), _STATE_ON_DISK):
+        return job.start()
+
+
+def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))

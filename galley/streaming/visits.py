@@ -28,7 +28,9 @@ def customer_visits(orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
     """
     idle = idle_minutes * MINUTE
     slotted = orders.withColumn("slot", period_number("order_timestamp", idle))
-    slots = slotted.groupBy(*_GUEST, "slot").agg(F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last"))
+    slots = slotted.groupBy(*_GUEST, "slot").agg(
+        F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last")
+    )
     in_sequence = Window.partitionBy(*_GUEST).orderBy("slot")
     begins = F.coalesce(micros_between(F.lag("last").over(in_sequence), "first") > idle, F.lit(True))
     starts = slots.withColumn("start", F.when(begins, F.col("first"))).select(
@@ -41,7 +43,9 @@ def customer_visits(orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
     )
 
 
-def visit_changes(visits: DataFrame, orders: DataFrame, new_orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+def visit_changes(
+    visits: DataFrame, orders: DataFrame, new_orders: DataFrame, idle_minutes: int = IDLE_MINUTES
+) -> DataFrame:
     """The visits that `new_orders`, a part of `orders`, create or alter, and as `withdrawn` those that they absorb.
 
     Only the stretch of a guest's time that the new orders and the visits next to them cover is grouped again.
@@ -49,7 +53,9 @@ def visit_changes(visits: DataFrame, orders: DataFrame, new_orders: DataFrame, i
     idle = idle_minutes * MINUTE
 
     def stretch(periods: DataFrame) -> DataFrame:
-        return periods.groupBy(*_GUEST).agg(F.min("visit_start").alias("since"), F.max("visit_end").alias("until"))
+        # Once stored, this is either broadcast or shuffled anew, which lets Spark split the walk-in account.
+        bounds = F.min("visit_start").alias("since"), F.max("visit_end").alias("until")
+        return checkpoint(periods.groupBy(*_GUEST).agg(*bounds))
 
     arrivals = new_orders.selectExpr(*_GUEST, "order_timestamp AS visit_start", "order_timestamp AS visit_end")
     near = (micros_between("visit_end", "since") <= idle) & (micros_between("until", "visit_start") <= idle)
@@ -83,7 +89,7 @@ def stream_customer_visits(
         if batch_id == 0:
             changes = _standing(customer_visits(new_orders, idle_minutes))
         else:
-            visits = target.read(before=batch_id, among=new_orders.select(*_GUEST).distinct())
+            visits = target.read(before=batch_id, among=new_orders.select(*_GUEST))
             changes = visit_changes(visits, seen, new_orders, idle_minutes)
         target.upsert(changes, batch_id)
 

@@ -1,5 +1,6 @@
 """Comparing DataFrames with each other and with DuckDB statements, in any row order."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -35,13 +36,25 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    """The same column names, scalar types and rows."""
+def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, json_columns: tuple[str, ...] = ()) -> None:
+    """The same column names, scalar types and rows. Text in `json_columns` is compared by the value that it spells."""
     expected = connect(data_dir).sql(sql)
     assert df.columns == expected.columns
     for (name, kind), wanted in zip(df.dtypes, (str(kind).lower() for kind in expected.types)):
         assert kind.startswith("array") or kind == _SPARK_TYPES.get(wanted, wanted), name
-    assert_same_rows(rows(df), expected.fetchall())
+
+    def by_value(table: list[tuple]) -> list[tuple]:
+        readers = [_respelled if name in json_columns else lambda value: value for name in df.columns]
+        return [tuple(read(value) for read, value in zip(readers, row)) for row in table]
+
+    assert_same_rows(by_value(rows(df)), by_value(expected.fetchall()))
+
+
+def _respelled(text: str | None) -> str | None:
+    try:
+        return json.dumps(json.loads(text))
+    except (TypeError, ValueError):
+        return text
 
 
 def _plain(value):

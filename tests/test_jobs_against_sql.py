@@ -9,6 +9,9 @@ from tests.comparing import assert_matches_sql
 JOBS = all_jobs()
 STATED_JOBS = sorted(set(JOBS) & statement_names())
 
+# Columns that hold JSON text, in which spacing and the spelling of numbers carry no meaning.
+JSON_COLUMNS = {"bronze_orders": ("items",), "latest_plan_events": ("planning_information",)}
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_sample_data(spark, data_dir, name):
@@ -18,4 +21,4 @@ def test_on_sample_data(spark, data_dir, name):
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_ties_repeats_and_faults(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), statement(name), awkward_dir, JSON_COLUMNS.get(name, ()))
