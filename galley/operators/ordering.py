@@ -65,6 +65,7 @@ def with_preceding(
     return (
         rows.withColumn(_IS_ROW, F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(rows.rdd.getNumPartitions(), 1), _SLICE)
         .withColumns(summaries(within_slice))
         .filter(_IS_ROW)
         .drop(_SLICE, _IS_ROW)

@@ -2,15 +2,48 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galley.session import estimated_bytes
+
+BROADCAST_LIMIT = 16 * 2**20
+
 # At most this many keys can each hold more than one in this many rows, so the list of hot keys has a fixed bound.
 _HOT_KEYS = 2000
 _ROWS_PER_PART = 10_000
 _MAX_PARTS = 2000
 
 
+def join_dimension(
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = BROADCAST_LIMIT,
+    parts: int = 64,
+) -> DataFrame:
+    """An inner or left join of a batch or stream to a far smaller table, such as the restaurants.
+
+    The table is broadcast if its size allows. Otherwise it is repeated `parts` times and the rows are dealt out
+    among the copies, so that the busiest branch still occupies that many tasks.
+    """
+    if estimated_bytes(dimension) <= broadcast_limit:
+        return rows.join(F.broadcast(dimension), list(keys), how)
+    dealt = deal_out(rows, rows.columns, parts, "_part")
+    return dealt.join(repeat_for_parts(dimension, parts, "_part"), [*keys, "_part"], how).drop("_part")
+
+
+def deal_out(rows: DataFrame, by: Sequence[str], parts: Column | int, name: str) -> DataFrame:
+    """Give each row a part number from a hash of the columns `by`, so that a retried task gives it the same one."""
+    return rows.withColumn(name, F.pmod(F.xxhash64(*by), F.lit(parts)))
+
+
+def repeat_for_parts(rows: DataFrame, parts: Column | int, name: str) -> DataFrame:
+    """Repeat each row once for every part number that `deal_out` can give."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts) - 1)))
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -35,6 +68,6 @@ def salted_join(
         # Structs compare equal where both hold null, so a flood of null keys is split like any other key.
         return side.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left").fillna({"_parts": 1})
 
-    dealt = with_parts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_parts").alias("_part"))
-    offered = with_parts(lookup).select(*lookup.columns, F.expr("explode(sequence(0L, _parts - 1)) AS _part"))
+    dealt = deal_out(with_parts(rows), rows.columns, F.col("_parts"), "_part").drop("_key", "_parts")
+    offered = repeat_for_parts(with_parts(lookup), F.col("_parts"), "_part").drop("_key", "_parts")
     return dealt.join(offered, [*keys, "_part"], how).drop("_part")

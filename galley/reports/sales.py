@@ -11,6 +11,7 @@ from galley.functions.money import as_total, money_sum, share
 from galley.functions.orders import channel
 from galley.functions.times import month_start
 from galley.operators.ordering import cumulative_counts
+from galley.operators.skew import join_dimension
 from galley.plans.chain_data import open_chain
 from galley.schemas import RESTAURANTS
 from galley.session import checkpoint
@@ -53,7 +54,7 @@ def sales_rollup(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         orders.select(month_start("order_date").alias("order_month"), "restaurant_id", ids)
         .groupBy("order_month", "restaurant_id", "is_order", "id")
         .agg(F.sum("amount").alias("amount"))
-        .join(restaurants.select(*_PLACE), "restaurant_id")
+        .transform(join_dimension, restaurants.select(*_PLACE), RESTAURANTS.key)
     )
     # At most one row per restaurant in each window.
     places_of_id = Window.partitionBy("order_month", "is_order", "id").orderBy(*_PLACE)

@@ -82,9 +82,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def file_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain scan, which Spark knows from listing them."""
-    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def estimated_bytes(df: DataFrame) -> int:
+    """The size that Spark expects `df` to have: that of the files for a scan, and a huge one where it cannot tell."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from galley.schemas import TableSpec
-from galley.session import cores, file_bytes
+from galley.session import cores, estimated_bytes
 from galley.sources.interfaces import FILES_PER_BATCH
 
 # Spark gives a scan task at least this much of a file, but a task that parses JSON is worth starting for far less.
@@ -36,7 +36,7 @@ class ParquetFolder:
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """Shuffle a table's rows ahead of costly parsing, but only if its scan would leave most cores idle."""
-        size = file_bytes(self.read(spec) if rows.isStreaming else rows)
+        size = estimated_bytes(self.read(spec) if rows.isStreaming else rows)
         scan_tasks = size // _BYTES_PER_SCAN_TASK + 1
         parse_tasks = min(cores(self.spark), size // _BYTES_PER_PARSE_TASK + 1)
         return rows.repartition(parse_tasks, *spec.key) if parse_tasks > 2 * scan_tasks else rows

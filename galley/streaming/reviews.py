@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from galley.functions.reviews import has_issue
 from galley.functions.times import HOUR, SECOND, micros_between, utc_date, week_start, whole_periods
+from galley.operators.skew import deal_out, repeat_for_parts
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_reviews
 from galley.schemas import ORDER_EVENTS, REVIEWS
@@ -22,8 +23,7 @@ def reviewed_orders(reviews: DataFrame, orders: DataFrame, within_hours: int = 1
     """
 
     def salted(rows: DataFrame, own: str, other: str, identity: tuple[str, ...]) -> DataFrame:
-        divided = rows.withColumn(own, F.pmod(F.hash(*identity), F.lit(salts)))
-        return divided.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return repeat_for_parts(deal_out(rows, identity, salts, own), salts, other)
 
     reviews = reviews.select("review_id", "order_id", "rating", "review_timestamp")
     reviews = reviews.dropna(subset=["order_id", "review_timestamp"])

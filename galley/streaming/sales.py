@@ -11,6 +11,7 @@ from galley.functions.loyalty import BASE_TIER, loyalty_tier, vip_flag
 from galley.functions.money import money_sum
 from galley.functions.times import HOUR, micros_between, period_start
 from galley.operators.messages import decode_order_events
+from galley.operators.skew import join_dimension
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_order_items, fact_orders
 from galley.schemas import HISTORICAL_ORDERS, RESTAURANTS
@@ -48,7 +49,7 @@ def hourly_city_sales(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Rows and revenue per city and clock hour, apart for orders that came on time and late."""
     late, amount = is_late(), F.col("total_amount")
     cities = restaurants.select("restaurant_id", "city")
-    located = orders.join(cities, "restaurant_id", "left").fillna({"city": "unknown"})
+    located = join_dimension(orders, cities, RESTAURANTS.key, "left").fillna({"city": "unknown"})
     return located.groupBy("city", period_start("order_timestamp", HOUR).alias("hour_start")).agg(
         F.count_if(~late).alias("order_rows"),
         money_sum(F.when(~late, amount)).alias("revenue"),
