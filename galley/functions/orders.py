@@ -12,28 +12,30 @@ from galley.schemas import ORDER_LINE_FIELDS
 # Each sales channel with the values of order_type that mean it.
 CHANNELS = {"dine_in": ("dine_in", "dine-in"), "takeaway": ("takeaway",), "delivery": ("delivery",)}
 
-_PRICE_FIELDS = ("unit_price", "subtotal")
+PRICE_FIELDS = ("unit_price", "subtotal")
 
 
 def parse_items(items: Column, fields: Iterable[str] = tuple(ORDER_LINE_FIELDS)) -> Column:
-    """The lines in `items` as an array of structs, with prices in cents.
+    """The lines in `items` as an array of structs.
 
     `items` is a JSON array of objects; a lone object is one line and anything else gives null. Asking for
     fewer `fields` of the declared line schema skips the conversion of the others.
     """
-    fields = list(fields)
     line = struct_of({name: ORDER_LINE_FIELDS[name] for name in fields})
     lone = F.array(parse_whole(items, line))
     parsed = F.when(items.rlike(r"^\s*\{"), lone).otherwise(parse_whole(items, f"array<{line}>"))
     # Filtering a one-element array tests the parsed value without parsing it a second time.
-    lines = F.get(F.filter(F.array(parsed), lambda found: F.forall(found, F.isnotnull)), 0)
-    if not set(fields) & set(_PRICE_FIELDS):
-        return lines
+    return F.get(F.filter(F.array(parsed), lambda found: F.forall(found, F.isnotnull)), 0)
 
-    def in_cents(raw: Column) -> Column:
-        return F.struct(*((to_money(raw[name]) if name in _PRICE_FIELDS else raw[name]).alias(name) for name in fields))
 
-    return F.transform(lines, in_cents)
+def in_cents(lines: Column) -> Column:
+    """Parsed lines with their prices rounded to cents."""
+
+    def rounded(line: Column) -> Column:
+        fields = {name: to_money(line[name]) if name in PRICE_FIELDS else line[name] for name in ORDER_LINE_FIELDS}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return F.transform(lines, rounded)
 
 
 def item_count(items: Column) -> Column:
@@ -47,7 +49,7 @@ def item_names(items: Column) -> Column:
 
 
 def line_total(lines: Column) -> Column:
-    """The sum of the subtotals in an array of parsed lines; 0 if it is empty."""
+    """The sum of the subtotals in an array of lines `in_cents`; 0 if it is empty."""
     return F.aggregate(lines, as_total(F.lit(0)), lambda total, line: as_total(total + as_total(line["subtotal"])))
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from galley.functions.json_text import parse_whole, struct_of
 from galley.schemas import ISSUE_FLAGS, SENTIMENTS, VERDICT_FIELDS
 
+# How long after an order a review of it may be written: seven days.
+REVIEW_PERIOD_HOURS = 168
+
 REVIEW_INSTRUCTION = (
     "You read guest feedback for a restaurant chain. Answer with one JSON object only: no code fence, no comment. "
     f"Its nine fields are {', '.join(VERDICT_FIELDS)}. "

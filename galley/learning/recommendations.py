@@ -7,9 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.operators.skew import find_hot_keys, join_dimension, salted_join
 from galley.plans.chain_data import open_chain
 from galley.reports.baskets import baskets
-from galley.session import checkpoint
+from galley.session import checkpoint, materialize
 
 # The folder job learns from purchases before this date.
 LEARN_BEFORE = date(2026, 3, 1)
@@ -23,7 +24,8 @@ def taste_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
     That is a unit vector, so the walk-in account weighs no more than anyone else.
     """
-    purchases = orders.select("order_id", "customer_id").distinct().join(baskets(lines), "order_id")
+    buyers = orders.select("order_id", "customer_id").distinct()
+    purchases = salted_join(buyers, baskets(lines), ["order_id"], hot=find_hot_keys(orders, ["order_id"]))
     counts = purchases.withColumn("item_id", F.explode("dishes")).groupBy("customer_id", "item_id").count()
     bought = counts.groupBy("customer_id").agg(
         F.map_from_entries(F.collect_list(F.struct("item_id", "count"))).alias("counts"), F.sum("count").alias("total")
@@ -42,7 +44,7 @@ def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes
     likings = F.explode("liking").alias("item_id", "liking")
     average = profiles.select(likings).groupBy("item_id").agg((F.sum("liking") / profiles.count()).alias("liking"))
     leading = [row.item_id for row in average.orderBy(F.desc("liking"), "item_id").take(_TASTE_DIMENSIONS)]
-    grouped = checkpoint(_with_taste_group(profiles, leading, tastes))
+    grouped = _with_taste_group(profiles, leading, tastes)
 
     imagined = average.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
     scores = (
@@ -54,18 +56,23 @@ def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes
         .select("taste", "item_id", (F.col("liking") / (F.col("count") + 1)).alias("score"))
     )
     best_first = F.sort_array(F.collect_list(F.struct("score", "item_id")), asc=False)
-    rankings = scores.groupBy("taste").agg(best_first.alias("ranking"))
-    untried = F.filter("ranking", lambda dish: ~F.array_contains(F.map_keys("liking"), dish["item_id"]))
+    rankings = materialize(scores.groupBy("taste").agg(best_first.alias("ranking")))
+    customers = grouped.select("customer_id", "taste", F.map_keys("liking").alias("tried"))
+    # However many of the best dishes a customer has tried, this many hold enough others.
+    shortlist = F.slice("ranking", 1, F.size("tried") + picks)
+    untried = F.filter(shortlist, lambda dish: ~F.array_contains("tried", dish["item_id"]))
     picked = F.posexplode(F.slice(untried, 1, picks)).alias("place", "dish")
-    chosen = grouped.join(rankings, "taste").select("customer_id", picked)
+    chosen = join_dimension(customers, rankings, ["taste"]).select("customer_id", picked)
     return chosen.selectExpr("customer_id", "place + 1 AS pick_rank", "dish.item_id", "dish.score")
 
 
 def _with_taste_group(profiles: DataFrame, dishes: list[str], tastes: int) -> DataFrame:
     if not dishes:
         return profiles.withColumn("taste", F.lit(0))
-    vector = F.transform(F.lit(dishes), lambda dish: F.coalesce(F.col("liking")[dish], F.lit(0.0)))
-    points = profiles.withColumn("features", array_to_vector(vector))
+    no_liking = F.map_from_arrays(F.lit(dishes), F.array_repeat(F.lit(0.0), len(dishes)))
+    # The merged map lists the keys of the first map first, in their order.
+    merged = F.map_zip_with(no_liking, "liking", lambda _, zero, liking: F.coalesce(liking, zero))
+    points = checkpoint(profiles.withColumn("features", array_to_vector(F.slice(F.map_values(merged), 1, len(dishes)))))
     return KMeans(k=tastes, seed=0, maxIter=15, predictionCol="taste").fit(points).transform(points).drop("features")
 
 

@@ -12,8 +12,8 @@ Rules = Mapping[str, str]
 _ROWS = "_rows"
 
 
-def column_rules(conditions: Mapping[str, str]) -> dict[str, str]:
-    """One rule per column, named `valid_<column>`, from conditions such as `{"quantity": "> 0"}`."""
+def column_rules(**conditions: str) -> dict[str, str]:
+    """One rule per column, named `valid_<column>`, from conditions such as `quantity="> 0"`."""
     return {f"valid_{column}": f"{column} {condition}" for column, condition in conditions.items()}
 
 

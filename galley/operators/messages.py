@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.functions.json_text import parse_whole, struct_of
-from galley.functions.orders import parse_items
+from galley.functions.orders import in_cents, parse_items
 from galley.functions.times import ISO_PATTERN, parse_timestamp
 from galley.operators.columns import evaluate_once
 from galley.schemas import ORDER_MESSAGE_FIELDS
@@ -31,7 +31,7 @@ def decode_order_events(messages: DataFrame, fields: dict[str, str] = ORDER_MESS
 
 def encode_order_events(orders: DataFrame) -> DataFrame:
     """One keyless message per order, with its lines as a nested array: the inverse of `decode_order_events`."""
-    special = {"timestamp": F.col("order_timestamp"), "items": parse_items(F.col("items"))}
+    special = {"timestamp": F.col("order_timestamp"), "items": in_cents(parse_items(F.col("items")))}
     fields = (special.get(name, F.col(name)).alias(name) for name in ORDER_MESSAGE_FIELDS)
     order = F.struct(*fields, F.col("order_timestamp").alias("created_at"))
     text = F.to_json(order, {"timestampFormat": f"{ISO_PATTERN}'Z'", "timeZone": "UTC"})

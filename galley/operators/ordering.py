@@ -4,11 +4,12 @@ A window partitioned by customer sorts all of the walk-in account's orders in a
 here either reduce a key before the shuffle or cut it into slices that separate tasks work on.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from galley.operators.skew import join_dimension
 from galley.session import checkpoint
 
 _SLICE = "_slice"
@@ -89,10 +90,10 @@ def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, cou
     """Add `below`, the exact count of smaller values in the group, and the group's `total`. Keys must not be null."""
     histogram = checkpoint(histogram)
     totals = histogram.groupBy(*keys).agg(F.sum(count).alias("total"))
-    return with_preceding(histogram, keys, [value], sums={"below": F.col(count)}).join(totals, list(keys))
+    return join_dimension(with_preceding(histogram, keys, [value], sums={"below": F.col(count)}), totals, keys)
 
 
-def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick) -> DataFrame:
+def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pick: Callable) -> DataFrame:
     others = F.struct(*(name for name in df.columns if name not in keys))
     picked = df.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"))
     return picked.select(*(name if name in keys else f"_picked.{name}" for name in df.columns))

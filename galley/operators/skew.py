@@ -1,18 +1,83 @@
-"""Joining rows in which a few keys hold a large share."""
+"""Keeping all tasks equally busy, above all when a few keys hold a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galley.session import estimated_bytes
+from galley.session import cores, estimated_bytes
 
 BROADCAST_LIMIT = 16 * 2**20
 
-# At most this many keys can each hold more than one in this many rows, so the list of hot keys has a fixed bound.
-_HOT_KEYS = 2000
-_ROWS_PER_PART = 10_000
-_MAX_PARTS = 2000
+# A sketch of this size finds every key that holds more than about one row in two thousand.
+_HOT_KEY_COUNTERS = 10_000
+# A hot key is cut into parts of an eighth of an average task, so that the parts spread evenly over the tasks.
+_PARTS_PER_TASK = 8
+# How many tasks merge the sketches of the scan tasks before the last merge.
+_MERGE_TASKS = 1024
+_PART = "_part"
+
+# Spark gives a scan task at least this much of a file, but a task that parses JSON is worth starting for far less.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+_BYTES_PER_PARSE_TASK = 2**18
+
+
+def spread(rows: DataFrame, unique_key: Sequence[str], size: int | None = None) -> DataFrame:
+    """Shuffle rows ahead of costly work, but only if they are so few that their scan would leave most cores idle.
+
+    A stream cannot tell its `size` in bytes, so it has to be given.
+    """
+    size = estimated_bytes(rows) if size is None else size
+    scan_tasks = size // _BYTES_PER_SCAN_TASK + 1
+    parse_tasks = min(cores(rows.sparkSession), size // _BYTES_PER_PARSE_TASK + 1)
+    return rows.repartition(parse_tasks, *unique_key) if parse_tasks > 2 * scan_tasks else rows
+
+
+def frequent_values(rows: DataFrame, value: Column, counters: int) -> DataFrame:
+    """At most `counters` rows of a frequent `value`, its `estimated_rows` and the exact `total_rows`.
+
+    Each task fills one frequent-items sketch, and only the sketches are shuffled. An estimate is never too low,
+    and too high by less than 3.5 times `total_rows / counters`.
+    """
+    values = rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_TASKS).alias("merger"))
+    partial = values.groupBy("merger").agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch")
+    )
+    # Spark's merge of no sketches at all fails. Under a grouping key, a task without rows attempts none.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("total_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS top"),
+    )
+    return merged.select(F.inline("top").alias("value", "estimated_rows"), "total_rows")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 1000) -> dict[int, int]:
+    """For `salted_join`: the hash of each key that would overload a task, and into how many parts to cut it."""
+    all_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = frequent_values(rows, _key_hash(keys), _HOT_KEY_COUNTERS)
+    hot = frequent.filter(F.col("estimated_rows") > F.greatest(F.col("total_rows") / all_parts, F.lit(min_rows)))
+    return {key: math.ceil(all_parts * count / total) for key, count, total in hot.take(_HOT_KEY_COUNTERS)}
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
+) -> DataFrame:
+    """An inner, left or semi join to a `lookup` with few rows per key, in which no task gets all rows of a hot key.
+
+    Adaptive execution cannot split a skewed join whose other side has just been aggregated on the join key, and
+    it does not see a key that is small going in and large coming out. So the rows of each hot key are dealt out
+    to several parts, and its lookup rows are offered to every part.
+
+    Finding the hot keys reads `rows` once more, unless `hot` brings them from a table that is cheaper to read.
+    Rows are dealt out by a hash of all their columns, so exact copies should be aggregated beforehand.
+    """
+    hot = find_hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    key = _key_hash(keys)
+    parts_by_key = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
+    return _join_in_parts(rows, lookup, keys, how, F.when(key.isin(*hot), parts_by_key[key]).otherwise(1))
 
 
 def join_dimension(
@@ -30,44 +95,16 @@ def join_dimension(
     """
     if estimated_bytes(dimension) <= broadcast_limit:
         return rows.join(F.broadcast(dimension), list(keys), how)
-    dealt = deal_out(rows, rows.columns, parts, "_part")
-    return dealt.join(repeat_for_parts(dimension, parts, "_part"), [*keys, "_part"], how).drop("_part")
-
+    return _join_in_parts(rows, dimension, keys, how, F.lit(parts))
 
-def deal_out(rows: DataFrame, by: Sequence[str], parts: Column | int, name: str) -> DataFrame:
-    """Give each row a part number from a hash of the columns `by`, so that a retried task gives it the same one."""
-    return rows.withColumn(name, F.pmod(F.xxhash64(*by), F.lit(parts)))
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Hashed as text, so that both sides of a join agree even where their number types differ."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
 
-def repeat_for_parts(rows: DataFrame, parts: Column | int, name: str) -> DataFrame:
-    """Repeat each row once for every part number that `deal_out` can give."""
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts) - 1)))
 
-
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_part: int = _ROWS_PER_PART,
-) -> DataFrame:
-    """An inner or left join to a `lookup` with one row per key, in which no task gets all rows of a hot key.
-
-    Adaptive execution cannot split a skewed join whose other side has just been aggregated on the join key, which
-    is the usual way to attach a group's summary to its members. So the most frequent keys are found first. Their
-    rows are dealt out to several parts, and their lookup row is offered to each part.
-
-    `rows` is read twice and is dealt out by a hash of all its columns, so it should hold no mass of exact copies.
-    """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > rows_per_part)
-    parts = F.least(F.ceil(F.col("_rows") / rows_per_part), F.lit(_MAX_PARTS))
-    hottest = counts.orderBy(F.desc("_rows"), *keys).limit(_HOT_KEYS)
-    hot = F.broadcast(hottest.select(F.struct(*keys).alias("_key"), parts.alias("_parts")))
-
-    def with_parts(side: DataFrame) -> DataFrame:
-        # Structs compare equal where both hold null, so a flood of null keys is split like any other key.
-        return side.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left").fillna({"_parts": 1})
-
-    dealt = deal_out(with_parts(rows), rows.columns, F.col("_parts"), "_part").drop("_key", "_parts")
-    offered = repeat_for_parts(with_parts(lookup), F.col("_parts"), "_part").drop("_key", "_parts")
-    return dealt.join(offered, [*keys, "_part"], how).drop("_part")
+def _join_in_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, parts: Column) -> DataFrame:
+    # A hash instead of a random number, so that a retried task sends each row where the lost one did.
+    dealt = rows.withColumn(_PART, F.pmod(F.xxhash64(*rows.columns), parts))
+    offered = lookup.withColumn(_PART, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+    return dealt.join(offered, [*keys, _PART], how).drop(_PART)

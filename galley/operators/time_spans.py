@@ -1,0 +1,46 @@
+"""Narrowing the scan of a long history to the days that a batch of new rows can reach."""
+
+import operator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from galley.functions.times import DAY, period_number
+
+
+@dataclass(frozen=True)
+class TimeSpans:
+    """A few spans of time, in microseconds, that together cover the instants of some rows.
+
+    A join cannot skip files, but a filter on literal bounds can. There are several spans because a single order
+    from a till with a reset clock would stretch one span over all of history.
+    """
+
+    spans: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, time: str, max_spans: int = 8) -> Self:
+        """The days of `rows`, one number each, cut into spans at the widest gaps. No instant is left uncovered."""
+        days = sorted(rows.agg(F.collect_set(period_number(time, DAY))).head()[0])
+        gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+        cuts = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_spans - 1]
+        edges = sorted([*days[:1], *(day for gap in cuts for day in gap), *days[-1:]])
+        return cls(tuple((first * DAY, (last + 1) * DAY) for first, last in zip(edges[::2], edges[1::2])))
+
+    def widened(self, before: int = 0, after: int = 0) -> Self:
+        return type(self)(tuple((start - before, end + after) for start, end in self.spans))
+
+    def contain(self, time: str) -> Column:
+        return self.overlap(time, time)
+
+    def overlap(self, first: str, last: str) -> Column:
+        """Whether the period from `first` to `last` meets any span."""
+        meets = (
+            (F.col(last) >= F.timestamp_micros(F.lit(start))) & (F.col(first) < F.timestamp_micros(F.lit(end)))
+            for start, end in self.spans
+        )
+        return reduce(operator.or_, meets, F.lit(False))

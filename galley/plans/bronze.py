@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from galley.operators.columns import LOAD_COLUMNS, add_load_metadata
 from galley.operators.messages import decode_order_events
+from galley.operators.skew import spread
 from galley.schemas import HISTORICAL_ORDERS, SOURCE_TABLES, TableSpec
 from galley.session import concurrently
 from galley.sources.interfaces import FILES_PER_BATCH, TableSource, Topic
@@ -64,7 +65,7 @@ def stream_new_rows(
     snapshot are added to an append-only feed, and that is streamed.
     """
     feed = warehouse.staging.table(f"{spec.name}_feed")
-    return feed.append_unseen(snapshot, spec.key).read_stream(files_per_batch)
+    return feed.append_unseen(spread(snapshot, spec.key), spec.key).read_stream(files_per_batch)
 
 
 def union_orders(messages: DataFrame, history: DataFrame) -> DataFrame:

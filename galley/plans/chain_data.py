@@ -34,8 +34,9 @@ class ChainData(ParquetFolder):
 
     def order_facts(self) -> tuple[DataFrame, DataFrame]:
         """The order fact and the line fact, each cheap to read several times: their JSON is parsed once."""
-        parsed = materialize(facts.with_lines(self.bronze_orders().select(*HISTORICAL_ORDERS.columns)))
-        return facts.fact_orders(parsed), facts.fact_order_items(parsed)
+        typed = facts.typed_orders(facts.with_lines(self.bronze_orders()))
+        parsed = materialize(typed.select(*facts.ORDER_COLUMNS, "lines"))
+        return facts.valid_orders(parsed), facts.fact_order_items(parsed)
 
     def recorded_analysis(self, reviews: DataFrame) -> DataFrame:
         """Analyze reviews with the model replies that lie in the folder."""

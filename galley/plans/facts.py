@@ -6,29 +6,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.functions.money import to_money
-from galley.functions.orders import item_count, parse_items
+from galley.functions.orders import PRICE_FIELDS, in_cents, item_count, parse_items
 from galley.functions.reviews import parse_reply, review_prompt
 from galley.functions.times import day_name, is_weekend, utc_date, utc_hour
 from galley.operators.columns import evaluate_once
 from galley.operators.expectations import Rules, column_rules, expect_or_drop
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel, query_model
-from galley.schemas import ISSUE_FLAGS, SENTIMENTS, VERDICT_FIELDS
+from galley.schemas import ISSUE_FLAGS, ORDER_LINE_FIELDS, SENTIMENTS, VERDICT_FIELDS
 
 # Accepted values. Some tills write `confirm` for `confirmed`.
 ORDER_STATUSES = ("pending", "confirm", "confirmed", "preparing", "ready", "delivered", "completed")
 PAYMENT_METHODS = ("cash", "card", "wallet")
 
+# What each column must satisfy for a row to be kept. The rule on a column is called `valid_<column>`.
 ORDER_RULES = column_rules(
-    dict.fromkeys(("order_id", "order_timestamp", "customer_id", "restaurant_id"), "IS NOT NULL")
-    | dict.fromkeys(("item_count", "total_amount"), "> 0")
-    | {"order_status": f"IN {ORDER_STATUSES}", "payment_method": f"IN {PAYMENT_METHODS}"}
+    order_id="IS NOT NULL",
+    order_timestamp="IS NOT NULL",
+    customer_id="IS NOT NULL",
+    restaurant_id="IS NOT NULL",
+    item_count="> 0",
+    total_amount="> 0",
+    order_status=f"IN {ORDER_STATUSES}",
+    payment_method=f"IN {PAYMENT_METHODS}",
 )
-_LINE_CONDITIONS = {"item_id": "IS NOT NULL"} | dict.fromkeys(("quantity", "unit_price", "subtotal"), "> 0")
-LINE_RULES = column_rules(
-    dict.fromkeys(("order_id", "restaurant_id", "order_timestamp"), "IS NOT NULL") | _LINE_CONDITIONS
-)
-REVIEW_RULES = column_rules({"sentiment": f"IN {SENTIMENTS}", "rating": "> 0"})
+_LINE_CONDITIONS = {
+    "order_id": "IS NOT NULL",
+    "item_id": "IS NOT NULL",
+    "restaurant_id": "IS NOT NULL",
+    "order_timestamp": "IS NOT NULL",
+    "quantity": "> 0",
+    "unit_price": "> 0",
+    "subtotal": "> 0",
+}
+LINE_RULES = column_rules(**_LINE_CONDITIONS)
+REVIEW_RULES = column_rules(sentiment=f"IN {SENTIMENTS}", rating="> 0")
 
 ORDER_COLUMNS = (
     "order_id", "order_timestamp", "order_date", "order_hour", "day_of_week", "is_weekend", "restaurant_id",
@@ -54,10 +66,11 @@ def with_lines(orders: DataFrame) -> DataFrame:
     return evaluate_once(orders, "lines", parse_items(F.col("items"))).drop("items")
 
 
-def valid_lines() -> Column:
-    """Those of a valid order's `lines` that the line fact keeps."""
-    is_valid = " AND ".join(f"line.{name} {condition}" for name, condition in _LINE_CONDITIONS.items())
-    return F.expr(f"filter(lines, line -> {is_valid})")
+def with_kept_lines(orders: DataFrame) -> DataFrame:
+    """Add `kept_lines`: those of an order's `lines`, in cents, whose own fields pass the line rules."""
+    tests = (f"line.{name} {condition}" for name, condition in _LINE_CONDITIONS.items() if name in ORDER_LINE_FIELDS)
+    valid = F.expr(f"filter(kept_lines, line -> {' AND '.join(tests)})")
+    return evaluate_once(orders.withColumn("kept_lines", in_cents(F.col("lines"))), "kept_lines", valid)
 
 
 def calendar_columns(orders: DataFrame) -> DataFrame:
@@ -73,14 +86,21 @@ def typed_orders(orders: DataFrame) -> DataFrame:
     return calendar_columns(evaluate_once(counted, "total_amount", to_money(F.col("total_amount"))))
 
 
+def valid_orders(typed: DataFrame, *keep: str, rules: Rules = ORDER_RULES) -> DataFrame:
+    """The `typed_orders` that pass every rule, as fact rows that begin with the columns named in `keep`."""
+    return expect_or_drop(typed, rules).select(*keep, *ORDER_COLUMNS)
+
+
 def fact_orders(orders: DataFrame, *keep: str, rules: Rules = ORDER_RULES) -> DataFrame:
-    """One row per valid bronze order, repeats included, after the input columns named in `keep`."""
-    return expect_or_drop(typed_orders(orders), rules).select(*keep, *ORDER_COLUMNS)
+    """One row per valid bronze order, repeats included."""
+    return valid_orders(typed_orders(orders), *keep, rules=rules)
 
 
 def explode_items(orders: DataFrame) -> DataFrame:
     """One row per line of each bronze order, before any rule applies."""
     lines = with_lines(orders).withColumn("order_date", utc_date("order_timestamp")).select("*", F.inline("lines"))
+    for price in PRICE_FIELDS:
+        lines = evaluate_once(lines, price, to_money(F.col(price)))
     return lines.drop("lines").withColumnsRenamed({"name": "item_name", "category": "item_category"})
 
 

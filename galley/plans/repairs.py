@@ -21,11 +21,11 @@ def repair_rejected_orders(bronze_orders: DataFrame) -> DataFrame:
     of the lines, if all of them are valid. A total of zero or less may be a refund, and is left alone.
     """
     orders = facts.typed_orders(facts.with_lines(bronze_orders))
-    tested = evaluate_once(orders, "failures", failed_rules(facts.ORDER_RULES))
-    from_lines = F.when(F.size(facts.valid_lines()) == F.col("item_count"), to_money(line_total(F.col("lines"))))
+    rejected = evaluate_once(orders, "failures", failed_rules(facts.ORDER_RULES)).filter(F.size("failures") > 0)
+    from_lines = F.when(F.size("kept_lines") == F.col("item_count"), to_money(line_total(F.col("kept_lines"))))
     repairs = {name: fold_text(name) for name in ("payment_method", "order_status")}
     repairs["total_amount"] = F.coalesce("total_amount", from_lines)
-    repaired = expect_or_drop(tested.filter(F.size("failures") > 0).withColumns(repairs), facts.ORDER_RULES)
+    repaired = expect_or_drop(facts.with_kept_lines(rejected).withColumns(repairs), facts.ORDER_RULES)
     return repaired.select(*facts.ORDER_COLUMNS, F.array_join("failures", ",").alias("repaired_rules"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.functions.times import month_start
+from galley.operators.skew import frequent_values
 from galley.plans.chain_data import open_chain
 from galley.sources.warehouse import Warehouse
 
@@ -14,9 +15,6 @@ SKETCH_BITS = 14
 ACTIVE_PERIODS = (1, 7, 30)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# How many tasks merge the frequent-item sketches of the scan tasks before the last merge.
-_MERGE_TASKS = 1024
-
 
 def daily_customer_sketches(orders: DataFrame, *group: str) -> DataFrame:
     """Order rows and a sketch of the customers for each date and group."""
@@ -59,19 +57,10 @@ def approx_order_value_quantiles(orders: DataFrame, rank_error: float = 0.001) -
 def approx_heavy_customers(orders: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every customer with at least `min_share` of all order rows, from a frequent-items sketch.
 
-    An estimate is never too low, and too high by less than 3.5 rows per tracked counter's share of the rows:
-    with ten counters per possible customer, about a third of `min_share`.
+    With ten counters per possible customer, an estimate is too high by at most about a third of `min_share`.
     """
-    counters = math.ceil(10 / min_share)
-    partial = orders.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("merger")).agg(
-        F.count("*").alias("order_rows"), F.expr(f"approx_top_k_accumulate(customer_id, {counters}) AS sketch")
-    )
-    # Spark's merge of no sketches at all fails. Under a grouping key, a task without rows attempts none.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("order_rows").alias("total_rows"),
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters}) AS top"),
-    )
-    customers = merged.select(F.inline("top").alias("customer_id", "estimated_rows"), "total_rows")
+    frequent = frequent_values(orders, F.col("customer_id"), counters=math.ceil(10 / min_share))
+    customers = frequent.withColumnRenamed("value", "customer_id")
     return customers.filter(F.col("estimated_rows") >= F.floor(F.col("total_rows") * min_share))
 
 

@@ -103,16 +103,16 @@ def revenue_bridge(bronze_orders: DataFrame) -> DataFrame:
 
 def reconcile_order_totals(bronze_orders: DataFrame) -> DataFrame:
     """Valid orders that disagree with their own valid lines. Each row is checked in place, without a shuffle."""
-    orders = facts.fact_orders(facts.with_lines(bronze_orders), "lines").withColumn("kept", facts.valid_lines())
-    miscalculated = F.filter("kept", lambda line: line["subtotal"] != line["unit_price"] * line["quantity"])
-    checked = orders.withColumn("line_total", line_total(F.col("kept"))).select(
+    orders = facts.with_kept_lines(facts.fact_orders(facts.with_lines(bronze_orders), "lines"))
+    miscalculated = F.filter("kept_lines", lambda line: line["subtotal"] != line["unit_price"] * line["quantity"])
+    checked = orders.withColumn("line_total", line_total(F.col("kept_lines"))).select(
         "order_id",
         "restaurant_id",
         "order_date",
         "total_amount",
         "line_total",
         as_total(F.col("total_amount") - F.col("line_total")).alias("difference"),
-        (F.col("item_count") - F.size("kept")).alias("dropped_lines"),
+        (F.col("item_count") - F.size("kept_lines")).alias("dropped_lines"),
         F.size(miscalculated).alias("miscalculated_lines"),
     )
     return checked.filter("difference != 0 OR dropped_lines != 0 OR miscalculated_lines != 0")

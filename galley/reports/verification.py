@@ -8,6 +8,7 @@ much reviewed order multiplies nothing.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.functions.reviews import REVIEW_PERIOD_HOURS
 from galley.functions.times import HOUR, micros_between, period_number
 from galley.operators.merge import matched
 from galley.operators.ordering import with_preceding
@@ -31,7 +32,7 @@ def number_reviews(reviews: DataFrame) -> DataFrame:
     return counted.select(*reviews.columns, review_no.alias("review_no"))
 
 
-def verify_reviews(reviews: DataFrame, orders: DataFrame, within_hours: int = 168) -> DataFrame:
+def verify_reviews(reviews: DataFrame, orders: DataFrame, within_hours: int = REVIEW_PERIOD_HOURS) -> DataFrame:
     """Each review's `verdict`, which names the first test that it fails, and its number within its order.
 
     Time is cut into periods of `within_hours`. A review is in time if and only if the first order of its own

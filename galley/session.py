@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from galley.folders import Folder
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,6 +49,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list folders with one task per core. Left alone, Spark starts one for every folder."""
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))})
+
+
 def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
@@ -79,6 +86,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide results, of which each reader needs only a few columns."""
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
+    Folder(df.sparkSession, path).remove_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -99,3 +107,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """A batch without rows that has the columns of a batch or stream."""
+    return literal_rows(df.sparkSession, [], df.schema.toDDL())

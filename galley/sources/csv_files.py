@@ -6,9 +6,10 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.folders import Folder
 from galley.functions.times import ISO_PATTERN, parse_date, parse_timestamp
 from galley.schemas import TableSpec
-from galley.session import checkpoint, literal_rows
+from galley.session import checkpoint, few_listing_tasks, literal_rows
 
 # Quotes are doubled and quoted fields may span lines. Naming the line end keeps the parser from rewriting
 # the line breaks inside such fields.
@@ -47,17 +48,25 @@ class CsvUploads:
         encoding: str = "UTF-8",
     ):
         self.spark = spark
+        self.root = root
         options = {"sep": separator, "encoding": encoding, "recursiveFileLookup": True, **_DIALECT}
         width = _USUAL_WIDTH
         while True:
-            self._scan = spark.read.schema(", ".join(f"c{i} string" for i in range(width))).options(**options).csv(root)
-            self._lines = checkpoint(_as_field_lists(self._scan, file_names))
+            slots = ", ".join(f"c{i} string" for i in range(width))
+            with few_listing_tasks(spark):
+                self._scan = spark.read.schema(slots).options(**options).csv(root)
+            # Uploads are many and small. Rebalancing keeps the tables from getting as many small files.
+            self._lines = checkpoint(_as_field_lists(self._scan, file_names).hint("rebalance", "position"))
             self._headers = checkpoint(_headers(self._lines, renames or {}))
             if self._headers.filter(F.element_at("header", -1).isNotNull()).isEmpty():
                 break
             # A header fills every slot and may go on, so the files are read again with more room.
             width *= 4
 
+    def folders(self) -> DataFrame:
+        """Every `folder`, also one that holds no file at all."""
+        return literal_rows(self.spark, zip(Folder(self.spark, self.root).subfolders()), "folder string")
+
     def listing(self) -> DataFrame:
         """The folder and name of every file present. Scans skip empty files, but Spark's file index has them."""
         names = (map(unquote, path.rsplit("/", 2)[1:]) for path in self._scan.inputFiles())

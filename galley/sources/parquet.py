@@ -4,14 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galley.operators.skew import spread
 from galley.schemas import TableSpec
-from galley.session import cores, estimated_bytes
+from galley.session import estimated_bytes
 from galley.sources.interfaces import FILES_PER_BATCH
 
-# Spark gives a scan task at least this much of a file, but a task that parses JSON is worth starting for far less.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-_BYTES_PER_PARSE_TASK = 2**18
-
 
 class ParquetFolder:
     """Reads raw tables with their declared schemas. `names` maps a table to another file, such as an older snapshot."""
@@ -35,8 +32,5 @@ class ParquetFolder:
         return self.spark.readStream.schema(spec.ddl).options(**limit).parquet(pattern)
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """Shuffle a table's rows ahead of costly parsing, but only if its scan would leave most cores idle."""
-        size = estimated_bytes(self.read(spec) if rows.isStreaming else rows)
-        scan_tasks = size // _BYTES_PER_SCAN_TASK + 1
-        parse_tasks = min(cores(self.spark), size // _BYTES_PER_PARSE_TASK + 1)
-        return rows.repartition(parse_tasks, *spec.key) if parse_tasks > 2 * scan_tasks else rows
+        """A batch or stream of the table's rows, dealt out to all cores if the table is too small to occupy them."""
+        return spread(rows, spec.key, estimated_bytes(self.read(spec)) if rows.isStreaming else None)

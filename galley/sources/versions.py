@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from galley.folders import Folder
+
 _VERSION_NAME = re.compile(r"v\d{9}")
 _MANIFEST = "_manifest.json"
 
@@ -20,31 +22,26 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path_of(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._own_versions: list[str] = []
 
     def current(self) -> str | None:
         """The path of the current version, or None if nothing has been published."""
-        return next((version for version in reversed(self._versions()) if self._is_complete(version)), None)
+        complete = (version for version in reversed(self._versions()) if Folder(self.spark, version).has(_MANIFEST))
+        return next(complete, None)
 
     def manifest(self, version: str) -> dict:
-        stream = self._files.open(self._path_of(f"{version}/{_MANIFEST}"))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(Folder(self.spark, version).read_bytes(_MANIFEST))
 
     def publish(self, write: Callable[[str], None], manifest: dict | None = None) -> str:
         """Have `write` fill a new version and make that current. If it fails, the current version stays."""
         last = max((int(version[-9:]) for version in self._versions()), default=0)
         version = f"{self.path}/v{last + 1:09d}"
         write(version)
-        self._seal(version, manifest or {})
-        # A long-running writer removes its own old versions, except the one that readers may still be using.
+        Folder(self.spark, version).write_bytes(_MANIFEST, json.dumps(manifest or {}).encode())
+        # A long-running writer removes the old versions that it made itself, except the one that readers may be using.
         self._own_versions.append(version)
         if len(self._own_versions) > 2:
-            self._files.delete(self._path_of(self._own_versions.pop(0)), True)
+            Folder(self.spark, self._own_versions.pop(0)).remove()
         return version
 
     def superseded(self) -> list[str]:
@@ -52,24 +49,6 @@ class VersionedFolder:
         current = self.current()
         return [version for version in self._versions() if current and version < current]
 
-    def names_in(self, folder: str) -> list[str]:
-        path = self._path_of(folder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
-
     def _versions(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in self.names_in(self.path) if _VERSION_NAME.fullmatch(name)]
-
-    def _is_complete(self, version: str) -> bool:
-        return self._files.exists(self._path_of(f"{version}/{_MANIFEST}"))
-
-    def _seal(self, version: str, manifest: dict) -> None:
-        draft = self._path_of(f"{version}/{_MANIFEST}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(draft, self._path_of(f"{version}/{_MANIFEST}")):
-            raise OSError(f"Could not publish {version}")
+        names = Folder(self.spark, self.path).subfolders()
+        return [f"{self.path}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]

@@ -6,14 +6,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from galley.folders import Folder
 from galley.operators.merge import require_unique, unmatched, upsert_evolving
 from galley.schemas import TableSpec
-from galley.session import cores, default_settings, scratch_folder
+from galley.session import few_listing_tasks, scratch_folder
 from galley.sources.interfaces import FILES_PER_BATCH, LoadMode
 from galley.sources.versions import VersionedFolder
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 class _Files(NamedTuple):
     location: str
@@ -37,8 +36,7 @@ class Table:
 
     def read(self) -> DataFrame:
         files = self._files()
-        # Left alone, Spark starts one task for every partition folder that it has to list.
-        with default_settings(self.spark, {_LISTING_TASKS: str(cores(self.spark))}):
+        with few_listing_tasks(self.spark):
             return self.spark.read.schema(files.schema).parquet(files.location).select(*files.schema.names)
 
     def read_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -98,7 +96,8 @@ class Table:
     def partition_values(self) -> list[str]:
         files = self._files()
         prefix = f"{files.partition_by}="
-        return [name.removeprefix(prefix) for name in self.folder.names_in(files.location) if name.startswith(prefix)]
+        names = Folder(self.spark, files.location).subfolders()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def _files(self) -> _Files:
         location = self.folder.current()
@@ -119,8 +118,15 @@ class Table:
         else:
             self._register(files)
 
+    def _catalog_schema(self) -> StructType | None:
+        return self.spark.table(self.catalog_name).schema if self.spark.catalog.tableExists(self.catalog_name) else None
+
     def _register(self, files: _Files) -> None:
         """Point the catalog entry, tagged with the layer's quality, at these files."""
+        if not files.partition_by and self._catalog_schema() == files.schema:
+            # One step, so that SQL users never find the table missing.
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {_quoted(files.location)}")
+            return
         partitioning = f"PARTITIONED BY ({files.partition_by})" if files.partition_by else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.layer.database} LOCATION {_quoted(self.layer.path)}")
         # The entry is external: dropping it removes no file.
@@ -146,7 +152,7 @@ class Layer:
         return Table(self, name)
 
     def tables(self) -> list[Table]:
-        candidates = map(self.table, VersionedFolder(self.spark, self.path).names_in(self.path))
+        candidates = map(self.table, Folder(self.spark, self.path).subfolders())
         return [table for table in candidates if table.exists()]
 
     def read(self, spec: TableSpec) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from galley.operators.expectations import RuleMonitor, Rules
 from galley.operators.messages import ARRIVAL_ORDER, decode_order_events
-from galley.operators.ordering import first_per_key
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import ORDER_COLUMNS, ORDER_RULES, fact_orders, typed_orders
 from galley.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
@@ -28,6 +27,8 @@ MESSAGE_COLUMNS = ("partition_id", "message_offset", "enqueued_at")
 STAGES = ("pending", "confirmed", "preparing", "ready", "delivered", "completed")
 CLOSED_FROM = "delivered"
 
+_IN_HISTORY = "in_history"
+
 
 def live_orders(messages: DataFrame) -> DataFrame:
     """The valid orders among the messages, each with its place on the topic."""
@@ -50,15 +51,17 @@ def stream_fact_orders(
 
 
 def first_messages(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """The first message of each live order that is not in `history`.
+    """The first message of each live order, with the flag `in_history`. Both inputs may be streams.
 
     `dropDuplicates` would keep whichever row it met first, so the earliest is chosen by an aggregate. History ids
-    enter that same state once, ahead of any message, which spares every batch a join with all of history. So
-    `history` must be a stream that delivers all of its rows in the first batch.
+    enter that same state, once each, which spares every batch a join with all of history.
     """
-    columns = ("order_id", "order_timestamp", "restaurant_id", "customer_id", "total_amount", "order_status")
-    seen = orders.select(*columns, *MESSAGE_COLUMNS).unionByName(history.select("order_id"), allowMissingColumns=True)
-    return first_per_key(seen, ["order_id"], ARRIVAL_ORDER).dropna(subset="enqueued_at").drop("enqueued_at")
+    columns = ("order_timestamp", "restaurant_id", "customer_id", "total_amount", "order_status", *ORDER_EVENTS.key)
+    live = orders.select("order_id", F.struct(*columns).alias("message"), F.struct(*ARRIVAL_ORDER).alias("arrival"))
+    per_order = live.unionByName(history.select("order_id"), allowMissingColumns=True).groupBy("order_id").agg(
+        F.min_by("message", "arrival").alias("message"), F.bool_or(F.isnull("arrival")).alias(_IN_HISTORY)
+    )
+    return per_order.dropna(subset="message").select("order_id", "message.*", _IN_HISTORY)
 
 
 def order_status(orders: DataFrame) -> DataFrame:
@@ -107,11 +110,12 @@ def run_stream_fact_orders(spark: SparkSession, data_dir: str, warehouse: Wareho
 
 def run_stream_dedup_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Let each live order through once, without resends, status updates and replays of history."""
-    target = KeyedTable((warehouse or Warehouse.scratch(spark)).silver, "unique_live_orders", ["order_id"])
+    silver = (warehouse or Warehouse.scratch(spark)).silver
+    target = KeyedTable(silver, "unique_live_orders", ["order_id"], deleted=_IN_HISTORY)
     data = ChainData(spark, data_dir)
     history = data.read_stream(HISTORICAL_ORDERS, files_per_batch=None)
     catch_up(upsert_stream(first_messages(live_orders(data.topic().read_stream()), history), target))
-    return target.read()
+    return target.read().drop(_IN_HISTORY)
 
 
 def run_stream_order_status(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

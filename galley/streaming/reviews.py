@@ -2,47 +2,87 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from galley.functions.reviews import has_issue
-from galley.functions.times import HOUR, SECOND, micros_between, utc_date, week_start, whole_periods
-from galley.operators.skew import deal_out, repeat_for_parts
+from galley.functions.reviews import REVIEW_PERIOD_HOURS, has_issue
+from galley.functions.times import HOUR, SECOND, micros_between, period_number, utc_date, week_start, whole_periods
+from galley.operators.skew import salted_join
+from galley.operators.time_spans import TimeSpans
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_reviews
 from galley.schemas import ORDER_EVENTS, REVIEWS
-from galley.sources.warehouse import Warehouse
+from galley.session import literal_rows
+from galley.sources.warehouse import Table, Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import KeyedTable, append_stream, catch_up, upsert_stream
+from galley.streaming.sinks import (
+    BATCH_ID,
+    KeyedTable,
+    catch_up,
+    each_batch,
+    prepare_for_batches,
+    split_at_batch,
+    upsert_stream,
+    write_batch,
+)
 
+_REVIEW_SIDE = ("review_id", "order_id", "rating", "review_timestamp")
+_ORDER_SIDE = (*ORDER_EVENTS.key, "order_id", "restaurant_id", "total_amount", "order_timestamp")
+_PAIR = """review_id string, partition_id bigint, message_offset bigint, order_id string, restaurant_id string,
+    total_amount decimal(10,2), rating int, wait_seconds bigint"""
 
-def reviewed_orders(reviews: DataFrame, orders: DataFrame, within_hours: int = 168, salts: int = 2) -> DataFrame:
+
+def reviewed_orders(reviews: DataFrame, orders: DataFrame, within_hours: int = REVIEW_PERIOD_HOURS) -> DataFrame:
     """Pair each review with every message of its order that it follows within `within_hours`.
 
-    Either side may come first, by any length of time, so the join has no watermark. A streaming join cannot split
-    a hot key at run time. Each side is therefore divided `salts` ways and offered to all parts of the other, so
-    that one order id occupies `salts` squared tasks and every pair still meets exactly once.
+    Time is cut into periods of that length, and a review only meets the orders of its own and the one before.
     """
-
-    def salted(rows: DataFrame, own: str, other: str, identity: tuple[str, ...]) -> DataFrame:
-        return repeat_for_parts(deal_out(rows, identity, salts, own), salts, other)
-
-    reviews = reviews.select("review_id", "order_id", "rating", "review_timestamp")
-    reviews = reviews.dropna(subset=["order_id", "review_timestamp"])
-    orders = orders.select(*ORDER_EVENTS.key, "order_id", "restaurant_id", "total_amount", "order_timestamp")
-    pairs = salted(reviews, "review_salt", "order_salt", REVIEWS.key).join(
-        salted(orders, "order_salt", "review_salt", ORDER_EVENTS.key), ["order_id", "review_salt", "order_salt"]
-    )
+    period = within_hours * HOUR
+    written_in = period_number("review_timestamp", period)
+    probes = reviews.select(*_REVIEW_SIDE, F.explode(F.array(written_in, written_in - 1)).alias("period"))
+    placed = orders.select(*_ORDER_SIDE, period_number("order_timestamp", period).alias("period"))
     wait = micros_between("order_timestamp", "review_timestamp")
-    return pairs.filter(wait.between(0, within_hours * HOUR)).select(
-        "review_id",
-        *ORDER_EVENTS.key,
-        "order_id",
-        "restaurant_id",
-        "total_amount",
-        "rating",
-        whole_periods(wait, SECOND).alias("wait_seconds"),
+    pairs = salted_join(placed, probes, ["order_id", "period"]).filter(wait.between(0, period))
+    wait_seconds = whole_periods(wait, SECOND).alias("wait_seconds")
+    return pairs.select(
+        "review_id", *ORDER_EVENTS.key, "order_id", "restaurant_id", "total_amount", "rating", wait_seconds
     )
 
 
+def stream_reviewed_orders(
+    reviews: DataFrame, orders: DataFrame, target: Table, arrivals: Table, within_hours: int = REVIEW_PERIOD_HOURS
+) -> DataStreamWriter:
+    """Append each pair of `reviewed_orders` once, with the batch that brings the later of its two rows.
+
+    Either side may come first, by any length of time. A stream-stream join would have to hold every row in state
+    for ever, and could not split a hot order id. So both sides are kept in the table `arrivals`, of which each
+    batch joins only the days that its own rows can match.
+    """
+    period = within_hours * HOUR
+    reviews = reviews.select(*_REVIEW_SIDE).dropna(subset=["order_id", "review_timestamp"])
+    both = reviews.unionByName(orders.select(*_ORDER_SIDE), allowMissingColumns=True)
+    prepare_for_batches(target, literal_rows(target.spark, [], _PAIR))
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return rows.dropna(subset="review_timestamp"), rows.dropna(subset="order_timestamp")
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        write_batch(arrivals, batch, batch_id, sort_by=["review_timestamp", "order_timestamp"])
+        earlier, new = split_at_batch(arrivals, batch_id)
+        new_reviews, new_orders = sides(new)
+        if batch_id == 0:
+            pairs = reviewed_orders(new_reviews, new_orders, within_hours)
+        else:
+            before_reviews = TimeSpans.covering(new_reviews, "review_timestamp").widened(before=period)
+            after_orders = TimeSpans.covering(new_orders, "order_timestamp").widened(after=period)
+            waiting_orders = earlier.filter(before_reviews.contain("order_timestamp"))
+            waiting_reviews = earlier.filter(after_orders.contain("review_timestamp"))
+            pairs = reviewed_orders(new_reviews, new_orders.union(waiting_orders), within_hours)
+            pairs = pairs.union(reviewed_orders(waiting_reviews, new_orders, within_hours))
+        write_batch(target, pairs, batch_id)
+
+    return each_batch(both, target, pair)
+
+
 def complaint_alerts(reviews: DataFrame, min_complaints: int = 3, min_share: float = 0.5) -> DataFrame:
     """Reviews and complaints per restaurant and week, with an alert when complaints are many and a large share."""
     complaints = F.count_if((F.col("sentiment") == "negative") | has_issue())
@@ -56,10 +96,12 @@ def complaint_alerts(reviews: DataFrame, min_complaints: int = 3, min_share: flo
 
 def run_stream_reviewed_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Match the review stream to the live orders of the seven days before each review."""
-    target = (warehouse or Warehouse.scratch(spark)).silver.table("reviewed_orders")
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target, arrivals = warehouse.silver.table("reviewed_orders"), warehouse.staging.table("reviews_and_orders")
     data = ChainData(spark, data_dir)
-    catch_up(append_stream(reviewed_orders(data.read_stream(REVIEWS), live_orders(data.topic().read_stream())), target))
-    return target.read()
+    orders = live_orders(data.topic().read_stream())
+    catch_up(stream_reviewed_orders(data.read_stream(REVIEWS), orders, target, arrivals))
+    return target.read().drop(BATCH_ID)
 
 
 def run_stream_complaint_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

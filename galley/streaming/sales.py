@@ -6,6 +6,7 @@ the state of the groups that it touches, and only those rows are written.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.loyalty import BASE_TIER, loyalty_tier, vip_flag
 from galley.functions.money import money_sum
@@ -15,28 +16,62 @@ from galley.operators.skew import join_dimension
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_order_items, fact_orders
 from galley.schemas import HISTORICAL_ORDERS, RESTAURANTS
-from galley.sources.warehouse import Warehouse
+from galley.session import empty_like
+from galley.sources.warehouse import Layer, Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import KeyedTable, append_stream, catch_up, upsert_stream
+from galley.streaming.sinks import KeyedTable, append_stream, catch_up, each_batch, upsert_stream
 
 LATE_AFTER_HOURS = 2
 
+_DAY = ["restaurant_id", "order_date"]
 
-def restaurant_daily_sales(orders: DataFrame) -> DataFrame:
-    """Exact distinct orders and customers, revenue and the latest order per restaurant and date.
 
-    A stream cannot count distinct values. So each id is let through once per restaurant and date, and these first
-    sightings are counted beside the amounts. State is one small row per id, never a growing set under one key.
+def daily_sales_table(gold: Layer) -> KeyedTable:
+    return KeyedTable(gold, "restaurant_daily_sales", _DAY)
+
+
+def stream_restaurant_daily_sales(orders: DataFrame, target: KeyedTable) -> DataStreamWriter:
+    """Keep the exact distinct orders and customers, the revenue and the latest order per restaurant and date.
+
+    A stream cannot count distinct values, and a set of ids under one key would grow with the busiest branch. So
+    each id of a day is a small group of its own, and a batch adds those that it is first to see to the stored counts.
     """
-    day = ("restaurant_id", "order_date")
-    ids = orders.selectExpr(*day, "stack(2, true, order_id, false, customer_id) AS (is_order, id)")
-    sightings = ids.dropDuplicates().drop("id")
-    rows = orders.select(*day, "total_amount", "order_timestamp").unionByName(sightings, allowMissingColumns=True)
-    return rows.groupBy(*day).agg(
-        F.count_if("is_order").alias("total_orders"),
-        F.count_if(~F.col("is_order")).alias("unique_customers"),
-        money_sum("total_amount").alias("total_revenue"),
-        F.max("order_timestamp").alias("last_order_at"),
+    members = _day_members(orders)
+    target.prepare(_per_day(empty_like(members)))
+    counts = ("total_orders", "unique_customers")
+
+    def add_up(changed_members: DataFrame, batch_id: int) -> None:
+        stored = target.read(before=batch_id).select(*_DAY, F.struct(*counts).alias("stored"))
+        totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts}
+        target.upsert(_per_day(changed_members).join(stored, _DAY, "left").withColumns(totals).drop("stored"), batch_id)
+
+    return each_batch(members, target.rows, add_up).outputMode("update")
+
+
+def _day_members(orders: DataFrame) -> DataFrame:
+    """A running group for each order id and customer id of a restaurant's day, and one for the day's amounts."""
+    members = F.expr(
+        """stack(3,
+            'order', order_id, NULL, NULL,
+            'customer', customer_id, NULL, NULL,
+            'amounts', NULL, total_amount, order_timestamp
+        ) AS (kind, id, amount, placed_at)"""
+    )
+    # The time of a batch is in its checkpoint, so a replayed batch finds the same groups new.
+    stamped = orders.select(*_DAY, members, F.current_timestamp().alias("batch_time"))
+    return stamped.groupBy(*_DAY, "kind", "id").agg(
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        F.sum("amount").alias("amount"),
+        F.max("placed_at").alias("placed_at"),
+    )
+
+
+def _per_day(members: DataFrame) -> DataFrame:
+    return members.groupBy(*_DAY).agg(
+        F.expr("count_if(is_new AND kind = 'order') AS total_orders"),
+        F.expr("count_if(is_new AND kind = 'customer') AS unique_customers"),
+        money_sum("amount").alias("total_revenue"),
+        F.max("placed_at").alias("last_order_at"),
     )
 
 
@@ -96,10 +131,8 @@ def run_stream_restaurant_daily_sales(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each restaurant's daily orders, customers and revenue current, however late orders arrive."""
-    gold = (warehouse or Warehouse.scratch(spark)).gold
-    target = KeyedTable(gold, "restaurant_daily_sales", ["restaurant_id", "order_date"])
-    orders = live_orders(ChainData(spark, data_dir).topic().read_stream())
-    catch_up(upsert_stream(restaurant_daily_sales(orders), target))
+    target = daily_sales_table((warehouse or Warehouse.scratch(spark)).gold)
+    catch_up(stream_restaurant_daily_sales(live_orders(ChainData(spark, data_dir).topic().read_stream()), target))
     return target.read()
 
 

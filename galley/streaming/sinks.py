@@ -6,11 +6,10 @@ starting it again, in any session, carries on where it stopped.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from galley.operators.merge import matched
 from galley.operators.ordering import last_per_key
 from galley.session import default_settings
 from galley.sources.warehouse import Layer, Table
@@ -55,9 +54,19 @@ def each_batch(stream: DataFrame, target: Table, handle: Callable[[DataFrame, in
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.stream_checkpoint)
 
 
-def write_batch(target: Table, rows: DataFrame, batch_id: int) -> None:
-    """Store a batch as its own partition, so that a replay replaces it rather than repeats it."""
-    target.replace_partitions(_in_batch(rows, batch_id), BATCH_ID, [batch_id])
+def write_batch(target: Table, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+    """Store a batch as its own partition, so that a replay replaces it rather than repeats it.
+
+    Sorting each file by a time lets later scans skip the pages of other days.
+    """
+    rows = _in_batch(rows, batch_id)
+    target.replace_partitions(rows.sortWithinPartitions(BATCH_ID, *sort_by) if sort_by else rows, BATCH_ID, [batch_id])
+
+
+def split_at_batch(table: Table, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that `write_batch` has stored before that batch, and those of the batch itself."""
+    rows, batch = table.read(), F.col(BATCH_ID)
+    return rows.filter(batch < batch_id).drop(BATCH_ID), rows.filter(batch == batch_id).drop(BATCH_ID)
 
 
 def prepare_for_batches(target: Table, like: DataFrame) -> None:
@@ -113,21 +122,21 @@ class KeyedTable:
             self.rows.replace(_in_batch(self._newest(before=batch_id), batch_id - 1), BATCH_ID)
         write_batch(self.rows, changed, batch_id)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those that were current when the batch `before` began.
 
-        `among` holds values of some key columns, and narrows the read to them before any row is compared.
+        `where` narrows the scan before any rows are compared, so once it holds for a key it must go on holding.
         """
-        return self._newest(before, among).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
+        return self._newest(before, where).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
 
     def _batches(self, before: int | None) -> list[int]:
         return [batch for batch in map(int, self.rows.partition_values()) if before is None or batch < before]
 
-    def _newest(self, before: int | None, among: DataFrame | None = None) -> DataFrame:
+    def _newest(self, before: int | None, where: Column | None = None) -> DataFrame:
         batches = self._batches(before)
         rows = self.rows.read().filter(F.col(BATCH_ID) <= max(batches, default=-1))
-        if among is not None:
-            rows = matched(rows, among, among.columns)
+        if where is not None:
+            rows = rows.filter(where)
         return last_per_key(rows, self.keys, self.sequence) if len(batches) > 1 else rows
 
 

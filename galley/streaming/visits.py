@@ -6,17 +6,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.money import money_sum
 from galley.functions.times import MINUTE, micros_between, period_number
-from galley.operators.merge import unmatched
+from galley.operators.merge import matched, unmatched
+from galley.operators.time_spans import TimeSpans
 from galley.plans.chain_data import ChainData
-from galley.session import checkpoint
+from galley.session import checkpoint, empty_like
 from galley.sources.warehouse import Layer, Table, Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import BATCH_ID, KeyedTable, catch_up, each_batch, prepare_for_batches, write_batch
+from galley.streaming.sinks import KeyedTable, catch_up, each_batch, prepare_for_batches, split_at_batch, write_batch
 
 IDLE_MINUTES = 30
 
 _GUEST = ["customer_id", "restaurant_id"]
 _VISIT = [*_GUEST, "visit_start"]
+_SLOT = [*_GUEST, "slot"]
 _WITHDRAWN = "withdrawn"
 
 
@@ -27,16 +29,14 @@ def customer_visits(orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
     walk-in account's window is bounded by the calendar, not by its orders.
     """
     idle = idle_minutes * MINUTE
-    slotted = orders.withColumn("slot", period_number("order_timestamp", idle))
-    slots = slotted.groupBy(*_GUEST, "slot").agg(
-        F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last")
-    )
+    slotted = _in_slots(orders, idle)
+    slots = slotted.groupBy(*_SLOT).agg(F.min("order_timestamp").alias("first"), F.max("order_timestamp").alias("last"))
     in_sequence = Window.partitionBy(*_GUEST).orderBy("slot")
     begins = F.coalesce(micros_between(F.lag("last").over(in_sequence), "first") > idle, F.lit(True))
     starts = slots.withColumn("start", F.when(begins, F.col("first"))).select(
-        *_GUEST, "slot", F.max("start").over(in_sequence).alias("visit_start")
+        *_SLOT, F.max("start").over(in_sequence).alias("visit_start")
     )
-    return slotted.join(starts, [*_GUEST, "slot"]).groupBy(*_VISIT).agg(
+    return slotted.join(starts, _SLOT).groupBy(*_VISIT).agg(
         F.max("order_timestamp").alias("visit_end"),
         F.count_distinct("order_id").alias("total_orders"),
         money_sum("total_amount").alias("spend"),
@@ -44,24 +44,19 @@ def customer_visits(orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
 
 
 def visit_changes(
-    visits: DataFrame, orders: DataFrame, new_orders: DataFrame, idle_minutes: int = IDLE_MINUTES
+    visits: DataFrame, earlier_orders: DataFrame, new_orders: DataFrame, idle_minutes: int = IDLE_MINUTES
 ) -> DataFrame:
-    """The visits that `new_orders`, a part of `orders`, create or alter, and as `withdrawn` those that they absorb.
+    """The visits that `new_orders` create or alter, and as `withdrawn` those of `visits` that they absorb.
 
-    Only the stretch of a guest's time that the new orders and the visits next to them cover is grouped again.
+    Only a visit with a new order in one of its slots, or in the slot before or after, is grouped again.
     """
     idle = idle_minutes * MINUTE
-
-    def stretch(periods: DataFrame) -> DataFrame:
-        # Once stored, this is either broadcast or shuffled anew, which lets Spark split the walk-in account.
-        bounds = F.min("visit_start").alias("since"), F.max("visit_end").alias("until")
-        return checkpoint(periods.groupBy(*_GUEST).agg(*bounds))
-
-    arrivals = new_orders.selectExpr(*_GUEST, "order_timestamp AS visit_start", "order_timestamp AS visit_end")
-    near = (micros_between("visit_end", "since") <= idle) & (micros_between("until", "visit_start") <= idle)
-    reopened = checkpoint(visits.join(stretch(arrivals), _GUEST).filter(near).select(*arrivals.columns))
-    involved = orders.join(stretch(arrivals.union(reopened)), _GUEST).filter("order_timestamp BETWEEN since AND until")
-    regrouped = checkpoint(customer_visits(checkpoint(involved), idle_minutes))
+    touched = matched(_over_slots(visits, idle, margin=1), _in_slots(new_orders, idle), _SLOT)
+    reopened = checkpoint(touched.select(*_VISIT, "visit_end").distinct())
+    occupied = _over_slots(reopened, idle).withColumn("slot_start", F.timestamp_micros(F.col("slot") * idle))
+    in_reach = TimeSpans.covering(occupied, "slot_start").widened(after=idle).contain("order_timestamp")
+    their_orders = matched(_in_slots(earlier_orders.filter(in_reach), idle), occupied, _SLOT).drop("slot")
+    regrouped = checkpoint(customer_visits(checkpoint(new_orders.unionByName(their_orders)), idle_minutes))
     absorbed = unmatched(reopened, regrouped, _VISIT).withColumn(_WITHDRAWN, F.lit(True))
     return _standing(regrouped).unionByName(absorbed, allowMissingColumns=True)
 
@@ -76,26 +71,42 @@ def stream_customer_visits(
     """Keep the visits of a stream of orders, open ones included.
 
     Spark's session windows either drop late rows or write every session with every batch. So the orders are kept
-    in `seen_orders`, from which a late one can still extend a visit or unite two.
+    in `seen_orders`, from which a late one can still extend a visit or unite two. A batch reads only the stored
+    orders and visits of the days around its own.
     """
+    idle = idle_minutes * MINUTE
     orders = orders.select(*_GUEST, "order_id", "order_timestamp", "total_amount")
-    prepare_for_batches(seen_orders, orders)
+    prepare_for_batches(seen_orders, _without_copies(empty_like(orders)))
     target.prepare(_standing(customer_visits(seen_orders.read())))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        write_batch(seen_orders, batch, batch_id)
-        seen = seen_orders.read()
-        new_orders = seen.filter(F.col(BATCH_ID) == batch_id)
+        write_batch(seen_orders, _without_copies(batch), batch_id, sort_by=["order_timestamp"])
+        earlier_orders, new_orders = split_at_batch(seen_orders, batch_id)
         if batch_id == 0:
             changes = _standing(customer_visits(new_orders, idle_minutes))
         else:
-            visits = target.read(before=batch_id, among=new_orders.select(*_GUEST))
-            changes = visit_changes(visits, seen, new_orders, idle_minutes)
+            reach = TimeSpans.covering(new_orders, "order_timestamp").widened(idle, idle)
+            visits = target.read(before=batch_id, where=reach.overlap("visit_start", "visit_end"))
+            changes = visit_changes(visits, earlier_orders, new_orders, idle_minutes)
         target.upsert(changes, batch_id)
 
     return each_batch(orders, target.rows, extend)
 
 
+def _without_copies(orders: DataFrame) -> DataFrame:
+    return orders.groupBy(*_GUEST, "order_id", "order_timestamp").agg(money_sum("total_amount").alias("total_amount"))
+
+
+def _in_slots(orders: DataFrame, idle: int) -> DataFrame:
+    return orders.withColumn("slot", period_number("order_timestamp", idle))
+
+
+def _over_slots(visits: DataFrame, idle: int, margin: int = 0) -> DataFrame:
+    """Each visit once for every slot that it spans. It has an order in each, so there are never more than orders."""
+    first, last = period_number("visit_start", idle) - margin, period_number("visit_end", idle) + margin
+    return visits.withColumn("slot", F.explode(F.sequence(first, last)))
+
+
 def _standing(visits: DataFrame) -> DataFrame:
     return visits.withColumn(_WITHDRAWN, F.lit(False))
 
