@@ -14,14 +14,19 @@ def struct_of(fields: dict[str, str]) -> str:
     return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in fields.items())}>"
 
 
-def parse_whole(text: Column, schema: str) -> Column:
+def parse_whole(text: Column, schema: str, condition: str = "true") -> Column:
     """The value of `text` if all of it is one JSON value of that shape, else null.
 
-    A missing or mistyped field is null by itself. `from_json` alone ignores whatever follows the first
-    value, so the text is parsed inside an envelope, where trailing characters are a syntax error.
+    A missing or mistyped field is null by itself. `condition` is SQL that `{value}` has to meet as well.
+
+    `from_json` alone ignores whatever follows the first value, and keeps what it read before a syntax error. So
+    the text is parsed inside an envelope, which has to come out intact.
     """
-    envelope = F.concat(F.lit('[{"value":'), text, F.lit("}]"))
-    return F.get(F.from_json(envelope, f"array<struct<value: {schema}>>", _STANDARD_JSON), 0)["value"]
+    parsed = F.from_json(F.concat(F.lit("[["), text, F.lit("],[]]")), f"array<array<{schema}>>", _STANDARD_JSON)
+    intact, value = "size(e) = 2 AND size(e[0]) = 1 AND size(e[1]) = 0", "e[0][0]"
+    unwrap = F.expr(f"e -> IF({intact}, IF({condition.format(value=value)}, {value}, NULL), NULL)")
+    # Mapping over a one-element array looks at the envelope several times without parsing it again.
+    return F.get(F.call_function("transform", F.array(parsed), unwrap), 0)
 
 
 def field_types(text: Column) -> Column:

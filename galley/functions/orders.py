@@ -22,10 +22,9 @@ def parse_items(items: Column, fields: Iterable[str] = tuple(ORDER_LINE_FIELDS))
     fewer `fields` of the declared line schema skips the conversion of the others.
     """
     line = struct_of({name: ORDER_LINE_FIELDS[name] for name in fields})
-    lone = F.array(parse_whole(items, line))
-    parsed = F.when(items.rlike(r"^\s*\{"), lone).otherwise(parse_whole(items, f"array<{line}>"))
-    # Filtering a one-element array tests the parsed value without parsing it a second time.
-    return F.get(F.filter(F.array(parsed), lambda found: F.forall(found, F.isnotnull)), 0)
+    listed = parse_whole(items, f"array<{line}>", "forall({value}, line -> line IS NOT NULL)")
+    bracketed = F.when(items.rlike(r"^\s*\{"), F.concat(F.lit("["), items, F.lit("]")))
+    return F.coalesce(listed, parse_whole(bracketed, f"array<{line}>", "size({value}) = 1"))
 
 
 def in_cents(lines: Column) -> Column:

@@ -41,16 +41,17 @@ def expectation_report(
     `scopes` may limit a set to the rows that meet a SQL condition.
     """
 
-    def counts(dataset: str, rule: str, predicate: str) -> str:
+    def counts(dataset: str, rule: str, predicate: str) -> Column:
         scope = (scopes or {}).get(dataset, "true")
-        return f"""named_struct(
-            'dataset', '{dataset}',
-            'rule', '{rule}',
-            'passed', count_if(({scope}) AND ({predicate})),
-            'failed', count_if(({scope}) AND ({predicate}) IS NOT TRUE))"""
+        return F.struct(
+            F.lit(dataset).alias("dataset"),
+            F.lit(rule).alias("rule"),
+            F.expr(f"count_if(({scope}) AND ({predicate})) AS passed"),
+            F.expr(f"count_if(({scope}) AND ({predicate}) IS NOT TRUE) AS failed"),
+        )
 
     entries = (counts(dataset, *rule) for dataset, rules in datasets.items() for rule in rules.items())
-    return df.selectExpr(f"array({', '.join(entries)}) AS counts").selectExpr("inline(counts)")
+    return df.select(F.array(*entries).alias("counts")).select(F.inline("counts"))
 
 
 class RuleMonitor:

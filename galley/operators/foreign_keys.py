@@ -1,16 +1,20 @@
 """Checking foreign keys that no database enforces."""
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Marks a key that a parent table has, where a child's key has the number of its relation.
+_OFFERED = -1
+
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """`columns` of the table `child` should hold a key of the table `parent`, where they have the same names."""
+    """`columns` of the table `child` should hold the primary key of the table `parent`, where they have the same names."""
 
     name: str
     child: str
@@ -25,28 +29,35 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], relations: Sequence[Fore
     aggregation then brings them together, and shrinks hot keys before the shuffle.
     """
 
-    def entry(relation: ForeignKey, used_by: int) -> str:
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in relation.columns)
-        key = f"IF({complete}, CAST(array({', '.join(relation.columns)}) AS array<string>), NULL)"
-        return f"named_struct('parent', '{relation.parent}', 'key', {key}, 'used_by', {used_by})"
-
     def keys_in(table: str) -> DataFrame:
-        offered = {entry(relation, -1) for relation in relations if relation.parent == table}
-        used = [entry(relation, number) for number, relation in enumerate(relations) if relation.child == table]
-        return tables[table].selectExpr(f"inline(array({', '.join([*offered, *used])}))")
-
-    def summary(number: int, relation: ForeignKey) -> str:
-        uses, orphan = f"uses_{number}", "key IS NOT NULL AND NOT offered"
-        return f"""named_struct(
-            'relation', '{relation.name}',
-            'checked_rows', coalesce(sum({uses}), 0),
-            'null_rows', coalesce(sum({uses}) FILTER (WHERE key IS NULL), 0),
-            'orphan_rows', coalesce(sum({uses}) FILTER (WHERE {orphan}), 0),
-            'orphan_keys', count_if({uses} > 0 AND {orphan}))"""
+        offered = [_entry(relation, _OFFERED) for relation in relations if relation.parent == table]
+        used = [_entry(relation, number) for number, relation in enumerate(relations) if relation.child == table]
+        return tables[table].select(F.inline(F.array(*offered[:1], *used)))
 
     per_key = reduce(DataFrame.union, map(keys_in, tables)).groupBy("parent", "key").agg(
-        F.expr("bool_or(used_by < 0) AS offered"),
-        *(F.expr(f"count_if(used_by = {number}) AS uses_{number}") for number in range(len(relations))),
+        F.bool_or(F.col("used_by") == _OFFERED).alias("offered"),
+        *(F.count_if(F.col("used_by") == number).alias(f"uses_{number}") for number in range(len(relations))),
+    )
+    summaries = (_summary(relation, F.col(f"uses_{number}")) for number, relation in enumerate(relations))
+    return per_key.select(F.array(*summaries).alias("relations")).select(F.inline("relations"))
+
+
+def _entry(relation: ForeignKey, used_by: int) -> Column:
+    """A row's key as a list of texts, so that keys of any shape fit one column; null if a part of it is null."""
+    complete = reduce(operator.and_, map(F.isnotnull, relation.columns))
+    key = F.when(complete, F.array(*(F.col(name).cast("string") for name in relation.columns)))
+    return F.struct(F.lit(relation.parent).alias("parent"), key.alias("key"), F.lit(used_by).alias("used_by"))
+
+
+def _summary(relation: ForeignKey, uses: Column) -> Column:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, uses)), F.lit(0))
+
+    is_orphan = F.isnotnull("key") & ~F.col("offered")
+    return F.struct(
+        F.lit(relation.name).alias("relation"),
+        rows_where(F.lit(True)).alias("checked_rows"),
+        rows_where(F.isnull("key")).alias("null_rows"),
+        rows_where(is_orphan).alias("orphan_rows"),
+        F.count_if(is_orphan & (uses > 0)).alias("orphan_keys"),
     )
-    summaries = ", ".join(summary(*numbered) for numbered in enumerate(relations))
-    return per_key.selectExpr(f"array({summaries}) AS relations").selectExpr("inline(relations)")

@@ -14,6 +14,10 @@ from galley.sources.interfaces import FILES_PER_BATCH, LoadMode
 from galley.sources.versions import VersionedFolder
 
 
+class SchemaMismatchError(ValueError):
+    """A job would add rows to a table that was created with other columns."""
+
+
 class _Files(NamedTuple):
     location: str
     schema: StructType
@@ -49,7 +53,7 @@ class Table:
         """Make sure that the table exists, empty if need be, and is in the catalog. Returns its location."""
         if not self.exists():
             return self._publish(lambda _: None, schema, partition_by)
-        files = self._files()
+        files = self._files_for(schema)
         self._refresh_catalog(files)
         return files.location
 
@@ -62,7 +66,7 @@ class Table:
         """Rewrite the partitions with these values, for which `df` has the rows, and leave the others in place."""
         if not self.exists():
             return self.replace(df, partition_by)
-        files = self._files()
+        files = self._files_for(df.schema)
         _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(files.location)
         self._refresh_catalog(files)
         if values:
@@ -74,7 +78,7 @@ class Table:
         """Add rows to a table without partitions."""
         if not self.exists():
             return self.replace(df)
-        files = self._files()
+        files = self._files_for(df.schema)
         df.write.mode("append").parquet(files.location)
         self._refresh_catalog(files)
         return self
@@ -106,6 +110,16 @@ class Table:
         manifest = self.folder.manifest(location)
         return _Files(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
 
+    def _files_for(self, schema: StructType) -> _Files:
+        """The current files, provided that rows of this schema can be added to them and read back."""
+        files = self._files()
+        stored, offered = ({field.simpleString() for field in columns} for columns in (files.schema, schema))
+        if stored != offered:
+            raise SchemaMismatchError(
+                f"Only {self.catalog_name} has {sorted(stored - offered)}; only the rows have {sorted(offered - stored)}"
+            )
+        return files
+
     def _publish(self, write: Callable[[str], None], schema: StructType, partition_by: str | None) -> str:
         schema = schema.toNullable()
         location = self.folder.publish(write, {"schema": schema.jsonValue(), "partition_by": partition_by})

@@ -58,8 +58,10 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
         table_folder = folder / f"{name}.parquet"
         if name in tables or not table_folder.exists():
             table_folder.mkdir(parents=True, exist_ok=True)
-            part = table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet"
-            pq.write_table(arrow_table(spec, tables.get(name, [])), part)
+            # A running stream must never see half a file.
+            draft, part = folder / "_draft", table_folder / f"part-{len(list(table_folder.iterdir())):03d}.parquet"
+            pq.write_table(arrow_table(spec, tables.get(name, [])), draft)
+            draft.rename(part)
     return str(folder)
 
 

@@ -1,12 +1,17 @@
-"""Comparing DataFrames with each other and with DuckDB statements, in any row order."""
+"""Looking at results: their rows in any order, their plans, and whether they match a DuckDB statement."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from galley.sources.warehouse import Table
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
@@ -32,7 +37,7 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(_sorted(actual), _sorted(expected)):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(map(_about, wanted))
     assert len(actual) == len(expected)
 
 
@@ -50,6 +55,22 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, json_columns: tup
     assert_same_rows(by_value(rows(df)), by_value(expected.fetchall()))
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage yields."""
+    tasks = df.select("*", F.spark_partition_id().alias("task")).toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
+def quality_tag(table: Table) -> str:
+    return table.spark.sql(f"SHOW TBLPROPERTIES {table.catalog_name} ('quality')").head().value
+
+
 def _respelled(text: str | None) -> str | None:
     try:
         return json.dumps(json.loads(text))
@@ -57,6 +78,10 @@ def _respelled(text: str | None) -> str | None:
         return text
 
 
+def _about(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+
+
 def _plain(value):
     return value.astimezone(UTC).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from galley.session import build_session
+from galley.session import build_session, default_settings
 from galley.sources.warehouse import Warehouse
 from tests.awkward_chain import awkward_tables
 from tests.building import deliver
@@ -13,7 +13,7 @@ from tests.building import deliver
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -59,7 +59,12 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture
 def many_tasks(spark):
     """Keep Spark from merging tiny shuffles into one task, so that small inputs cross task borders as large ones do."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Have Spark join small inputs the way that it would join large ones."""
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,0 +1,37 @@
+import pytest
+
+from galley.functions.times import DAY
+from galley.operators.time_spans import TimeSpans
+from galley.session import literal_rows, materialize
+from tests.building import at
+from tests.comparing import physical_plan
+
+
+def on_days(spark, days):
+    return literal_rows(spark, [(day, None if day is None else at(days=day)) for day in days], "day int, time timestamp")
+
+
+@pytest.fixture
+def selected_days(spark):
+    return lambda spans: sorted(row.day for row in on_days(spark, range(-5, 40)).filter(spans.contain("time")).collect())
+
+
+def test_distant_days_get_spans_of_their_own(spark, selected_days):
+    assert selected_days(TimeSpans.covering(on_days(spark, [30, 0, 1, None, 4]), "time")) == [0, 1, 4, 30]
+
+
+def test_the_narrowest_gaps_are_closed_first(spark, selected_days):
+    assert selected_days(TimeSpans.covering(on_days(spark, [30, 0, 3]), "time", max_spans=2)) == [0, 1, 2, 3, 30]
+
+
+def test_spans_can_be_widened(spark, selected_days):
+    assert selected_days(TimeSpans.covering(on_days(spark, [9]), "time").widened(2 * DAY, DAY)) == [7, 8, 9, 10]
+
+
+def test_no_rows_select_nothing(spark, selected_days):
+    assert selected_days(TimeSpans.covering(on_days(spark, []), "time")) == []
+
+
+def test_the_bounds_reach_the_scan(spark):
+    stored = materialize(on_days(spark, [0, 30]))
+    assert "PushedFilters: [Or(And(" in physical_plan(stored.filter(TimeSpans.covering(stored, "time").contain("time")))
