@@ -3,6 +3,7 @@
 Secrets are never in the file. A section names the environment variable that holds its password.
 """
 
+import logging
 import os
 import tomllib
 from dataclasses import dataclass, field
@@ -12,14 +13,16 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from galley.plans.chain_data import ChainData
-from galley.plans.facts import ReviewAnalysis
-from galley.plans.review_analysis import configured_analysis
+from galley.plans.facts import ReviewAnalysis, analyze_with_lexicon
+from galley.plans.review_analysis import MODEL_URL_SETTING, hosted_analysis
 from galley.sources.database import Database, Ranges
 from galley.sources.interfaces import Topic
 from galley.sources.parquet import ParquetFolder
 from galley.sources.topic import FileTopic, KafkaTopic, sasl_plain
 from galley.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class ConfigError(ValueError):
     """The settings lack something that the command needs."""
@@ -37,7 +40,10 @@ class Config:
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
-        sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"Cannot read {path}: {error}") from error
         if unknown := sections.keys() - cls.__dataclass_fields__.keys():
             raise ConfigError(f"Unknown sections in {path}: {', '.join(sorted(unknown))}")
         return cls(**sections)
@@ -72,8 +78,10 @@ class Config:
         """Recorded replies if a folder of them is named; else the session's language model, or else word lists."""
         if "replies_folder" in self.reviews:
             return ChainData(spark, self.reviews["replies_folder"]).recorded_analysis
-        _, analyze = configured_analysis(spark)
-        return analyze
+        if analyze := hosted_analysis(spark):
+            return analyze
+        log.warning("%s is not set, so word lists classify the reviews, not a language model", MODEL_URL_SETTING)
+        return analyze_with_lexicon
 
     def _required(self, section: str, key: str) -> str:
         if key not in getattr(self, section):

@@ -1,17 +1,16 @@
 """Customer segments and the risk of losing a customer."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.learning.clustering import with_cluster
 from galley.plans.chain_data import open_chain
 from galley.reports.customers import rfm_measures
-from galley.session import checkpoint, concurrently
+from galley.session import checkpoint
 
 # The day on which the folder job estimates churn.
 CHURN_AS_OF = date(2026, 4, 1)
@@ -29,10 +28,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) ->
     if scales[0][0] is None:
         return measures.withColumn("segment", F.lit(0))
     point = F.array(*((log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, scales)))
-    points = measures.withColumn("features", array_to_vector(point))
-    learners = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, predictionCol="segment") for seed in range(starts))
-    models = concurrently(orders.sparkSession, (partial(learner.fit, points) for learner in learners))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return with_cluster(measures, "segment", point, segments, starts, maxIter=50, tol=0.005)
 
 
 def churn_examples(order_days: DataFrame, as_of: list[date], horizon_days: int) -> DataFrame:

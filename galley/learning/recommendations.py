@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.learning.clustering import with_cluster
 from galley.operators.skew import find_hot_keys, join_dimension, salted_join
 from galley.plans.chain_data import open_chain
 from galley.reports.baskets import baskets
@@ -72,8 +71,7 @@ def _with_taste_group(profiles: DataFrame, dishes: list[str], tastes: int) -> Da
     no_liking = F.map_from_arrays(F.lit(dishes), F.array_repeat(F.lit(0.0), len(dishes)))
     # The merged map lists the keys of the first map first, in their order.
     merged = F.map_zip_with(no_liking, "liking", lambda _, zero, liking: F.coalesce(liking, zero))
-    points = checkpoint(profiles.withColumn("features", array_to_vector(F.slice(F.map_values(merged), 1, len(dishes)))))
-    return KMeans(k=tastes, seed=0, maxIter=15, predictionCol="taste").fit(points).transform(points).drop("features")
+    return with_cluster(profiles, "taste", F.slice(F.map_values(merged), 1, len(dishes)), tastes, maxIter=15)
 
 
 def run_recommend_dishes(spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE) -> DataFrame:

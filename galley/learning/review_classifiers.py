@@ -4,38 +4,28 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.functions.text import word_pairs, words
-from galley.operators.columns import evaluate_once
+from galley.learning.text_features import training_examples, with_text_features
 from galley.plans.chain_data import open_chain
 from galley.schemas import ISSUES, REVIEWS, SENTIMENTS
-from galley.session import checkpoint, concurrently, literal_rows
+from galley.session import concurrently
 from galley.sources.versions import VersionedFolder
 from galley.sources.warehouse import Warehouse
 
 # The folder jobs learn from reviews before this time and classify the others.
 LEARN_BEFORE = datetime(2026, 3, 1, tzinfo=UTC)
 
-HASHED_TERMS = 2**15
+# An issue is flagged from this probability. It is below a half because complaints are rare and missing one costs more.
 ISSUE_THRESHOLD = 0.35
 
 
-def with_text_features(reviews: DataFrame, size: int = HASHED_TERMS) -> DataFrame:
-    """Add `features`: which words and pairs of neighbouring words `review_text` has. The pairs catch negation."""
-    worded = evaluate_once(reviews, "words", words(F.col("review_text")))
-    terms = worded.withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(terms).drop("words", "terms")
-
-
 def train_sentiment_model(labelled: DataFrame, store: VersionedFolder) -> None:
     """Fit and store a model of `sentiment` on the text of rows of the review fact."""
     label = F.array_position(F.lit(list(SENTIMENTS)), F.col("sentiment")) - 1
-    examples = _examples(labelled.select("review_text", label.alias("sentiment")), classes=len(SENTIMENTS))
+    examples = training_examples(labelled.select("review_text", label.alias("sentiment")), classes=len(SENTIMENTS))
     store.publish(partial(_fit, examples, "sentiment"))
 
 
@@ -50,7 +40,7 @@ def classify_sentiment(reviews: DataFrame, store: VersionedFolder) -> DataFrame:
 def train_issue_models(labelled: DataFrame, store: VersionedFolder) -> None:
     """Fit one model per issue, each on the rows whose flag is known, and store the four as one version."""
     flags = (F.col(f"issue_{issue}").cast("int").alias(issue) for issue in ISSUES)
-    examples = _examples(labelled.select("review_text", *flags), classes=2)
+    examples = training_examples(labelled.select("review_text", *flags), classes=2)
 
     def fit_all(folder: str) -> None:
         concurrently(store.spark, (partial(_fit, examples, issue, folder) for issue in ISSUES))
@@ -66,14 +56,6 @@ def tag_issues(reviews: DataFrame, store: VersionedFolder, threshold: float = IS
     return scored.select("review_id", "issue", probability.alias("probability"), flagged.alias("flagged"))
 
 
-def _examples(labelled: DataFrame, classes: int) -> DataFrame:
-    """Features and labels, with one blank text per class so that a class that never occurred is still known."""
-    labels = labelled.columns[1:]
-    schema = ", ".join(["review_text string", *(f"{name} int" for name in labels)])
-    blanks = literal_rows(labelled.sparkSession, [("", *[label] * len(labels)) for label in range(classes)], schema)
-    return checkpoint(with_text_features(labelled.union(blanks)).drop("review_text").hint("rebalance"))
-
-
 def _fit(examples: DataFrame, label: str, folder: str) -> None:
     # The penalty is mostly L1: few terms matter, and a few percent of the labels are wrong.
     learner = LogisticRegression(labelCol=label, regParam=0.002, elasticNetParam=0.5, standardization=False, maxIter=30)

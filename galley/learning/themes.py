@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from galley.functions.text import sentences, word_pairs, words
 from galley.operators.columns import evaluate_once
+from galley.operators.lexicon import NEGATIONS
 from galley.operators.ordering import first_per_key
 from galley.operators.skew import salted_join
 from galley.plans.chain_data import open_chain
@@ -21,12 +22,13 @@ _SENTENCE = ["review_id", "place"]
 
 
 def split_sentences(reviews: DataFrame) -> DataFrame:
-    """One row per sentence, its `quote`, with its content `words` in order."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    """One row per sentence, its `quote`, with its content `words` in order and whether it is `negated`."""
+    stop_words = [word for word in StopWordsRemover.loadDefaultStopWords("english") if word not in NEGATIONS]
     is_content = F.expr(f"filter(words, word -> word NOT IN ({', '.join(map(repr, stop_words))}))")
     each_sentence = F.posexplode(sentences(F.col("review_text"))).alias("place", "quote")
     quotes = reviews.select("review_id", "is_negative", each_sentence)
-    return evaluate_once(quotes, "words", words(F.col("quote"))).withColumn("words", is_content)
+    worded = evaluate_once(quotes, "words", words(F.col("quote")))
+    return worded.withColumns({"words": is_content, "negated": F.arrays_overlap("words", F.lit(list(NEGATIONS)))})
 
 
 def complaint_terms(quotes: DataFrame, min_ratio: float = 2.0) -> DataFrame:
@@ -59,22 +61,23 @@ def find_themes(quotes: DataFrame, count: int, min_sentences: int) -> DataFrame:
     A sentence votes for its most telling complaint term, a pair before a single word. A word is typical of a theme
     if half of the theme's sentences have it, which leaves out misspellings and the dishes that happen to be named.
     """
-    mentions = quotes.filter("is_negative").select(*_SENTENCE, "words", _terms())
+    mentions = quotes.filter("is_negative").select(*_SENTENCE, "words", "negated", _terms())
     preference = [~F.col("term").contains(" "), -F.col("keyness"), "term"]
     votes = checkpoint(first_per_key(salted_join(mentions, complaint_terms(quotes), ["term"]), _SENTENCE, preference))
-    sizes = votes.groupBy("term").agg(F.count("*").alias("size")).filter(F.col("size") >= min_sentences)
-    largest = F.broadcast(sizes.orderBy(F.desc("size"), "term").limit(count))
+    mostly_negated = 2 * F.count_if("negated") > F.count("*")
+    sizes = votes.groupBy("term").agg(F.count("*").alias("size"), mostly_negated.alias("negated"))
+    largest = F.broadcast(sizes.filter(F.col("size") >= min_sentences).orderBy(F.desc("size"), "term").limit(count))
     uses = (
-        votes.join(largest, "term")
-        .select("term", "size", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("term", "size", "word")
+        votes.select("term", F.explode(F.array_distinct("words")).alias("word"))
+        .join(largest, "term")
+        .groupBy("term", "size", "negated", "word")
         .count()
         .filter(2 * F.col("count") >= F.col("size"))
     )
     rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("count"), "word"))
     typical = uses.withColumn("rank", rank).filter(F.col("rank") <= TYPICAL_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
-    return typical.groupBy(F.col("term").alias("theme"), "size").agg(in_order.alias("typical"))
+    return typical.groupBy(F.col("term").alias("theme"), "size", "negated").agg(in_order.alias("typical"))
 
 
 def discover_complaint_themes(
@@ -82,9 +85,9 @@ def discover_complaint_themes(
 ) -> DataFrame:
     """One row per theme and negative review in it, with the sentence that says so, from rows of the review fact.
 
-    Each sentence joins the theme of whose typical words it has the largest share, if that is over half. So a review
-    can be in several themes; one that fits none is in the theme `(other)`. A theme has a `fixed_issue` if that flag
-    is set on `issue_overlap` of its reviews. The themes without one are what the four flags miss.
+    Each sentence joins the theme of whose typical words it has the largest share, if that is over half and neither
+    negates the other. So a review can be in several themes; one that fits none is in the theme `(other)`. A theme
+    has a `fixed_issue` if that flag is set on `issue_overlap` of its reviews. The others are what the flags miss.
     """
     is_negative = (F.col("sentiment") == "negative").alias("is_negative")
     reviews = checkpoint(reviews.select("review_id", "review_text", is_negative, *ISSUE_FLAGS))
@@ -94,7 +97,7 @@ def discover_complaint_themes(
     fits = (
         quotes.filter("is_negative")
         .withColumn("word", F.explode(F.array_distinct("words")))
-        .join(F.broadcast(themes.withColumn("word", F.explode("typical"))), "word")
+        .join(F.broadcast(themes.withColumn("word", F.explode("typical"))), ["word", "negated"])
         .groupBy(*_SENTENCE, "quote", "theme", "size")
         .agg(F.sum(1 / F.size("typical")).alias("fit"))
         .filter("fit > 0.5")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from galley.operators.columns import evaluate_once
 
+NEGATIONS = ("not", "never", "no")
+
 _NEGATED = "not "
 
 
@@ -45,7 +47,7 @@ DEFAULT_LEXICON = Lexicon(
         "portion_size": ("tiny", "skimpy"),
     },
     missed={"food_quality": ("tasty", "fresh"), "portion_size": ("generous",)},
-    negations=("not", "never", "no"),
+    negations=NEGATIONS,
 )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from galley.operators.columns import add_load_metadata
 from galley.plans import facts
 from galley.plans.bronze import BRONZE_ORDER_COLUMNS, union_orders
-from galley.plans.dimensions import DIMENSIONS, dimension
+from galley.plans.dimensions import DIMENSIONS, PRIOR_SNAPSHOT_FILES, dimension
 from galley.schemas import HISTORICAL_ORDERS, MODEL_REPLIES, REVIEWS, TableSpec
 from galley.session import materialize
 from galley.sources.parquet import ParquetFolder
@@ -16,6 +16,10 @@ from galley.sources.warehouse import Warehouse
 class ChainData(ParquetFolder):
     """A data folder, with lazy views that hold the same rows as the warehouse tables of their names."""
 
+    def prior(self, spec: TableSpec) -> DataFrame:
+        """The earlier snapshot of a source table."""
+        return ParquetFolder(self.spark, self.path, PRIOR_SNAPSHOT_FILES).read(spec)
+
     def topic(self) -> FileTopic:
         return FileTopic(self)
 

@@ -10,7 +10,6 @@ from galley.functions.money import money_sum
 from galley.operators.merge import IS_DELETE, capture_changes, merge_change_logs, net_changes
 from galley.operators.ordering import join_latest, with_preceding
 from galley.plans.chain_data import ChainData
-from galley.plans.dimensions import PRIOR_SNAPSHOT_FILES
 from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS, MENU_ITEMS
 from galley.sources.parquet import ParquetFolder
 from galley.sources.warehouse import Layer, Table, Warehouse
@@ -117,14 +116,14 @@ def run_apply_customer_changes(spark: SparkSession, data_dir: str, warehouse: Wa
 
 def run_capture_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes between the earlier and the current customer snapshot."""
-    prior, current = ParquetFolder(spark, data_dir, PRIOR_SNAPSHOT_FILES), ParquetFolder(spark, data_dir)
-    return capture_changes(prior.read(CUSTOMERS), current.read(CUSTOMERS), CUSTOMERS.key)
+    data = ChainData(spark, data_dir)
+    return capture_changes(data.prior(CUSTOMERS), data.read(CUSTOMERS), CUSTOMERS.key)
 
 
 def run_capture_menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dishes that each branch added, removed, repriced or otherwise altered since the earlier menu."""
-    prior, current = ParquetFolder(spark, data_dir, PRIOR_SNAPSHOT_FILES), ParquetFolder(spark, data_dir)
-    return capture_changes(prior.read(MENU_ITEMS), current.read(MENU_ITEMS), MENU_ITEMS.key)
+    data = ChainData(spark, data_dir)
+    return capture_changes(data.prior(MENU_ITEMS), data.read(MENU_ITEMS), MENU_ITEMS.key)
 
 
 def run_merge_change_logs(

@@ -20,6 +20,7 @@ DIMENSIONS = (CUSTOMERS, RESTAURANTS, MENU_ITEMS)
 PRIOR_SNAPSHOT_FILES = {"customers": "customers_prior", "menu_items": "menu_items_prior"}
 PRIOR_SNAPSHOT_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 CURRENT_SNAPSHOT_TIME = datetime(2026, 4, 17, tzinfo=UTC)
+CURRENT_MENU_FROM = PRIOR_SNAPSHOT_TIME.date()
 
 
 def dimension(silver: Layer, spec: TableSpec) -> Table:

@@ -1,6 +1,5 @@
 """Jobs that classify reviews, with a language model or with word lists."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -11,36 +10,37 @@ from pyspark.sql.streaming import DataStreamWriter
 from galley.functions.reviews import REVIEW_INSTRUCTION
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel
-from galley.plans.facts import ReviewAnalysis, analyze_with_lexicon, analyze_with_model, extract_review_analysis
+from galley.plans.facts import ReviewAnalysis, analyze_with_model, extract_review_analysis
 from galley.schemas import REVIEWS, VERDICT_FIELDS
+from galley.session import empty_like
 from galley.sources.parquet import ParquetFolder
 from galley.sources.text_models import ChatEndpoint, DryRunModel
-from galley.sources.warehouse import Table, Warehouse
-from galley.streaming.sinks import append_stream, catch_up
-
-log = logging.getLogger(__name__)
+from galley.sources.warehouse import Table
+from galley.streaming.sinks import each_batch, prepare_for_batches, write_batch
 
 MODEL_URL_SETTING = "spark.galley.model.url"
 MODEL_NAME_SETTING = "spark.galley.model.name"
-WORD_LISTS = "word_lists"
 DRY_RUN = partial(DryRunModel, REVIEW_INSTRUCTION)
 
 
-def configured_analysis(spark: SparkSession) -> tuple[str, ReviewAnalysis]:
-    """The name and analysis of the language model in the session's settings, or of the word lists if it has none."""
+def hosted_analysis(spark: SparkSession) -> ReviewAnalysis | None:
+    """The analysis by the language model that the session's settings name, if they name one."""
     url = spark.conf.get(MODEL_URL_SETTING, None)
     if url is None:
-        log.warning("%s is not set, so word lists classify the reviews, not a language model", MODEL_URL_SETTING)
-        return WORD_LISTS, analyze_with_lexicon
-    name = spark.conf.get(MODEL_NAME_SETTING)
-    return name, partial(analyze_with_model, model_factory=partial(ChatEndpoint, url, name))
+        return None
+    return partial(analyze_with_model, model_factory=partial(ChatEndpoint, url, spark.conf.get(MODEL_NAME_SETTING)))
 
 
 def stream_verdicts(reviews: DataFrame, analyze: ReviewAnalysis, classified_by: str, target: Table) -> DataStreamWriter:
     """Append a verdict for each new review with text. An unusable reply is kept, with null fields."""
-    verdicts = extract_review_analysis(analyze(reviews.dropna(subset="review_text")))
-    columns = ("review_id", F.lit(classified_by).alias("classified_by"), *VERDICT_FIELDS, "analysis_json")
-    return append_stream(verdicts.select(*columns), target)
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        analyzed = extract_review_analysis(analyze(batch)).withColumn("classified_by", F.lit(classified_by))
+        return analyzed.select("review_id", "classified_by", *VERDICT_FIELDS, "analysis_json")
+
+    texts = reviews.select("review_id", "review_text").dropna(subset="review_text")
+    prepare_for_batches(target, verdicts(empty_like(texts)))
+    return each_batch(texts, target, lambda batch, batch_id: write_batch(target, verdicts(batch), batch_id))
 
 
 def run_query_review_model(
@@ -57,14 +57,3 @@ def run_classify_reviews_by_lexicon(
     """Score, sentiment and complaints of every review with text, from word lists."""
     reviews = ParquetFolder(spark, data_dir).read(REVIEWS).dropna(subset="review_text")
     return classify_reviews(reviews, lexicon).select("review_id", "verdict.*")
-
-
-def run_classify_reviews_by_language_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Have the configured language model classify new reviews; without one, word lists do, as `classified_by` shows."""
-    target = (warehouse or Warehouse.scratch(spark)).silver.table("review_verdicts")
-    data = ParquetFolder(spark, data_dir)
-    name, analyze = configured_analysis(spark)
-    catch_up(stream_verdicts(data.spread(data.read_stream(REVIEWS), REVIEWS), analyze, name, target))
-    return target.read()

@@ -1,12 +1,15 @@
 """What sells, from the line fact. Lines are summed per dish before they meet the menu, so no join sees a hot dish."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from galley.functions.money import money_sum, share
 from galley.functions.text import fold_text
 from galley.functions.times import month_start, week_start
-from galley.plans.chain_data import open_chain
+from galley.plans.chain_data import ChainData, open_chain
+from galley.plans.dimensions import CURRENT_MENU_FROM
 from galley.schemas import MENU_ITEMS
 from galley.session import checkpoint
 
@@ -74,6 +77,36 @@ def ingredient_demand(lines: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def menu_price_effect(
+    lines: DataFrame, prior_menu: DataFrame, menu: DataFrame, menu_from: date, weeks: int = 8
+) -> DataFrame:
+    """How the demand for each dish answered where branches raised or lowered its price on `menu_from`.
+
+    The `weeks` before are compared with as many after. Season and growth are taken out by expecting a repriced dish
+    to follow its branch's dishes whose price stayed; a branch that sold none of those before cannot be judged.
+    """
+    day, span = F.col("order_date"), timedelta(weeks=weeks)
+    sales = lines.filter((day >= menu_from - span) & (day < menu_from + span)).groupBy(*_DISH).agg(
+        F.sum(F.when(day < menu_from, F.col("quantity"))).alias("before"),
+        F.sum(F.when(day >= menu_from, F.col("quantity"))).alias("after"),
+    )
+    prices = prior_menu.selectExpr(*_DISH, "price AS old_price").join(menu, _DISH).filter("old_price > 0 AND price > 0")
+    dishes = prices.join(sales, _DISH, "left").fillna({"before": 0, "after": 0})
+    # Each window holds one menu.
+    branch, is_steady = Window.partitionBy("restaurant_id"), F.col("price") == F.col("old_price")
+    steady_before, steady_after = (F.sum(F.when(is_steady, F.col(units))).over(branch) for units in ("before", "after"))
+    expected = F.col("before") * share(steady_after, steady_before)
+    repriced = dishes.withColumn("expected", expected).filter(~is_steady).dropna(subset="expected")
+    return repriced.groupBy("item_id", F.expr("IF(price > old_price, 'raised', 'lowered') AS direction")).agg(
+        F.count("*").alias("branches"),
+        F.avg(share(F.col("price"), F.col("old_price")) - 1).alias("price_change"),
+        F.sum("before").alias("units_before"),
+        F.sum("after").alias("units_after"),
+        F.sum("expected").alias("expected_units"),
+        (share(F.sum("after"), F.sum("expected")) - 1).alias("demand_change"),
+    )
+
+
 def run_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling dishes of each restaurant and month."""
     data = open_chain(spark, data_dir)
@@ -96,3 +129,9 @@ def run_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand for each ingredient, for purchasing."""
     data = open_chain(spark, data_dir)
     return ingredient_demand(data.fact_order_items(), data.read(MENU_ITEMS))
+
+
+def run_menu_price_effect(spark: SparkSession, data_dir: str, menu_from: date = CURRENT_MENU_FROM) -> DataFrame:
+    """What the last change of menu prices did to the sales of each repriced dish."""
+    data = ChainData(spark, data_dir)
+    return menu_price_effect(data.fact_order_items(), data.prior(MENU_ITEMS), data.read(MENU_ITEMS), menu_from)

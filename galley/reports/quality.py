@@ -11,7 +11,7 @@ from galley.operators.expectations import expectation_report, passes_rules
 from galley.operators.foreign_keys import ForeignKey, check_foreign_keys
 from galley.plans import facts
 from galley.plans.chain_data import ChainData, open_chain
-from galley.plans.dimensions import PRIOR_SNAPSHOT_FILES, PRIOR_SNAPSHOT_TIME
+from galley.plans.dimensions import CURRENT_MENU_FROM
 from galley.schemas import CUSTOMERS, HISTORICAL_ORDERS, MENU_ITEMS, RESTAURANTS, REVIEWS
 from galley.sources.parquet import ParquetFolder
 
@@ -167,11 +167,10 @@ def run_reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_order_totals(open_chain(spark, data_dir).bronze_orders())
 
 
-def run_menu_price_audit(spark: SparkSession, data_dir: str, menu_from: date = PRIOR_SNAPSHOT_TIME.date()) -> DataFrame:
+def run_menu_price_audit(spark: SparkSession, data_dir: str, menu_from: date = CURRENT_MENU_FROM) -> DataFrame:
     """Prices charged against the menu in force, per restaurant and dish."""
     data = ChainData(spark, data_dir)
-    prior_menu = ParquetFolder(spark, data_dir, PRIOR_SNAPSHOT_FILES).read(MENU_ITEMS)
-    return menu_price_audit(data.fact_order_items(), prior_menu, data.read(MENU_ITEMS), menu_from)
+    return menu_price_audit(data.fact_order_items(), data.prior(MENU_ITEMS), data.read(MENU_ITEMS), menu_from)
 
 
 def run_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:

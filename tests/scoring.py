@@ -1,5 +1,7 @@
 """How good a learned or estimated result is, judged against plain SQL over the same tables."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -58,7 +60,7 @@ def forecast_error_ratio(forecasts: DataFrame, data_dir: str) -> float:
     return judged(forecasts, sql, data_dir).iat[0, 0]
 
 
-def recommendation_hits(picks: DataFrame, learn_before: str, data_dir: str) -> pd.Series:
+def recommendation_hits(picks: DataFrame, learn_before: date, data_dir: str) -> pd.Series:
     """`hits` of the picks and `popular_hits` of the most bought untried dishes, with counts of faulty picks."""
     sql = f"""-- uses: fact_orders, fact_order_items
     WITH purchases AS (

@@ -1,10 +1,12 @@
 """Every job that has a SQL statement returns the same columns and rows as that statement."""
 
+import re
+
 import pytest
 
 from galley.jobs import all_jobs
 from galley.sql import statement, statement_names
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 
 JOBS = all_jobs()
 STATED_JOBS = sorted(set(JOBS) & statement_names())
@@ -15,7 +17,9 @@ JSON_COLUMNS = {"bronze_orders": ("items",), "latest_plan_events": ("planning_in
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), statement(name), data_dir)
+    result = JOBS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, statement(name), data_dir)
 
 
 @pytest.mark.usefixtures("many_tasks")
