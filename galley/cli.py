@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from galley.config import Config, ConfigError
 from galley.jobs import all_jobs
+from galley.plans.dimensions import dimension
 from galley.plans.refresh import describe_warehouse, refresh_warehouse
-from galley.plans.uploads import load_csv_tables
+from galley.plans.uploads import load_csv_tables, upsert_menu_uploads
+from galley.schemas import MENU_ITEMS
 from galley.session import build_session
 from galley.sources.interfaces import LoadMode
 
@@ -41,6 +43,8 @@ def _run(spark: SparkSession, config: Config, arguments: argparse.Namespace) ->
     options = dict(_job_option(parameters, assignment) for assignment in arguments.set)
     if config.warehouse and "warehouse" in parameters:
         options["warehouse"] = config.open_warehouse(spark)
+    if config.topic and "topic" in parameters:
+        options["topic"] = config.open_topic(spark)
     return job(spark, arguments.data, **options)
 
 
@@ -56,13 +60,18 @@ def _load_csv(spark: SparkSession, config: Config, arguments: argparse.Namespace
     return load_csv_tables(spark, arguments.uploads, target, mode=arguments.mode, **dialect)
 
 
+def _load_menus(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> DataFrame:
+    menu = upsert_menu_uploads(arguments.uploads, dimension(config.open_warehouse(spark).silver, MENU_ITEMS))
+    return menu.read().dropna(subset="drop_id")
+
+
 def _superseded(spark: SparkSession, config: Config, _: argparse.Namespace) -> None:
     for folder in config.open_warehouse(spark).superseded():
         print(folder)
 
 
-def _job_option(parameters: dict[str, inspect.Parameter], assignment: str) -> tuple[str, date | datetime]:
-    readers = {date: date.fromisoformat, datetime: _instant}
+def _job_option(parameters: dict[str, inspect.Parameter], assignment: str) -> tuple[str, int | date | datetime]:
+    readers = {int: int, date: date.fromisoformat, datetime: _instant}
     settable = {name: readers[found.annotation] for name, found in parameters.items() if found.annotation in readers}
     name, _, text = assignment.partition("=")
     if name not in settable:
@@ -94,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job", needs_config=False)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("data", help="a folder of raw tables or, for reports and models, the root of a warehouse")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=DATE", help="change one of the job's dates")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a date or number of the job")
 
     command("refresh", _refresh, "take new input through bronze and silver to gold")
 
@@ -105,5 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--separator", default=",")
     load.add_argument("--encoding", default="UTF-8")
 
+    menus = command("load-menus", _load_menus, "merge uploaded price lists into the menu dimension")
+    menus.add_argument("uploads", help="the folder that holds one numbered subfolder per upload")
+
     command("superseded", _superseded, "list the folders of replaced table versions, which can be removed")
     return parser

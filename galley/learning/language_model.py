@@ -18,9 +18,9 @@ from galley.learning.text_features import training_examples, with_text_features
 from galley.plans.review_analysis import MODEL_NAME_SETTING, MODEL_URL_SETTING, hosted_analysis, stream_verdicts
 from galley.schemas import REVIEWS, SENTIMENTS
 from galley.sources.parquet import ParquetFolder
+from galley.sources.sinks import BATCH_ID, catch_up
 from galley.sources.versions import VersionedFolder
 from galley.sources.warehouse import Warehouse
-from galley.streaming.sinks import BATCH_ID, catch_up
 
 log = logging.getLogger(__name__)
 

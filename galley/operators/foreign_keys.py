@@ -14,7 +14,7 @@ _OFFERED = -1
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """`columns` of the table `child` should hold the primary key of the table `parent`, where they have the same names."""
+    """`columns` of the table `child` should hold the like-named primary key of the table `parent`."""
 
     name: str
     child: str

@@ -43,9 +43,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def upsert_evolving(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An upsert that first adds the source's new columns to the target, where they are null."""
-    added = {name: F.lit(None).cast(kind) for name, kind in source.dtypes if name not in target.columns}
-    return upsert(target.withColumns(added), source, keys)
+    """An upsert between differing schemas: a column that one side lacks is null on the rows from that side."""
+    return unmatched(target, source, keys).unionByName(source, allowMissingColumns=True)
 
 
 def capture_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,9 +15,9 @@ from galley.schemas import HISTORICAL_ORDERS, SOURCE_TABLES, TableSpec
 from galley.session import concurrently
 from galley.sources.interfaces import FILES_PER_BATCH, TableSource, Topic
 from galley.sources.parquet import ParquetFolder
+from galley.sources.sinks import append_stream, catch_up
 from galley.sources.topic import FileTopic
 from galley.sources.warehouse import Layer, Warehouse
-from galley.streaming.sinks import append_stream, catch_up
 
 BRONZE_ORDER_COLUMNS = (*HISTORICAL_ORDERS.columns, *LOAD_COLUMNS)
 
@@ -96,11 +96,16 @@ def run_ingest_source_tables(
 
 
 def run_bronze_orders(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, loaded_at: datetime = FIRST_LOAD
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    topic: Topic | None = None,
+    loaded_at: datetime = FIRST_LOAD,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream live and historical orders into one append-only bronze table."""
     warehouse = warehouse or Warehouse.scratch(spark)
     folder = ParquetFolder(spark, data_dir)
     history = add_load_metadata(folder.read(HISTORICAL_ORDERS), HISTORICAL_ORDERS.name, loaded_at)
-    catch_up(stream_orders(FileTopic(folder), history, warehouse))
+    catch_up(stream_orders(topic or FileTopic(folder, files_per_batch), history, warehouse, files_per_batch))
     return warehouse.bronze.table("orders").read()

@@ -8,6 +8,7 @@ from galley.plans.bronze import BRONZE_ORDER_COLUMNS, union_orders
 from galley.plans.dimensions import DIMENSIONS, PRIOR_SNAPSHOT_FILES, dimension
 from galley.schemas import HISTORICAL_ORDERS, MODEL_REPLIES, REVIEWS, TableSpec
 from galley.session import materialize
+from galley.sources.interfaces import Topic
 from galley.sources.parquet import ParquetFolder
 from galley.sources.topic import FileTopic
 from galley.sources.warehouse import Warehouse
@@ -23,6 +24,10 @@ class ChainData(ParquetFolder):
     def topic(self) -> FileTopic:
         return FileTopic(self)
 
+    def messages(self, topic: Topic | None = None) -> DataFrame:
+        """The stream of order messages, from the folder's archive unless a live `topic` is given."""
+        return (topic or self.topic()).read_stream()
+
     def history(self) -> DataFrame:
         return self.spread(self.read(HISTORICAL_ORDERS), HISTORICAL_ORDERS)
 

@@ -12,8 +12,8 @@ from galley.operators.ordering import join_latest, with_preceding
 from galley.plans.chain_data import ChainData
 from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS, MENU_ITEMS
 from galley.sources.parquet import ParquetFolder
+from galley.sources.sinks import KeyedTable, catch_up, each_batch
 from galley.sources.warehouse import Layer, Table, Warehouse
-from galley.streaming.sinks import KeyedTable, catch_up, each_batch
 
 CHANGE_SEQUENCE = ("log_position", "sequence_no", "capture_instance", "operation")
 CHANGE_IDENTITY = ("log_position", "sequence_no", "operation")

@@ -15,8 +15,8 @@ from galley.operators.merge import matched, unmatched
 from galley.plans.gold import PROFILE_ORDER_COLUMNS, customer_360, daily_sales_summary, one_file_per_date
 from galley.schemas import CUSTOMERS
 from galley.session import checkpoint, materialize
+from galley.sources.sinks import each_batch
 from galley.sources.warehouse import Table
-from galley.streaming.sinks import each_batch
 
 
 class Facts(NamedTuple):
@@ -51,7 +51,8 @@ def refresh_profiles(
     profiles: Table, customers: DataFrame, restaurants: DataFrame, facts: Facts, new: Facts
 ) -> DataFrame:
     """Upsert the profiles that `new`, a part of `facts`, changes. Returns the table with the flag `changed`."""
-    affected = checkpoint(affected_customers(facts.orders, new))
+    # Stored, the customers have a known size; if they are few, Spark filters the facts without shuffling them.
+    affected = materialize(affected_customers(facts.orders, new))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "customer_id", "left_semi")

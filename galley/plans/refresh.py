@@ -12,8 +12,8 @@ from galley.plans.incremental import stream_sales_refresh
 from galley.schemas import CUSTOMERS, HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS
 from galley.session import concurrently
 from galley.sources.interfaces import TableSource, Topic
+from galley.sources.sinks import append_stream, catch_up
 from galley.sources.warehouse import Table, Warehouse
-from galley.streaming.sinks import append_stream, catch_up
 
 # The column whose sum lets a table be reconciled with the layer below it.
 CONTROL_TOTALS = {

@@ -12,11 +12,11 @@ from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel
 from galley.plans.facts import ReviewAnalysis, analyze_with_model, extract_review_analysis
 from galley.schemas import REVIEWS, VERDICT_FIELDS
-from galley.session import empty_like
+from galley.session import checkpoint, empty_like
 from galley.sources.parquet import ParquetFolder
+from galley.sources.sinks import each_batch, prepare_for_batches, write_batch
 from galley.sources.text_models import ChatEndpoint, DryRunModel
 from galley.sources.warehouse import Table
-from galley.streaming.sinks import each_batch, prepare_for_batches, write_batch
 
 MODEL_URL_SETTING = "spark.galley.model.url"
 MODEL_NAME_SETTING = "spark.galley.model.name"
@@ -48,7 +48,8 @@ def run_query_review_model(
 ) -> DataFrame:
     """Each review's prompt and the model's raw reply. The default model only counts the characters it is sent."""
     reviews = ParquetFolder(spark, data_dir).read(REVIEWS)
-    return analyze_with_model(reviews, model_factory).select("review_id", "prompt", "analysis_json")
+    # The replies are stored, or every use of the result would ask the model again.
+    return checkpoint(analyze_with_model(reviews, model_factory).select("review_id", "prompt", "analysis_json"))
 
 
 def run_classify_reviews_by_lexicon(

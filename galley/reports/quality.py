@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from galley.functions.money import as_total, money_sum
 from galley.functions.orders import line_total
-from galley.operators.expectations import expectation_report, passes_rules
+from galley.operators.expectations import Rules, expectation_report, passes_rules
 from galley.operators.foreign_keys import ForeignKey, check_foreign_keys
 from galley.plans import facts
 from galley.plans.chain_data import ChainData, open_chain
@@ -51,16 +51,22 @@ def profile_reviews(reviews: DataFrame) -> DataFrame:
     return per_rating.selectExpr("false AS is_total", "*").union(overall)
 
 
-def fact_rule_counts(bronze_orders: DataFrame, analyzed_reviews: DataFrame) -> DataFrame:
+def fact_rule_counts(
+    bronze_orders: DataFrame,
+    analyzed_reviews: DataFrame,
+    order_rules: Rules = facts.ORDER_RULES,
+    line_rules: Rules = facts.LINE_RULES,
+    review_rules: Rules = facts.REVIEW_RULES,
+) -> DataFrame:
     """Passes and failures of every rule of the three facts, before any row is dropped.
 
     Orders and lines are judged in one pass: each order is flattened, and counts as an order on its first row only.
     """
     orders = facts.typed_orders(facts.with_lines(bronze_orders))
     flat = orders.select("*", F.posexplode_outer("lines").alias("place", "line")).select("*", "line.*")
-    datasets = {"fact_orders": facts.ORDER_RULES, "fact_order_items": facts.LINE_RULES}
+    datasets = {"fact_orders": order_rules, "fact_order_items": line_rules}
     scopes = {"fact_orders": "coalesce(place, 0) = 0", "fact_order_items": "place IS NOT NULL"}
-    reviews = expectation_report(facts.extract_review_analysis(analyzed_reviews), {"fact_reviews": facts.REVIEW_RULES})
+    reviews = expectation_report(facts.extract_review_analysis(analyzed_reviews), {"fact_reviews": review_rules})
     return expectation_report(flat, datasets, scopes).unionByName(reviews)
 
 

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet folders, databases, CSV files, the order topic, the warehouse."""
+"""Where rows come from and go to: files, databases, the order topic, the warehouse and the sinks of streams."""

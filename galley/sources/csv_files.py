@@ -13,7 +13,7 @@ from galley.session import checkpoint, few_listing_tasks, literal_rows
 
 # Quotes are doubled and quoted fields may span lines. Naming the line end keeps the parser from rewriting
 # the line breaks inside such fields.
-_DIALECT = {"escape": '"', "multiLine": True, "lineSep": "\n"}
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": "\n"}
 _TIMES = {"timestampFormat": ISO_PATTERN, "timeZone": "UTC"}
 _USUAL_WIDTH = 16
 _FILE = ["folder", "file_name"]
@@ -25,10 +25,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(header=True, emptyValue="", **keep_spaces, **_DIALECT, **_TIMES).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back what `write_csv` wrote. A header or value that does not fit the schema is an error."""
+def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Read files of one layout, such as those of `write_csv`. A header or value that does not fit is an error."""
     options = {"header": True, "enforceSchema": False, "mode": "FAILFAST", **_DIALECT, **_TIMES}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.schema(schema).options(sep=separator, encoding=encoding, **options).csv(path)
 
 
 class CsvUploads:
@@ -36,6 +36,8 @@ class CsvUploads:
 
     Spark maps CSV columns by position and assumes one layout for all files. Here each record is read as a plain
     list of fields instead, and joined to the header of its file to find its columns by name.
+
+    Lines may end in LF or CRLF. So a CR at the very end of a record is taken for its line end, even inside quotes.
     """
 
     def __init__(

@@ -11,6 +11,9 @@ from galley.session import literal_rows
 from galley.sources.interfaces import FILES_PER_BATCH
 from galley.sources.parquet import ParquetFolder
 
+# How long a Kafka client waits for the broker, in milliseconds.
+_CLIENT_TIMEOUTS = {"request.timeout.ms": "60000", "session.timeout.ms": "30000"}
+
 # `monotonically_increasing_id` keeps the row number within a task in this many low bits.
 _ROW_NUMBER_BITS = 33
 
@@ -26,13 +29,13 @@ class KafkaTopic:
     messages_per_batch: int = 50_000
 
     def connection_options(self) -> dict[str, str]:
-        client = {"bootstrap.servers": self.servers, "request.timeout.ms": "60000", **self.client_options}
+        client = {"bootstrap.servers": self.servers, **_CLIENT_TIMEOUTS, **self.client_options}
         return {f"kafka.{key}": value for key, value in client.items()}
 
     def reader_options(self) -> dict[str, str]:
         """Read from the earliest offset, and stop rather than skip if the broker has lost messages."""
         reading = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "true"}
-        return {"kafka.session.timeout.ms": "30000"} | self.connection_options() | reading
+        return self.connection_options() | reading
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self.reader_options()).load())

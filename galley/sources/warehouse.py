@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from galley.folders import Folder
-from galley.operators.merge import require_unique, unmatched, upsert_evolving
+from galley.operators.merge import matched, require_unique, unmatched, upsert_evolving
 from galley.schemas import TableSpec
-from galley.session import few_listing_tasks, scratch_folder
+from galley.session import few_listing_tasks, materialize, scratch_folder
 from galley.sources.interfaces import FILES_PER_BATCH, LoadMode
 from galley.sources.versions import VersionedFolder
 
@@ -85,7 +85,11 @@ class Table:
 
     def append_unseen(self, snapshot: DataFrame, keys: Sequence[str]) -> Self:
         """Append the rows whose key the table lacks, which turns repeated snapshots into a feed for streams."""
-        return self.append(unmatched(snapshot, self.read(), keys) if self.exists() else snapshot)
+        if not self.exists():
+            return self.replace(snapshot)
+        # Only keys are compared. The few new ones, stored and so of known size, then pick their rows without a shuffle.
+        unseen = materialize(unmatched(snapshot.select(*keys), self.read(), keys))
+        return self if unseen.isEmpty() else self.append(matched(snapshot, unseen, keys))
 
     def upsert(self, source: DataFrame, keys: Sequence[str], known_unique: bool = False) -> Self:
         """Create the table or merge `source` into it, all or nothing. New source columns are added.
@@ -115,9 +119,8 @@ class Table:
         files = self._files()
         stored, offered = ({field.simpleString() for field in columns} for columns in (files.schema, schema))
         if stored != offered:
-            raise SchemaMismatchError(
-                f"Only {self.catalog_name} has {sorted(stored - offered)}; only the rows have {sorted(offered - stored)}"
-            )
+            lacking, surplus = sorted(stored - offered), sorted(offered - stored)
+            raise SchemaMismatchError(f"Rows for {self.catalog_name} lack {lacking} and have {surplus} instead")
         return files
 
     def _publish(self, write: Callable[[str], None], schema: StructType, partition_by: str | None) -> str:

@@ -10,8 +10,8 @@ from galley.plans.chain_data import ChainData
 from galley.plans.facts import ORDER_COLUMNS, ORDER_RULES, fact_orders, typed_orders
 from galley.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
 from galley.session import checkpoint, literal_rows, scratch_folder
-from galley.sources.warehouse import Table, Warehouse
-from galley.streaming.sinks import (
+from galley.sources.interfaces import Topic
+from galley.sources.sinks import (
     BATCH_ID,
     KeyedTable,
     catch_up,
@@ -20,6 +20,7 @@ from galley.streaming.sinks import (
     upsert_stream,
     write_batch,
 )
+from galley.sources.warehouse import Table, Warehouse
 
 MESSAGE_COLUMNS = ("partition_id", "message_offset", "enqueued_at")
 
@@ -99,32 +100,38 @@ def preview_stream(messages: DataFrame, count: int = 20) -> DataFrame:
     )
 
 
-def run_stream_fact_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_fact_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Validate live orders as they arrive, with quality counts for every batch."""
     silver = (warehouse or Warehouse.scratch(spark)).silver
     target = silver.table("live_orders")
-    messages = ChainData(spark, data_dir).topic().read_stream()
+    messages = ChainData(spark, data_dir).messages(topic)
     catch_up(stream_fact_orders(messages, target, silver.table("live_order_rule_counts")))
     return target.read().drop(BATCH_ID)
 
 
-def run_stream_dedup_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_dedup_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Let each live order through once, without resends, status updates and replays of history."""
     silver = (warehouse or Warehouse.scratch(spark)).silver
     target = KeyedTable(silver, "unique_live_orders", ["order_id"], deleted=_IN_HISTORY)
     data = ChainData(spark, data_dir)
     history = data.read_stream(HISTORICAL_ORDERS, files_per_batch=None)
-    catch_up(upsert_stream(first_messages(live_orders(data.topic().read_stream()), history), target))
+    catch_up(upsert_stream(first_messages(live_orders(data.messages(topic)), history), target))
     return target.read().drop(_IN_HISTORY)
 
 
-def run_stream_order_status(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_order_status(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Keep the current stage of every live order."""
     target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "order_status", ["order_id"])
-    catch_up(upsert_stream(order_status(live_orders(ChainData(spark, data_dir).topic().read_stream())), target))
+    catch_up(upsert_stream(order_status(live_orders(ChainData(spark, data_dir).messages(topic))), target))
     return target.read()
 
 
-def run_preview_order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_preview_order_stream(spark: SparkSession, data_dir: str, topic: Topic | None = None) -> DataFrame:
     """The first twenty messages of the order topic."""
-    return preview_stream(ChainData(spark, data_dir).read_stream(ORDER_EVENTS))
+    return preview_stream(topic.read_stream() if topic else ChainData(spark, data_dir).read_stream(ORDER_EVENTS))

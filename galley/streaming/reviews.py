@@ -12,9 +12,8 @@ from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_reviews
 from galley.schemas import ORDER_EVENTS, REVIEWS
 from galley.session import literal_rows
-from galley.sources.warehouse import Table, Warehouse
-from galley.streaming.orders import live_orders
-from galley.streaming.sinks import (
+from galley.sources.interfaces import Topic
+from galley.sources.sinks import (
     BATCH_ID,
     KeyedTable,
     catch_up,
@@ -24,6 +23,8 @@ from galley.streaming.sinks import (
     upsert_stream,
     write_batch,
 )
+from galley.sources.warehouse import Table, Warehouse
+from galley.streaming.orders import live_orders
 
 _REVIEW_SIDE = ("review_id", "order_id", "rating", "review_timestamp")
 _ORDER_SIDE = (*ORDER_EVENTS.key, "order_id", "restaurant_id", "total_amount", "order_timestamp")
@@ -94,12 +95,14 @@ def complaint_alerts(reviews: DataFrame, min_complaints: int = 3, min_share: flo
     )
 
 
-def run_stream_reviewed_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_reviewed_orders(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Match the review stream to the live orders of the seven days before each review."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target, arrivals = warehouse.silver.table("reviewed_orders"), warehouse.staging.table("reviews_and_orders")
     data = ChainData(spark, data_dir)
-    orders = live_orders(data.topic().read_stream())
+    orders = live_orders(data.messages(topic))
     catch_up(stream_reviewed_orders(data.read_stream(REVIEWS), orders, target, arrivals))
     return target.read().drop(BATCH_ID)
 

@@ -17,9 +17,10 @@ from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_order_items, fact_orders
 from galley.schemas import HISTORICAL_ORDERS, RESTAURANTS
 from galley.session import empty_like
+from galley.sources.interfaces import Topic
+from galley.sources.sinks import KeyedTable, append_stream, catch_up, each_batch, upsert_stream
 from galley.sources.warehouse import Layer, Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import KeyedTable, append_stream, catch_up, each_batch, upsert_stream
 
 LATE_AFTER_HOURS = 2
 
@@ -128,20 +129,22 @@ def loyalty_status(history: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_stream_restaurant_daily_sales(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Keep each restaurant's daily orders, customers and revenue current, however late orders arrive."""
     target = daily_sales_table((warehouse or Warehouse.scratch(spark)).gold)
-    catch_up(stream_restaurant_daily_sales(live_orders(ChainData(spark, data_dir).topic().read_stream()), target))
+    catch_up(stream_restaurant_daily_sales(live_orders(ChainData(spark, data_dir).messages(topic)), target))
     return target.read()
 
 
-def run_stream_hourly_city_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_hourly_city_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Publish hourly live sales per city, and set late orders aside in the table `late_orders`."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target = KeyedTable(warehouse.gold, "hourly_city_sales", ["city", "hour_start"])
     data = ChainData(spark, data_dir)
-    orders = live_orders(data.topic().read_stream())
+    orders = live_orders(data.messages(topic))
     catch_up(
         upsert_stream(hourly_city_sales(orders, data.read(RESTAURANTS)), target),
         append_stream(orders.filter(is_late()), warehouse.silver.table("late_orders")),
@@ -149,18 +152,22 @@ def run_stream_hourly_city_sales(spark: SparkSession, data_dir: str, warehouse:
     return target.read()
 
 
-def run_stream_kitchen_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_kitchen_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Show the portions that each kitchen must prepare, over sliding half hours."""
     target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "kitchen_load", ["restaurant_id", "period_start"])
-    lines = fact_order_items(decode_order_events(ChainData(spark, data_dir).topic().read_stream()))
+    lines = fact_order_items(decode_order_events(ChainData(spark, data_dir).messages(topic)))
     catch_up(upsert_stream(kitchen_load(lines), target))
     return target.read()
 
 
-def run_stream_loyalty_status(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_loyalty_status(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Carry each customer's spend from history through the live orders, and flag those who moved up a tier."""
     target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "loyalty_status", ["customer_id"])
     data = ChainData(spark, data_dir)
     history = fact_orders(data.spread(data.read_stream(HISTORICAL_ORDERS, files_per_batch=None), HISTORICAL_ORDERS))
-    catch_up(upsert_stream(loyalty_status(history, live_orders(data.topic().read_stream())), target))
+    catch_up(upsert_stream(loyalty_status(history, live_orders(data.messages(topic))), target))
     return target.read()

@@ -10,9 +10,10 @@ from galley.operators.merge import matched, unmatched
 from galley.operators.time_spans import TimeSpans
 from galley.plans.chain_data import ChainData
 from galley.session import checkpoint, empty_like
+from galley.sources.interfaces import Topic
+from galley.sources.sinks import KeyedTable, catch_up, each_batch, prepare_for_batches, split_at_batch, write_batch
 from galley.sources.warehouse import Layer, Table, Warehouse
 from galley.streaming.orders import live_orders
-from galley.streaming.sinks import KeyedTable, catch_up, each_batch, prepare_for_batches, split_at_batch, write_batch
 
 IDLE_MINUTES = 30
 
@@ -111,10 +112,12 @@ def _standing(visits: DataFrame) -> DataFrame:
     return visits.withColumn(_WITHDRAWN, F.lit(False))
 
 
-def run_stream_customer_visits(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def run_stream_customer_visits(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
     """Group each customer's live orders at a restaurant into visits."""
     warehouse = warehouse or Warehouse.scratch(spark)
     target = visits_table(warehouse.gold)
-    orders = live_orders(ChainData(spark, data_dir).topic().read_stream())
+    orders = live_orders(ChainData(spark, data_dir).messages(topic))
     catch_up(stream_customer_visits(orders, target, warehouse.staging.table("visit_orders")))
     return target.read().drop(_WITHDRAWN)

@@ -16,6 +16,8 @@ _CUSTOMERS = [f"C{number:02d}" for number in range(30)]
 _RESTAURANTS = ["R1", "R2", "R3", "r3", "Ř4", "R5"]
 _DISHES = ["I1", "I2", "I3", "i3", "I4", "Í5"]
 _CITIES = ["Alder", " alder ", "Ébène", "ÉBÈNE", "", None]
+_STATUSES = ["pending", "confirm", "confirmed", "ready", "delivered", "completed"]
+_SEPARATORS = [" ", ", ", "!\n", "7", "😋", ""]
 _WORDS = "not never no Tasty fresh lovely generous LATE spilled cold bland overpriced tiny latest éstale soup".split()
 
 
@@ -29,7 +31,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "menu_items": _menu(dice),
         "menu_items_prior": _menu(dice),
         "customers": (customers := [_customer(dice, name) for name in _CUSTOMERS[:26] + ["C98", "C99"]]),
-        "customers_prior": [dice.choice([row, _customer(dice, row["customer_id"])]) for row in customers[3:]] + [_customer(dice, "C27")],
+        "customers_prior": [
+            *(dice.choice([row, _customer(dice, row["customer_id"])]) for row in customers[3:]),
+            _customer(dice, "C27"),
+        ],
         "customer_changes": _changes(dice),
         "historical_orders": history,
         "order_events": _messages(dice, live),
@@ -91,11 +96,13 @@ def _changes(dice: _Dice) -> list[dict]:
     for number in range(240):
         place = {"log_position": number // 3 + 1, "sequence_no": number % 3}
         place["committed_at"] = datetime(2026, 4, 17, tzinfo=UTC) + timedelta(hours=12 * (number // 10))
-        image = _customer(dice, dice.mostly_first(_CUSTOMERS[:15] + _CUSTOMERS[25:])) | {"city": dice.choice(["Alder", "Birch", None])}
+        image = _customer(dice, dice.mostly_first(_CUSTOMERS[:15] + _CUSTOMERS[25:]))
+        image["city"] = dice.choice(["Alder", "Birch", None])
         for operation in dice.choice([["insert"], ["delete"], ["update_before", "update_after"]]):
             for instance in [1] if number < 100 else [1, 2] if number < 140 else [2]:
                 channel = dice.choice(["sms", None]) if instance == 2 else None
-                changes.append(place | image | {"operation": operation, "capture_instance": instance, "contact_channel": channel})
+                logged = {"operation": operation, "capture_instance": instance, "contact_channel": channel}
+                changes.append(place | image | logged)
     changes += dice.sample(changes, 30)
     dice.shuffle(changes)
     return changes
@@ -126,7 +133,7 @@ def _order(dice: _Dice, order_id: str | None) -> dict:
         customer_id=dice.usually(dice.mostly_first(_CUSTOMERS), None, "", ' c,"00\r\n'),
         order_type=dice.choice(["dine_in", "dine-in", "takeaway", "delivery", "Delivery", None]),
         payment_method=dice.usually(dice.choice(["cash", "card", "wallet"]), "CARD", None),
-        order_status=dice.usually(dice.choice(["pending", "confirm", "confirmed", "ready", "delivered", "completed"]), "void", None),
+        order_status=dice.usually(dice.choice(_STATUSES), "void", None),
     )
 
 
@@ -138,9 +145,12 @@ def _messages(dice: _Dice, orders: list[dict]) -> list[dict]:
         fields = {name: value for name, value in row.items() if name != "order_timestamp"}
         fields["total_amount"] = dice.usually(float(row["total_amount"] or 0), 1.005, 0.004, 1e8, "24.50", 7)
         fields["items"] = dice.choice([row["items"], [_line(dice), _line(dice)]])
-        fields |= dice.usually({}, *({"timestamp": text} for text in (local, local[:19], "soon", "2026-02-30T10:00:00Z", None)), odds=0.15)
-        value = payload(placed=placed, **fields | dice.usually({}, {"table_no": 4}, {"table_no": "4"}, {"device": {}}, {"Order_ID": True}))
-        value = dice.usually(value, None, b"", b"[]", value[:-1], value + b" ok", b"[" + value + b"]", value.replace(b"card", b"\xff"))
+        odd_times = (local, local[:19], "soon", "2026-02-30T10:00:00Z", None)
+        fields |= dice.usually({}, *({"timestamp": text} for text in odd_times), odds=0.15)
+        fields |= dice.usually({}, {"table_no": 4}, {"table_no": "4"}, {"device": {}}, {"Order_ID": True})
+        value = payload(placed=placed, **fields)
+        broken = (None, b"", b"[]", value[:-1], value + b" ok", b"[" + value + b"]", value.replace(b"card", b"\xff"))
+        value = dice.usually(value, *broken)
         for _ in range(dice.usually(1, 2, 9)):
             partition = dice.randrange(3)
             offsets[partition] += dice.usually(1, 2, 70)
@@ -151,7 +161,7 @@ def _messages(dice: _Dice, orders: list[dict]) -> list[dict]:
 
 def _review(dice: _Dice, review_id: str, about: dict) -> dict:
     wait = timedelta(hours=dice.choice([0, 24, 168]), microseconds=dice.choice([-1, 0, 0, 1]))
-    text = "".join(dice.choice(_WORDS) + dice.choice([" ", ", ", "!\n", "7", "😋", ""]) for _ in range(dice.randrange(8)))
+    text = "".join(dice.choice(_WORDS) + dice.choice(_SEPARATORS) for _ in range(dice.randrange(8)))
     return {
         "review_id": review_id,
         "order_id": dice.usually(about["order_id"], None, "O9999"),
@@ -164,14 +174,18 @@ def _review(dice: _Dice, review_id: str, about: dict) -> dict:
 
 
 def _reply(dice: _Dice) -> str | None:
-    flags = {flag: dice.usually(dice.random() < 0.2, " Yes ", "N", 0, 1, "maybe", None, odds=0.2) for flag in ISSUE_FLAGS}
+    odd_flags = (" Yes ", "N", 0, 1, "maybe", None)
+    flags = {flag: dice.usually(dice.random() < 0.2, *odd_flags, odds=0.2) for flag in ISSUE_FLAGS}
     text = reply(dice.usually(dice.choice(["positive", "neutral", "negative"]), "Positive", "mixed", None), **flags)
-    return dice.usually(text, None, text[:-1], f"```json\n{text}\n```", f"Here it is: {text}", f"{text} I hope that helps.", f" {text}\n")
+    wrapped = (f"```json\n{text}\n```", f"Here it is: {text}", f"{text} I hope that helps.", f" {text}\n")
+    return dice.usually(text, None, text[:-1], *wrapped)
 
 
 def _log_event(dice: _Dice, event_id: int) -> dict:
-    progress = {"status": dice.choice(["RUNNING", "FAILED", "COMPLETED", None]), "output_rows": dice.choice([event_id, None, "many"])}
-    details = {"flow_definition": dice.usually({"output_dataset": dice.choice(["sales", "Sales"])}, {}, "sales"), "flow_progress": progress}
+    status = dice.choice(["RUNNING", "FAILED", "COMPLETED", None])
+    progress = {"status": status, "output_rows": dice.choice([event_id, None, "many"])}
+    flow = dice.usually({"output_dataset": dice.choice(["sales", "Sales"])}, {}, "sales")
+    details = {"flow_definition": flow, "flow_progress": progress}
     details["planning_information"] = dice.choice([None, {"technique": "full", "cost": [1, 2]}, "full", 3])
     text = json.dumps(details)
     return {

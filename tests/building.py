@@ -70,8 +70,9 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def line(item_id="I1", quantity=2, unit_price=12.25, **fields) -> dict:
-    usual = {"item_id": item_id, "name": f"Dish {item_id}", "category": "Starter", "quantity": quantity, "unit_price": unit_price}
-    return usual | fields if "subtotal" in fields else usual | {"subtotal": quantity * unit_price} | fields
+    dish = {"item_id": item_id, "name": f"Dish {item_id}", "category": "Starter"}
+    subtotal = fields["subtotal"] if "subtotal" in fields else quantity * unit_price
+    return dish | {"quantity": quantity, "unit_price": unit_price, "subtotal": subtotal} | fields
 
 
 def order(order_id="O1", total="24.50", lines=None, **columns) -> dict:
@@ -110,7 +111,8 @@ def message(offset: int, value: bytes | None, enqueued=NOON, partition=0) -> dic
 
 
 def customer(customer_id="C1", **columns) -> dict:
-    return {"customer_id": customer_id, "name": f"Guest {customer_id}", "city": "Alder", "join_date": date(2026, 1, 5)} | columns
+    usual = {"name": f"Guest {customer_id}", "city": "Alder", "join_date": date(2026, 1, 5)}
+    return {"customer_id": customer_id} | usual | columns
 
 
 def change(position: int, operation: str, customer_id="C1", **columns) -> dict:

@@ -51,10 +51,11 @@ def forecast_error_ratio(forecasts: DataFrame, data_dir: str) -> float:
     """The absolute error, relative to that of repeating the last week before the forecast."""
     sql = """-- uses: fact_orders
     WITH daily AS (SELECT restaurant_id, order_date, sum(total_amount) AS revenue FROM fact_orders GROUP BY ALL),
+    first_day AS (SELECT min(forecast_date) FROM result),
     naive AS (
         SELECT result.*, coalesce(revenue, 0) AS repeated
         FROM result LEFT JOIN daily ON daily.restaurant_id = result.restaurant_id
-         AND order_date = forecast_date - (7 * (1 + (forecast_date - (SELECT min(forecast_date) FROM result)) // 7))::INT
+         AND order_date = forecast_date - (7 * (1 + (forecast_date - (FROM first_day)) // 7))::INT
     )
     SELECT sum(abs(forecast_revenue - actual_revenue)) / sum(abs(repeated - actual_revenue)) FROM naive"""
     return judged(forecasts, sql, data_dir).iat[0, 0]

@@ -8,7 +8,7 @@ import pytest
 from galley.cli import main
 from galley.config import Config, ConfigError
 from galley.jobs import all_jobs
-from tests.building import customer, deliver, order
+from tests.building import customer, deliver, message, order, payload
 from tests.comparing import rows
 
 EXAMPLE = Path(__file__).parents[1] / "galley.example.toml"
@@ -49,10 +49,22 @@ def test_a_bad_option_is_explained(tiny_dir, capsys, option, hint):
     assert hint in capsys.readouterr().err
 
 
-def test_a_refresh_fills_the_configured_warehouse(spark, settings_file, tmp_path):
+def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path):
     main(["refresh", "--config", settings_file])
     assert rows(spark.sql(f"SELECT customer_id, total_orders FROM {tmp_path.name}_gold.customer_360")) == [("C1", 1)]
 
+    (tmp_path / "uploads/7").mkdir(parents=True)
+    (tmp_path / "uploads/7/menu_items.csv").write_text("restaurant_id,item_id,price\nR1,I1,9\n")
+    main(["load-menus", f"{tmp_path}/uploads", "--config", settings_file])
+    main(["refresh", "--config", settings_file])
+    assert rows(spark.sql(f"SELECT price, drop_id FROM {tmp_path.name}_silver.dim_menu_items")) == [(9, 7)]
+
+
+def test_a_stream_reads_the_configured_topic(spark, settings_file, tmp_path):
+    deliver(tmp_path / "raw", order_events=[message(0, payload("live"))])
+    main(["run", "stream_order_status", deliver(tmp_path / "archive"), "--config", settings_file])
+    assert rows(spark.sql(f"SELECT order_id, stage FROM {tmp_path.name}_gold.order_status")) == [("live", "pending")]
+
 
 def test_uploads_are_loaded_and_replaced_versions_listed(settings_file, tmp_path, capsys):
     (tmp_path / "uploads/1").mkdir(parents=True)

@@ -8,7 +8,13 @@ from tests.building import deliver
 JOBS = all_jobs()
 
 # The jobs that report on the tables themselves, and how many rows they give about empty ones.
-FIXED_ROWS = {"ingest_source_tables": 5, "expectation_report": 17, "orphan_keys": 7, "profile_orders": 1, "profile_reviews": 1}
+FIXED_ROWS = {
+    "ingest_source_tables": 5,
+    "expectation_report": 17,
+    "orphan_keys": 7,
+    "profile_orders": 1,
+    "profile_reviews": 1,
+}
 
 
 @pytest.fixture(scope="module")

@@ -38,7 +38,8 @@ def test_active_customers(spark, folder):
                count(DISTINCT customer_id) FILTER (day - order_date < 1) AS exact_1d,
                count(DISTINCT customer_id) FILTER (day - order_date < 7) AS exact_7d,
                count(DISTINCT customer_id) AS exact_30d
-        FROM (SELECT DISTINCT order_date AS day FROM fact_orders) JOIN fact_orders ON order_date BETWEEN day - 29 AND day
+        FROM (SELECT DISTINCT order_date AS day FROM fact_orders)
+        JOIN fact_orders ON order_date BETWEEN day - 29 AND day
         GROUP BY day
     )
     SELECT * FROM exact FULL JOIN result ON day = order_date"""
@@ -50,7 +51,8 @@ def test_active_customers(spark, folder):
 
 def test_each_quantile_is_an_amount_near_its_place(spark, folder):
     sql = """-- uses: fact_orders
-    SELECT name, order_rows, count(*) AS n, count_if(total_amount < value) + 1 AS low, count_if(total_amount <= value) AS high
+    SELECT name, order_rows, count(*) AS n,
+           count_if(total_amount < value) + 1 AS low, count_if(total_amount <= value) AS high
     FROM fact_orders LEFT JOIN (UNPIVOT result ON p50, p90, p99) USING (restaurant_id, is_weekend)
     GROUP BY restaurant_id, is_weekend, name, order_rows"""
     places = judged(estimates.run_approx_order_value_quantiles(spark, folder), sql, folder)
@@ -61,7 +63,8 @@ def test_each_quantile_is_an_amount_near_its_place(spark, folder):
 
 def test_heavy_customers(spark, folder):
     sql = """-- uses: fact_orders
-    SELECT * FROM (SELECT customer_id, count(*) AS exact FROM fact_orders GROUP BY ALL) LEFT JOIN result USING (customer_id)"""
+    SELECT * FROM (SELECT customer_id, count(*) AS exact FROM fact_orders GROUP BY ALL)
+    LEFT JOIN result USING (customer_id)"""
     customers = judged(estimates.run_approx_heavy_customers(spark, folder), sql, folder)
     total, reported = customers.exact.sum(), customers.dropna()
     assert set(customers.customer_id[customers.exact >= 0.001 * total]) <= set(reported.customer_id)
@@ -72,4 +75,7 @@ def test_heavy_customers(spark, folder):
 def test_heavy_customers_stand_out_among_a_million_others(spark):
     customer = F.expr("CASE WHEN id % 4 = 1 THEN 'walk-in' WHEN id % 1000 = 0 THEN 'regular' ELSE string(id) END")
     found = rows(estimates.approx_heavy_customers(spark.range(1_000_000).select(customer.alias("customer_id"))))
-    assert found == [("regular", pytest.approx(1000, abs=500), 10**6), ("walk-in", pytest.approx(250_000, abs=500), 10**6)]
+    assert found == [
+        ("regular", pytest.approx(1000, abs=500), 1_000_000),
+        ("walk-in", pytest.approx(250_000, abs=500), 1_000_000),
+    ]

@@ -51,8 +51,8 @@ def test_undecodable_messages_reach_bronze_but_no_fact(spark):
 
 
 def test_lines_are_judged_apart_from_their_order(spark):
-    lines = [line("kept"), line("kept"), line(None), line(quantity=0, subtotal=1), line(unit_price=0.004), line(subtotal=-1)]
-    orders = bronze(spark, [order(lines=lines, payment_method="voucher")])
+    faulty = [line(None), line(quantity=0, subtotal=1), line(unit_price=0.004), line(subtotal=-1)]
+    orders = bronze(spark, [order(lines=[line("kept"), line("kept"), *faulty], payment_method="voucher")])
     assert facts.fact_orders(orders).isEmpty()
     assert rows(facts.fact_order_items(orders).select("item_id", "subtotal")) == [("kept", Decimal("24.50"))] * 2
 
@@ -72,4 +72,5 @@ def test_only_a_bare_reply_with_an_exact_sentiment_counts(spark):
 def test_an_unclear_flag_is_null_and_the_review_stays(spark):
     verdict = reply("neutral", issue_delivery=" Yes ", issue_food_quality=0, issue_pricing="maybe")
     fact = review_fact(spark, [review(rating=6)], {"V1": verdict})
-    assert rows(fact.select("rating", "issue_delivery", "issue_food_quality", "issue_pricing")) == [(6, True, False, None)]
+    flags = fact.select("rating", "issue_delivery", "issue_food_quality", "issue_pricing")
+    assert rows(flags) == [(6, True, False, None)]

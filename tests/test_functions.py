@@ -51,14 +51,15 @@ def test_only_one_whole_json_value_is_parsed(check):
 
 
 def test_a_syntax_error_deep_inside_spoils_the_whole_value(check):
-    broken = ('{"a": 1, "b": [{"c": tru}]}', '{"a": 1, "b": [{"c": 1} {}]}', '{"a": 1, "b": "x\ny"}', r'{"a": 1, "b": "\q"}')
+    broken = [f'{{"a": 1, "b": {value}}}' for value in ('[{"c": tru}]', '[{"c": 1} {}]', '"x\ny"', r'"\q"')]
     check(lambda text: parse_whole(text, "struct<a: int, b: string>"), "string", dict.fromkeys(broken))
 
 
 def test_field_types_tell_quoted_values_from_real_ones(check):
     cases = {
         '{"a": 1.5, "b": "1.5", "c": [1], "d": "[1]"}': ["number", "string", "array", "string"],
-        r'{"a": null, "b": "null", "c": {}, "d": false, "e": "\"\\"}': ["null", "string", "object", "boolean", "string"],
+        '{"a": null, "b": "null", "c": {}, "d": false}': ["null", "string", "object", "boolean"],
+        r'{"a": "\"\\", "b": true}': ["string", "boolean"],
         "[1]": None,
     }
     check(lambda text: field_types(text)["json_type"], "string", cases)

@@ -42,7 +42,7 @@ def test_blank_and_unseen_texts_get_an_answer_from_a_one_sided_past(spark, tmp_p
 
 def test_the_ngram_model_beats_the_word_lists(spark, data_dir):
     def accuracy(verdicts) -> float:
-        return scoring.sentiment_accuracy(verdicts.selectExpr("review_id", "sentiment AS predicted_sentiment"), data_dir)
+        return scoring.sentiment_accuracy(verdicts.withColumnRenamed("sentiment", "predicted_sentiment"), data_dir)
 
     by_model = accuracy(language_model.run_classify_reviews_by_language_model(spark, data_dir))
     assert by_model >= 0.75 > accuracy(run_classify_reviews_by_lexicon(spark, data_dir))
@@ -117,7 +117,10 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
 
 def test_fewer_dishes_are_recommended_only_if_fewer_are_untried(spark, tmp_path):
     bought = {"everything": "ABC", "little": "A"}
-    past = [order(who, lines=list(map(line, what)), customer_id=who, order_timestamp=at(days=-30)) for who, what in bought.items()]
+    past = [
+        order(who, lines=list(map(line, dishes)), customer_id=who, order_timestamp=at(days=-30))
+        for who, dishes in bought.items()
+    ]
     too_late = order("O9", lines=[line("D")], customer_id="newcomer")
     picks = recommendations.run_recommend_dishes(spark, deliver(tmp_path, historical_orders=[*past, too_late]))
     assert rows(picks.select("customer_id", "pick_rank")) == [("little", 1), ("little", 2)]

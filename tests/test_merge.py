@@ -46,7 +46,8 @@ def test_captured_changes_turn_the_old_snapshot_into_the_new(spark, old, new):
 
 
 def test_a_new_load_time_alone_is_no_change(spark):
-    old, new = (literal_rows(spark, [("a", "x", load)], "id string, name string, _load_timestamp int") for load in (1, 2))
+    schema = "id string, name string, _load_timestamp int"
+    old, new = (literal_rows(spark, [("a", "x", load)], schema) for load in (1, 2))
     assert capture_changes(old, new, ["id"]).isEmpty()
 
 

@@ -5,7 +5,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from galley.operators.ordering import cumulative_counts, first_per_key, join_latest, join_next, last_per_key, with_preceding
+from galley.operators.ordering import (
+    cumulative_counts,
+    first_per_key,
+    join_latest,
+    join_next,
+    last_per_key,
+    with_preceding,
+)
 from galley.session import literal_rows
 from tests.building import at
 from tests.comparing import assert_same_rows, largest_task_share, rows

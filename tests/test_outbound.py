@@ -1,8 +1,10 @@
 """Orders that leave as messages or files come back the same. The broker login is made up for the tests."""
 
 import csv
+import io
 import json
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 from galley.operators.messages import decode_order_events, encode_order_events
@@ -15,6 +17,12 @@ from tests.building import at, frame, line, order
 from tests.comparing import rows
 
 
+def records_in(folder: str) -> list[dict]:
+    """The records of an export as Python's own CSV reader sees them, with the files in name order."""
+    texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 def test_a_message_nests_its_lines_and_writes_times_in_utc(spark):
     lone_line = order(items=json.dumps(line()), order_timestamp=at(seconds=0.5))
     [sent] = encode_order_events(frame(spark, HISTORICAL_ORDERS, [lone_line])).collect()
@@ -58,17 +66,22 @@ def test_other_programs_read_the_export_in_time_order(spark, warehouse, many_tas
     export = warehouse.artifact("export")
     outbound.export_orders_csv(frame(spark, HISTORICAL_ORDERS, [order("replaced")]), export)
     outbound.export_orders_csv(frame(spark, HISTORICAL_ORDERS, orders), export)
-    records = []
-    for path in sorted(Path(export.current()).glob("*.csv")):
-        with path.open(newline="", encoding="utf-8") as file:
-            records += [(record["order_id"], record["items"]) for record in csv.DictReader(file)]
+    records = [(record["order_id"], record["items"]) for record in records_in(export.current())]
     assert records == [(row["order_id"], row["items"]) for row in reversed(orders)]
 
 
+def test_any_text_survives_the_export(spark, warehouse):
+    texts = ["".join(letters) for length in (1, 2, 3) for letters in product('a", \\\r\n#\0', repeat=length)]
+    orders = frame(spark, HISTORICAL_ORDERS, [order(text, items=text, order_status=text) for text in texts])
+    folder = outbound.export_orders_csv(orders, warehouse.artifact("export"))
+    assert rows(outbound.read_export(spark, folder).drop("record_no")) == rows(orders)
+    assert [(record["order_id"], record["order_status"]) for record in records_in(folder)] == sorted(zip(texts, texts))
+
+
 def test_a_broker_is_read_from_the_start_with_an_escaped_login(spark):
     topic = KafkaTopic(spark, "broker.example:9093", "orders", sasl_plain("reader", 'open"sesame'))
     options = topic.reader_options()
-    assert (options["subscribe"], options["startingOffsets"], options["failOnDataLoss"]) == ("orders", "earliest", "true")
+    assert options.items() >= {"subscribe": "orders", "startingOffsets": "earliest", "failOnDataLoss": "true"}.items()
     assert options["kafka.security.protocol"] == "SASL_SSL"
     assert options["kafka.sasl.jaas.config"].endswith('username="reader" password="open\\"sesame";')
     assert "sesame" not in repr(topic)

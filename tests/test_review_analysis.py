@@ -12,8 +12,8 @@ from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.plans import facts, review_analysis
 from galley.schemas import REVIEWS
 from galley.sources.parquet import ParquetFolder
+from galley.sources.sinks import catch_up
 from galley.sources.text_models import ChatEndpoint
-from galley.streaming.sinks import catch_up
 from tests.building import deliver, frame, reply, review, table_rows
 from tests.comparing import assert_same_rows, rows
 

@@ -7,10 +7,10 @@ import pytest
 
 from galley.jobs import all_jobs
 from galley.plans.chain_data import ChainData
+from galley.sources.sinks import append_stream, catch_up, follow
 from galley.sources.topic import FileTopic
 from galley.sql import statement
 from galley.streaming import orders, reviews, sales, visits
-from galley.streaming.sinks import append_stream, catch_up, follow
 from tests.awkward_chain import awkward_tables
 from tests.building import at, deliver, message, order, payload, review
 from tests.comparing import assert_matches_sql, rows
@@ -72,13 +72,15 @@ def test_a_review_waits_for_its_order_and_an_order_for_its_review(spark, tmp_pat
     folder = deliver(tmp_path, reviews=[written("A", hours=168)], order_events=[message(0, payload("B"))])
     assert reviews.run_stream_reviewed_orders(spark, folder, warehouse).isEmpty()
     later_orders = [message(1, payload("A")), message(2, payload("C"))]
-    deliver(tmp_path, reviews=[written("B", hours=168), written("C", hours=168, microseconds=1)], order_events=later_orders)
+    later_reviews = [written("B", hours=168), written("C", hours=168, microseconds=1)]
+    deliver(tmp_path, reviews=later_reviews, order_events=later_orders)
     assert rows(reviews.run_stream_reviewed_orders(spark, folder, warehouse).select("order_id")) == [("A",), ("B",)]
 
 
 def test_an_invalid_message_hides_nothing_but_an_invalid_history_row_does(spark, tmp_path):
     sent = [payload("A", total_amount=0), payload("A"), payload("A"), payload("B")]
-    folder = deliver(tmp_path, historical_orders=[order("B", total=None)], order_events=[message(*m) for m in enumerate(sent)])
+    messages = [message(offset, value) for offset, value in enumerate(sent)]
+    folder = deliver(tmp_path, historical_orders=[order("B", total=None)], order_events=messages)
     assert rows(orders.run_stream_dedup_orders(spark, folder).select("order_id", "message_offset")) == [("A", 1)]
 
 

@@ -8,12 +8,14 @@ from tests.comparing import physical_plan
 
 
 def on_days(spark, days):
-    return literal_rows(spark, [(day, None if day is None else at(days=day)) for day in days], "day int, time timestamp")
+    times = [None if day is None else at(days=day) for day in days]
+    return literal_rows(spark, zip(days, times), "day int, time timestamp")
 
 
 @pytest.fixture
 def selected_days(spark):
-    return lambda spans: sorted(row.day for row in on_days(spark, range(-5, 40)).filter(spans.contain("time")).collect())
+    calendar = on_days(spark, range(-5, 40))
+    return lambda spans: sorted(row.day for row in calendar.filter(spans.contain("time")).collect())
 
 
 def test_distant_days_get_spans_of_their_own(spark, selected_days):

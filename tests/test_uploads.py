@@ -1,9 +1,14 @@
 """CSV uploads. The faulty files are made up for the tests."""
 
+import csv
+import io
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
+import pytest
+
 from galley.plans.uploads import load_csv_tables, read_order_csv, read_uploads, upsert_menu_uploads
 from galley.schemas import CUSTOMERS, MENU_ITEMS
 from galley.sources.database import embedded_database
@@ -12,6 +17,7 @@ from tests.building import frame
 from tests.comparing import rows
 
 CUSTOMER_FILE = {"customers.csv": CUSTOMERS}
+TAKEN_FOR_A_LINE_END = pytest.mark.xfail(strict=True, reason="Spark does not say whether a last field was quoted")
 
 
 def upload(root: Path, files: dict[str, str], encoding: str = "utf-8") -> str:
@@ -23,11 +29,12 @@ def upload(root: Path, files: dict[str, str], encoding: str = "utf-8") -> str:
 
 def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     files = {
-        "1/historical_orders.csv": 'order_id,timestamp,items,created_at\nA,2026-03-07T12:00:00,"[{""a"": ""\\"", 1}]",x\n',
-        "2/historical_orders.csv": ' total_amount , order_id,items\r\n1.005,B," two\r\nlines "\r\n\r\nmany,C\r\n1e9,,\r\n',
-        "3/historical_orders.csv": "order_id,timestamp\nD,2026-02-30T12:00:00\n\nD,2026-02-30T12:00:00",
+        1: 'order_id,timestamp,items,created_at\nA,2026-03-07T12:00:00,"[{""a"": ""\\"", 1}]",x\n',
+        2: ' total_amount , order_id,items\r\n1.005,B," two\r\nlines "\r\n\r\nmany,C\r\n1e9,,\r\n',
+        3: "order_id,timestamp\nD,2026-02-30T12:00:00\n\nD,2026-02-30T12:00:00",
     }
-    orders = read_order_csv(spark, upload(tmp_path, files))
+    root = upload(tmp_path, {f"{drop}/historical_orders.csv": text for drop, text in files.items()})
+    orders = read_order_csv(spark, root)
     assert rows(orders.select("drop_id", "order_id", "order_timestamp", "items", "total_amount")) == [
         (1, "A", datetime(2026, 3, 7, 12), '[{"a": "\\", 1}]', None),
         (2, "B", None, " two\r\nlines ", Decimal("1.01")),
@@ -38,6 +45,16 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("endings", ['a", \\\n#\0', pytest.param("\r", marks=TAKEN_FOR_A_LINE_END)], ids=["any", "cr"])
+def test_any_text_is_read_as_it_was_written(spark, tmp_path, line_end, endings):
+    texts = list({"".join(letters) for letters in product(*[["", *'a", \\\r\n#\0']] * 2, endings)})
+    written = io.StringIO()
+    csv.writer(written, lineterminator=line_end).writerows([("customer_id", "name"), *zip(texts, texts)])
+    records = read_uploads(spark, upload(tmp_path, {"1/customers.csv": written.getvalue()}), CUSTOMERS)
+    assert rows(records.select("customer_id", "name")) == sorted(zip(texts, texts))
+
+
 def test_a_column_is_found_behind_any_number_of_surplus_ones(spark, tmp_path):
     surplus = ",".join(f"extra{n}" for n in range(40))
     root = upload(tmp_path, {"1/customers.csv": f"{surplus},customer_id\n{surplus},C1\n"})
@@ -55,8 +72,14 @@ def test_missing_and_failed_files_hold_up_nothing_and_a_rerun_adds_nothing(spark
     }
     for _ in range(2):
         report = load_csv_tables(spark, upload(tmp_path, files), warehouse.bronze, CUSTOMER_FILE)
-    outcomes = [(1, "loaded", 2), (2, "loaded", 0), (3, "failed", 0), (4, "failed", 0), (5, "missing", 0), (6, "missing", 0)]
-    assert rows(report.drop("table_name")) == outcomes
+    assert rows(report.drop("table_name")) == [
+        (1, "loaded", 2),
+        (2, "loaded", 0),
+        (3, "failed", 0),
+        (4, "failed", 0),
+        (5, "missing", 0),
+        (6, "missing", 0),
+    ]
     stored = warehouse.bronze.read(CUSTOMERS)
     assert (stored.count(), dict(stored.dtypes)) == (2, CUSTOMERS.types)
 
