@@ -79,7 +79,7 @@ def stream_orders(
 ) -> DataStreamWriter:
     """Append every new message, and every unseen order of the `history` snapshot, to the bronze table `orders`."""
     orders = union_orders(topic.read_stream(), stream_new_rows(history, HISTORICAL_ORDERS, warehouse, files_per_batch))
-    return append_stream(orders.select(*BRONZE_ORDER_COLUMNS), warehouse.bronze.table("orders"))
+    return append_stream(orders.select(*BRONZE_ORDER_COLUMNS), warehouse.bronze.table("orders"), "topic and history")
 
 
 def run_ingest_source_tables(

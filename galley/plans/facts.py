@@ -96,12 +96,17 @@ def fact_orders(orders: DataFrame, *keep: str, rules: Rules = ORDER_RULES) -> Da
     return valid_orders(typed_orders(orders), *keep, rules=rules)
 
 
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Flat lines with their prices in cents, as the line rules expect them."""
+    for price in PRICE_FIELDS:
+        lines = evaluate_once(lines, price, to_money(F.col(price)))
+    return lines
+
+
 def explode_items(orders: DataFrame) -> DataFrame:
     """One row per line of each bronze order, before any rule applies."""
     lines = with_lines(orders).withColumn("order_date", utc_date("order_timestamp")).select("*", F.inline("lines"))
-    for price in PRICE_FIELDS:
-        lines = evaluate_once(lines, price, to_money(F.col(price)))
-    return lines.drop("lines").withColumnsRenamed({"name": "item_name", "category": "item_category"})
+    return typed_lines(lines.drop("lines")).withColumnsRenamed({"name": "item_name", "category": "item_category"})
 
 
 def fact_order_items(orders: DataFrame, rules: Rules = LINE_RULES) -> DataFrame:

@@ -66,14 +66,14 @@ def _extend_order_facts(topic: Topic, warehouse: Warehouse) -> None:
     catch_up(bronze.stream_orders(topic, warehouse.bronze.read(HISTORICAL_ORDERS), warehouse))
     orders = warehouse.bronze.table("orders").read_stream()
     catch_up(
-        append_stream(facts.fact_orders(orders), warehouse.silver.table("fact_orders")),
-        silver.stream_order_items(orders, warehouse.silver),
+        append_stream(facts.fact_orders(orders), warehouse.silver.table("fact_orders"), origin="bronze"),
+        silver.stream_order_items(orders, warehouse.silver, origin="bronze"),
     )
 
 
 def _extend_review_fact(analyze: facts.ReviewAnalysis, warehouse: Warehouse) -> None:
     reviews = bronze.stream_new_rows(warehouse.bronze.read(REVIEWS), REVIEWS, warehouse)
-    catch_up(silver.stream_reviews(reviews, analyze, warehouse.silver))
+    catch_up(silver.stream_reviews(reviews, analyze, warehouse.silver, origin="bronze"))
 
 
 def _refresh_gold(warehouse: Warehouse) -> None:

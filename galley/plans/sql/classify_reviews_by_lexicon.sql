@@ -10,7 +10,10 @@ texts AS (
     FROM reviews WHERE review_text IS NOT NULL
 ),
 places AS (SELECT review_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
-negations AS (SELECT *, lag(word, 1, '') OVER (PARTITION BY review_id ORDER BY place) IN ('not', 'never', 'no') AS negated FROM places),
+negations AS (
+    SELECT *, lag(word, 1, '')
+           OVER (PARTITION BY review_id ORDER BY place) IN ('not', 'never', 'no') AS negated FROM places
+),
 hits AS (
     SELECT review_id, place, IF(is_good, IF(negated, -1, 1), IF(negated, 0, -1)) AS points,
            IF(is_good = negated, issue, NULL) AS issue, IF(negated, 'not ' || word, word) AS phrase
@@ -24,7 +27,8 @@ scored AS (
            coalesce(arg_min(phrase, place) FILTER (issue = 'portion_size'), '') AS portions
     FROM texts LEFT JOIN hits USING (review_id) GROUP BY review_id
 )
-SELECT review_id, score, CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END AS sentiment,
+SELECT review_id, score,
+       CASE sign(score) WHEN 1 THEN 'positive' WHEN -1 THEN 'negative' ELSE 'neutral' END AS sentiment,
        delivery != '' AS issue_delivery, delivery AS issue_delivery_reason,
        food != '' AS issue_food_quality, food AS issue_food_quality_reason,
        pricing != '' AS issue_pricing, pricing AS issue_pricing_reason,

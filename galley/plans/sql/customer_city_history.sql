@@ -1,8 +1,10 @@
 WITH states AS (
-    SELECT customer_id, timezone('UTC', committed_at) AS since, operation != 'delete' AS present, IF(present, city, NULL) AS city
+    SELECT customer_id, timezone('UTC', committed_at) AS since, operation != 'delete' AS present,
+           IF(present, city, NULL) AS city
     FROM customer_changes WHERE operation IN ('insert', 'update_after', 'delete')
     QUALIFY row_number() OVER (
-        PARTITION BY customer_id, committed_at ORDER BY (log_position, sequence_no, capture_instance, operation) DESC) = 1
+        PARTITION BY customer_id, committed_at
+        ORDER BY (log_position, sequence_no, capture_instance, operation) DESC) = 1
     UNION ALL SELECT customer_id, NULL, true, city FROM customers
 ),
 moves AS (

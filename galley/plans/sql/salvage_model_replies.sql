@@ -7,7 +7,8 @@ WITH unusable AS (
            [CASE WHEN NOT salvaged THEN NULL
                  WHEN lower(trim(word)) IN ('true', 't', 'yes', 'y', '1') THEN true
                  WHEN lower(trim(word)) IN ('false', 'f', 'no', 'n', '0') THEN false END
-            FOR word IN json_extract_string(doc, ['issue_delivery', 'issue_food_quality', 'issue_pricing', 'issue_portion_size'])
+            FOR word IN json_extract_string(doc,
+                ['issue_delivery', 'issue_food_quality', 'issue_pricing', 'issue_portion_size'])
            ] AS flags
     FROM analyzed_reviews
     WHERE review_text IS NOT NULL AND (sentiment IN ('positive', 'neutral', 'negative')) IS NOT TRUE
@@ -19,5 +20,6 @@ SELECT review_id,
             WHEN try(json_type(analysis_json)) IS DISTINCT FROM 'OBJECT' THEN 'wrapped'
             ELSE 'misspelled_sentiment' END AS fault,
        salvaged, CASE WHEN salvaged THEN folded END AS sentiment,
-       flags[1] AS issue_delivery, flags[2] AS issue_food_quality, flags[3] AS issue_pricing, flags[4] AS issue_portion_size
+       flags[1] AS issue_delivery, flags[2] AS issue_food_quality, flags[3] AS issue_pricing,
+       flags[4] AS issue_portion_size
 FROM unusable

@@ -1,10 +1,13 @@
 -- uses: tested_orders
 WITH flat AS (
-    SELECT origin, locator, order_id, restaurant_id, order_timestamp, order_date, unnest(lines) AS line FROM tested_orders
+    SELECT origin, locator, order_id, restaurant_id, order_timestamp, order_date, unnest(lines) AS line
+    FROM tested_orders
 ),
 typed AS (
-    SELECT * EXCLUDE (line), line ->> 'item_id' AS item_id, line ->> 'name' AS item_name, line ->> 'category' AS item_category,
-           CASE WHEN json_type(line, '$.quantity') LIKE '%INT' THEN try_cast(line ->> 'quantity' AS INTEGER) END AS quantity,
+    SELECT * EXCLUDE (line), line ->> 'item_id' AS item_id, line ->> 'name' AS item_name,
+           line ->> 'category' AS item_category,
+           CASE WHEN json_type(line, '$.quantity') LIKE '%INT'
+               THEN try_cast(line ->> 'quantity' AS INTEGER) END AS quantity,
            try_cast((line -> 'unit_price')::VARCHAR AS DECIMAL(10, 2)) AS unit_price,
            try_cast((line -> 'subtotal')::VARCHAR AS DECIMAL(10, 2)) AS subtotal
     FROM flat

@@ -1,11 +1,15 @@
 -- uses: raw_orders
 WITH listed AS (
-    SELECT *, CASE try(json_type(items)) WHEN 'OBJECT' THEN [items::JSON] WHEN 'ARRAY' THEN json_extract(items, '$[*]') END AS found
+    SELECT *, CASE try(json_type(items))
+                  WHEN 'OBJECT' THEN [items::JSON]
+                  WHEN 'ARRAY' THEN json_extract(items, '$[*]')
+              END AS found
     FROM raw_orders
 ),
 typed AS (
     SELECT * EXCLUDE (found, items) REPLACE (try_cast(total_amount::VARCHAR AS DECIMAL(10, 2)) AS total_amount),
-           CASE WHEN len(list_filter(found, lambda line: json_type(line) = 'OBJECT')) = len(found) THEN found END AS lines,
+           CASE WHEN len(list_filter(found, lambda line: json_type(line) = 'OBJECT')) = len(found)
+               THEN found END AS lines,
            len(lines)::INTEGER AS item_count,
            order_timestamp::DATE AS order_date,
            hour(order_timestamp)::INTEGER AS order_hour,

@@ -67,7 +67,7 @@ def fact_rule_counts(
     datasets = {"fact_orders": order_rules, "fact_order_items": line_rules}
     scopes = {"fact_orders": "coalesce(place, 0) = 0", "fact_order_items": "place IS NOT NULL"}
     reviews = expectation_report(facts.extract_review_analysis(analyzed_reviews), {"fact_reviews": review_rules})
-    return expectation_report(flat, datasets, scopes).unionByName(reviews)
+    return expectation_report(facts.typed_lines(flat), datasets, scopes).unionByName(reviews)
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ steps AS (
            count(*) - count(DISTINCT is_past) AS extra
     FROM images GROUP BY customer_id, log_position, sequence_no, kind
 ),
-snapshot AS (SELECT customer_id, to_json([name, email, phone, city, join_date::VARCHAR])::VARCHAR AS image FROM customers),
+snapshot AS (
+    SELECT customer_id, to_json([name, email, phone, city, join_date::VARCHAR])::VARCHAR AS image FROM customers
+),
 replayed AS (
     SELECT *, coalesce(lag(if(kind = 'delete', 'absent', new_image) IGNORE NULLS) OVER in_order, image, 'absent') AS met
     FROM steps LEFT JOIN snapshot USING (customer_id)

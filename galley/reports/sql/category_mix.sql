@@ -7,6 +7,7 @@ SELECT restaurant_id, date_trunc('month', order_date)::DATE AS order_month,
        sum(IF(kind = 'rice', subtotal, 0))::DECIMAL(20, 2) AS rice,
        sum(IF(kind = 'dessert', subtotal, 0))::DECIMAL(20, 2) AS dessert,
        sum(IF(kind = 'beverage', subtotal, 0))::DECIMAL(20, 2) AS beverage,
-       sum(IF(kind IN ('starter', 'main course', 'bread', 'rice', 'dessert', 'beverage'), 0, subtotal))::DECIMAL(20, 2) AS other_revenue,
+       sum(IF(kind IN ('starter', 'main course', 'bread', 'rice', 'dessert', 'beverage'), 0, subtotal))::DECIMAL(20, 2)
+           AS other_revenue,
        sum(subtotal)::DECIMAL(20, 2) AS revenue, sum(IF(is_vegetarian, subtotal, 0)) / sum(subtotal) AS vegetarian_share
 FROM sold LEFT JOIN menu_items USING (restaurant_id, item_id) GROUP BY ALL

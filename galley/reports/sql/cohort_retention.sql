@@ -1,6 +1,7 @@
 -- uses: fact_orders
 WITH members AS (
-    SELECT customer_id, date_trunc('month', join_date)::DATE AS cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+    SELECT customer_id, date_trunc('month', join_date)::DATE AS cohort_month,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM customers
 )
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS months_since, cohort_size,

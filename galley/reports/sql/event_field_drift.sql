@@ -4,7 +4,8 @@ WITH fields AS (
     QUALIFY field.id = max(field.id) OVER (PARTITION BY partition_id, message_offset, field.key)
 )
 SELECT field_name,
-       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number' ELSE lower(kind) END AS json_type,
+       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN 'number'
+           ELSE lower(kind) END AS json_type,
        count(*) AS messages, min(enqueued_at) AS first_seen, max(enqueued_at) AS last_seen,
        field_name IN ('order_id', 'timestamp', 'restaurant_id', 'customer_id', 'order_type', 'items', 'total_amount',
                       'payment_method', 'order_status') AS declared

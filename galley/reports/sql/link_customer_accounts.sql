@@ -1,7 +1,9 @@
 -- uses: customer_order_stats
 WITH RECURSIVE contacts AS (
     SELECT customer_id, lower(trim(email, ' ')) AS contact FROM customers WHERE contains(email, '@')
-    UNION ALL SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') FROM customers WHERE regexp_matches(phone, '[1-9]')
+    UNION ALL
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') FROM customers
+    WHERE regexp_matches(phone, '[1-9]')
 ),
 reachable (customer_id, other_id) AS (
     SELECT customer_id, customer_id FROM customers

@@ -1,6 +1,7 @@
 -- uses: fact_order_items
 WITH priced AS (
-    SELECT restaurant_id, item_id, quantity, unit_price, IF(order_date < DATE '2026-03-01', earlier.price, later.price) AS listed
+    SELECT restaurant_id, item_id, quantity, unit_price,
+           IF(order_date < DATE '2026-03-01', earlier.price, later.price) AS listed
     FROM fact_order_items
     LEFT JOIN menu_items_prior AS earlier USING (restaurant_id, item_id)
     LEFT JOIN menu_items AS later USING (restaurant_id, item_id)

@@ -1,9 +1,15 @@
 -- uses: fact_orders, fact_order_items, fact_reviews
 WITH lookups (relation, child_key, found) AS (
     SELECT 'orders_customer', customer_id, customer_id IN (SELECT customer_id FROM customers) FROM fact_orders
-    UNION ALL SELECT 'reviews_customer', customer_id, customer_id IN (SELECT customer_id FROM customers) FROM fact_reviews
-    UNION ALL SELECT 'orders_restaurant', restaurant_id, restaurant_id IN (SELECT restaurant_id FROM restaurants) FROM fact_orders
-    UNION ALL SELECT 'reviews_restaurant', restaurant_id, restaurant_id IN (SELECT restaurant_id FROM restaurants) FROM fact_reviews
+    UNION ALL
+    SELECT 'reviews_customer', customer_id, customer_id IN (SELECT customer_id FROM customers)
+    FROM fact_reviews
+    UNION ALL
+    SELECT 'orders_restaurant', restaurant_id, restaurant_id IN (SELECT restaurant_id FROM restaurants)
+    FROM fact_orders
+    UNION ALL
+    SELECT 'reviews_restaurant', restaurant_id, restaurant_id IN (SELECT restaurant_id FROM restaurants)
+    FROM fact_reviews
     UNION ALL SELECT 'lines_order', order_id, order_id IN (SELECT order_id FROM fact_orders) FROM fact_order_items
     UNION ALL SELECT 'reviews_order', order_id, order_id IN (SELECT order_id FROM fact_orders) FROM fact_reviews
     UNION ALL SELECT 'lines_menu', to_json([restaurant_id, item_id])::VARCHAR,

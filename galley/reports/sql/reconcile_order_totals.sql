@@ -6,6 +6,7 @@ WITH kept AS (
 )
 SELECT order_id, restaurant_id, order_date, total_amount, coalesce(amount, 0)::DECIMAL(20, 2) AS line_total,
        (total_amount - line_total)::DECIMAL(20, 2) AS difference,
-       (item_count - coalesce(line_count, 0))::INTEGER AS dropped_lines, coalesce(wrong, 0)::INTEGER AS miscalculated_lines
+       (item_count - coalesce(line_count, 0))::INTEGER AS dropped_lines,
+       coalesce(wrong, 0)::INTEGER AS miscalculated_lines
 FROM tested_orders LEFT JOIN kept USING (origin, locator)
 WHERE len(failures) = 0 AND (difference != 0 OR dropped_lines != 0 OR miscalculated_lines != 0)

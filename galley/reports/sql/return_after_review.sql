@@ -8,6 +8,7 @@ WITH waits AS (
     WHERE customer_id IS NOT NULL AND restaurant_id IS NOT NULL
       AND review_timestamp + INTERVAL 720 HOUR <= (SELECT max(order_timestamp) FROM fact_orders)
 )
-SELECT restaurant_id, sentiment, count(*) AS reviews, count(micros) AS returned, count(micros) / count(*) AS return_rate,
+SELECT restaurant_id, sentiment, count(*) AS reviews, count(micros) AS returned,
+       count(micros) / count(*) AS return_rate,
        avg(micros) / 3600e6 AS mean_hours
 FROM waits GROUP BY ALL

@@ -1,9 +1,12 @@
 -- uses: fact_reviews
 WITH monthly AS (
     SELECT restaurant_id, date_trunc('month', review_timestamp)::DATE AS review_month, count(*) AS reviews,
-           count(*) FILTER (issue_delivery) AS delivery_issues, count(*) FILTER (issue_food_quality) AS food_quality_issues,
-           count(*) FILTER (issue_pricing) AS pricing_issues, count(*) FILTER (issue_portion_size) AS portion_size_issues,
-           count(*) FILTER (issue_delivery OR issue_food_quality OR issue_pricing OR issue_portion_size) / count(*) AS complaint_rate
+           count(*) FILTER (issue_delivery) AS delivery_issues,
+           count(*) FILTER (issue_food_quality) AS food_quality_issues,
+           count(*) FILTER (issue_pricing) AS pricing_issues,
+           count(*) FILTER (issue_portion_size) AS portion_size_issues,
+           count(*) FILTER (issue_delivery OR issue_food_quality OR issue_pricing OR issue_portion_size) / count(*)
+               AS complaint_rate
     FROM fact_reviews WHERE restaurant_id IS NOT NULL AND review_timestamp IS NOT NULL GROUP BY ALL
 )
 SELECT *,

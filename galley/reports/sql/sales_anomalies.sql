@@ -1,7 +1,8 @@
 -- uses: fact_orders
 WITH daily AS (SELECT restaurant_id, order_date, sum(total_amount) AS sold FROM fact_orders GROUP BY ALL),
 calendar AS (
-    SELECT restaurant_id, unnest(generate_series(min(order_date) - 28, (SELECT max(order_date) FROM daily), INTERVAL 1 DAY))::DATE AS order_date
+    SELECT restaurant_id, unnest(generate_series(min(order_date) - 28, (SELECT max(order_date) FROM daily),
+        INTERVAL 1 DAY))::DATE AS order_date
     FROM daily GROUP BY restaurant_id
 ),
 compared AS (

@@ -5,7 +5,8 @@ WITH sales AS (
     FROM fact_order_items GROUP BY ALL
 )
 SELECT restaurant_id, order_month,
-       (row_number() OVER (PARTITION BY restaurant_id, order_month ORDER BY revenue DESC, units DESC, item_id))::INTEGER AS dish_rank,
+       (row_number() OVER (PARTITION BY restaurant_id, order_month
+           ORDER BY revenue DESC, units DESC, item_id))::INTEGER AS dish_rank,
        item_id, name AS menu_name, units, revenue,
        revenue / sum(revenue) OVER (PARTITION BY restaurant_id, order_month) AS revenue_share
 FROM sales LEFT JOIN menu_items USING (restaurant_id, item_id) QUALIFY dish_rank <= 5

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from galley.operators.ordering import last_per_key
-from galley.session import default_settings
+from galley.session import cores, default_settings, is_local
 from galley.sources.warehouse import Layer, Table
 
 BATCH_ID = "batch_id"
@@ -43,9 +43,9 @@ def follow(job: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
     return _start(job.trigger(processingTime=interval))
 
 
-def append_stream(stream: DataFrame, target: Table) -> DataStreamWriter:
-    """Append each row to the table exactly once, across restarts."""
-    location = target.create_if_absent(stream.schema)
+def append_stream(stream: DataFrame, target: Table, origin: str) -> DataStreamWriter:
+    """Append each row to the table exactly once, across restarts. The table accepts no stream of another `origin`."""
+    location = target.create_if_absent(stream.schema, streamed_from=origin)
     return stream.writeStream.format("parquet").options(path=location, checkpointLocation=target.stream_checkpoint)
 
 
@@ -147,7 +147,10 @@ def upsert_stream(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
 
 
 def _start(job: DataStreamWriter) -> StreamingQuery:
-    with default_settings(SparkSession.active(), _STATE_ON_DISK):
+    spark = SparkSession.active()
+    # Every shuffle partition gets a state store of its own, and Spark's default of 200 overwhelms one machine.
+    one_store_per_core = {"spark.sql.shuffle.partitions": str(cores(spark))} if is_local(spark) else {}
+    with default_settings(spark, _STATE_ON_DISK | one_store_per_core):
         return job.start()
 
 

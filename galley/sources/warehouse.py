@@ -18,10 +18,15 @@ class SchemaMismatchError(ValueError):
     """A job would add rows to a table that was created with other columns."""
 
 
+class OtherWriterError(ValueError):
+    """A job would write to a table that another one keeps, and so lose or repeat its rows."""
+
+
 class _Files(NamedTuple):
     location: str
     schema: StructType
     partition_by: str | None
+    streamed_from: str | None
 
 
 class Table:
@@ -49,24 +54,32 @@ class Table:
         reader = self.spark.readStream.schema(files.schema).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(files.location)
 
-    def create_if_absent(self, schema: StructType, partition_by: str | None = None) -> str:
-        """Make sure that the table exists, empty if need be, and is in the catalog. Returns its location."""
+    def create_if_absent(
+        self, schema: StructType, partition_by: str | None = None, streamed_from: str | None = None
+    ) -> str:
+        """Make sure that the table exists, empty if need be, and is in the catalog. Returns its location.
+
+        A stream's checkpoint knows only its own input and output. So a table that a stream appends to remembers
+        where it is `streamed_from`, and refuses any other writer.
+        """
         if not self.exists():
-            return self._publish(lambda _: None, schema, partition_by)
-        files = self._files_for(schema)
+            return self._publish(lambda _: None, schema, partition_by, streamed_from)
+        files = self._files_to_extend(schema, streamed_from)
         self._refresh_catalog(files)
         return files.location
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> Self:
         """Replace all rows, all or nothing. `df` may read this table."""
-        self._publish(_writer(df, partition_by).parquet, df.schema, partition_by)
+        if self.exists():
+            self._require_writer(self._files(), streamed_from=None)
+        self._publish(_writer(df, partition_by).parquet, df.schema, partition_by, streamed_from=None)
         return self
 
     def replace_partitions(self, df: DataFrame, partition_by: str, values: Sequence) -> Self:
         """Rewrite the partitions with these values, for which `df` has the rows, and leave the others in place."""
         if not self.exists():
             return self.replace(df, partition_by)
-        files = self._files_for(df.schema)
+        files = self._files_to_extend(df.schema)
         _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(files.location)
         self._refresh_catalog(files)
         if values:
@@ -78,7 +91,7 @@ class Table:
         """Add rows to a table without partitions."""
         if not self.exists():
             return self.replace(df)
-        files = self._files_for(df.schema)
+        files = self._files_to_extend(df.schema)
         df.write.mode("append").parquet(files.location)
         self._refresh_catalog(files)
         return self
@@ -112,21 +125,31 @@ class Table:
         if location is None:
             raise FileNotFoundError(f"Table {self.catalog_name} has not been written to {self.folder.path}")
         manifest = self.folder.manifest(location)
-        return _Files(location, StructType.fromJson(manifest["schema"]), manifest["partition_by"])
+        schema = StructType.fromJson(manifest["schema"])
+        return _Files(location, schema, manifest["partition_by"], manifest["streamed_from"])
 
-    def _files_for(self, schema: StructType) -> _Files:
-        """The current files, provided that rows of this schema can be added to them and read back."""
+    def _files_to_extend(self, schema: StructType, streamed_from: str | None = None) -> _Files:
+        """The current files, provided that this writer's rows can be added to them and read back."""
         files = self._files()
+        self._require_writer(files, streamed_from)
         stored, offered = ({field.simpleString() for field in columns} for columns in (files.schema, schema))
         if stored != offered:
             lacking, surplus = sorted(stored - offered), sorted(offered - stored)
             raise SchemaMismatchError(f"Rows for {self.catalog_name} lack {lacking} and have {surplus} instead")
         return files
 
-    def _publish(self, write: Callable[[str], None], schema: StructType, partition_by: str | None) -> str:
+    def _require_writer(self, files: _Files, streamed_from: str | None) -> None:
+        if files.streamed_from != streamed_from:
+            keeper = f"a stream from {files.streamed_from}" if files.streamed_from else "a batch job"
+            raise OtherWriterError(f"{self.catalog_name} is kept by {keeper}; give this job another warehouse")
+
+    def _publish(
+        self, write: Callable[[str], None], schema: StructType, partition_by: str | None, streamed_from: str | None
+    ) -> str:
         schema = schema.toNullable()
-        location = self.folder.publish(write, {"schema": schema.jsonValue(), "partition_by": partition_by})
-        self._register(_Files(location, schema, partition_by))
+        manifest = {"schema": schema.jsonValue(), "partition_by": partition_by, "streamed_from": streamed_from}
+        location = self.folder.publish(write, manifest)
+        self._register(_Files(location, schema, partition_by, streamed_from))
         return location
 
     def _refresh_catalog(self, files: _Files) -> None:

@@ -147,7 +147,7 @@ def run_stream_hourly_city_sales(
     orders = live_orders(data.messages(topic))
     catch_up(
         upsert_stream(hourly_city_sales(orders, data.read(RESTAURANTS)), target),
-        append_stream(orders.filter(is_late()), warehouse.silver.table("late_orders")),
+        append_stream(orders.filter(is_late()), warehouse.silver.table("late_orders"), origin="topic"),
     )
     return target.read()
 

@@ -1,4 +1,5 @@
 -- uses: tested_orders
-SELECT partition_id, message_offset, enqueued_at, order_id, order_timestamp, order_date, order_hour, day_of_week, is_weekend,
+SELECT partition_id, message_offset, enqueued_at, order_id, order_timestamp, order_date, order_hour, day_of_week,
+       is_weekend,
        restaurant_id, customer_id, order_type, item_count, total_amount, payment_method, order_status
 FROM tested_orders WHERE origin = 'order_events' AND len(failures) = 0

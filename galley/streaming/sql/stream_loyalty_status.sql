@@ -1,6 +1,7 @@
 -- uses: tested_orders
 WITH spending AS (
-    SELECT customer_id, sum(total_amount) FILTER (origin = 'historical_orders') AS earlier, sum(total_amount) AS overall,
+    SELECT customer_id, sum(total_amount) FILTER (origin = 'historical_orders') AS earlier,
+           sum(total_amount) AS overall,
            [CASE WHEN spend >= 5000 THEN 'Platinum' WHEN spend >= 2000 THEN 'Gold' WHEN spend >= 1000 THEN 'Silver'
                  WHEN spend > 0 THEN 'Bronze' END FOR spend IN [earlier, overall]] AS tiers
     FROM tested_orders WHERE len(failures) = 0 GROUP BY customer_id HAVING bool_or(origin = 'order_events')

@@ -10,7 +10,7 @@ from galley.plans import gold, incremental, silver
 from galley.plans.chain_data import ChainData
 from galley.plans.refresh import describe_warehouse, refresh_warehouse
 from galley.schemas import CUSTOMERS, RESTAURANTS
-from galley.sources.warehouse import Warehouse
+from galley.sources.warehouse import OtherWriterError, Warehouse
 from galley.sql import statement
 from tests.awkward_chain import awkward_tables
 from tests.building import at, customer, deliver, line, message, order, payload
@@ -61,6 +61,13 @@ def test_a_further_run_changes_nothing(spark, refreshed):
     assert rows(describe_warehouse(warehouse)) == before
 
 
+@pytest.mark.parametrize("name", ["fact_orders", "fact_order_items", "fact_reviews"])
+def test_no_other_job_may_write_to_the_facts_of_a_refreshed_warehouse(spark, refreshed, name):
+    warehouse, folder = refreshed
+    with pytest.raises(OtherWriterError, match="stream from bronze"):
+        all_jobs()[name](spark, folder, warehouse)
+
+
 @pytest.mark.parametrize("name", ["sales_rollup", "top_dishes", "dish_ratings"])
 def test_reports_on_a_warehouse_parse_no_json(spark, refreshed, name):
     warehouse, folder = refreshed

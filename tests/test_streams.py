@@ -93,7 +93,7 @@ def test_late_orders_get_a_table_of_their_own(spark, tmp_path, warehouse):
 def test_a_followed_stream_takes_in_what_arrives_while_it_runs(spark, tmp_path, warehouse):
     target = warehouse.silver.table("live")
     live = orders.live_orders(ChainData(spark, deliver(tmp_path)).topic().read_stream())
-    query = follow(append_stream(live, target), interval="100 milliseconds")
+    query = follow(append_stream(live, target, origin="topic"), interval="100 milliseconds")
     try:
         deliver(tmp_path, order_events=[message(0, payload())])
         query.processAllAvailable()
