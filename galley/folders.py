@@ -7,6 +7,7 @@ class Folder:
     """A folder by its path or URL. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,10 +39,17 @@ class Folder:
         if not self._files.rename(draft, final):
             raise OSError(f"Could not create {final}")
 
+
+class NewFolder(Folder):
+    """A folder that does not exist yet and that this run is about to fill. No other folder is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._path):
+            raise FileExistsError(path)
+
     def remove(self) -> None:
-        """Only for a folder that the caller has itself created in this run."""
         self._files.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
-        """Like `remove`, but once the application ends."""
         self._files.deleteOnExit(self._path)

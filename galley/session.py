@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from galley.folders import Folder
+from galley.folders import NewFolder
 
 T = TypeVar("T")
 
@@ -89,11 +89,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: for wide results, of which each reader needs only a few columns."""
-    path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    Folder(df.sparkSession, path).remove_on_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like `checkpoint`, but as Parquet: a reader scans only the columns that it needs, and Spark knows the size."""
+    folder = NewFolder(df.sparkSession, scratch_folder(df.sparkSession))
+    df.write.parquet(folder.path)
+    folder.remove_on_exit()
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 
 def estimated_bytes(df: DataFrame) -> int:

@@ -51,14 +51,15 @@ class CsvUploads:
     ):
         self.spark = spark
         self.root = root
-        options = {"sep": separator, "encoding": encoding, "recursiveFileLookup": True, **_DIALECT}
+        wanted = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{','.join(file_names)}}}"}
+        options = {"sep": separator, "encoding": encoding, **wanted, **_DIALECT}
         width = _USUAL_WIDTH
         while True:
             slots = ", ".join(f"c{i} string" for i in range(width))
             with few_listing_tasks(spark):
                 self._scan = spark.read.schema(slots).options(**options).csv(root)
             # Uploads are many and small. Rebalancing keeps the tables from getting as many small files.
-            self._lines = checkpoint(_as_field_lists(self._scan, file_names).hint("rebalance", "position"))
+            self._lines = checkpoint(_as_field_lists(self._scan).hint("rebalance", "position"))
             self._headers = checkpoint(_headers(self._lines, renames or {}))
             if self._headers.filter(F.element_at("header", -1).isNotNull()).isEmpty():
                 break
@@ -70,7 +71,7 @@ class CsvUploads:
         return literal_rows(self.spark, zip(Folder(self.spark, self.root).subfolders()), "folder string")
 
     def listing(self) -> DataFrame:
-        """The folder and name of every file present. Scans skip empty files, but Spark's file index has them."""
+        """The folder and name of each of the files. Scans skip empty files, but Spark's file index has them."""
         names = (map(unquote, path.rsplit("/", 2)[1:]) for path in self._scan.inputFiles())
         return literal_rows(self.spark, names, "folder string, file_name string")
 
@@ -94,7 +95,7 @@ class CsvUploads:
         return body.select("folder", "position", *values)
 
 
-def _as_field_lists(scan: DataFrame, file_names: Collection[str]) -> DataFrame:
+def _as_field_lists(scan: DataFrame) -> DataFrame:
     def path_part(index: int) -> Column:
         return F.expr(f"url_decode(replace(split_part(_metadata.file_path, '/', {index}), '+', '%2B'))")
 
@@ -105,7 +106,6 @@ def _as_field_lists(scan: DataFrame, file_names: Collection[str]) -> DataFrame:
         field))"""
     return (
         scan.withColumns({"folder": path_part(-2), "file_name": path_part(-1), "raw": F.array(*scan.columns)})
-        .filter(F.col("file_name").isin(*file_names))
         .filter(r"NOT (raw[0] <=> '\r' AND size(array_compact(raw)) = 1)")
         # Multi-line files are never split, so these ids rise in the order of each file's records.
         .select(*_FILE, F.monotonically_increasing_id().alias("position"), F.expr(without_line_end).alias("fields"))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galley.folders import Folder
 from galley.operators.skew import spread
 from galley.schemas import TableSpec
 from galley.session import estimated_bytes
@@ -19,7 +20,7 @@ class ParquetFolder:
         self.names = names or {}
 
     def location(self, spec: TableSpec) -> str:
-        return f"{self.path}/{self.names.get(spec.name, spec.name)}.parquet"
+        return f"{self.path}/{self._file_name(spec)}"
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(self.location(spec))
@@ -27,10 +28,15 @@ class ParquetFolder:
     def read_stream(self, spec: TableSpec, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The table's files as a stream; with no limit, each batch takes all that have arrived."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        # A file stream refuses a path that is a single file, but accepts a pattern that matches one.
+        # A file stream refuses a path that is a single file, but accepts a pattern that matches one, or none at all.
+        if not Folder(self.spark, self.path).has(self._file_name(spec)):
+            raise FileNotFoundError(f"There is no table at {self.location(spec)}")
         pattern = self.location(spec).removesuffix("parquet") + "{parquet}"
         return self.spark.readStream.schema(spec.ddl).options(**limit).parquet(pattern)
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """A batch or stream of the table's rows, dealt out to all cores if the table is too small to occupy them."""
         return spread(rows, spec.key, estimated_bytes(self.read(spec)) if rows.isStreaming else None)
+
+    def _file_name(self, spec: TableSpec) -> str:
+        return f"{self.names.get(spec.name, spec.name)}.parquet"

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from galley.folders import Folder
+from galley.folders import Folder, NewFolder
 
 _VERSION_NAME = re.compile(r"v\d{9}")
 _MANIFEST = "_manifest.json"
@@ -22,7 +22,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._own_versions: list[str] = []
+        self._own_versions: list[NewFolder] = []
 
     def current(self) -> str | None:
         """The path of the current version, or None if nothing has been published."""
@@ -35,14 +35,14 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], None], manifest: dict | None = None) -> str:
         """Have `write` fill a new version and make that current. If it fails, the current version stays."""
         last = max((int(version[-9:]) for version in self._versions()), default=0)
-        version = f"{self.path}/v{last + 1:09d}"
-        write(version)
-        Folder(self.spark, version).write_bytes(_MANIFEST, json.dumps(manifest or {}).encode())
+        version = NewFolder(self.spark, f"{self.path}/v{last + 1:09d}")
+        write(version.path)
+        version.write_bytes(_MANIFEST, json.dumps(manifest or {}).encode())
         # A long-running writer removes the old versions that it made itself, except the one that readers may be using.
         self._own_versions.append(version)
         if len(self._own_versions) > 2:
-            Folder(self.spark, self._own_versions.pop(0)).remove()
-        return version
+            self._own_versions.pop(0).remove()
+        return version.path
 
     def superseded(self) -> list[str]:
         """Versions older than the current one, which a retention job may remove."""

@@ -90,6 +90,11 @@ def test_late_orders_get_a_table_of_their_own(spark, tmp_path, warehouse):
     assert rows(warehouse.silver.table("late_orders").read().select("order_id")) == [("late",)]
 
 
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_topic(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_events"):
+        orders.run_preview_order_stream(spark, str(tmp_path))
+
+
 def test_a_followed_stream_takes_in_what_arrives_while_it_runs(spark, tmp_path, warehouse):
     target = warehouse.silver.table("live")
     live = orders.live_orders(ChainData(spark, deliver(tmp_path)).topic().read_stream())

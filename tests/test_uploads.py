@@ -68,6 +68,7 @@ def test_missing_and_failed_files_hold_up_nothing_and_a_rerun_adds_nothing(spark
         "3/customers.csv": "",
         "4/customers.csv": "customer_id;name\nC3;Ines\n",
         "5/CUSTOMERS.CSV": "customer_id\nC4\n",
+        "5/menu.gz": "not what its name says",
         "6/.hidden": "nothing",
     }
     for _ in range(2):
