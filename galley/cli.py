@@ -18,6 +18,7 @@ from galley.sources.interfaces import LoadMode
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command is None:

@@ -13,6 +13,7 @@ _PREFIX = "run_"
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, reports, streaming, learning)

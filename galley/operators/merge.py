@@ -18,6 +18,7 @@ class DuplicateKeyError(ValueError):
 
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
+    """Raise `DuplicateKeyError` if any key occurs twice."""
     repeated = df.groupBy(*keys).agg(F.count("*").alias("_copies")).filter("_copies > 1").select(*keys).head()
     if repeated is not None:
         raise DuplicateKeyError(f"The source holds this key more than once: {repeated.asDict()}")

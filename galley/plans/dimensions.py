@@ -24,6 +24,7 @@ CURRENT_MENU_FROM = PRIOR_SNAPSHOT_TIME.date()
 
 
 def dimension(silver: Layer, spec: TableSpec) -> Table:
+    """The stored dimension that is kept from this source table."""
     return silver.table(f"dim_{spec.name}")
 
 

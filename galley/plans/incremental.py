@@ -20,6 +20,8 @@ from galley.sources.warehouse import Table
 
 
 class Facts(NamedTuple):
+    """Rows of the order, line and review facts."""
+
     orders: DataFrame
     items: DataFrame
     reviews: DataFrame

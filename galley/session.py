@@ -56,6 +56,7 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
 
 

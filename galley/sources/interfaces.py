@@ -12,16 +12,22 @@ FILES_PER_BATCH = 1000
 
 
 class LoadMode(StrEnum):
+    """What a load does with the rows that its table already has."""
+
     REPLACE = "replace"
     APPEND = "append"
 
 
 class TableSource(Protocol):
+    """A database, a Parquet folder or a layer of the warehouse."""
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The whole table."""
 
 
 class TableTarget(Protocol):
+    """A database or a layer of the warehouse."""
+
     def load(self, df: DataFrame, spec: TableSpec, mode: LoadMode) -> None:
         """Replace the table's rows or add to them. Columns that the table lacks are left out."""
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import sys
 import time
 import urllib.error
@@ -9,6 +10,7 @@ import urllib.request
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from http import HTTPStatus
 
 from pyspark import cloudpickle
 
@@ -16,7 +18,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
-_PROMPT_TOO_LARGE = 413
+# Error codes with which services turn down a single prompt rather than the request as such.
+_PROMPT_REFUSALS = (b"context_length_exceeded", b"content_filter")
 
 
 @dataclass(frozen=True)
@@ -40,17 +43,27 @@ class ChatEndpoint:
             return list(pool.map(self.ask, prompts))
 
     def ask(self, prompt: str) -> str | None:
-        """One reply, with retries while the service is busy; none for a prompt that is too large to be accepted."""
+        """One reply, with retries while the service is busy.
+
+        A prompt that the service will never accept gets no reply, so that one review cannot block a stream. Any other
+        failure is raised, and the review is asked about again when the job resumes.
+        """
         for attempt in range(1, self.attempts + 1):
             try:
                 return self._post(prompt)
-            except OSError as error:
-                status = error.code if isinstance(error, urllib.error.HTTPError) else None
-                if status == _PROMPT_TOO_LARGE:
+            except urllib.error.HTTPError as error:
+                if _refuses_this_prompt(error):
                     return None
-                if attempt == self.attempts or status not in (None, *_RETRY_STATUSES):
+                if attempt == self.attempts or error.code not in _RETRY_STATUSES:
+                    raise
+                asked_to_wait = error.headers.get("Retry-After", "")
+            except OSError:
+                if attempt == self.attempts:
                     raise
-                time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
+                asked_to_wait = ""
+            # The random factor keeps a thousand tasks from all coming back at the same moment.
+            backoff = self.first_wait_seconds * 2 ** (attempt - 1) * random.uniform(1, 2)
+            time.sleep(backoff + (int(asked_to_wait) if asked_to_wait.isdigit() else 0))
 
     def _post(self, prompt: str) -> str | None:
         body = {"model": self.model, "temperature": 0, "messages": [{"role": "user", "content": prompt}]}
@@ -70,3 +83,10 @@ class DryRunModel:
 
     def __call__(self, prompts: Sequence[str]) -> list[str]:
         return [json.dumps({"chars": len(prompt) - len(self.instruction)}) for prompt in prompts]
+
+
+def _refuses_this_prompt(error: urllib.error.HTTPError) -> bool:
+    if error.code == HTTPStatus.BAD_REQUEST:
+        body = error.read()
+        return any(code in body for code in _PROMPT_REFUSALS)
+    return error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE

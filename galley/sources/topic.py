@@ -61,6 +61,7 @@ def sasl_plain(user: str, password: str) -> dict[str, str]:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The rows of Spark's Kafka source under the column names of a `Topic`."""
     return records.selectExpr(
         "bigint(partition) AS partition_id",
         "offset AS message_offset",

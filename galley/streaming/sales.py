@@ -28,6 +28,7 @@ _DAY = ["restaurant_id", "order_date"]
 
 
 def daily_sales_table(gold: Layer) -> KeyedTable:
+    """The target of `stream_restaurant_daily_sales`."""
     return KeyedTable(gold, "restaurant_daily_sales", _DAY)
 
 

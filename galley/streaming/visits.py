@@ -63,6 +63,7 @@ def visit_changes(
 
 
 def visits_table(gold: Layer) -> KeyedTable:
+    """The target of `stream_customer_visits`, which hides the visits that others have absorbed."""
     return KeyedTable(gold, "customer_visits", _VISIT, deleted=_WITHDRAWN)
 
 

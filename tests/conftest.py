@@ -13,7 +13,8 @@ from tests.building import deliver
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[8]",
+            # Eight cores, and a second attempt for a task that fails, as on a cluster.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,4 +1,4 @@
-"""How good a learned or estimated result is, judged against plain SQL over the same tables."""
+"""How good a learned or estimated result is, measured against plain SQL over the same tables."""
 
 from datetime import date
 
@@ -10,7 +10,7 @@ from galley.sql import expand
 from tests.comparing import connect
 
 
-def judged(result: DataFrame, sql: str, data_dir: str) -> pd.DataFrame:
+def query_result(result: DataFrame, sql: str, data_dir: str) -> pd.DataFrame:
     """Run `sql`, in which the table `result` holds the rows of the job."""
     connection = connect(data_dir)
     connection.register("result", result.toArrow())
@@ -20,7 +20,7 @@ def judged(result: DataFrame, sql: str, data_dir: str) -> pd.DataFrame:
 def sentiment_accuracy(predictions: DataFrame, data_dir: str) -> float:
     sql = """-- uses: fact_reviews
     SELECT avg((predicted_sentiment = sentiment)::INT) FROM result JOIN fact_reviews USING (review_id)"""
-    return judged(predictions, sql, data_dir).iat[0, 0]
+    return query_result(predictions, sql, data_dir).iat[0, 0]
 
 
 def issue_f1_scores(tags: DataFrame, data_dir: str) -> dict[str, float]:
@@ -29,7 +29,7 @@ def issue_f1_scores(tags: DataFrame, data_dir: str) -> dict[str, float]:
                             FROM fact_reviews) ON COLUMNS(* EXCLUDE review_id) INTO NAME flag VALUE complained)
     SELECT issue, 2 * count_if(flagged AND complained) / (count_if(flagged) + count_if(complained)) AS f1
     FROM result JOIN truth ON result.review_id = truth.review_id AND flag = 'issue_' || issue GROUP BY issue"""
-    return dict(judged(tags, sql, data_dir).to_numpy())
+    return dict(query_result(tags, sql, data_dir).to_numpy())
 
 
 def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
@@ -58,7 +58,7 @@ def forecast_error_ratio(forecasts: DataFrame, data_dir: str) -> float:
          AND order_date = forecast_date - (7 * (1 + (forecast_date - (FROM first_day)) // 7))::INT
     )
     SELECT sum(abs(forecast_revenue - actual_revenue)) / sum(abs(repeated - actual_revenue)) FROM naive"""
-    return judged(forecasts, sql, data_dir).iat[0, 0]
+    return query_result(forecasts, sql, data_dir).iat[0, 0]
 
 
 def recommendation_hits(picks: DataFrame, learn_before: date, data_dir: str) -> pd.Series:
@@ -81,4 +81,4 @@ def recommendation_hits(picks: DataFrame, learn_before: date, data_dir: str) ->
            (SELECT count(*) FROM popular SEMI JOIN later USING (customer_id, item_id)) AS popular_hits,
            (SELECT count(*) FROM result SEMI JOIN early USING (customer_id, item_id)) AS already_tried,
            (SELECT count(*) FROM popular) - (SELECT count(DISTINCT (customer_id, item_id)) FROM result) AS missing"""
-    return judged(picks, sql, data_dir).iloc[0]
+    return query_result(picks, sql, data_dir).iloc[0]

@@ -37,6 +37,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert listed.keys() == all_jobs().keys()
 
 
+def test_every_job_is_documented():
+    catalogue = (EXAMPLE.parent / "docs/jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"**{name}**" not in catalogue] == []
+
+
 def test_a_job_takes_a_date_and_writes_its_result(spark, tiny_dir, tmp_path):
     main(["run", "forecast_restaurant_revenue", tiny_dir, "--set", "start=2026-02-01", "--output", f"{tmp_path}/out"])
     assert rows(spark.read.parquet(f"{tmp_path}/out").selectExpr("min(forecast_date)")) == [(date(2026, 2, 1),)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from galley.reports import estimates
 from tests.comparing import rows
-from tests.scoring import judged
+from tests.scoring import query_result
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -25,7 +25,7 @@ def test_monthly_customers(spark, folder):
         FROM fact_orders GROUP BY month, ROLLUP (branch)
     )
     SELECT * FROM exact FULL JOIN result ON month = order_month AND branch IS NOT DISTINCT FROM restaurant_id"""
-    groups = judged(estimates.run_approx_unique_customers(spark, folder), sql, folder)
+    groups = query_result(estimates.run_approx_unique_customers(spark, folder), sql, folder)
     assert groups.order_rows.tolist() == groups.exact_rows.tolist()
     assert (groups.is_chain == groups.restaurant_id.isna()).all()
     assert_close(groups.unique_customers, groups.exact_customers)
@@ -43,7 +43,7 @@ def test_active_customers(spark, folder):
         GROUP BY day
     )
     SELECT * FROM exact FULL JOIN result ON day = order_date"""
-    days = judged(estimates.run_approx_active_customers(spark, folder), sql, folder)
+    days = query_result(estimates.run_approx_active_customers(spark, folder), sql, folder)
     assert days.order_rows.tolist() == days.exact_rows.tolist()
     for period in estimates.ACTIVE_PERIODS:
         assert_close(days[f"active_{period}d"], days[f"exact_{period}d"])
@@ -55,7 +55,7 @@ def test_each_quantile_is_an_amount_near_its_place(spark, folder):
            count_if(total_amount < value) + 1 AS low, count_if(total_amount <= value) AS high
     FROM fact_orders LEFT JOIN (UNPIVOT result ON p50, p90, p99) USING (restaurant_id, is_weekend)
     GROUP BY restaurant_id, is_weekend, name, order_rows"""
-    places = judged(estimates.run_approx_order_value_quantiles(spark, folder), sql, folder)
+    places = query_result(estimates.run_approx_order_value_quantiles(spark, folder), sql, folder)
     wanted, slack = places.name.map(estimates.QUANTILES) * places.n, 0.005 * places.n + 1
     assert places.order_rows.tolist() == places.n.tolist()
     assert ((places.low <= places.high) & (places.low <= wanted + slack) & (places.high >= wanted - slack)).all()
@@ -65,7 +65,7 @@ def test_heavy_customers(spark, folder):
     sql = """-- uses: fact_orders
     SELECT * FROM (SELECT customer_id, count(*) AS exact FROM fact_orders GROUP BY ALL)
     LEFT JOIN result USING (customer_id)"""
-    customers = judged(estimates.run_approx_heavy_customers(spark, folder), sql, folder)
+    customers = query_result(estimates.run_approx_heavy_customers(spark, folder), sql, folder)
     total, reported = customers.exact.sum(), customers.dropna()
     assert set(customers.customer_id[customers.exact >= 0.001 * total]) <= set(reported.customer_id)
     assert (reported.total_rows == total).all() and (reported.exact >= 0.0005 * total).all()

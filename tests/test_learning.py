@@ -1,4 +1,4 @@
-"""Models are judged on data that they did not learn from. The hand-written reviews are made up for the tests."""
+"""Models are scored on data that they did not learn from. The hand-written reviews are made up for the tests."""
 
 from datetime import date
 

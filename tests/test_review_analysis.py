@@ -4,13 +4,18 @@ import io
 import json
 import urllib.error
 import urllib.request
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from galley.functions.reviews import REVIEW_INSTRUCTION
+from galley.learning.language_model import run_classify_reviews_by_language_model
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
-from galley.plans import facts, review_analysis
+from galley.plans import facts, review_analysis, silver
 from galley.schemas import REVIEWS
+from galley.session import default_settings
 from galley.sources.parquet import ParquetFolder
 from galley.sources.sinks import catch_up
 from galley.sources.text_models import ChatEndpoint
@@ -41,13 +46,14 @@ def counted_analysis(spark):
 def service(monkeypatch):
     """Answer HTTP requests with the given error statuses, then with the prompt in capitals. Returns the requests."""
 
-    def install(*statuses: int) -> list:
+    def install(*statuses: int, headers: dict | None = None, body: bytes = b"") -> list:
         requests = []
 
         def respond(request, timeout):
             requests.append(request)
             if len(requests) <= len(statuses):
-                raise urllib.error.HTTPError(request.full_url, statuses[len(requests) - 1], "refused", {}, None)
+                status = statuses[len(requests) - 1]
+                raise urllib.error.HTTPError(request.full_url, status, "refused", headers or {}, io.BytesIO(body))
             content = json.loads(request.data)["messages"][0]["content"].upper()
             return io.StringIO(json.dumps({"choices": [{"message": {"content": content}}]}))
 
@@ -100,6 +106,32 @@ def test_a_resumed_stream_asks_only_about_new_reviews(spark, tmp_path, warehouse
     assert target.read().count() == prompts_seen.value == 3
 
 
+def test_a_task_that_dies_halfway_loses_and_repeats_no_review(spark, tmp_path, warehouse):
+    answer = reply()
+
+    def flaky_model(prompts):
+        if TaskContext.get().attemptNumber() == 0 and prompts[-1].endswith("last"):
+            raise ConnectionError("lost")
+        return [answer] * len(prompts)
+
+    # More rows than Spark hands to Python at once, so that some are written before the failure.
+    written = [*(review(f"V{number}") for number in range(12_000)), review("Z", "last")]
+    reviews = ParquetFolder(spark, deliver(tmp_path, reviews=written)).read_stream(REVIEWS)
+    analyze = partial(facts.analyze_with_model, model_factory=lambda: flaky_model)
+    catch_up(silver.stream_reviews(reviews, analyze, warehouse.silver, origin="test"))
+    stored = warehouse.silver.table("fact_reviews").read()
+    assert stored.count() == stored.distinct().count() == len(written)
+
+
+def test_the_session_s_model_is_the_one_that_tasks_ask(spark, tmp_path):
+    # A data URL answers with its own content, which stands in for a service without opening a connection.
+    response = json.dumps({"choices": [{"message": {"content": reply("negative")}}]})
+    settings = {review_analysis.MODEL_URL_SETTING: f"data:,{response}", review_analysis.MODEL_NAME_SETTING: "grump"}
+    with default_settings(spark, settings):
+        classified = run_classify_reviews_by_language_model(spark, deliver(tmp_path, reviews=[review()]))
+    assert rows(classified.select("classified_by", "sentiment")) == [("grump", "negative")]
+
+
 def test_an_endpoint_keeps_the_order_of_prompts_and_sends_its_key(service, monkeypatch):
     monkeypatch.setenv(ENDPOINT.key_variable, "made-up-key")
     requests = service()
@@ -107,12 +139,14 @@ def test_an_endpoint_keeps_the_order_of_prompts_and_sends_its_key(service, monke
     assert requests[0].get_header("Authorization") == "Bearer made-up-key"
 
 
-def test_an_endpoint_waits_out_a_busy_service(service):
-    service(429, 503)
-    assert ENDPOINT.ask("soup") == "SOUP"
+def test_an_endpoint_waits_as_long_as_a_busy_service_asks(service, monkeypatch):
+    waits = []
+    monkeypatch.setattr("galley.sources.text_models.time", SimpleNamespace(sleep=waits.append))
+    service(429, 503, headers={"Retry-After": "7"})
+    assert (ENDPOINT.ask("soup"), waits) == ("SOUP", [7, 7])
 
 
-@pytest.mark.parametrize("statuses", [(401,), (503, 503, 503)])
+@pytest.mark.parametrize("statuses", [(400,), (401,), (503, 503, 503)])
 def test_an_endpoint_fails_rather_than_lose_a_review(service, statuses):
     requests = service(*statuses)
     with pytest.raises(urllib.error.HTTPError):
@@ -120,6 +154,7 @@ def test_an_endpoint_fails_rather_than_lose_a_review(service, statuses):
     assert len(requests) == len(statuses)
 
 
-def test_a_prompt_that_is_too_large_gets_no_reply_and_is_not_cut(service):
-    requests = service(413)
+@pytest.mark.parametrize(("status", "body"), [(413, b""), (400, b'{"error": {"code": "context_length_exceeded"}}')])
+def test_a_prompt_that_is_too_large_gets_no_reply_and_is_not_cut(service, status, body):
+    requests = service(status, body=body)
     assert (ENDPOINT.ask("soup"), len(requests)) == (None, 1)
