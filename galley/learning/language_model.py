@@ -17,6 +17,7 @@ from galley.functions.text import sentences
 from galley.learning.text_features import training_examples, with_text_features
 from galley.plans.review_analysis import MODEL_NAME_SETTING, MODEL_URL_SETTING, hosted_analysis, stream_verdicts
 from galley.schemas import REVIEWS, SENTIMENTS
+from galley.sources.interfaces import FILES_PER_BATCH
 from galley.sources.parquet import ParquetFolder
 from galley.sources.sinks import BATCH_ID, catch_up
 from galley.sources.versions import VersionedFolder
@@ -74,11 +75,12 @@ def analyze_with_ngram_model(
 
 
 def run_classify_reviews_by_language_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Have a language model judge each new review and explain its complaints; `classified_by` says which one did.
 
-    Without a hosted model, the warehouse's n-gram model answers. The first run trains it.
+    Without a hosted model, the warehouse's n-gram model answers. The first run trains it. A batch that fails is asked
+    about again, so a small `files_per_batch` limits what a failure costs.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = ParquetFolder(spark, data_dir)
@@ -91,5 +93,5 @@ def run_classify_reviews_by_language_model(
             train_ngram_model(data.spread(data.read(REVIEWS), REVIEWS), store)
         name, analyze = NGRAM_MODEL, partial(analyze_with_ngram_model, model=NaiveBayesModel.load(store.current()))
     target = warehouse.silver.table("review_verdicts")
-    catch_up(stream_verdicts(data.spread(data.read_stream(REVIEWS), REVIEWS), analyze, name, target))
+    catch_up(stream_verdicts(data.spread(data.read_stream(REVIEWS, files_per_batch), REVIEWS), analyze, name, target))
     return target.read().drop(BATCH_ID)

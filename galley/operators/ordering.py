@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from galley.operators.skew import join_dimension
-from galley.session import checkpoint
+from galley.session import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
@@ -49,8 +49,9 @@ def with_preceding(
         totals = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in sums}
         return totals | {name: F.last(name, ignorenulls=True).over(earlier) for name in latest}
 
+    slice_count = shuffle_partitions(df.sparkSession)
     # Range bounds come from a sample, so the slices must be stored before they are read twice.
-    in_ranges = df.withColumns(sums | latest).repartitionByRange(*keys, *order)
+    in_ranges = df.withColumns(sums | latest).repartitionByRange(slice_count, *keys, *order)
     rows = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
     slices = rows.groupBy(*keys, _SLICE).agg(
         *(F.sum(name).alias(name) for name in sums),
@@ -66,7 +67,7 @@ def with_preceding(
     return (
         rows.withColumn(_IS_ROW, F.lit(True))
         .unionByName(openings, allowMissingColumns=True)
-        .repartitionById(max(rows.rdd.getNumPartitions(), 1), _SLICE)
+        .repartitionById(slice_count, _SLICE)
         .withColumns(summaries(within_slice))
         .filter(_IS_ROW)
         .drop(_SLICE, _IS_ROW)

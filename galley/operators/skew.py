@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from galley.session import cores, estimated_bytes
+from galley.session import cores, estimated_bytes, shuffle_partitions
 
 BROADCAST_LIMIT = 16 * 2**20
 
@@ -54,7 +54,7 @@ def frequent_values(rows: DataFrame, value: Column, counters: int) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 1000) -> dict[int, int]:
     """For `salted_join`: the hash of each key that would overload a task, and into how many parts to cut it."""
-    all_parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_parts = _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     frequent = frequent_values(rows, _key_hash(keys), _HOT_KEY_COUNTERS)
     hot = frequent.filter(F.col("estimated_rows") > F.greatest(F.col("total_rows") / all_parts, F.lit(min_rows)))
     return {key: math.ceil(all_parts * count / total) for key, count, total in hot.take(_HOT_KEY_COUNTERS)}

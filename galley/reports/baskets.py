@@ -15,16 +15,23 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item_id")).alias("dishes"))
 
 
-def dish_pair_affinity(lines: DataFrame) -> DataFrame:
+def dish_pair_affinity(lines: DataFrame, strip_width: int = 16) -> DataFrame:
     """Baskets, confidence in both directions, and lift of every two dishes that were ordered together.
 
-    Equal baskets are counted first, so pairs are formed once per distinct combination of dishes, not per order.
-    A dish is also paired with itself, which counts its own baskets in the same pass.
+    A basket is cut into strips, each of which pairs `strip_width` dishes with those after them, so a huge basket is
+    shared among tasks. Equal strips are counted first, and their pairs are summed before they are shuffled. A dish
+    is also paired with itself, which counts its own baskets in the same pass.
     """
-    combinations = checkpoint(baskets(lines).groupBy("dishes").count())
+    size = F.size("dishes")
+    strips = checkpoint(
+        baskets(lines)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(strip_width))))
+        .groupBy(F.slice("dishes", F.col("start"), size).alias("dishes"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("start") == 1).alias("whole_baskets"))
+    )
     counts = checkpoint(
-        combinations.select("*", F.posexplode("dishes").alias("place", "item_a"))
-        .withColumn("item_b", F.explode(F.slice("dishes", F.col("place") + 1, F.size("dishes"))))
+        strips.select("*", F.posexplode(F.slice("dishes", 1, strip_width)).alias("place", "item_a"))
+        .withColumn("item_b", F.explode(F.slice("dishes", F.col("place") + 1, size)))
         .groupBy("item_a", "item_b")
         .agg(F.sum("count").alias("baskets"))
     )
@@ -41,7 +48,7 @@ def dish_pair_affinity(lines: DataFrame) -> DataFrame:
         "baskets",
         confidence.alias("confidence_ab"),
         (F.col("baskets") / F.col("with_b")).alias("confidence_ba"),
-        (confidence * combinations.agg(F.sum("count")).scalar() / F.col("with_b")).alias("lift"),
+        (confidence * strips.agg(F.sum("whole_baskets")).scalar() / F.col("with_b")).alias("lift"),
     )
 
 

@@ -60,6 +60,12 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle is written, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

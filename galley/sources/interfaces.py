@@ -10,6 +10,9 @@ from galley.schemas import TableSpec
 # The default limit on the size of a micro-batch that is read from files.
 FILES_PER_BATCH = 1000
 
+# Left alone, a file stream ignores a new file whose modification time is a week older than the newest one's.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class LoadMode(StrEnum):
     """What a load does with the rows that its table already has."""

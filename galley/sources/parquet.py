@@ -8,7 +8,7 @@ from galley.folders import Folder
 from galley.operators.skew import spread
 from galley.schemas import TableSpec
 from galley.session import estimated_bytes
-from galley.sources.interfaces import FILES_PER_BATCH
+from galley.sources.interfaces import FILES_OF_ANY_AGE, FILES_PER_BATCH
 
 
 class ParquetFolder:
@@ -32,7 +32,7 @@ class ParquetFolder:
         if not Folder(self.spark, self.path).has(self._file_name(spec)):
             raise FileNotFoundError(f"There is no table at {self.location(spec)}")
         pattern = self.location(spec).removesuffix("parquet") + "{parquet}"
-        return self.spark.readStream.schema(spec.ddl).options(**limit).parquet(pattern)
+        return self.spark.readStream.schema(spec.ddl).options(**limit, **FILES_OF_ANY_AGE).parquet(pattern)
 
     def spread(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """A batch or stream of the table's rows, dealt out to all cores if the table is too small to occupy them."""

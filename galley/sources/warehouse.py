@@ -10,7 +10,7 @@ from galley.folders import Folder
 from galley.operators.merge import matched, require_unique, unmatched, upsert_evolving
 from galley.schemas import TableSpec
 from galley.session import few_listing_tasks, materialize, scratch_folder
-from galley.sources.interfaces import FILES_PER_BATCH, LoadMode
+from galley.sources.interfaces import FILES_OF_ANY_AGE, FILES_PER_BATCH, LoadMode
 from galley.sources.versions import VersionedFolder
 
 
@@ -52,7 +52,7 @@ class Table:
         """The rows that an append-only table has, then those appended later."""
         files = self._files()
         reader = self.spark.readStream.schema(files.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(files.location)
+        return reader.options(**FILES_OF_ANY_AGE).parquet(files.location)
 
     def create_if_absent(
         self, schema: StructType, partition_by: str | None = None, streamed_from: str | None = None

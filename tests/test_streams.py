@@ -1,5 +1,6 @@
 """A streaming job ends with the same rows however its input is cut up, shuffled, interrupted or replayed."""
 
+import os
 import random
 from pathlib import Path
 
@@ -90,6 +91,13 @@ def test_late_orders_get_a_table_of_their_own(spark, tmp_path, warehouse):
     assert rows(warehouse.silver.table("late_orders").read().select("order_id")) == [("late",)]
 
 
+def test_a_file_restored_from_an_old_backup_is_still_taken_in(spark, tmp_path, warehouse):
+    orders.run_stream_fact_orders(spark, deliver(tmp_path, order_events=[message(0, payload())]), warehouse)
+    folder = deliver(tmp_path, order_events=[message(1, payload())])
+    os.utime(tmp_path / "order_events.parquet/part-001.parquet", (10**9, 10**9))
+    assert orders.run_stream_fact_orders(spark, folder, warehouse).count() == 2
+
+
 def test_a_mistyped_folder_is_an_error_and_not_an_empty_topic(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_events"):
         orders.run_preview_order_stream(spark, str(tmp_path))
