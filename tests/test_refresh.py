@@ -76,6 +76,11 @@ def test_reports_on_a_warehouse_parse_no_json(spark, refreshed, name):
     assert_matches_sql(report, statement(name), folder)
 
 
+def test_gold_can_be_rebuilt_from_a_warehouse_alone(spark, refreshed):
+    warehouse, folder = refreshed
+    assert_matches_sql(gold.run_customer_360(spark, warehouse.root), statement("customer_360"), folder)
+
+
 def test_a_late_order_rewrites_its_own_date_only(spark, tmp_path, warehouse):
     history = [order(f"O{day}", order_timestamp=at(days=day)) for day in range(3)]
     late = [message(0, payload("late", at(days=1)))]
