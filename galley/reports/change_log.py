@@ -36,7 +36,10 @@ def audit_change_log(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _steps(changes: DataFrame) -> DataFrame:
-    """One row per change, with its images `before` and `after` and the `state` that it leaves, if it says."""
+    """One row per change, with its images `before` and `after` and the `state` that it leaves, if it says.
+
+    Where the two logs disagree about an image, the newer log counts, as it does when changes are applied.
+    """
     logged = F.col("operation")
     known = changes.filter(logged.isin("insert", "update_before", "update_after", "delete"))
     shows_the_past = logged.isin("update_before", "delete")
@@ -44,6 +47,7 @@ def _steps(changes: DataFrame) -> DataFrame:
         "customer_id",
         "log_position",
         "sequence_no",
+        "capture_instance",
         "committed_at",
         F.substring_index(logged, "_", 1).alias("operation"),
         F.when(shows_the_past, _image()).alias("before"),
@@ -51,8 +55,8 @@ def _steps(changes: DataFrame) -> DataFrame:
     )
     steps = images.groupBy("customer_id", *_CHANGE).agg(
         F.min("committed_at").alias("committed_at"),
-        F.min("before").alias("before"),
-        F.min("after").alias("after"),
+        F.expr("max_by(before, capture_instance) FILTER (WHERE before IS NOT NULL) AS before"),
+        F.expr("max_by(after, capture_instance) FILTER (WHERE after IS NOT NULL) AS after"),
         F.expr("count(*) - least(count(before), 1) - least(count(after), 1) AS extra_deliveries"),
     )
     return steps.withColumn("state", F.when(F.isnotnull("after") | (logged == "delete"), _state(F.col("after"))))

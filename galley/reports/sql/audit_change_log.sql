@@ -5,7 +5,8 @@ WITH images AS (
 ),
 steps AS (
     SELECT customer_id, log_position, sequence_no, kind, timezone('UTC', min(committed_at))::DATE AS commit_date,
-           min(image) FILTER (is_past) AS old_image, min(image) FILTER (NOT is_past) AS new_image,
+           arg_max(image, capture_instance) FILTER (is_past) AS old_image,
+           arg_max(image, capture_instance) FILTER (NOT is_past) AS new_image,
            count(*) - count(DISTINCT is_past) AS extra
     FROM images GROUP BY customer_id, log_position, sequence_no, kind
 ),

@@ -37,6 +37,12 @@ def test_a_lost_change_shows_in_the_next_one(spark, tmp_path):
     ]
 
 
+def test_the_newer_log_counts_where_the_two_disagree(spark, tmp_path):
+    log = [change(1, "insert", city=None), change(1, "insert", capture_instance=2), change(2, "delete")]
+    audit = run_audit_change_log(spark, deliver(tmp_path, customer_changes=log))
+    assert rows(audit.drop("commit_date")) == [("delete", "consistent", 1, 0), ("insert", "consistent", 1, 1)]
+
+
 def test_a_dish_that_holds_its_sales_while_its_branch_doubles_has_lost_half(spark, tmp_path):
     def menu(**prices: int) -> list[dict]:
         return [{"restaurant_id": "R1", "item_id": item, "price": Decimal(price)} for item, price in prices.items()]

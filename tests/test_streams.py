@@ -47,6 +47,22 @@ def test_three_shuffled_deliveries_and_a_crash_equal_one_batch(spark, tmp_path,
     assert_matches_sql(result, statement(name), folder, json_columns=("items",))
 
 
+def test_jobs_that_read_their_own_table_survive_its_compaction(spark, tmp_path, warehouse):
+    in_arrival_order = sorted(awkward_tables()["order_events"], key=lambda row: row["enqueued_at"])
+    for start in range(0, len(in_arrival_order), 160):
+        folder = deliver(tmp_path, order_events=in_arrival_order[start : start + 160])
+    live = orders.live_orders(FileTopic(ChainData(spark, folder), files_per_batch=1).read_stream())
+    daily, visited = sales.daily_sales_table(warehouse.gold), visits.visits_table(warehouse.gold)
+    daily.compact_after = visited.compact_after = 1
+    catch_up(
+        sales.stream_restaurant_daily_sales(live, daily),
+        visits.stream_customer_visits(live, visited, warehouse.staging.table("seen")),
+    )
+    assert len(daily.rows.partition_values()) == 2
+    assert_matches_sql(spark.table(daily.catalog_name), statement("stream_restaurant_daily_sales"), folder)
+    assert_matches_sql(visited.read().drop("withdrawn"), statement("stream_customer_visits"), folder)
+
+
 def test_rule_counts_are_recorded_for_each_batch_of_limited_size(spark, tmp_path, warehouse):
     deliver(tmp_path, order_events=[message(0, payload()), message(1, payload(payment_method="voucher"))])
     folder = deliver(tmp_path, order_events=[message(2, None)])
