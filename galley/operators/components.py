@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.operators.skew import salted_join
+from galley.operators.union_find import stars, unite
 from galley.session import checkpoint
 
 # A task holds this many Arrow batches of edges at a time: a million edges with Spark's default batch size.
@@ -59,19 +60,14 @@ def _only_stars(links: DataFrame) -> bool:
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each bounded run of edges by the stars of its own components, which connect the same nodes."""
 
-    def stars(held: pa.Table) -> pa.RecordBatch:
+    def merged(held: pa.Table) -> pa.RecordBatch:
         ids = pa.chunked_array([*held["node"].chunks, *held["root"].chunks]).unique().sort()
         high, low = (pc.index_in(held[end], ids).to_numpy() for end in ("node", "root"))
-        root = np.arange(len(ids))
-        while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while (root != root[root]).any():
-                root = root[root]
-        members = np.flatnonzero(root != np.arange(len(ids)))
-        return pa.record_batch([ids.take(members), ids.take(root[members])], names=["node", "root"])
+        ends = stars(unite(np.arange(len(ids)), high, low))
+        return pa.record_batch([ids.take(end) for end in ends], names=["node", "root"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_IN_MEMORY)):
-            yield stars(pa.Table.from_batches(held))
+            yield merged(pa.Table.from_batches(held))
 
     return links.mapInArrow(merge, links.schema)

@@ -61,7 +61,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = 1000) ->
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Mapping[int, int] | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left or semi join to a `lookup` with few rows per key, in which no task gets all rows of a hot key.
 
@@ -70,14 +75,33 @@ def salted_join(
     to several parts, and its lookup rows are offered to every part.
 
     Finding the hot keys reads `rows` once more, unless `hot` brings them from a table that is cheaper to read.
-    Rows are dealt out by a hash of all their columns, so exact copies should be aggregated beforehand.
+    Rows are dealt out by a hash of the columns `deal_by`, or else of all, so exact copies should be aggregated first.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
     key = _key_hash(keys)
     parts_by_key = F.create_map(*(F.lit(number).cast("bigint") for entry in hot.items() for number in entry))
-    return _join_in_parts(rows, lookup, keys, how, F.when(key.isin(*hot), parts_by_key[key]).otherwise(1))
+    return _join_in_parts(rows, lookup, keys, how, F.when(key.isin(*hot), parts_by_key[key]).otherwise(1), deal_by)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_limit: int = BROADCAST_LIMIT,
+    deal_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join a batch to a stored `lookup` that grows with the data: broadcast while it is small, else `salted_join`."""
+    if estimated_bytes(lookup) <= broadcast_limit:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, deal_by=deal_by)
+
+
+def broadcast_if_small(df: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """`df`, marked for broadcast if its size allows."""
+    return F.broadcast(df) if estimated_bytes(df) <= broadcast_limit else df
 
 
 def join_dimension(
@@ -103,8 +127,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("string") for name in keys))
 
 
-def _join_in_parts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, parts: Column) -> DataFrame:
+def _join_in_parts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, parts: Column, deal_by: Sequence[str] = ()
+) -> DataFrame:
     # A hash instead of a random number, so that a retried task sends each row where the lost one did.
-    dealt = rows.withColumn(_PART, F.pmod(F.xxhash64(*rows.columns), parts))
+    dealt = rows.withColumn(_PART, F.pmod(F.xxhash64(*(deal_by or rows.columns)), parts))
     offered = lookup.withColumn(_PART, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return dealt.join(offered, [*keys, _PART], how).drop(_PART)
