@@ -47,6 +47,9 @@ class ContextTree:
             own = ascending[context_lengths[ascending] == length]
             self._levels.append(self._next_level(grams[own], counts[own]))
 
+    def __len__(self) -> int:
+        return sum(len(level.grams) for level in self._levels)
+
     def _next_level(self, grams: np.ndarray, counts: np.ndarray) -> _Level:
         in_shorter = np.zeros_like(counts)
         if self._levels:

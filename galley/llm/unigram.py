@@ -7,6 +7,7 @@ characters outside the vocabulary are spelled in byte pieces, so decoding gives
 import os
 from collections.abc import Sequence
 from enum import Enum
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -146,7 +147,7 @@ class UnigramTokenizer:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         data, piece_offsets = flat_bytes(self._surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         offsets = piece_offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
-        texts = [part.tobytes().decode(errors="replace").removeprefix(" ") for part in np.split(data, offsets[1:-1])]
+        texts = [str(data[start:end], "utf-8", "replace").removeprefix(" ") for start, end in pairwise(offsets)]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     def _segment(self, words: pa.Array) -> pa.Array:
