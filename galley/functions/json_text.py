@@ -1,9 +1,12 @@
 """Strict reading of JSON text that may be cut off, padded with chatter or not JSON at all."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = secrets.token_hex(8)
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -20,10 +23,12 @@ def parse_whole(text: Column, schema: str, condition: str = "true") -> Column:
     A missing or mistyped field is null by itself. `condition` is SQL that `{value}` has to meet as well.
 
     `from_json` alone ignores whatever follows the first value, and keeps what it read before a syntax error. So
-    the text is parsed inside an envelope, which has to come out intact.
+    the text is parsed inside an envelope, which has to come out intact. Its last key is one that no text can know,
+    so a text that closes the envelope itself is found out.
     """
-    parsed = F.from_json(F.concat(F.lit("[["), text, F.lit("],[]]")), f"array<array<{schema}>>", _STANDARD_JSON)
-    intact, value = "size(e) = 2 AND size(e[0]) = 1 AND size(e[1]) = 0", "e[0][0]"
+    envelope = F.concat(F.lit('{"":'), text, F.lit(f',"{_SEAL}":null}}'))
+    parsed = F.from_json(envelope, f"map<string, {schema}>", _STANDARD_JSON)
+    intact, value = f"size(e) = 2 AND map_keys(e)[1] = '{_SEAL}'", "e['']"
     unwrap = F.expr(f"e -> IF({intact}, IF({condition.format(value=value)}, {value}, NULL), NULL)")
     # Mapping over a one-element array looks at the envelope several times without parsing it again.
     return F.get(F.call_function("transform", F.array(parsed), unwrap), 0)

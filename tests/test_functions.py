@@ -1,9 +1,12 @@
 """Column functions on hand-picked values. The broken JSON here is made up for the tests."""
 
+import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from galley.functions import times
@@ -22,8 +25,8 @@ def check(spark):
     """Assert that a function of one column of type `kind` turns each key of `cases` into its value."""
 
     def compare(function, kind: str, cases: dict) -> None:
-        given = literal_rows(spark, zip(cases), f"given {kind}")
-        results = given.select(function(F.col("given"))).toArrow().column(0).to_pylist()
+        inputs = literal_rows(spark, zip(cases), f"given {kind}")
+        results = inputs.select(function(F.col("given"))).toArrow().column(0).to_pylist()
         assert dict(zip(cases, results, strict=True)) == cases
 
     return compare
@@ -42,6 +45,9 @@ def test_only_one_whole_json_value_is_parsed(check):
         '{"a": 1}}]': None,
         '{"a": 1}, "b": 2': None,
         '{"a": 1}}, {"b": 2': None,
+        '{"a": 1}],[]] junk': None,
+        '{"a": 1},"b":null} junk': None,
+        '{"a": 1},"":{"a": 2}': None,
         '[{"a": 1}]': None,
         "{'a': 1}": None,
         "": None,
@@ -50,6 +56,32 @@ def test_only_one_whole_json_value_is_parsed(check):
     check(lambda text: parse_whole(text, "struct<a: int>"), "string", cases)
 
 
+@st.composite
+def tampered_json(draw) -> str:
+    value = draw(st.sampled_from(['{"a": 1}', '{"a": [1, {"b": null}]}', '[{"a": 1}]', '[{"a": "x"}, {}]', "[]", "7"]))
+    scraps = st.sampled_from([*'[]{},:" ', '"":', '"b":', "null", "[]", "{}", "],[]]", ',"b":null}', "junk"])
+    cut = draw(st.sampled_from([len(value), len(value) - 1, 0]))
+    return value[:cut] + "".join(draw(st.lists(scraps, max_size=4))) + draw(st.sampled_from([value[cut:], ""]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(tampered_json(), min_size=150, max_size=150))
+def test_parsing_agrees_with_a_strict_parser_whatever_is_added(spark, texts):
+    def expected(text: str) -> tuple[bool, int | None]:
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False, None
+        lines = value if isinstance(value, list) else [value]
+        return isinstance(value, dict), len(lines) if all(isinstance(line, dict) for line in lines) else None
+
+    text = F.col("text")
+    parsed = literal_rows(spark, zip(texts), "text string").select(
+        text, parse_whole(text, "struct<a: int>").isNotNull(), item_count(text)
+    )
+    assert list(map(tuple, parsed.collect())) == [(text, *expected(text)) for text in texts]
+
+
 def test_a_syntax_error_deep_inside_spoils_the_whole_value(check):
     broken = [f'{{"a": 1, "b": {value}}}' for value in ('[{"c": tru}]', '[{"c": 1} {}]', '"x\ny"', r'"\q"')]
     check(lambda text: parse_whole(text, "struct<a: int, b: string>"), "string", dict.fromkeys(broken))
