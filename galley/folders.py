@@ -1,17 +1,32 @@
 """Folders on any file system that Spark can reach, through Hadoop's file system interface."""
 
-from pyspark.sql import SparkSession
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
     """A folder by its path or URL. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_of(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The path with its file system spelled out, for tools that do not know Spark's default one."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
+    def entries(self) -> DataFrame:
+        """The `path` of everything directly inside. Unlike `subfolders`, it suits a folder that grows with the data."""
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # Joining and splitting again turns all paths into text in a fixed number of calls.
+        joined = _as_sequence(self.spark, paths).addString(jvm.scala.collection.mutable.StringBuilder(), "\0")
+        return _as_rows(self.spark, jvm.java.util.regex.Pattern.compile("\0").split(joined)).filter("path != ''")
+
     def subfolders(self) -> list[str]:
         """The sorted names of the folders directly inside."""
         if not self._files.exists(self._path):
@@ -53,3 +68,18 @@ class NewFolder(Folder):
 
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each file behind a scan, as a URL. It has the empty files too, which the scan itself skips."""
+    return _as_rows(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def _as_rows(spark: SparkSession, paths: JavaArray) -> DataFrame:
+    """The paths never leave the JVM."""
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(_as_sequence(spark, paths), strings).toDF(), spark).toDF("path")
+
+
+def _as_sequence(spark: SparkSession, array: JavaArray) -> JavaObject:
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)

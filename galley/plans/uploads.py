@@ -40,7 +40,8 @@ def load_csv_tables(
 
     listing = uploads.listing().withColumn("present", F.lit(True))
     tables = F.create_map(*(F.lit(text) for name, spec in files.items() for text in (name, spec.name)))
-    expected = uploads.folders().select("folder", F.explode(tables).alias("file_name", "table_name"))
+    folders = uploads.folders().filter(_drop_id().isNotNull()).union(listing.select("folder")).distinct()
+    expected = folders.select("folder", F.explode(tables).alias("file_name", "table_name"))
     loaded = reduce(DataFrame.unionByName, (uploads.usable_files(*entry) for entry in files.items()))
     status = F.when(F.isnotnull("record_count"), "loaded").when(F.col("present"), "failed").otherwise("missing")
     outcomes = expected.join(listing, ["folder", "file_name"], "left").join(loaded, ["folder", "file_name"], "left")

@@ -1,21 +1,22 @@
 """CSV in and out: uniform files that we write ourselves, and uploads where every file has its own header."""
 
+import codecs
 from collections.abc import Collection, Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.folders import Folder
+from galley.folders import Folder, input_files
+from galley.functions.csv_text import field_value, split_fields, split_records
 from galley.functions.times import ISO_PATTERN, parse_date, parse_timestamp
+from galley.operators.columns import evaluate_once
 from galley.schemas import TableSpec
-from galley.session import checkpoint, few_listing_tasks, literal_rows
+from galley.session import few_listing_tasks, materialize
 
 # Quotes are doubled and quoted fields may span lines. Naming the line end keeps the parser from rewriting
 # the line breaks inside such fields.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True, "lineSep": "\n"}
 _TIMES = {"timestampFormat": ISO_PATTERN, "timeZone": "UTC"}
-_USUAL_WIDTH = 16
 _FILE = ["folder", "file_name"]
 
 
@@ -34,10 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: str, separator: str = ",",
 class CsvUploads:
     """The files called one of `file_names` in the subfolders of `root`, each read under its own header.
 
-    Spark maps CSV columns by position and assumes one layout for all files. Here each record is read as a plain
-    list of fields instead, and joined to the header of its file to find its columns by name.
-
-    Lines may end in LF or CRLF. So a CR at the very end of a record is taken for its line end, even inside quotes.
+    Spark's CSV reader assumes one layout and line end for all files, limits their columns, and fails the whole job
+    over one bad file. So each upload is read as one value and cut up beside its own header, which needs no join and
+    leaves no file depending on another. In return, a file has to fit a task's memory.
     """
 
     def __init__(
@@ -51,34 +51,33 @@ class CsvUploads:
     ):
         self.spark = spark
         self.root = root
+        self.separator = separator
         wanted = {"recursiveFileLookup": True, "pathGlobFilter": f"{{{','.join(file_names)}}}"}
-        options = {"sep": separator, "encoding": encoding, **wanted, **_DIALECT}
-        width = _USUAL_WIDTH
-        while True:
-            slots = ", ".join(f"c{i} string" for i in range(width))
-            with few_listing_tasks(spark):
-                self._scan = spark.read.schema(slots).options(**options).csv(root)
-            # Uploads are many and small. Rebalancing keeps the tables from getting as many small files.
-            self._lines = checkpoint(_as_field_lists(self._scan).hint("rebalance", "position"))
-            self._headers = checkpoint(_headers(self._lines, renames or {}))
-            if self._headers.filter(F.element_at("header", -1).isNotNull()).isEmpty():
-                break
-            # A header fills every slot and may go on, so the files are read again with more room.
-            width *= 4
+        with few_listing_tasks(spark):
+            self._scan = spark.read.format("binaryFile").options(**wanted).load(root)
+        texts = self._scan.select(*_place("_metadata.file_path"), _decoded(F.col("content"), encoding).alias("text"))
+        written_names = split_fields(F.get("records", 0), separator)
+        files = evaluate_once(texts, "records", split_records(F.col("text"), separator)).select(
+            *_FILE,
+            F.transform(written_names, lambda name: _column_name(field_value(name), renames or {})).alias("header"),
+            (F.array_size("records") - 1).cast("bigint").alias("record_count"),
+            F.slice("records", 2, F.array_size("records")).alias("body"),
+        )
+        # Uploads are many and small. Rebalancing keeps the tables from getting as many small files.
+        self._files = materialize(files.hint("rebalance", *_FILE))
 
     def folders(self) -> DataFrame:
-        """Every `folder`, also one that holds no file at all."""
-        return literal_rows(self.spark, zip(Folder(self.spark, self.root).subfolders()), "folder string")
+        """The name of everything under the root as `folder`, so also that of a folder which holds no file at all."""
+        return Folder(self.spark, self.root).entries().select(F.substring_index("path", "/", -1).alias("folder"))
 
     def listing(self) -> DataFrame:
-        """The folder and name of each of the files. Scans skip empty files, but Spark's file index has them."""
-        names = (map(unquote, path.rsplit("/", 2)[1:]) for path in self._scan.inputFiles())
-        return literal_rows(self.spark, names, "folder string, file_name string")
+        """The folder and name of each of the files, empty ones included."""
+        return input_files(self._scan).select(*_place("path"))
 
     def usable_files(self, file_name: str, spec: TableSpec) -> DataFrame:
         """The files of that name whose header has the table's key, with their `record_count`."""
         has_key = F.array_size(F.array_except(F.lit(list(spec.key)), "header")) == 0
-        return self._headers.filter((F.col("file_name") == file_name) & has_key)
+        return self._files.filter((F.col("file_name") == file_name) & has_key)
 
     def records(self, file_name: str, spec: TableSpec) -> DataFrame:
         """The records of the usable files in the table's types, with `folder` and a `position` that rises in a file.
@@ -86,42 +85,31 @@ class CsvUploads:
         Surplus columns are dropped; absent, empty and unreadable values are null.
         """
         places = F.transform(F.lit(spec.columns), lambda name: F.array_position("header", name).cast("int") - 1)
-        layouts = self.usable_files(file_name, spec).select(*_FILE, "header_position", places.alias("places"))
-        body = self._lines.join(layouts, _FILE).filter("position > header_position")
-        values = (
-            _from_text(F.expr(f"get(fields, places[{index}])"), kind).alias(name)
-            for index, (name, kind) in enumerate(spec.types.items())
-        )
-        return body.select("folder", "position", *values)
-
-
-def _as_field_lists(scan: DataFrame) -> DataFrame:
-    def path_part(index: int) -> Column:
-        return F.expr(f"url_decode(replace(split_part(_metadata.file_path, '/', {index}), '+', '%2B'))")
-
-    # The CR of a CRLF line end is left on the last field; a blank line of such a file is a lone CR.
-    without_line_end = r"""transform(raw, (field, i) -> IF(
-        endswith(field, '\r') AND forall(slice(raw, i + 2, size(raw)), later -> later IS NULL),
-        nullif(left(field, length(field) - 1), ''),
-        field))"""
-    return (
-        scan.withColumns({"folder": path_part(-2), "file_name": path_part(-1), "raw": F.array(*scan.columns)})
-        .filter(r"NOT (raw[0] <=> '\r' AND size(array_compact(raw)) = 1)")
-        # Multi-line files are never split, so these ids rise in the order of each file's records.
-        .select(*_FILE, F.monotonically_increasing_id().alias("position"), F.expr(without_line_end).alias("fields"))
-    )
-
-
-def _headers(lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
-    def column_name(written: Column) -> Column:
-        trimmed = F.btrim(written, F.lit(" \t"))
-        return F.coalesce(*(F.when(trimmed == old, new) for old, new in renames.items()), trimmed)
-
-    return lines.groupBy(*_FILE).agg(
-        F.transform(F.min_by("fields", "position"), column_name).alias("header"),
-        F.min("position").alias("header_position"),
-        (F.count("*") - 1).alias("record_count"),
-    )
+        layouts = self.usable_files(file_name, spec).withColumn("places", places)
+        records = layouts.select("folder", "places", F.posexplode("body").alias("position", "record"))
+        split = evaluate_once(records, "fields", split_fields(F.col("record"), self.separator))
+        picked = evaluate_once(split, "texts", F.transform("places", lambda place: field_value(F.get("fields", place))))
+        typed = enumerate(spec.types.items())
+        values = (_from_text(F.col("texts")[index], kind).alias(name) for index, (name, kind) in typed)
+        return picked.select("folder", "position", *values)
+
+
+def _place(url: str) -> list[Column]:
+    """The folder and name of the file whose URL is in that column."""
+    parts = (F.expr(f"url_decode(replace(split_part({url}, '/', {index}), '+', '%2B'))") for index in (-2, -1))
+    return [part.alias(name) for part, name in zip(parts, _FILE)]
+
+
+def _decoded(content: Column, encoding: str) -> Column:
+    """The text of a file without its byte order mark. Broken UTF-8 reads as U+FFFD."""
+    is_utf8 = codecs.lookup(encoding).name == "utf-8"
+    text = F.make_valid_utf8(content.cast("string")) if is_utf8 else F.decode(content, encoding)
+    return F.ltrim(text, F.lit("\ufeff"))
+
+
+def _column_name(written: Column, renames: Mapping[str, str]) -> Column:
+    trimmed = F.btrim(written, F.lit(" \t"))
+    return F.coalesce(*(F.when(trimmed == old, new) for old, new in renames.items()), trimmed)
 
 
 def _from_text(text: Column, kind: str) -> Column:

@@ -17,7 +17,6 @@ from tests.building import frame
 from tests.comparing import rows
 
 CUSTOMER_FILE = {"customers.csv": CUSTOMERS}
-TAKEN_FOR_A_LINE_END = pytest.mark.xfail(strict=True, reason="Spark does not say whether a last field was quoted")
 
 
 def upload(root: Path, files: dict[str, str], encoding: str = "utf-8") -> str:
@@ -46,7 +45,7 @@ def test_each_file_is_read_under_its_own_header(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("endings", ['a", \\\n#\0', pytest.param("\r", marks=TAKEN_FOR_A_LINE_END)], ids=["any", "cr"])
+@pytest.mark.parametrize("endings", ['a", \\\n#\0', "\r"], ids=["any", "cr"])
 def test_any_text_is_read_as_it_was_written(spark, tmp_path, line_end, endings):
     texts = list({"".join(letters) for letters in product(*[["", *'a", \\\r\n#\0']] * 2, endings)})
     written = io.StringIO()
@@ -61,6 +60,28 @@ def test_a_column_is_found_behind_any_number_of_surplus_ones(spark, tmp_path):
     assert rows(read_uploads(spark, root, CUSTOMERS).select("customer_id")) == [("C1",)]
 
 
+def test_blank_header_names_hide_no_later_column(spark, tmp_path):
+    files = {f"{blank}/customers.csv": f"{'x,' * (blank - 1)},customer_id\n{',' * blank}C{blank}" for blank in (16, 64)}
+    records = read_uploads(spark, upload(tmp_path, files), CUSTOMERS)
+    assert rows(records.select("drop_id", "customer_id")) == [(16, "C16"), (64, "C64")]
+
+
+def test_no_content_of_one_file_holds_up_another(spark, tmp_path, warehouse):
+    files = {
+        "1/customers.csv": "\ufeffcustomer_id,name\nC1,Ada\n",
+        "2/customers.csv": f"customer_id,name\nC2,Ben{',' * 21_000}\n",
+        "3/customers.csv": 'customer_id,name\nC3,"never closed\nC9,lost\n',
+        "4/customers.csv": 'customer_id,name\nC4,"' + 'a""' * 300_000 + '"\nC5,"in" and out"\n',
+        "5/customers.csv": "",
+    }
+    root = upload(tmp_path, files)
+    (tmp_path / "5/customers.csv").write_bytes(bytes(range(255, -1, -1)))
+    report = load_csv_tables(spark, root, warehouse.bronze, CUSTOMER_FILE)
+    assert [status for _, _, status, _ in rows(report)] == ["loaded"] * 4 + ["failed"]
+    names = [name for _, name in rows(warehouse.bronze.read(CUSTOMERS).select("customer_id", "name"))]
+    assert names == ["Ada", "Ben", "never closed\nC9,lost\n", 'a"' * 300_000, 'in and out"']
+
+
 def test_missing_and_failed_files_hold_up_nothing_and_a_rerun_adds_nothing(spark, tmp_path, warehouse):
     files = {
         "1/customers.csv": "customer_id,join_date\nC1,2026-01-05\nC2,soon\n",
