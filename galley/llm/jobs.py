@@ -65,12 +65,13 @@ def run_sharding(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFr
     """Deal the documents into shards whose row counts are at most one apart, keeping equal texts together if they fit.
 
     `law` names that guarantee. A row's shard also depends on the other rows, so `grown_shard`, the shard that its
-    key alone would give it after adding one, is null.
+    key alone would give it after adding one, is null. For `size` and `text_crc32`, a null text has no bytes.
     """
+    content = F.coalesce("text", F.lit("")).cast("binary")
     digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("bigint") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.xxhash64("text").alias("text_hash"),
     )
     return assign_shards(digests, HashRing(shards), key_col="text_hash").selectExpr(

@@ -78,5 +78,5 @@ def test_the_job_digests_texts_without_python(spark, tmp_path):
     folder = data_folder(tmp_path, documents=[document(1, "é😀"), document(2, None), document(3, "")])
     result = run_sharding(spark, folder)
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
-    digests = [(1, 7, zlib.crc32("é😀".encode()), 0), (2, 1, None, 0), (3, 1, 0, 0)]
+    digests = [(1, 7, zlib.crc32("é😀".encode()), 0), (2, 1, 0, 0), (3, 1, 0, 0)]
     assert rows(result.select("doc_id", "size", "text_crc32", "slot")) == digests
