@@ -55,6 +55,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))})
 
 
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, have Spark free each query's shuffle files when it ends, not at the next garbage collection."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def cores(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
