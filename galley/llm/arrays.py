@@ -21,8 +21,8 @@ def map_texts(
     """A column that `compute` makes from runs of texts. Null arrives as an empty text, and broken UTF-8 as U+FFFD."""
 
     @F.arrow_udf(result_type)
-    def in_runs(texts: pa.Array) -> pa.Array:
-        return map_runs(compute, texts, run_bytes)
+    def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (compute(run) for texts in batches for run in text_runs(texts, run_bytes))
 
     return in_runs(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 

@@ -5,7 +5,7 @@ characters outside the vocabulary are spelled in byte pieces, so decoding gives
 """
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import Enum
 from itertools import pairwise
 from typing import NamedTuple
@@ -121,9 +121,8 @@ class UnigramTokenizer:
         """
 
         @F.arrow_udf("string")
-        def in_runs(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            return pa.concat_arrays([self.decode_lists(lists[run]) for run in runs(sizes, RUN_BYTES)])
+        def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (self.decode_lists(lists[run]) for lists in batches for run in runs(_lengths(lists), RUN_BYTES))
 
         return in_runs(ids)
 
@@ -146,7 +145,7 @@ class UnigramTokenizer:
         unknown = len(self._surfaces) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
         data, piece_offsets = flat_bytes(self._surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        offsets = piece_offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        offsets = piece_offsets[offsets_of(_lengths(lists))]
         texts = [str(data[start:end], "utf-8", "replace").removeprefix(" ") for start, end in pairwise(offsets)]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
@@ -179,15 +178,26 @@ def tokenize(docs: DataFrame, tokenizer: UnigramTokenizer, text_col: str = "text
     Columns of those names are replaced. A null text has null ids, no tokens and a sound round trip. Only broken
     UTF-8 does not come back, as it is encoded as U+FFFD.
     """
-    encoded = docs.withColumn("token_ids", tokenizer.encode(text_col))
-    return encoded.withColumns(
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_texts(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(tokenizer.decode_lists(ids), texts)], ["ids", "comes_back"])
+
+    # Both ways are taken in one call, which spares the ids a second trip to Python and each task a second worker.
+    outcome = map_texts(text_col, there_and_back, "struct<ids: array<int>, comes_back: boolean>", _TEXT_RUN_BYTES)
+    return docs.withColumn("token_ids", outcome).withColumns(
         {
-            "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"),
-            "round_trip": tokenizer.decode("token_ids").eqNullSafe(F.col(text_col)),
+            "token_ids": F.when(F.isnotnull(text_col), F.col("token_ids.ids")),
+            "n_tokens": F.array_size("token_ids.ids").cast("bigint"),
+            "round_trip": F.col("token_ids.comes_back") & F.coalesce(F.is_valid_utf8(text_col), F.lit(True)),
         }
     )
 
 
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     """The edges of the highest-scoring path from 0 to `size`, by Viterbi's algorithm.
 

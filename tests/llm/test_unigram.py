@@ -12,7 +12,7 @@ from galley.llm.jobs import read_table, run_sentencepiece
 from galley.llm.unigram import Kind, Piece, UnigramTokenizer, read_pieces, tokenize
 from galley.session import literal_rows
 from tests.comparing import physical_plan
-from tests.llm.corpora import ODD_TEXTS, documents, rows
+from tests.llm.corpora import ODD_TEXTS, column_for, documents, rows
 
 SPECIAL = [Piece("<unk>", kind=Kind.UNKNOWN), Piece("<s>", kind=Kind.CONTROL)]
 BYTES = [Piece(f"<0x{byte:02X}>", kind=Kind.BYTE) for byte in range(256)]
@@ -98,6 +98,15 @@ def test_odd_texts_come_back_through_spark(spark, tokenizer):
     assert rows(result.filter("doc_id < 2").select("doc_id", "token_ids", "n_tokens")) == [(0, None, 0), (1, [], 0)]
 
 
+def test_the_two_column_functions_undo_each_other(spark, tokenizer):
+    assert column_for(spark, ODD_TEXTS, lambda text: tokenizer.decode(tokenizer.encode(text))) == ODD_TEXTS
+
+
+def test_broken_utf8_is_encoded_but_does_not_come_back(spark, tokenizer):
+    broken = spark.sql("SELECT string(X'61FF') AS text")
+    assert rows(tokenize(broken, tokenizer).select(tokenizer.decode("token_ids"), "round_trip")) == [("a\ufffd", False)]
+
+
 def test_faulty_ids_have_a_defined_reading(spark):
     small = UnigramTokenizer([*SPECIAL, *BYTES, Piece("▁a")])
     faulty = [[1, 258, 258], [258, 0, -1, 999, None], [2 + 0xC3]]
