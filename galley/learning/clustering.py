@@ -3,20 +3,32 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from galley.session import checkpoint, concurrently
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A vector that is zero except at the ascending `indices`.
+
+    Spark has no function that makes one, but reads one from the JSON of its stored form without leaving the JVM.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]
+
+
 def with_cluster(
     rows: DataFrame, name: str, point: Column, count: int, starts: int = 1, **stopping: float
 ) -> DataFrame:
-    """Add the number of each row's cluster, of at most `count`, by the array `point`. `rows` must not be empty.
+    """Add the number of each row's cluster, of at most `count`, by the vector `point`. `rows` must not be empty.
 
     The best of `starts` seeded fits is kept. `stopping` may set the `maxIter` and `tol` of each.
     """
-    points = checkpoint(rows.withColumn("features", array_to_vector(point)))
+    points = checkpoint(rows.withColumn("features", point))
     # Spark's other solver fails when there are fewer distinct points than clusters.
     learners = (KMeans(k=count, seed=seed, solver="row", predictionCol=name, **stopping) for seed in range(starts))
     models = concurrently(rows.sparkSession, (partial(learner.fit, points) for learner in learners))

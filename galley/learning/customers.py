@@ -28,7 +28,7 @@ def customer_segments(orders: DataFrame, segments: int = 5, starts: int = 3) ->
     if scales[0][0] is None:
         return measures.withColumn("segment", F.lit(0))
     point = F.array(*((log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, scales)))
-    return with_cluster(measures, "segment", point, segments, starts, maxIter=50, tol=0.005)
+    return with_cluster(measures, "segment", array_to_vector(point), segments, starts, maxIter=50, tol=0.005)
 
 
 def churn_examples(order_days: DataFrame, as_of: list[date], horizon_days: int) -> DataFrame:

@@ -17,7 +17,7 @@ FORECAST_FROM = date(2026, 4, 17)
 _RHYTHM_PRIOR_ORDERS = 200
 
 
-def weekday_forecasts(daily: DataFrame, start: date, history_weeks: int = 26, half_life_days: float = 21) -> DataFrame:
+def weekday_forecasts(daily: DataFrame, start: date, half_life_days: float = 21) -> DataFrame:
     """Expected revenue per restaurant and weekday, from the daily `order_rows` and `revenue` before `start`.
 
     It is the product of a level, a weekly rhythm and a typical order value. The level is an exponentially
@@ -26,7 +26,7 @@ def weekday_forecasts(daily: DataFrame, start: date, history_weeks: int = 26, ha
     """
     past = daily.filter(F.col("order_date") < start)
     branches = past.groupBy("restaurant_id").agg(
-        F.greatest(F.min("order_date"), F.lit(start - timedelta(weeks=history_weeks))).alias("first_day"),
+        F.min("order_date").alias("first_day"),
         F.median(F.col("revenue") / F.col("order_rows")).alias("order_value"),
     )
     # The calendar runs a week past the history, with no weight, so that every weekday occurs even for a new branch.

@@ -2,35 +2,32 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from galley.learning.clustering import with_cluster
-from galley.operators.skew import find_hot_keys, join_dimension, salted_join
+from galley.learning.clustering import sparse_vector, with_cluster
+from galley.operators.ordering import with_preceding
+from galley.operators.skew import find_hot_keys, join_lookup, salted_join
 from galley.plans.chain_data import open_chain
 from galley.reports.baskets import baskets
-from galley.session import checkpoint, materialize
+from galley.session import literal_rows, materialize
 
 # The folder job learns from purchases before this date.
 LEARN_BEFORE = date(2026, 3, 1)
 
-# Taste is measured on this many of the most widely bought dishes. Every dish can be recommended.
-_TASTE_DIMENSIONS = 256
+_PICK = "customer_id string, pick_rank int, item_id string, score double"
 
 
 def taste_profiles(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each customer's `liking` for the dishes they bought: the square root of the dish's share of their purchases.
+    """Each customer's `liking` for each dish they bought: the square root of the dish's share of their purchases.
 
     That is a unit vector, so the walk-in account weighs no more than anyone else.
     """
     buyers = orders.select("order_id", "customer_id").distinct()
     purchases = salted_join(buyers, baskets(lines), ["order_id"], hot=find_hot_keys(orders, ["order_id"]))
     counts = purchases.withColumn("item_id", F.explode("dishes")).groupBy("customer_id", "item_id").count()
-    bought = counts.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("item_id", "count"))).alias("counts"), F.sum("count").alias("total")
-    )
-    liking = F.transform_values("counts", lambda _, count: F.sqrt(count / F.col("total")))
-    return bought.select("customer_id", liking.alias("liking"))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("customer_id"))
+    return counts.select("customer_id", "item_id", F.sqrt(share).alias("liking"))
 
 
 def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes: int = 16) -> DataFrame:
@@ -39,39 +36,43 @@ def recommend_dishes(orders: DataFrame, lines: DataFrame, picks: int = 5, tastes
     Customers are clustered rather than compared in pairs, so the work is linear in their number. Every group
     also gets one imaginary average member, which ranks the dishes that none of its real members bought.
     """
-    profiles = checkpoint(taste_profiles(orders, lines))
-    likings = F.explode("liking").alias("item_id", "liking")
-    average = profiles.select(likings).groupBy("item_id").agg((F.sum("liking") / profiles.count()).alias("liking"))
-    leading = [row.item_id for row in average.orderBy(F.desc("liking"), "item_id").take(_TASTE_DIMENSIONS)]
-    grouped = _with_taste_group(profiles, leading, tastes)
-
+    likings = materialize(taste_profiles(orders, lines))
+    if likings.isEmpty():
+        return literal_rows(orders.sparkSession, [], _PICK)
+    customers = materialize(_with_taste_group(likings, tastes))
+    # However many of the best dishes a customer has tried, this many hold enough others.
+    places = F.explode(F.sequence(F.lit(1), F.size("tried") + picks)).alias("place")
+    shortlists = customers.select("customer_id", "taste", places)
+    candidates = join_lookup(shortlists, materialize(_rankings(customers, tastes)), ["taste", "place"])
+    pick_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place")).alias("pick_rank")
+    untried = candidates.join(likings, ["customer_id", "item_id"], "left_anti")
+    return untried.select("customer_id", pick_rank, "item_id", "score").filter(F.col("pick_rank") <= picks)
+
+
+def _with_taste_group(likings: DataFrame, tastes: int) -> DataFrame:
+    """Each customer with the dishes that they have `tried` and their `taste`, by a sparse vector over all dishes."""
+    dishes = with_preceding(likings.select("item_id").distinct(), [], ["item_id"], sums={"dimension": F.lit(1)})
+    dishes = materialize(dishes)
+    tried = F.sort_array(F.collect_list(F.struct("dimension", "item_id", "liking"))).alias("tried")
+    customers = join_lookup(likings, dishes, ["item_id"]).groupBy("customer_id").agg(tried)
+    vector = sparse_vector(dishes.count(), F.col("tried.dimension"), F.col("tried.liking"))
+    return with_cluster(customers, "taste", vector, tastes, maxIter=15)
+
+
+def _rankings(customers: DataFrame, tastes: int) -> DataFrame:
+    """Every dish's `score` and `place` in every taste group."""
+    likings = customers.select("taste", F.inline("tried")).drop("dimension")
+    average = likings.groupBy("item_id").agg((F.sum("liking") / customers.count()).alias("liking"))
     imagined = average.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(tastes - 1))))
-    scores = (
-        grouped.select("taste", likings)
-        .unionByName(imagined)
+    best_first = Window.partitionBy("taste").orderBy(F.desc("score"), "item_id")
+    return (
+        likings.unionByName(imagined)
         .groupBy("taste", "item_id")
         .agg(F.sum("liking").alias("liking"))
-        .join(grouped.groupBy("taste").count(), "taste")
+        .join(customers.groupBy("taste").count(), "taste")
         .select("taste", "item_id", (F.col("liking") / (F.col("count") + 1)).alias("score"))
+        .withColumn("place", F.row_number().over(best_first))
     )
-    best_first = F.sort_array(F.collect_list(F.struct("score", "item_id")), asc=False)
-    rankings = materialize(scores.groupBy("taste").agg(best_first.alias("ranking")))
-    customers = grouped.select("customer_id", "taste", F.map_keys("liking").alias("tried"))
-    # However many of the best dishes a customer has tried, this many hold enough others.
-    shortlist = F.slice("ranking", 1, F.size("tried") + picks)
-    untried = F.filter(shortlist, lambda dish: ~F.array_contains("tried", dish["item_id"]))
-    picked = F.posexplode(F.slice(untried, 1, picks)).alias("place", "dish")
-    chosen = join_dimension(customers, rankings, ["taste"]).select("customer_id", picked)
-    return chosen.selectExpr("customer_id", "place + 1 AS pick_rank", "dish.item_id", "dish.score")
-
-
-def _with_taste_group(profiles: DataFrame, dishes: list[str], tastes: int) -> DataFrame:
-    if not dishes:
-        return profiles.withColumn("taste", F.lit(0))
-    no_liking = F.map_from_arrays(F.lit(dishes), F.array_repeat(F.lit(0.0), len(dishes)))
-    # The merged map lists the keys of the first map first, in their order.
-    merged = F.map_zip_with(no_liking, "liking", lambda _, zero, liking: F.coalesce(liking, zero))
-    return with_cluster(profiles, "taste", F.slice(F.map_values(merged), 1, len(dishes)), tastes, maxIter=15)
 
 
 def run_recommend_dishes(spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE) -> DataFrame:

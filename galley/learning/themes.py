@@ -8,10 +8,10 @@ from galley.functions.text import sentences, word_pairs, words
 from galley.operators.columns import evaluate_once
 from galley.operators.lexicon import NEGATIONS
 from galley.operators.ordering import first_per_key
-from galley.operators.skew import salted_join
+from galley.operators.skew import join_lookup, salted_join
 from galley.plans.chain_data import open_chain
 from galley.schemas import ISSUE_FLAGS, ISSUES
-from galley.session import checkpoint
+from galley.session import checkpoint, materialize
 
 NO_THEME = "(other)"
 TYPICAL_WORDS = 5
@@ -55,8 +55,8 @@ def complaint_terms(quotes: DataFrame, min_ratio: float = 2.0) -> DataFrame:
     )
 
 
-def find_themes(quotes: DataFrame, count: int, min_sentences: int) -> DataFrame:
-    """The `count` largest themes, each with its `size` and its `typical` words, the most frequent first.
+def find_themes(quotes: DataFrame, min_sentences: int) -> DataFrame:
+    """Every theme with `min_sentences` votes, with its `size` and its `typical` words, the most frequent first.
 
     A sentence votes for its most telling complaint term, a pair before a single word. A word is typical of a theme
     if half of the theme's sentences have it, which leaves out misspellings and the dishes that happen to be named.
@@ -66,10 +66,10 @@ def find_themes(quotes: DataFrame, count: int, min_sentences: int) -> DataFrame:
     votes = checkpoint(first_per_key(salted_join(mentions, complaint_terms(quotes), ["term"]), _SENTENCE, preference))
     mostly_negated = 2 * F.count_if("negated") > F.count("*")
     sizes = votes.groupBy("term").agg(F.count("*").alias("size"), mostly_negated.alias("negated"))
-    largest = F.broadcast(sizes.filter(F.col("size") >= min_sentences).orderBy(F.desc("size"), "term").limit(count))
+    supported = materialize(sizes.filter(F.col("size") >= min_sentences))
     uses = (
-        votes.select("term", F.explode(F.array_distinct("words")).alias("word"))
-        .join(largest, "term")
+        join_lookup(votes.select(*_SENTENCE, "term", "words"), supported, ["term"])
+        .withColumn("word", F.explode(F.array_distinct("words")))
         .groupBy("term", "size", "negated", "word")
         .count()
         .filter(2 * F.col("count") >= F.col("size"))
@@ -80,9 +80,7 @@ def find_themes(quotes: DataFrame, count: int, min_sentences: int) -> DataFrame:
     return typical.groupBy(F.col("term").alias("theme"), "size", "negated").agg(in_order.alias("typical"))
 
 
-def discover_complaint_themes(
-    reviews: DataFrame, count: int = 40, min_sentences: int = 3, issue_overlap: float = 0.8
-) -> DataFrame:
+def discover_complaint_themes(reviews: DataFrame, min_sentences: int = 3, issue_overlap: float = 0.8) -> DataFrame:
     """One row per theme and negative review in it, with the sentence that says so, from rows of the review fact.
 
     Each sentence joins the theme of whose typical words it has the largest share, if that is over half and neither
@@ -92,12 +90,10 @@ def discover_complaint_themes(
     is_negative = (F.col("sentiment") == "negative").alias("is_negative")
     reviews = checkpoint(reviews.select("review_id", "review_text", is_negative, *ISSUE_FLAGS))
     quotes = checkpoint(split_sentences(reviews))
-    # There are at most `count` themes of a few words each, so whatever describes them can be broadcast.
-    themes = checkpoint(find_themes(quotes, count, min_sentences))
+    themes = materialize(find_themes(quotes, min_sentences))
+    used = quotes.filter("is_negative").withColumn("word", F.explode(F.array_distinct("words")))
     fits = (
-        quotes.filter("is_negative")
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .join(F.broadcast(themes.withColumn("word", F.explode("typical"))), ["word", "negated"])
+        join_lookup(used, materialize(themes.withColumn("word", F.explode("typical"))), ["word", "negated"])
         .groupBy(*_SENTENCE, "quote", "theme", "size")
         .agg(F.sum(1 / F.size("typical")).alias("fit"))
         .filter("fit > 0.5")
@@ -112,8 +108,8 @@ def discover_complaint_themes(
         F.count("*").alias("theme_reviews"), F.coalesce(*covered).alias("fixed_issue")
     )
     spelled_out = themes.withColumn("typical_words", F.array_join("typical", ", "))
-    described = totals.join(F.broadcast(spelled_out), "theme", "left")
-    return members.join(F.broadcast(described), "theme").select(
+    described = materialize(totals.join(spelled_out, "theme", "left"))
+    return join_lookup(members, described, ["theme"]).select(
         "theme", "typical_words", "theme_reviews", "fixed_issue", "review_id", "quote"
     )
 

@@ -1,6 +1,8 @@
 """Models are scored on data that they did not learn from. The hand-written reviews are made up for the tests."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import product
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +11,9 @@ from galley.learning import customers, forecast, language_model, recommendations
 from galley.plans.chain_data import ChainData
 from galley.plans.review_analysis import run_classify_reviews_by_lexicon
 from galley.schemas import RESTAURANTS
-from galley.session import checkpoint
+from galley.session import checkpoint, literal_rows
 from tests import scoring
-from tests.building import at, deliver, line, order, reply, review
+from tests.building import at, deliver, line, order, reply, review, table_rows
 from tests.comparing import assert_same_rows, rows
 
 
@@ -40,12 +42,20 @@ def test_blank_and_unseen_texts_get_an_answer_from_a_one_sided_past(spark, tmp_p
     assert all(0 <= confidence <= 1 for *_, confidence in predictions)
 
 
-def test_the_ngram_model_beats_the_word_lists(spark, data_dir):
+def test_the_ngram_model_beats_the_word_lists_on_later_reviews(spark, data_dir, tmp_path, warehouse):
+    written_at = itemgetter("review_timestamp")
+    dated = sorted(filter(written_at, table_rows(data_dir, "reviews")), key=written_at)
+    earlier, later = dated[:-400], dated[-400:]
+
     def accuracy(verdicts) -> float:
-        return scoring.sentiment_accuracy(verdicts.withColumnRenamed("sentiment", "predicted_sentiment"), data_dir)
+        unseen = verdicts.filter(F.col("review_id").isin([row["review_id"] for row in later]))
+        return scoring.sentiment_accuracy(unseen.withColumnRenamed("sentiment", "predicted_sentiment"), data_dir)
 
-    by_model = accuracy(language_model.run_classify_reviews_by_language_model(spark, data_dir))
-    assert by_model >= 0.75 > accuracy(run_classify_reviews_by_lexicon(spark, data_dir))
+    # The first run trains the model, and the second only applies it.
+    for arrived in (earlier, later):
+        folder = deliver(tmp_path, reviews=arrived)
+        verdicts = language_model.run_classify_reviews_by_language_model(spark, folder, warehouse)
+    assert accuracy(verdicts) >= 0.75 > accuracy(run_classify_reviews_by_lexicon(spark, data_dir))
 
 
 def test_the_ngram_model_quotes_complaints_and_not_praise(spark, tmp_path, warehouse):
@@ -73,6 +83,13 @@ def test_themes_tell_a_new_complaint_from_a_known_one(spark, tmp_path):
     ]
 
 
+def test_every_supported_theme_is_returned_however_many_there_are(spark, tmp_path):
+    complaints = [f"x{first}{second} y{first}{second}" for first, second in product("abcdefgh", repeat=2)]
+    verdicts = [(text, reply("negative")) for text in complaints] * 6 + [("Lovely soup", reply())] * 1500
+    found = themes.run_discover_complaint_themes(spark, reviewed(tmp_path, verdicts))
+    assert rows(found.groupBy("theme").count()) == [(text, 6) for text in complaints]
+
+
 def test_segments_are_tight(spark, data_dir):
     segments = customers.run_customer_segments(spark, data_dir).toPandas()
     nearest_own_mean, variance_left = scoring.clustering_quality(segments)
@@ -98,6 +115,16 @@ def test_forecasts_beat_repeating_last_week(spark, large_dir):
     assert scoring.forecast_error_ratio(forecast.run_forecast_restaurant_revenue(spark, large_dir), large_dir) <= 0.9
 
 
+def test_the_weekly_rhythm_rests_on_all_earlier_dates(spark):
+    monday = date(2026, 4, 6)
+    long_ago = [("R1", monday - timedelta(weeks=weeks), 1000, 9000.0) for weeks in range(30, 60)]
+    lately = [("R1", monday - timedelta(days=days), 10, 90.0) for days in range(1, 183)]
+    columns = "restaurant_id string, order_date date, order_rows int, revenue double"
+    daily = literal_rows(spark, long_ago + lately, columns)
+    by_weekday = [revenue for *_, revenue in rows(forecast.weekday_forecasts(daily, monday))]
+    assert by_weekday[0] > 2 * by_weekday[1]
+
+
 def test_later_orders_influence_neither_churn_nor_forecasts(spark, awkward_dir):
     data, today = ChainData(spark, awkward_dir), date(2026, 4, 1)
     orders = checkpoint(data.fact_orders())
@@ -115,6 +142,17 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir):
     assert outcome.already_tried == outcome.missing == 0
 
 
+def test_customers_who_differ_only_in_rare_dishes_get_different_picks(spark):
+    common = [f"common{number}" for number in range(300)]
+    bought = {f"regular{number}": common for number in range(100)}
+    bought |= {"tea": ["tea"], "tea and cake": ["tea", "cake"], "soup": ["soup"], "soup and bread": ["soup", "bread"]}
+    orders = literal_rows(spark, zip(bought, bought), "order_id string, customer_id string")
+    purchases = [(who, dish) for who, dishes in bought.items() for dish in dishes]
+    lines = literal_rows(spark, purchases, "order_id string, item_id string")
+    picks = recommendations.recommend_dishes(orders, lines, picks=1, tastes=3).filter("customer_id IN ('tea', 'soup')")
+    assert rows(picks.select("customer_id", "item_id")) == [("soup", "bread"), ("tea", "cake")]
+
+
 def test_fewer_dishes_are_recommended_only_if_fewer_are_untried(spark, tmp_path):
     bought = {"everything": "ABC", "little": "A"}
     past = [
