@@ -6,10 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galley.config import Config, ConfigError
 from galley.jobs import all_jobs
 from galley.plans.dimensions import dimension
+from galley.plans.ledger import read_ledger
 from galley.plans.refresh import describe_warehouse, refresh_warehouse
 from galley.plans.uploads import load_csv_tables, upsert_menu_uploads
 from galley.schemas import MENU_ITEMS
@@ -55,6 +57,10 @@ def _refresh(spark: SparkSession, config: Config, _: argparse.Namespace) -> Data
     return describe_warehouse(warehouse)
 
 
+def _ledger(spark: SparkSession, config: Config, _: argparse.Namespace) -> DataFrame:
+    return read_ledger(config.open_warehouse(spark)).orderBy(F.desc("run_no"), "dataset", "measure")
+
+
 def _load_csv(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> DataFrame:
     target = config.open_database(spark) if arguments.into == "source" else config.open_warehouse(spark).staging
     dialect = {"separator": arguments.separator, "encoding": arguments.encoding}
@@ -72,7 +78,7 @@ def _superseded(spark: SparkSession, config: Config, _: argparse.Namespace) -> N
 
 
 def _job_option(parameters: dict[str, inspect.Parameter], assignment: str) -> tuple[str, int | date | datetime]:
-    readers = {int: int, date: date.fromisoformat, datetime: _instant}
+    readers = {int: int, date: date.fromisoformat, datetime: _instant, datetime | None: _instant}
     settable = {name: readers[found.annotation] for name, found in parameters.items() if found.annotation in readers}
     name, _, text = assignment.partition("=")
     if name not in settable:
@@ -107,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a date or number of the job")
 
     command("refresh", _refresh, "take new input through bronze and silver to gold")
+    command("ledger", _ledger, "show the rule failures, dropped rows and changed profiles of each refresh")
 
     load = command("load-csv", _load_csv, "load folders of uploaded CSV files into the five source tables")
     load.add_argument("uploads", help="the folder that holds one numbered subfolder per upload")

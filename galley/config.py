@@ -3,7 +3,6 @@
 Secrets are never in the file. A section names the environment variable that holds its password.
 """
 
-import logging
 import os
 import tomllib
 from dataclasses import dataclass, field
@@ -21,8 +20,6 @@ from galley.sources.parquet import ParquetFolder
 from galley.sources.topic import FileTopic, KafkaTopic, sasl_plain
 from galley.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 class ConfigError(ValueError):
     """The settings lack something that the command needs."""
@@ -75,13 +72,17 @@ class Config:
         )
 
     def review_analysis(self, spark: SparkSession) -> ReviewAnalysis:
-        """Recorded replies if a folder of them is named; else the session's language model, or else word lists."""
+        """Recorded replies or word lists if the section `reviews` asks for them, else the session's language model.
+
+        A review is classified only once, so there is no fallback that a forgotten setting could choose.
+        """
         if "replies_folder" in self.reviews:
             return ChainData(spark, self.reviews["replies_folder"]).recorded_analysis
+        if self.reviews.get("word_lists"):
+            return analyze_with_lexicon
         if analyze := hosted_analysis(spark):
             return analyze
-        log.warning("%s is not set, so word lists classify the reviews, not a language model", MODEL_URL_SETTING)
-        return analyze_with_lexicon
+        raise ConfigError(f"Set {MODEL_URL_SETTING}, or in [reviews] either `replies_folder` or `word_lists = true`")
 
     def _required(self, section: str, key: str) -> str:
         if key not in getattr(self, section):

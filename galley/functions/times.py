@@ -50,6 +50,12 @@ def period_start(time: Column | str, period: int) -> Column:
     return F.timestamp_micros(period_number(time, period) * period)
 
 
+def days_between(first: Column | str, last: Column | str, before: int = 0, after: int = 0) -> Column:
+    """The numbers of the UTC days from `before` microseconds ahead of `first` to `after` microseconds past `last`."""
+    start, end = F.unix_micros(first) - before, F.unix_micros(last) + after
+    return F.sequence(whole_periods(start, DAY), whole_periods(end, DAY))
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY))
 

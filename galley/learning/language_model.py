@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from galley.functions.text import sentences
 from galley.learning.text_features import training_examples, with_text_features
-from galley.plans.review_analysis import MODEL_NAME_SETTING, MODEL_URL_SETTING, hosted_analysis, stream_verdicts
+from galley.plans.bronze import stream_snapshot
+from galley.plans.review_analysis import MODEL_URL_SETTING, hosted_analysis, stream_verdicts
 from galley.schemas import REVIEWS, SENTIMENTS
 from galley.sources.interfaces import FILES_PER_BATCH
 from galley.sources.parquet import ParquetFolder
@@ -29,7 +30,9 @@ NGRAM_MODEL = "ngram_model"
 
 # How the words begin with which guests raise each subject, whether to praise it or to complain.
 SUBJECT_WORDS = {
-    "delivery": ("deliver", "courier", "rider", "late", "delay", "wait", "arriv", "spill", "leak", "wrong", "missing"),
+    "delivery": (
+        "deliver", "courier", "rider", r"late\b", "delay", "wait", "arriv", "spill", "leak", "wrong", "missing",
+    ),
     "food_quality": (
         "fresh", "stale", "burnt", "bland", "cold", "raw", "soggy", "greasy", "salt", "texture", "flavo", "overcook",
         "undercook",
@@ -71,7 +74,8 @@ def analyze_with_ngram_model(
         reason = F.min_by(text, F.when(is_complaint, F.col("place")))
         verdict.append(reason.isNotNull().alias(f"issue_{issue}"))
         verdict.append(F.coalesce(reason, F.lit("")).alias(f"issue_{issue}_reason"))
-    return judged.groupBy("review_id").agg(F.to_json(F.struct(*verdict)).alias("analysis_json"))
+    replies = judged.groupBy("review_id").agg(F.to_json(F.struct(*verdict)).alias("analysis_json"))
+    return replies.withColumn("classified_by", F.lit(NGRAM_MODEL))
 
 
 def run_classify_reviews_by_language_model(
@@ -84,14 +88,13 @@ def run_classify_reviews_by_language_model(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = ParquetFolder(spark, data_dir)
-    if analyze := hosted_analysis(spark):
-        name = spark.conf.get(MODEL_NAME_SETTING)
-    else:
+    analyze = hosted_analysis(spark)
+    if analyze is None:
         log.warning("%s is not set, so the n-gram model classifies the reviews, not a hosted one", MODEL_URL_SETTING)
         store = warehouse.artifact(NGRAM_MODEL)
         if store.current() is None:
             train_ngram_model(data.spread(data.read(REVIEWS), REVIEWS), store)
-        name, analyze = NGRAM_MODEL, partial(analyze_with_ngram_model, model=NaiveBayesModel.load(store.current()))
+        analyze = partial(analyze_with_ngram_model, model=NaiveBayesModel.load(store.current()))
     target = warehouse.silver.table("review_verdicts")
-    catch_up(stream_verdicts(data.spread(data.read_stream(REVIEWS, files_per_batch), REVIEWS), analyze, name, target))
+    catch_up(stream_verdicts(stream_snapshot(data, REVIEWS, warehouse, files_per_batch), analyze, target))
     return target.read().drop(BATCH_ID)

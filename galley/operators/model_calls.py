@@ -6,11 +6,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TextModel = Callable[[Sequence[str]], Sequence[str | None]]
+from galley.sources.text_models import Refusal
+
+TextModel = Callable[[Sequence[str]], Sequence[str | Refusal | None]]
 
 
 def query_model(prompt: Column, model_factory: Callable[[], TextModel], prompts_per_call: int = 256) -> Column:
-    """The model's raw reply to each prompt. A null prompt makes no call and gets a null reply.
+    """For each prompt, a struct of the model's raw `reply` or its reason for a `refusal`. Null makes no call.
 
     `model_factory` runs once per task, so it may load weights or open connections. A retried task asks again.
     """
@@ -19,13 +21,13 @@ def query_model(prompt: Column, model_factory: Callable[[], TextModel], prompts_
         model = model_factory()
         for batch in batches:
             prompts = batch.to_pylist()
-            replies = [None] * len(prompts)
+            answers = [(None, None)] * len(prompts)
             asked = [place for place, text in enumerate(prompts) if text is not None]
             for start in range(0, len(asked), prompts_per_call):
                 places = asked[start : start + prompts_per_call]
                 for place, reply in zip(places, model([prompts[place] for place in places]), strict=True):
-                    replies[place] = reply
-            yield pa.array(replies, pa.string())
+                    answers[place] = (None, reply.reason) if isinstance(reply, Refusal) else (reply, None)
+            yield pa.array(answers, pa.struct({"reply": pa.string(), "refusal": pa.string()}))
 
     # The optimizer may copy a deterministic function into a filter, which would double the calls.
-    return F.arrow_udf(ask, "string").asNondeterministic()(prompt)
+    return F.arrow_udf(ask, "struct<reply: string, refusal: string>").asNondeterministic()(prompt)

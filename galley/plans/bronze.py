@@ -21,10 +21,6 @@ from galley.sources.warehouse import Layer, Warehouse
 
 BRONZE_ORDER_COLUMNS = (*HISTORICAL_ORDERS.columns, *LOAD_COLUMNS)
 
-# The load times that the folder jobs record unless they are given others.
-FIRST_LOAD = datetime(2026, 5, 1, tzinfo=UTC)
-SECOND_LOAD = datetime(2026, 5, 2, tzinfo=UTC)
-
 
 def ingest_tables(
     source: TableSource, bronze: Layer, tables: Sequence[TableSpec] = SOURCE_TABLES, loaded_at: datetime | None = None
@@ -68,6 +64,14 @@ def stream_new_rows(
     return feed.append_unseen(spread(snapshot, spec.key), spec.key).read_stream(files_per_batch)
 
 
+def stream_snapshot(
+    source: TableSource, spec: TableSpec, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """`stream_new_rows` of a source table as it is now. All jobs of a warehouse share the table's feed."""
+    snapshot = add_load_metadata(source.read(spec), spec.name)
+    return stream_new_rows(snapshot, spec, warehouse, files_per_batch).select(*spec.columns)
+
+
 def union_orders(messages: DataFrame, history: DataFrame) -> DataFrame:
     """Decoded messages and historical orders as one batch or stream. A column that one side lacks is null there."""
     history = history.withColumn("total_amount", F.col("total_amount").cast("double"))
@@ -83,15 +87,11 @@ def stream_orders(
 
 
 def run_ingest_source_tables(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    load_times: Sequence[datetime] = (FIRST_LOAD, SECOND_LOAD),
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Land the five source tables once per load time, each load replacing the last, and describe what is stored."""
+    """Land the five source tables in place of their last snapshots, and describe what is stored."""
     bronze = (warehouse or Warehouse.scratch(spark)).bronze
-    for loaded_at in load_times:
-        ingest_tables(ParquetFolder(spark, data_dir), bronze, loaded_at=loaded_at)
+    ingest_tables(ParquetFolder(spark, data_dir), bronze, loaded_at=loaded_at)
     return describe_snapshots(bronze)
 
 
@@ -100,7 +100,7 @@ def run_bronze_orders(
     data_dir: str,
     warehouse: Warehouse | None = None,
     topic: Topic | None = None,
-    loaded_at: datetime = FIRST_LOAD,
+    loaded_at: datetime | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream live and historical orders into one append-only bronze table."""

@@ -1,5 +1,7 @@
-"""Jobs around the customer change log: applying it, deriving one, repairing it, and reading history from it."""
+"""Jobs around change logs: applying them, deriving one, repairing one, and reading history from one."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +12,9 @@ from galley.functions.money import money_sum
 from galley.operators.merge import IS_DELETE, capture_changes, merge_change_logs, net_changes
 from galley.operators.ordering import join_latest, with_preceding
 from galley.plans.chain_data import ChainData
-from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS, MENU_ITEMS
+from galley.plans.dimensions import dimension_name
+from galley.schemas import CUSTOMER_CHANGES, CUSTOMERS, MENU_ITEMS, TableSpec
+from galley.session import empty_like
 from galley.sources.parquet import ParquetFolder
 from galley.sources.sinks import KeyedTable, catch_up, each_batch
 from galley.sources.warehouse import Layer, Table, Warehouse
@@ -24,20 +28,42 @@ ADDED_COLUMN = "contact_channel"
 OLD_LOG_CONSUMED_UNTIL = datetime(2026, 4, 19, tzinfo=UTC)
 
 
-def current_customers(silver: Layer) -> KeyedTable:
-    """Customers as of the last change. Deletes stay stored, so that a late older change cannot revive a row."""
-    return KeyedTable(silver, "current_customers", CUSTOMERS.key, sequence=CHANGE_SEQUENCE, deleted=IS_DELETE)
+@dataclass(frozen=True)
+class ChangeFeed:
+    """The changes of any keyed table.
 
+    `changes` is a stream with the table's columns, the `operation`, and the columns in `sequence`, which put the
+    changes of a key in order. Without a `snapshot` to start from, the table starts empty.
+    """
+
+    spec: TableSpec
+    changes: DataFrame
+    sequence: Sequence[str]
+    snapshot: DataFrame | None = None
+
+    def table(self, layer: Layer, name: str) -> KeyedTable:
+        """The rows as of the last change. Deletes stay stored, so that a late older change cannot revive a row."""
+        return KeyedTable(layer, name, self.spec.key, sequence=self.sequence, deleted=IS_DELETE)
+
+    def stream_into(self, target: KeyedTable) -> DataStreamWriter:
+        """Merge each batch of changes into the feed's `table`, in whatever order they come."""
+        changes = self.changes.select(*dict.fromkeys([*self.spec.columns, *self.sequence, "operation"]))
+        initial = empty_like(changes)
+        if self.snapshot is not None:
+            initial = initial.unionByName(self.snapshot.select(*self.spec.columns), allowMissingColumns=True)
+        target.start_from(initial)
+
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            target.upsert(net_changes(batch, self.spec.key, self.sequence), batch_id)
 
-def apply_customer_changes(customers: DataFrame, changes: DataFrame, target: KeyedTable) -> DataStreamWriter:
-    """Start the table from a snapshot and merge a stream of changes into it, in whatever order they come."""
-    unchanged = {name: F.lit(None).cast(CUSTOMER_CHANGES.types[name]) for name in CHANGE_SEQUENCE}
-    target.start_from(customers.select(*CUSTOMERS.columns).withColumns(unchanged))
+        return each_batch(changes, target.rows, merge)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(net_changes(batch, CUSTOMERS.key, CHANGE_SEQUENCE), batch_id)
 
-    return each_batch(changes.select(*CUSTOMERS.columns, *CHANGE_SEQUENCE), target.rows, merge)
+def follow_dimension_changes(feeds: Sequence[ChangeFeed], silver: Layer) -> list[KeyedTable]:
+    """Take in all that has arrived on the feeds, side by side, and return the dimension that each one keeps."""
+    tables = [feed.table(silver, dimension_name(feed.spec)) for feed in feeds]
+    catch_up(*map(ChangeFeed.stream_into, feeds, tables))
+    return tables
 
 
 def change_log(changes: DataFrame, instance: int) -> DataFrame:
@@ -109,8 +135,9 @@ def _state(exists: Column, city: Column) -> Column:
 def run_apply_customer_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the customer table current from the change feed; each row shows the log position that last set it."""
     data = ParquetFolder(spark, data_dir)
-    target = current_customers((warehouse or Warehouse.scratch(spark)).silver)
-    catch_up(apply_customer_changes(data.read(CUSTOMERS), data.read_stream(CUSTOMER_CHANGES), target))
+    feed = ChangeFeed(CUSTOMERS, data.read_stream(CUSTOMER_CHANGES), CHANGE_SEQUENCE, data.read(CUSTOMERS))
+    target = feed.table((warehouse or Warehouse.scratch(spark)).silver, "current_customers")
+    catch_up(feed.stream_into(target))
     return target.read().select(*CUSTOMERS.columns, "log_position")
 
 

@@ -1,10 +1,10 @@
 """Silver dimensions: the latest known row of every customer, restaurant and menu item."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.operators.columns import add_load_metadata
@@ -23,9 +23,13 @@ CURRENT_SNAPSHOT_TIME = datetime(2026, 4, 17, tzinfo=UTC)
 CURRENT_MENU_FROM = PRIOR_SNAPSHOT_TIME.date()
 
 
+def dimension_name(spec: TableSpec) -> str:
+    return f"dim_{spec.name}"
+
+
 def dimension(silver: Layer, spec: TableSpec) -> Table:
     """The stored dimension that is kept from this source table."""
-    return silver.table(f"dim_{spec.name}")
+    return silver.table(dimension_name(spec))
 
 
 def sync_dimensions(
@@ -39,21 +43,19 @@ def sync_dimensions(
     concurrently(silver.spark, (partial(sync, spec) for spec in tables))
 
 
-def list_dimensions(silver: Layer) -> DataFrame:
-    """The rows of the three dimensions in one listing, each with the time of the load that last wrote it."""
+def list_dimensions(dimensions: Iterable[tuple[TableSpec, DataFrame]], last_written: Column) -> DataFrame:
+    """The rows of several dimensions in one listing, each with a column that says what last wrote it."""
 
-    def listing(spec: TableSpec) -> DataFrame:
-        table = dimension(silver, spec)
-        return table.read().select(
-            F.lit(table.name).alias("dimension"),
+    def listing(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(dimension_name(spec)).alias("dimension"),
             F.col(spec.key[0]).alias("entity_id"),
             "item_id" if "item_id" in spec.key else F.lit("").alias("item_id"),
-            *(name for name in ("name", "city", "price") if name in spec.columns),
-            F.col("_load_timestamp").alias("load_timestamp"),
+            *(name if name in spec.columns else F.lit(None).alias(name) for name in ("name", "city", "price")),
+            last_written,
         )
 
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(listing, DIMENSIONS))
-    return rows.select("dimension", "entity_id", "item_id", "name", "city", "price", "load_timestamp")
+    return reduce(DataFrame.union, (listing(*entry) for entry in dimensions))
 
 
 def run_sync_dimensions(
@@ -67,4 +69,5 @@ def run_sync_dimensions(
     silver = (warehouse or Warehouse.scratch(spark)).silver
     sync_dimensions(ParquetFolder(spark, data_dir, PRIOR_SNAPSHOT_FILES), silver, prior_time)
     sync_dimensions(ParquetFolder(spark, data_dir), silver, current_time)
-    return list_dimensions(silver)
+    stored = [(spec, dimension(silver, spec).read()) for spec in DIMENSIONS]
+    return list_dimensions(stored, F.col("_load_timestamp").alias("load_timestamp"))

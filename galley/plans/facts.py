@@ -13,7 +13,9 @@ from galley.operators.columns import evaluate_once
 from galley.operators.expectations import Rules, column_rules, expect_or_drop
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel, query_model
+from galley.operators.skew import BROADCAST_LIMIT
 from galley.schemas import ISSUE_FLAGS, ORDER_LINE_FIELDS, SENTIMENTS, VERDICT_FIELDS
+from galley.session import estimated_bytes
 
 # Accepted values. Some tills write `confirm` for `confirmed`.
 ORDER_STATUSES = ("pending", "confirm", "confirmed", "preparing", "ready", "delivered", "completed")
@@ -41,6 +43,7 @@ _LINE_CONDITIONS = {
 }
 LINE_RULES = column_rules(**_LINE_CONDITIONS)
 REVIEW_RULES = column_rules(sentiment=f"IN {SENTIMENTS}", rating="> 0")
+FACT_RULES = {"fact_orders": ORDER_RULES, "fact_order_items": LINE_RULES, "fact_reviews": REVIEW_RULES}
 
 ORDER_COLUMNS = (
     "order_id", "order_timestamp", "order_date", "order_hour", "day_of_week", "is_weekend", "restaurant_id",
@@ -55,7 +58,8 @@ REVIEW_COLUMNS = (
     *VERDICT_FIELDS, "review_timestamp",
 )
 
-# Adds `analysis_json`, a verdict as JSON text, to reviews. See the `analyze_*` functions.
+# Adds `analysis_json`, a verdict as JSON text, to reviews. It may also add who gave the verdict, as `classified_by`,
+# and why a model would not give one, as `refusal`. See the `analyze_*` functions.
 ReviewAnalysis = Callable[[DataFrame], DataFrame]
 
 
@@ -114,22 +118,37 @@ def fact_order_items(orders: DataFrame, rules: Rules = LINE_RULES) -> DataFrame:
     return expect_or_drop(explode_items(orders), rules).select(*LINE_COLUMNS)
 
 
-def analyze_with_model(reviews: DataFrame, model_factory: Callable[[], TextModel]) -> DataFrame:
+def analyze_with_model(reviews: DataFrame, model_factory: Callable[[], TextModel], name: str = "model") -> DataFrame:
     """Ask a text model about every review that has text, and keep the `prompt` too."""
     prompted = reviews.withColumn("prompt", review_prompt(F.col("review_text")))
-    return prompted.withColumn("analysis_json", query_model(F.col("prompt"), model_factory))
+    answered = prompted.withColumn("_answer", query_model(F.col("prompt"), model_factory))
+    added = {"analysis_json": F.col("_answer.reply"), "refusal": F.col("_answer.refusal"), "classified_by": F.lit(name)}
+    return answered.withColumns(added).drop("_answer")
 
 
-def analyze_from_replies(reviews: DataFrame, replies: DataFrame) -> DataFrame:
-    """Take the replies that a model has already given from a table of `review_id` and `reply_text`."""
+def analyze_from_replies(reviews: DataFrame, replies: DataFrame, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+    """Take the replies that a model has already given from a table of `review_id` and `reply_text`.
+
+    If the reviews are few and the replies many, the replies are narrowed to the reviews before any is shuffled.
+    """
+    ids = reviews.select("review_id")
+    if not reviews.isStreaming and estimated_bytes(ids) <= broadcast_limit < estimated_bytes(replies):
+        replies = replies.join(F.broadcast(ids), "review_id", "left_semi")
     reply = F.when(F.isnotnull("review_text"), F.col("reply_text"))
-    return reviews.join(replies, "review_id", "left").withColumn("analysis_json", reply).drop("reply_text")
+    added = {"analysis_json": reply, "classified_by": F.lit("recorded_replies")}
+    return reviews.join(replies, "review_id", "left").withColumns(added).drop("reply_text")
 
 
 def analyze_with_lexicon(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Answer from word lists, in the shape of a model's reply, where no model is at hand."""
-    reply = F.to_json(F.col("verdict").dropFields("score"))
-    return classify_reviews(reviews, lexicon).withColumn("analysis_json", reply).drop("verdict")
+    added = {"analysis_json": F.to_json(F.col("verdict").dropFields("score")), "classified_by": F.lit("word_lists")}
+    return classify_reviews(reviews, lexicon).withColumns(added).drop("verdict")
+
+
+def with_provenance(analyzed: DataFrame) -> DataFrame:
+    """Analyzed reviews with `classified_by` and `refusal`, which are null if the analysis did not add them."""
+    missing = {"classified_by", "refusal"} - set(analyzed.columns)
+    return analyzed.withColumns({name: F.lit(None).cast("string") for name in missing})
 
 
 def extract_review_analysis(analyzed: DataFrame) -> DataFrame:
@@ -138,8 +157,11 @@ def extract_review_analysis(analyzed: DataFrame) -> DataFrame:
     return verdicts.drop("_reply").withColumns({flag: F.col(flag).try_cast("boolean") for flag in ISSUE_FLAGS})
 
 
-def fact_reviews(
-    reviews: DataFrame, analyze: ReviewAnalysis = analyze_with_lexicon, rules: Rules = REVIEW_RULES
-) -> DataFrame:
-    """One row per review with a usable verdict and rating; the raw reply stays beside its fields."""
-    return expect_or_drop(extract_review_analysis(analyze(reviews)), rules).select(*REVIEW_COLUMNS)
+def valid_reviews(analyzed: DataFrame, rules: Rules = REVIEW_RULES) -> DataFrame:
+    """One row per analyzed review with a usable verdict and rating; the raw reply stays beside its fields."""
+    return expect_or_drop(extract_review_analysis(analyzed), rules).select(*REVIEW_COLUMNS)
+
+
+def fact_reviews(reviews: DataFrame, analyze: ReviewAnalysis, rules: Rules = REVIEW_RULES) -> DataFrame:
+    """The `valid_reviews` after that analysis."""
+    return valid_reviews(analyze(reviews), rules)

@@ -4,7 +4,8 @@ Distinct counts and favourites cannot be patched from their old values, so each
 computed again from all of its facts. That also makes repeating a refresh harmless.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from galley.operators.merge import matched, unmatched
+from galley.plans.dimensions import dimension
+from galley.plans.facts import FACT_RULES
 from galley.plans.gold import PROFILE_ORDER_COLUMNS, customer_360, daily_sales_summary, one_file_per_date
-from galley.schemas import CUSTOMERS
-from galley.session import checkpoint, materialize
-from galley.sources.sinks import each_batch
-from galley.sources.warehouse import Table
+from galley.schemas import CUSTOMERS, RESTAURANTS
+from galley.session import checkpoint, empty_like, materialize
+from galley.sources.sinks import catch_up, each_batch
+from galley.sources.warehouse import Table, Warehouse
+
+# Is told which profiles are about to change: their `customer_id`, and whether each `is_new`.
+Announce = Callable[[DataFrame], None]
 
 
 class Facts(NamedTuple):
@@ -29,17 +35,21 @@ class Facts(NamedTuple):
 
 def refresh_sales(summary: Table, orders: DataFrame, new_orders: DataFrame) -> Column:
     """Rewrite the dates that `new_orders`, a part of `orders`, touch. Returns the condition that selects them."""
-    # One value per calendar day. As a literal list it reaches the scan, which skips the files of other dates.
+    # One value per calendar day. As a literal list it prunes the fact's partitions before any file is opened.
     dates = new_orders.agg(F.collect_set(F.col("order_date").cast("string"))).head()[0]
     touched = F.expr(f"order_date IN ({', '.join(f'DATE {date!r}' for date in dates)})" if dates else "false")
-    summary.replace_partitions(one_file_per_date(daily_sales_summary(orders.filter(touched))), "order_date", dates)
+    summary.replace_partitions(one_file_per_date(daily_sales_summary(orders.filter(touched))), {"order_date": dates})
     return touched
 
 
 def stream_sales_refresh(order_fact: Table, summary: Table) -> DataStreamWriter:
-    """Follow an append-only order fact and refresh the dates of its new rows; the checkpoint knows which those are."""
-    summary.create_if_absent(daily_sales_summary(order_fact.read()).schema, "order_date")
-    new_dates = order_fact.read_stream().select("order_date")
+    """Follow an append-only order fact and refresh the dates of its new rows; the checkpoint knows which those are.
+
+    A batch takes all new files, so each date is summed once however many files brought its rows.
+    """
+    new_orders = order_fact.read_stream(files_per_batch=None)
+    summary.create_if_absent(daily_sales_summary(empty_like(new_orders)).schema, ["order_date"])
+    new_dates = new_orders.select("order_date")
     return each_batch(new_dates, summary, lambda batch, _: refresh_sales(summary, order_fact.read(), batch))
 
 
@@ -49,20 +59,77 @@ def affected_customers(orders: DataFrame, new: Facts) -> DataFrame:
     return reduce(DataFrame.union, (rows.select("customer_id") for rows in concerned)).distinct()
 
 
-def refresh_profiles(
-    profiles: Table, customers: DataFrame, restaurants: DataFrame, facts: Facts, new: Facts
-) -> DataFrame:
-    """Upsert the profiles that `new`, a part of `facts`, changes. Returns the table with the flag `changed`."""
+def profiles_of(affected: DataFrame, customers: DataFrame, restaurants: DataFrame, facts: Facts) -> DataFrame:
+    """The profiles of the customers whose `customer_id` is in `affected`."""
     # Stored, the customers have a known size; if they are few, Spark filters the facts without shuffling them.
-    affected = materialize(affected_customers(facts.orders, new))
+    affected = materialize(affected.distinct())
+    if affected.isEmpty():
+        return empty_like(customer_360(customers, restaurants, *facts))
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "customer_id", "left_semi")
 
     orders = materialize(of_affected(facts.orders).select(*PROFILE_ORDER_COLUMNS))
     items = matched(facts.items, orders, ["order_id"])
-    fresh = customer_360(of_affected(customers), restaurants, orders, items, of_affected(facts.reviews))
-    changed = checkpoint(unmatched(fresh, profiles.read(), fresh.columns))
-    profiles.upsert(changed, CUSTOMERS.key, known_unique=True)
-    marks = changed.select("customer_id", F.lit(True).alias("changed"))
+    return customer_360(of_affected(customers), restaurants, orders, items, of_affected(facts.reviews))
+
+
+def upsert_profiles(profiles: Table, fresh: DataFrame, announce: Announce | None = None) -> DataFrame:
+    """Store those of the `fresh` profiles that differ, and return their `customer_id` with the flag `is_new`."""
+    stored = profiles.read()
+    known = stored.select("customer_id", F.lit(False).alias("is_new"))
+    differing = unmatched(fresh, stored, fresh.columns).join(known, "customer_id", "left").fillna({"is_new": True})
+    changed = checkpoint(differing)
+    marks = changed.select("customer_id", "is_new")
+    if not changed.isEmpty():
+        if announce:
+            announce(marks)
+        profiles.upsert(changed.drop("is_new"), CUSTOMERS.key, known_unique=True)
+    return marks
+
+
+def refresh_profiles(
+    profiles: Table, customers: DataFrame, restaurants: DataFrame, facts: Facts, new: Facts
+) -> DataFrame:
+    """Upsert the profiles that `new`, a part of `facts`, changes. Returns the table with the flag `changed`."""
+    fresh = profiles_of(affected_customers(facts.orders, new), customers, restaurants, facts)
+    marks = upsert_profiles(profiles, fresh).select("customer_id", F.lit(True).alias("changed"))
     return profiles.read().join(marks, "customer_id", "left").fillna({"changed": False})
+
+
+def catch_up_profiles(warehouse: Warehouse, announce: Announce | None = None) -> None:
+    """Bring `customer_360` up to date with silver. After the first build, only affected customers are recomputed.
+
+    A stream's checkpoint knows which fact rows are new. A customer's changed details show against their stored
+    profile, and a restaurant's changed name against a copy of the names with which the profiles were last made.
+    """
+    profiles, last_names = warehouse.gold.table("customer_360"), warehouse.staging.table("profiled_restaurants")
+    customers, restaurants = (dimension(warehouse.silver, spec).read() for spec in (CUSTOMERS, RESTAURANTS))
+    details = customers.selectExpr("customer_id", "name AS customer_name", "email", "city", "join_date")
+    names = restaurants.select("restaurant_id", "name")
+    tables = [warehouse.silver.table(name) for name in FACT_RULES]
+    facts, arriving = Facts(*map(Table.read, tables)), Facts(*(table.read_stream(None) for table in tables))
+    everyone = customer_360(customers, restaurants, *facts)
+    profiles.create_if_absent(everyone.schema)
+    refreshed = False
+
+    def affected(new_ids: DataFrame) -> DataFrame:
+        concerned = [affected_customers(facts.orders, Facts(new_ids, new_ids, empty_like(new_ids)))]
+        concerned.append(unmatched(details, profiles.read(), details.columns))
+        if not (renamed := unmatched(names, last_names.read(), names.columns)).isEmpty():
+            concerned.append(matched(facts.orders, renamed, RESTAURANTS.key))
+        return reduce(DataFrame.union, (rows.select("customer_id") for rows in concerned))
+
+    def refresh(new_ids: DataFrame, _: int) -> None:
+        nonlocal refreshed
+        fresh = profiles_of(affected(new_ids), customers, restaurants, facts) if last_names.exists() else everyone
+        upsert_profiles(profiles, fresh, announce)
+        last_names.replace(names)
+        refreshed = True
+
+    ids = map(DataFrame.select, arriving, ("customer_id", "order_id", "customer_id"))
+    new_ids = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ids)
+    catch_up(each_batch(new_ids, profiles, refresh))
+    if not refreshed:
+        # No fact is new, but a dimension may have changed.
+        refresh(empty_like(new_ids), 0)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from galley.plans import bronze, facts, gold, silver
 from galley.plans.dimensions import dimension, sync_dimensions
-from galley.plans.incremental import stream_sales_refresh
-from galley.schemas import CUSTOMERS, HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS
+from galley.plans.incremental import catch_up_profiles, stream_sales_refresh
+from galley.plans.ledger import LedgerRun
+from galley.schemas import HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS
 from galley.session import concurrently
 from galley.sources.interfaces import TableSource, Topic
 from galley.sources.sinks import append_stream, catch_up
@@ -28,23 +29,25 @@ def refresh_warehouse(
     source: TableSource,
     topic: Topic,
     warehouse: Warehouse,
-    analyze: facts.ReviewAnalysis = facts.analyze_with_lexicon,
+    analyze: facts.ReviewAnalysis,
     loaded_at: datetime | None = None,
 ) -> None:
-    """Take in whatever is new and bring all fifteen tables up to date.
+    """Take in whatever is new and bring all fifteen tables up to date. The run is recorded in the ledger.
 
     Every step either replaces its table all or nothing or resumes from a checkpoint. So the job can be stopped
     anywhere and run again, and no message, order or review is taken in, or sent to a model, twice.
     """
     loaded_at = loaded_at or datetime.now(UTC)
+    run = LedgerRun(warehouse)
     bronze.ingest_tables(source, warehouse.bronze, loaded_at=loaded_at)
     silver_steps = [
         lambda: sync_dimensions(warehouse.bronze, warehouse.silver, loaded_at),
-        lambda: _extend_order_facts(topic, warehouse),
-        lambda: _extend_review_fact(analyze, warehouse),
+        lambda: _extend_order_facts(topic, warehouse, run),
+        lambda: _extend_review_fact(analyze, warehouse, run),
     ]
     concurrently(warehouse.spark, silver_steps)
-    _refresh_gold(warehouse)
+    _refresh_gold(warehouse, run)
+    run.close(warehouse.gold.table("customer_360"))
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -62,33 +65,37 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, warehouse.tables()))
 
 
-def _extend_order_facts(topic: Topic, warehouse: Warehouse) -> None:
+def _extend_order_facts(topic: Topic, warehouse: Warehouse, run: LedgerRun) -> None:
     catch_up(bronze.stream_orders(topic, warehouse.bronze.read(HISTORICAL_ORDERS), warehouse))
-    orders = warehouse.bronze.table("orders").read_stream()
+    # Parsing the lines is most of the work, so it is done once for both facts and their rule counts.
+    parsed = warehouse.staging.table("parsed_orders")
+    typed = facts.typed_orders(facts.with_lines(warehouse.bronze.table("orders").read_stream()))
+    catch_up(append_stream(typed.select(*facts.ORDER_COLUMNS, "lines"), parsed, origin="bronze"))
+    orders = parsed.read_stream()
     catch_up(
-        append_stream(facts.fact_orders(orders), warehouse.silver.table("fact_orders"), origin="bronze"),
+        silver.extend_fact(facts.valid_orders(orders), warehouse.silver.table("fact_orders"), origin="bronze"),
         silver.stream_order_items(orders, warehouse.silver, origin="bronze"),
+        run.count_failures("fact_orders", orders),
+        run.count_failures("fact_order_items", facts.explode_items(orders)),
     )
 
 
-def _extend_review_fact(analyze: facts.ReviewAnalysis, warehouse: Warehouse) -> None:
-    reviews = bronze.stream_new_rows(warehouse.bronze.read(REVIEWS), REVIEWS, warehouse)
-    catch_up(silver.stream_reviews(reviews, analyze, warehouse.silver, origin="bronze"))
+def _extend_review_fact(analyze: facts.ReviewAnalysis, warehouse: Warehouse, run: LedgerRun) -> None:
+    analyzed = silver.analyze_new_reviews(warehouse.bronze.read(REVIEWS), analyze, warehouse)
+    catch_up(
+        silver.stream_reviews(analyzed, warehouse.silver, origin="bronze"),
+        run.count_failures("fact_reviews", facts.extract_review_analysis(analyzed)),
+    )
 
 
-def _refresh_gold(warehouse: Warehouse) -> None:
-    customers, restaurants = (dimension(warehouse.silver, spec).read() for spec in (CUSTOMERS, RESTAURANTS))
-    orders, items, reviews = map(warehouse.silver.table, ("fact_orders", "fact_order_items", "fact_reviews"))
+def _refresh_gold(warehouse: Warehouse, run: LedgerRun) -> None:
+    orders, reviews = map(warehouse.silver.table, ("fact_orders", "fact_reviews"))
 
     def sales() -> None:
         catch_up(stream_sales_refresh(orders, warehouse.gold.table("daily_sales_summary")))
 
-    def profiles() -> None:
-        rows = gold.customer_360(customers, restaurants, orders.read(), items.read(), reviews.read())
-        warehouse.gold.table("customer_360").replace(rows)
-
     def scorecards() -> None:
-        rows = gold.daily_restaurant_reviews(restaurants, reviews.read())
+        rows = gold.daily_restaurant_reviews(dimension(warehouse.silver, RESTAURANTS).read(), reviews.read())
         warehouse.gold.table("daily_restaurant_reviews").replace(rows)
 
-    concurrently(warehouse.spark, [sales, profiles, scorecards])
+    concurrently(warehouse.spark, [sales, scorecards, lambda: catch_up_profiles(warehouse, run.note_profiles)])

@@ -4,13 +4,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.reviews import REVIEW_INSTRUCTION
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel
-from galley.plans.facts import ReviewAnalysis, analyze_with_model, extract_review_analysis
+from galley.plans.facts import ReviewAnalysis, analyze_with_model, extract_review_analysis, with_provenance
 from galley.schemas import REVIEWS, VERDICT_FIELDS
 from galley.session import checkpoint, empty_like
 from galley.sources.parquet import ParquetFolder
@@ -28,15 +27,16 @@ def hosted_analysis(spark: SparkSession) -> ReviewAnalysis | None:
     url = spark.conf.get(MODEL_URL_SETTING, None)
     if url is None:
         return None
-    return partial(analyze_with_model, model_factory=partial(ChatEndpoint, url, spark.conf.get(MODEL_NAME_SETTING)))
+    name = spark.conf.get(MODEL_NAME_SETTING)
+    return partial(analyze_with_model, model_factory=partial(ChatEndpoint, url, name), name=name)
 
 
-def stream_verdicts(reviews: DataFrame, analyze: ReviewAnalysis, classified_by: str, target: Table) -> DataStreamWriter:
-    """Append a verdict for each new review with text. An unusable reply is kept, with null fields."""
+def stream_verdicts(reviews: DataFrame, analyze: ReviewAnalysis, target: Table) -> DataStreamWriter:
+    """Append a verdict for each new review with text. An unusable reply or a refusal is kept, with null fields."""
 
     def verdicts(batch: DataFrame) -> DataFrame:
-        analyzed = extract_review_analysis(analyze(batch)).withColumn("classified_by", F.lit(classified_by))
-        return analyzed.select("review_id", "classified_by", *VERDICT_FIELDS, "analysis_json")
+        analyzed = extract_review_analysis(with_provenance(analyze(batch)))
+        return analyzed.select("review_id", "classified_by", *VERDICT_FIELDS, "analysis_json", "refusal")
 
     texts = reviews.select("review_id", "review_text").dropna(subset="review_text")
     prepare_for_batches(target, verdicts(empty_like(texts)))

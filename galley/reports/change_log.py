@@ -75,3 +75,9 @@ def run_audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, halved, idle and repeated changes in the customer change log, per day."""
     data = ParquetFolder(spark, data_dir)
     return audit_change_log(data.read(CUSTOMERS), data.read(CUSTOMER_CHANGES))
+
+
+def run_audit_lossy_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same audit of `customer_changes_lossy`, a log that came over a faulty link, to date and size its losses."""
+    data = ParquetFolder(spark, data_dir, {CUSTOMER_CHANGES.name: "customer_changes_lossy"})
+    return audit_change_log(data.read(CUSTOMERS), data.read(CUSTOMER_CHANGES))

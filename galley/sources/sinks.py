@@ -4,17 +4,19 @@ A streaming job is a function that returns a `DataStreamWriter`. Its checkpoint
 starting it again, in any session, carries on where it stopped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from galley.operators.ordering import last_per_key
-from galley.session import cores, default_settings, is_local
+from galley.session import checkpoint, cores, default_settings, is_local
 from galley.sources.warehouse import Layer, Table
 
 BATCH_ID = "batch_id"
+# In a table that is filed by day: the number of a day, counted from the epoch.
+FILED_UNDER = "filed_under"
 
 # No job here drops late rows, so state never expires and must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -43,10 +45,11 @@ def follow(job: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
     return _start(job.trigger(processingTime=interval))
 
 
-def append_stream(stream: DataFrame, target: Table, origin: str) -> DataStreamWriter:
+def append_stream(stream: DataFrame, target: Table, origin: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append each row to the table exactly once, across restarts. The table accepts no stream of another `origin`."""
-    location = target.create_if_absent(stream.schema, streamed_from=origin)
-    return stream.writeStream.format("parquet").options(path=location, checkpointLocation=target.stream_checkpoint)
+    location = target.create_if_absent(stream.schema, partition_by, streamed_from=origin)
+    writer = stream.writeStream.format("parquet").options(path=location, checkpointLocation=target.stream_checkpoint)
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 def each_batch(stream: DataFrame, target: Table, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -54,24 +57,32 @@ def each_batch(stream: DataFrame, target: Table, handle: Callable[[DataFrame, in
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.stream_checkpoint)
 
 
-def write_batch(target: Table, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
-    """Store a batch as its own partition, so that a replay replaces it rather than repeats it.
+def write_batch(target: Table, rows: DataFrame, batch_id: int, days: Column | None = None) -> None:
+    """Store a batch in partitions of its own, so that a replay replaces it rather than repeats it.
 
-    Sorting each file by a time lets later scans skip the pages of other days.
+    A table that later batches look back at should be filed by day: each row under all the day numbers in the array
+    `days`. What they read then depends on the days in their reach, and not on how long the stream has run.
     """
-    rows = _in_batch(rows, batch_id)
-    target.replace_partitions(rows.sortWithinPartitions(BATCH_ID, *sort_by) if sort_by else rows, BATCH_ID, [batch_id])
+    rows, partitions = _filed(rows, batch_id, days), {BATCH_ID: [batch_id]}
+    if days is not None:
+        rows = checkpoint(rows.hint("rebalance", FILED_UNDER))
+        partitions = {FILED_UNDER: days_of(rows, F.array(FILED_UNDER))} | partitions
+    target.replace_partitions(rows, partitions)
 
 
-def split_at_batch(table: Table, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """The rows that `write_batch` has stored before that batch, and those of the batch itself."""
-    rows, batch = table.read(), F.col(BATCH_ID)
-    return rows.filter(batch < batch_id).drop(BATCH_ID), rows.filter(batch == batch_id).drop(BATCH_ID)
+def prepare_for_batches(target: Table, like: DataFrame, days: Column | None = None) -> None:
+    """Create the table that `write_batch` will fill, so that it can be read even if no batch ever comes."""
+    target.create_if_absent(_filed(like, 0, days).schema, [BATCH_ID] if days is None else [FILED_UNDER, BATCH_ID])
 
 
-def prepare_for_batches(target: Table, like: DataFrame) -> None:
-    """Create the table that `write_batch` will fill, so that it can be read even if no batch ever comes."""
-    target.create_if_absent(_in_batch(like, 0).schema, BATCH_ID)
+def days_of(rows: DataFrame, days: Column) -> list[int]:
+    """Every number in the rows' arrays `days`, once. The calendar bounds how many there are."""
+    return rows.select(F.explode(days).alias("day")).agg(F.collect_set("day")).head()[0]
+
+
+def earlier_rows(table: Table, batch_id: int, days: Collection[int]) -> DataFrame:
+    """The rows that `write_batch` has filed under these days before that batch."""
+    return table.read_partitions(days).filter(F.col(BATCH_ID) < batch_id).drop(FILED_UNDER, BATCH_ID)
 
 
 class KeyedTable:
@@ -79,7 +90,10 @@ class KeyedTable:
 
     Rewriting a Parquet table for every batch would make each batch cost as much as the table. Instead a batch
     adds its changed rows to the table `<name>_rows`, and the view `<name>` shows the last row of each key by
-    `sequence`, unless `deleted` is true of it. Every `compact_after` batches the superseded rows are dropped.
+    `sequence`, unless `deleted` is true of it. Superseded rows are dropped once there are over `compact_after`
+    batches and the table has doubled, so all rewrites together cost no more than twice the rows upserted.
+
+    With `days`, rows are filed as in `write_batch`. A key's later rows must keep all the days of its earlier ones.
     """
 
     def __init__(
@@ -89,6 +103,7 @@ class KeyedTable:
         keys: Sequence[str],
         sequence: Sequence[str] = (BATCH_ID,),
         deleted: str = "false",
+        days: Column | None = None,
         compact_after: int = 50,
     ):
         self.rows = layer.table(f"{name}_rows")
@@ -96,48 +111,56 @@ class KeyedTable:
         self.keys = list(keys)
         self.sequence = list(sequence)
         self.deleted = deleted
+        self.days = days
         self.compact_after = compact_after
+        self._next_measurement = 0
 
     def prepare(self, like: DataFrame) -> None:
         """Create the table with the columns of `like` if it is absent, and put it and its view in the catalog."""
-        prepare_for_batches(self.rows, like)
+        prepare_for_batches(self.rows, like, self.days)
         newest_first = ", ".join(f"{name} DESC" for name in self.sequence)
         self.rows.spark.sql(
             f"""CREATE OR REPLACE VIEW {self.catalog_name} AS
-            SELECT * EXCEPT ({BATCH_ID}, age) FROM (
-                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {newest_first}) AS age
+            SELECT {", ".join(like.columns)} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(self.keys)} ORDER BY {newest_first}) AS _age
                 FROM {self.rows.catalog_name}
-            ) WHERE age = 1 AND NOT ({self.deleted})"""
+            ) WHERE _age = 1 AND NOT ({self.deleted})"""
         )
 
     def start_from(self, initial: DataFrame) -> None:
         """Create the table with these rows, unless it exists."""
         if not self.rows.exists():
-            write_batch(self.rows, initial, -1)
+            write_batch(self.rows, initial, -1, self.days)
         self.prepare(initial)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that a batch changed, at most one per key."""
-        if len(self._batches(before=batch_id)) > self.compact_after:
-            self.rows.replace(_in_batch(self._newest(before=batch_id), batch_id - 1), BATCH_ID)
-        write_batch(self.rows, changed, batch_id)
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows, or those that were current when the batch `before` began.
-
-        `where` narrows the scan before any rows are compared, so once it holds for a key it must go on holding.
-        """
-        return self._newest(before, where).filter(f"NOT ({self.deleted})").drop(BATCH_ID)
-
-    def _batches(self, before: int | None) -> list[int]:
-        return [batch for batch in map(int, self.rows.partition_values()) if before is None or batch < before]
-
-    def _newest(self, before: int | None, where: Column | None = None) -> DataFrame:
-        batches = self._batches(before)
-        rows = self.rows.read().filter(F.col(BATCH_ID) <= max(batches, default=-1))
-        if where is not None:
-            rows = rows.filter(where)
-        return last_per_key(rows, self.keys, self.sequence) if len(batches) > 1 else rows
+        if batch_id >= max(self.compact_after, self._next_measurement):
+            self._compact_if_doubled(batch_id)
+        write_batch(self.rows, changed, batch_id, self.days)
+
+    def read(self, before: int | None = None, days: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those that were current when the batch `before` began; all, or those of some days."""
+        return self._newest(self._stored(before, days)).filter(f"NOT ({self.deleted})")
+
+    def _stored(self, before: int | None, days: Collection[int] | None = None) -> DataFrame:
+        rows = self.rows.read() if days is None else self.rows.read_partitions(days)
+        return rows if before is None else rows.filter(F.col(BATCH_ID) < before)
+
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored.drop(FILED_UNDER), self.keys, self.sequence).drop(BATCH_ID)
+
+    def _compact_if_doubled(self, batch_id: int) -> None:
+        stored = self._stored(before=batch_id)
+        sizes = stored.groupBy(BATCH_ID).count()
+        batches, all_rows, oldest_rows = sizes.selectExpr("count(*)", "sum(count)", f"min_by(count, {BATCH_ID})").head()
+        if batches > self.compact_after and all_rows >= 2 * oldest_rows:
+            partition_by = [BATCH_ID] if self.days is None else [FILED_UNDER, BATCH_ID]
+            compacted = _filed(self._newest(stored), batch_id - 1, self.days)
+            self.rows.replace(compacted.hint("rebalance", *partition_by), partition_by)
+            batches = 1
+        # Measuring opens every file, so it gets rarer as they get more.
+        self._next_measurement = batch_id + max(self.compact_after + 1 - batches, batches // 2)
 
 
 def upsert_stream(aggregate: DataFrame, target: KeyedTable) -> DataStreamWriter:
@@ -154,5 +177,7 @@ def _start(job: DataStreamWriter) -> StreamingQuery:
         return job.start()
 
 
-def _in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+def _filed(rows: DataFrame, batch_id: int, days: Column | None) -> DataFrame:
+    if days is not None:
+        rows = rows.withColumn(FILED_UNDER, F.explode(days))
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))

@@ -19,7 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
 # Error codes with which services turn down a single prompt rather than the request as such.
-_PROMPT_REFUSALS = (b"context_length_exceeded", b"content_filter")
+_PROMPT_REFUSALS = ("context_length_exceeded", "content_filter")
+
+
+@dataclass(frozen=True)
+class Refusal:
+    """Stands for the reply to a prompt that the model will never accept."""
+
+    reason: str
 
 
 @dataclass(frozen=True)
@@ -38,22 +45,22 @@ class ChatEndpoint:
     first_wait_seconds: float = 1.0
     timeout_seconds: float = 120.0
 
-    def __call__(self, prompts: Sequence[str]) -> list[str | None]:
+    def __call__(self, prompts: Sequence[str]) -> list[str | Refusal | None]:
         with ThreadPoolExecutor(self.parallel_calls) as pool:
             return list(pool.map(self.ask, prompts))
 
-    def ask(self, prompt: str) -> str | None:
+    def ask(self, prompt: str) -> str | Refusal | None:
         """One reply, with retries while the service is busy.
 
-        A prompt that the service will never accept gets no reply, so that one review cannot block a stream. Any other
-        failure is raised, and the review is asked about again when the job resumes.
+        A prompt that the service will never accept gets a `Refusal`, so that one review cannot block a stream. Any
+        other failure is raised, and the review is asked about again when the job resumes.
         """
         for attempt in range(1, self.attempts + 1):
             try:
                 return self._post(prompt)
             except urllib.error.HTTPError as error:
-                if _refuses_this_prompt(error):
-                    return None
+                if reason := _reason_for_refusal(error):
+                    return Refusal(reason)
                 if attempt == self.attempts or error.code not in _RETRY_STATUSES:
                     raise
                 asked_to_wait = error.headers.get("Retry-After", "")
@@ -85,8 +92,8 @@ class DryRunModel:
         return [json.dumps({"chars": len(prompt) - len(self.instruction)}) for prompt in prompts]
 
 
-def _refuses_this_prompt(error: urllib.error.HTTPError) -> bool:
+def _reason_for_refusal(error: urllib.error.HTTPError) -> str | None:
     if error.code == HTTPStatus.BAD_REQUEST:
         body = error.read()
-        return any(code in body for code in _PROMPT_REFUSALS)
-    return error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE
+        return next((code for code in _PROMPT_REFUSALS if code.encode() in body), None)
+    return "request_too_large" if error.code == HTTPStatus.REQUEST_ENTITY_TOO_LARGE else None

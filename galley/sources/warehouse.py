@@ -1,6 +1,7 @@
 """Stored Parquet tables, grouped into layers and registered in the Spark catalog."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -25,7 +26,7 @@ class OtherWriterError(ValueError):
 class _Files(NamedTuple):
     location: str
     schema: StructType
-    partition_by: str | None
+    partition_by: Sequence[str]
     streamed_from: str | None
 
 
@@ -48,14 +49,30 @@ class Table:
         with few_listing_tasks(self.spark):
             return self.spark.read.schema(files.schema).parquet(files.location).select(*files.schema.names)
 
-    def read_stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The rows that an append-only table has, then those appended later."""
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows with these values in the first partition column of a table that batch writes fill.
+
+        Unlike a filter, it does not even list the folders of other values.
+        """
+        files = self._files()
+        folder, names = Folder(self.spark, files.location), (f"{files.partition_by[0]}={value}" for value in values)
+        paths = [f"{files.location}/{name}" for name in names if folder.has(name)]
+        reader = self.spark.read.schema(files.schema).option("basePath", files.location)
+        with few_listing_tasks(self.spark):
+            return reader.parquet(*paths).select(*files.schema.names)
+
+    def read_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
+        """The rows that an append-only table has, then those appended later; without a limit, all new ones at once."""
         files = self._files()
-        reader = self.spark.readStream.schema(files.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.options(**FILES_OF_ANY_AGE).parquet(files.location)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # Batches bring their partition columns last, even if the table had no partition yet when the stream began.
+        as_scanned = StructType(sorted(files.schema, key=lambda field: field.name in files.partition_by))
+        reader = self.spark.readStream.schema(as_scanned).options(**limit, **FILES_OF_ANY_AGE)
+        with few_listing_tasks(self.spark):
+            return reader.parquet(files.location).select(*files.schema.names)
 
     def create_if_absent(
-        self, schema: StructType, partition_by: str | None = None, streamed_from: str | None = None
+        self, schema: StructType, partition_by: Sequence[str] = (), streamed_from: str | None = None
     ) -> str:
         """Make sure that the table exists, empty if need be, and is in the catalog. Returns its location.
 
@@ -68,23 +85,28 @@ class Table:
         self._refresh_catalog(files)
         return files.location
 
-    def replace(self, df: DataFrame, partition_by: str | None = None) -> Self:
-        """Replace all rows, all or nothing. `df` may read this table."""
+    def require_writer(self, streamed_from: str | None) -> None:
+        """Raise `OtherWriterError` unless the table is absent or kept by that stream, or for None by batch jobs."""
         if self.exists():
-            self._require_writer(self._files(), streamed_from=None)
+            self._require_writer(self._files(), streamed_from)
+
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> Self:
+        """Replace all rows, all or nothing. `df` may read this table."""
+        self.require_writer(streamed_from=None)
         self._publish(_writer(df, partition_by).parquet, df.schema, partition_by, streamed_from=None)
         return self
 
-    def replace_partitions(self, df: DataFrame, partition_by: str, values: Sequence) -> Self:
-        """Rewrite the partitions with these values, for which `df` has the rows, and leave the others in place."""
+    def replace_partitions(self, df: DataFrame, partitions: Mapping[str, Collection]) -> Self:
+        """Rewrite the partitions with these values by column, for which `df` has the rows, and leave the others."""
+        partition_by = list(partitions)
         if not self.exists():
             return self.replace(df, partition_by)
         files = self._files_to_extend(df.schema)
         _writer(df, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(files.location)
         self._refresh_catalog(files)
-        if values:
-            partitions = " ".join(f"PARTITION ({partition_by} = {_quoted(str(value))})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {partitions}")
+        terms = ([f"{name} = {_quoted(str(value))}" for value in values] for name, values in partitions.items())
+        if clauses := " ".join(f"PARTITION ({', '.join(partition)})" for partition in product(*terms)):
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {clauses}")
         return self
 
     def append(self, df: DataFrame) -> Self:
@@ -96,13 +118,21 @@ class Table:
         self._refresh_catalog(files)
         return self
 
-    def append_unseen(self, snapshot: DataFrame, keys: Sequence[str]) -> Self:
-        """Append the rows whose key the table lacks, which turns repeated snapshots into a feed for streams."""
+    def append_unseen(
+        self, snapshot: DataFrame, keys: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Self:
+        """Append the rows whose key the table lacks, which turns repeated snapshots into a feed for streams.
+
+        `enrich` may add columns. It is given the new rows only, and can tell their size.
+        """
         if not self.exists():
-            return self.replace(snapshot)
+            return self.replace(enrich(snapshot) if enrich else snapshot)
         # Only keys are compared. The few new ones, stored and so of known size, then pick their rows without a shuffle.
         unseen = materialize(unmatched(snapshot.select(*keys), self.read(), keys))
-        return self if unseen.isEmpty() else self.append(matched(snapshot, unseen, keys))
+        if unseen.isEmpty():
+            return self
+        new_rows = matched(snapshot, unseen, keys)
+        return self.append(enrich(materialize(new_rows)) if enrich else new_rows)
 
     def upsert(self, source: DataFrame, keys: Sequence[str], known_unique: bool = False) -> Self:
         """Create the table or merge `source` into it, all or nothing. New source columns are added.
@@ -115,8 +145,9 @@ class Table:
         return self.replace(upsert_evolving(self.read(), source, keys) if self.exists() else source)
 
     def partition_values(self) -> list[str]:
+        """The values of the first partition column."""
         files = self._files()
-        prefix = f"{files.partition_by}="
+        prefix = f"{files.partition_by[0]}="
         names = Folder(self.spark, files.location).subfolders()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
@@ -144,7 +175,7 @@ class Table:
             raise OtherWriterError(f"{self.catalog_name} is kept by {keeper}; give this job another warehouse")
 
     def _publish(
-        self, write: Callable[[str], None], schema: StructType, partition_by: str | None, streamed_from: str | None
+        self, write: Callable[[str], None], schema: StructType, partition_by: Sequence[str], streamed_from: str | None
     ) -> str:
         schema = schema.toNullable()
         manifest = {"schema": schema.jsonValue(), "partition_by": partition_by, "streamed_from": streamed_from}
@@ -167,7 +198,9 @@ class Table:
             # One step, so that SQL users never find the table missing.
             self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {_quoted(files.location)}")
             return
-        partitioning = f"PARTITIONED BY ({files.partition_by})" if files.partition_by else ""
+        # A stream's own log says which files and partitions its table has, so the catalog must not look for them.
+        tracked = () if files.streamed_from else files.partition_by
+        partitioning = f"PARTITIONED BY ({', '.join(tracked)})" if tracked else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.layer.database} LOCATION {_quoted(self.layer.path)}")
         # The entry is external: dropping it removes no file.
         self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
@@ -175,7 +208,7 @@ class Table:
             f"CREATE TABLE {self.catalog_name} ({files.schema.toDDL()}) USING parquet {partitioning} "
             f"LOCATION {_quoted(files.location)} TBLPROPERTIES ('quality' = '{self.layer.quality}')"
         )
-        if files.partition_by:
+        if tracked:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
 
@@ -237,8 +270,8 @@ class Warehouse:
         return VersionedFolder(self.spark, f"{self.root}/artifacts/{name}")
 
 
-def _writer(df: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    return df.write.partitionBy(partition_by) if partition_by else df.write
+def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    return df.write.partitionBy(*partition_by) if partition_by else df.write
 
 
 def _quoted(text: str) -> str:

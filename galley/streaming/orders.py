@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from galley.operators.expectations import RuleMonitor, Rules
 from galley.operators.messages import ARRIVAL_ORDER, decode_order_events
+from galley.plans.bronze import stream_snapshot
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import ORDER_COLUMNS, ORDER_RULES, fact_orders, typed_orders
 from galley.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
-from galley.session import checkpoint, literal_rows, scratch_folder
+from galley.session import literal_rows, scratch_folder
 from galley.sources.interfaces import Topic
 from galley.sources.sinks import (
     BATCH_ID,
@@ -86,7 +87,8 @@ def preview_stream(messages: DataFrame, count: int = 20) -> DataFrame:
 
     def keep_earliest(batch: DataFrame, _: int) -> None:
         nonlocal earliest
-        earliest = checkpoint(earliest.unionByName(batch).orderBy(*ARRIVAL_ORDER).limit(count))
+        shortlist = earliest.unionByName(batch).orderBy(*ARRIVAL_ORDER).limit(count)
+        earliest = spark.createDataFrame(shortlist.toArrow(), shortlist.schema)
 
     catch_up(messages.writeStream.foreachBatch(keep_earliest).option("checkpointLocation", scratch_folder(spark)))
     return decode_order_events(earliest).selectExpr(
@@ -115,10 +117,10 @@ def run_stream_dedup_orders(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Let each live order through once, without resends, status updates and replays of history."""
-    silver = (warehouse or Warehouse.scratch(spark)).silver
-    target = KeyedTable(silver, "unique_live_orders", ["order_id"], deleted=_IN_HISTORY)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = KeyedTable(warehouse.silver, "unique_live_orders", ["order_id"], deleted=_IN_HISTORY)
     data = ChainData(spark, data_dir)
-    history = data.read_stream(HISTORICAL_ORDERS, files_per_batch=None)
+    history = stream_snapshot(data, HISTORICAL_ORDERS, warehouse)
     catch_up(upsert_stream(first_messages(live_orders(data.messages(topic)), history), target))
     return target.read().drop(_IN_HISTORY)
 

@@ -5,21 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.reviews import REVIEW_PERIOD_HOURS, has_issue
-from galley.functions.times import HOUR, SECOND, micros_between, period_number, utc_date, week_start, whole_periods
+from galley.functions.times import (
+    HOUR,
+    SECOND,
+    days_between,
+    micros_between,
+    period_number,
+    utc_date,
+    week_start,
+    whole_periods,
+)
 from galley.operators.skew import salted_join
-from galley.operators.time_spans import TimeSpans
+from galley.plans.bronze import stream_snapshot
 from galley.plans.chain_data import ChainData
-from galley.plans.facts import fact_reviews
+from galley.plans.facts import valid_reviews
+from galley.plans.silver import analyze_new_reviews
 from galley.schemas import ORDER_EVENTS, REVIEWS
-from galley.session import literal_rows
+from galley.session import checkpoint, literal_rows
 from galley.sources.interfaces import Topic
 from galley.sources.sinks import (
     BATCH_ID,
     KeyedTable,
     catch_up,
+    days_of,
     each_batch,
+    earlier_rows,
     prepare_for_batches,
-    split_at_batch,
     upsert_stream,
     write_batch,
 )
@@ -56,27 +67,28 @@ def stream_reviewed_orders(
 
     Either side may come first, by any length of time. A stream-stream join would have to hold every row in state
     for ever, and could not split a hot order id. So both sides are kept in the table `arrivals`, of which each
-    batch joins only the days that its own rows can match.
+    batch reads only the days that its own rows can match.
     """
     period = within_hours * HOUR
     reviews = reviews.select(*_REVIEW_SIDE).dropna(subset=["order_id", "review_timestamp"])
     both = reviews.unionByName(orders.select(*_ORDER_SIDE), allowMissingColumns=True)
+    own_time = F.coalesce("review_timestamp", "order_timestamp")
     prepare_for_batches(target, literal_rows(target.spark, [], _PAIR))
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         return rows.dropna(subset="review_timestamp"), rows.dropna(subset="order_timestamp")
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        write_batch(arrivals, batch, batch_id, sort_by=["review_timestamp", "order_timestamp"])
-        earlier, new = split_at_batch(arrivals, batch_id)
+        new = checkpoint(batch)
+        write_batch(arrivals, new, batch_id, days_between(own_time, own_time))
         new_reviews, new_orders = sides(new)
         if batch_id == 0:
             pairs = reviewed_orders(new_reviews, new_orders, within_hours)
         else:
-            before_reviews = TimeSpans.covering(new_reviews, "review_timestamp").widened(before=period)
-            after_orders = TimeSpans.covering(new_orders, "order_timestamp").widened(after=period)
-            waiting_orders = earlier.filter(before_reviews.contain("order_timestamp"))
-            waiting_reviews = earlier.filter(after_orders.contain("review_timestamp"))
+            before_reviews = days_of(new_reviews, days_between(own_time, own_time, before=period))
+            after_orders = days_of(new_orders, days_between(own_time, own_time, after=period))
+            _, waiting_orders = sides(earlier_rows(arrivals, batch_id, before_reviews))
+            waiting_reviews, _ = sides(earlier_rows(arrivals, batch_id, after_orders))
             pairs = reviewed_orders(new_reviews, new_orders.union(waiting_orders), within_hours)
             pairs = pairs.union(reviewed_orders(waiting_reviews, new_orders, within_hours))
         write_batch(target, pairs, batch_id)
@@ -103,14 +115,15 @@ def run_stream_reviewed_orders(
     target, arrivals = warehouse.silver.table("reviewed_orders"), warehouse.staging.table("reviews_and_orders")
     data = ChainData(spark, data_dir)
     orders = live_orders(data.messages(topic))
-    catch_up(stream_reviewed_orders(data.read_stream(REVIEWS), orders, target, arrivals))
+    catch_up(stream_reviewed_orders(stream_snapshot(data, REVIEWS, warehouse), orders, target, arrivals))
     return target.read().drop(BATCH_ID)
 
 
 def run_stream_complaint_alerts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Watch classified reviews and raise an alert for a restaurant with a bad week."""
-    gold = (warehouse or Warehouse.scratch(spark)).gold
-    target = KeyedTable(gold, "complaint_alerts", ["restaurant_id", "week_start"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = KeyedTable(warehouse.gold, "complaint_alerts", ["restaurant_id", "week_start"])
     data = ChainData(spark, data_dir)
-    catch_up(upsert_stream(complaint_alerts(fact_reviews(data.read_stream(REVIEWS), data.recorded_analysis)), target))
+    reviews = valid_reviews(analyze_new_reviews(data.read(REVIEWS), data.recorded_analysis, warehouse))
+    catch_up(upsert_stream(complaint_alerts(reviews), target))
     return target.read()

@@ -13,12 +13,13 @@ from galley.functions.money import money_sum
 from galley.functions.times import HOUR, micros_between, period_start
 from galley.operators.messages import decode_order_events
 from galley.operators.skew import join_dimension
+from galley.plans.bronze import stream_snapshot
 from galley.plans.chain_data import ChainData
 from galley.plans.facts import fact_order_items, fact_orders
 from galley.schemas import HISTORICAL_ORDERS, RESTAURANTS
-from galley.session import empty_like
+from galley.session import checkpoint, empty_like
 from galley.sources.interfaces import Topic
-from galley.sources.sinks import KeyedTable, append_stream, catch_up, each_batch, upsert_stream
+from galley.sources.sinks import KeyedTable, append_stream, catch_up, days_of, each_batch, upsert_stream
 from galley.sources.warehouse import Layer, Warehouse
 from galley.streaming.orders import live_orders
 
@@ -29,7 +30,7 @@ _DAY = ["restaurant_id", "order_date"]
 
 def daily_sales_table(gold: Layer) -> KeyedTable:
     """The target of `stream_restaurant_daily_sales`."""
-    return KeyedTable(gold, "restaurant_daily_sales", _DAY)
+    return KeyedTable(gold, "restaurant_daily_sales", _DAY, days=F.array(F.unix_date("order_date")))
 
 
 def stream_restaurant_daily_sales(orders: DataFrame, target: KeyedTable) -> DataStreamWriter:
@@ -43,9 +44,10 @@ def stream_restaurant_daily_sales(orders: DataFrame, target: KeyedTable) -> Data
     counts = ("total_orders", "unique_customers")
 
     def add_up(changed_members: DataFrame, batch_id: int) -> None:
-        stored = target.read(before=batch_id).select(*_DAY, F.struct(*counts).alias("stored"))
+        changed = checkpoint(_per_day(changed_members))
+        stored = target.read(batch_id, days_of(changed, target.days)).select(*_DAY, F.struct(*counts).alias("stored"))
         totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in counts}
-        target.upsert(_per_day(changed_members).join(stored, _DAY, "left").withColumns(totals).drop("stored"), batch_id)
+        target.upsert(changed.join(stored, _DAY, "left").withColumns(totals).drop("stored"), batch_id)
 
     return each_batch(members, target.rows, add_up).outputMode("update")
 
@@ -167,8 +169,9 @@ def run_stream_loyalty_status(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, topic: Topic | None = None
 ) -> DataFrame:
     """Carry each customer's spend from history through the live orders, and flag those who moved up a tier."""
-    target = KeyedTable((warehouse or Warehouse.scratch(spark)).gold, "loyalty_status", ["customer_id"])
+    warehouse = warehouse or Warehouse.scratch(spark)
+    target = KeyedTable(warehouse.gold, "loyalty_status", ["customer_id"])
     data = ChainData(spark, data_dir)
-    history = fact_orders(data.spread(data.read_stream(HISTORICAL_ORDERS, files_per_batch=None), HISTORICAL_ORDERS))
+    history = fact_orders(stream_snapshot(data, HISTORICAL_ORDERS, warehouse))
     catch_up(upsert_stream(loyalty_status(history, live_orders(data.messages(topic))), target))
     return target.read()

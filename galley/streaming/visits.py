@@ -1,17 +1,27 @@
 """Visits: a customer's orders at one restaurant that follow each other without a long pause."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from galley.functions.money import money_sum
-from galley.functions.times import MINUTE, micros_between, period_number
+from galley.functions.times import MINUTE, days_between, micros_between, period_number
 from galley.operators.merge import matched, unmatched
-from galley.operators.time_spans import TimeSpans
 from galley.plans.chain_data import ChainData
 from galley.session import checkpoint, empty_like
 from galley.sources.interfaces import Topic
-from galley.sources.sinks import KeyedTable, catch_up, each_batch, prepare_for_batches, split_at_batch, write_batch
+from galley.sources.sinks import (
+    KeyedTable,
+    catch_up,
+    days_of,
+    each_batch,
+    earlier_rows,
+    prepare_for_batches,
+    write_batch,
+)
 from galley.sources.warehouse import Layer, Table, Warehouse
 from galley.streaming.orders import live_orders
 
@@ -45,18 +55,21 @@ def customer_visits(orders: DataFrame, idle_minutes: int = IDLE_MINUTES) -> Data
 
 
 def visit_changes(
-    visits: DataFrame, earlier_orders: DataFrame, new_orders: DataFrame, idle_minutes: int = IDLE_MINUTES
+    visits: DataFrame,
+    earlier_orders: Callable[[list[int]], DataFrame],
+    new_orders: DataFrame,
+    idle_minutes: int = IDLE_MINUTES,
 ) -> DataFrame:
     """The visits that `new_orders` create or alter, and as `withdrawn` those of `visits` that they absorb.
 
     Only a visit with a new order in one of its slots, or in the slot before or after, is grouped again.
+    `earlier_orders` gives the orders of the days with the given numbers.
     """
     idle = idle_minutes * MINUTE
     touched = matched(_over_slots(visits, idle, margin=1), _in_slots(new_orders, idle), _SLOT)
     reopened = checkpoint(touched.select(*_VISIT, "visit_end").distinct())
-    occupied = _over_slots(reopened, idle).withColumn("slot_start", F.timestamp_micros(F.col("slot") * idle))
-    in_reach = TimeSpans.covering(occupied, "slot_start").widened(after=idle).contain("order_timestamp")
-    their_orders = matched(_in_slots(earlier_orders.filter(in_reach), idle), occupied, _SLOT).drop("slot")
+    in_reach = earlier_orders(days_of(reopened, days_between("visit_start", "visit_end")))
+    their_orders = matched(_in_slots(in_reach, idle), _over_slots(reopened, idle), _SLOT).drop("slot")
     regrouped = checkpoint(customer_visits(checkpoint(new_orders.unionByName(their_orders)), idle_minutes))
     absorbed = unmatched(reopened, regrouped, _VISIT).withColumn(_WITHDRAWN, F.lit(True))
     return _standing(regrouped).unionByName(absorbed, allowMissingColumns=True)
@@ -64,7 +77,8 @@ def visit_changes(
 
 def visits_table(gold: Layer) -> KeyedTable:
     """The target of `stream_customer_visits`, which hides the visits that others have absorbed."""
-    return KeyedTable(gold, "customer_visits", _VISIT, deleted=_WITHDRAWN)
+    days = days_between("visit_start", "visit_end")
+    return KeyedTable(gold, "customer_visits", _VISIT, deleted=_WITHDRAWN, days=days)
 
 
 def stream_customer_visits(
@@ -78,18 +92,20 @@ def stream_customer_visits(
     """
     idle = idle_minutes * MINUTE
     orders = orders.select(*_GUEST, "order_id", "order_timestamp", "total_amount")
-    prepare_for_batches(seen_orders, _without_copies(empty_like(orders)))
-    target.prepare(_standing(customer_visits(seen_orders.read())))
+    order_day = days_between("order_timestamp", "order_timestamp")
+    no_orders = _without_copies(empty_like(orders))
+    prepare_for_batches(seen_orders, no_orders, order_day)
+    target.prepare(_standing(customer_visits(no_orders)))
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        write_batch(seen_orders, _without_copies(batch), batch_id, sort_by=["order_timestamp"])
-        earlier_orders, new_orders = split_at_batch(seen_orders, batch_id)
+        new_orders = checkpoint(_without_copies(batch))
+        write_batch(seen_orders, new_orders, batch_id, order_day)
         if batch_id == 0:
             changes = _standing(customer_visits(new_orders, idle_minutes))
         else:
-            reach = TimeSpans.covering(new_orders, "order_timestamp").widened(idle, idle)
-            visits = target.read(before=batch_id, where=reach.overlap("visit_start", "visit_end"))
-            changes = visit_changes(visits, earlier_orders, new_orders, idle_minutes)
+            reach = days_of(new_orders, days_between("order_timestamp", "order_timestamp", before=idle, after=idle))
+            visits = target.read(before=batch_id, days=reach)
+            changes = visit_changes(visits, partial(earlier_rows, seen_orders, batch_id), new_orders, idle_minutes)
         target.upsert(changes, batch_id)
 
     return each_batch(orders, target.rows, extend)

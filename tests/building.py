@@ -1,6 +1,8 @@
 """Building small inputs. Every name, address and text here is made up for the tests."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -25,7 +27,7 @@ from galley.schemas import (
 NOON = datetime(2026, 3, 7, 12, tzinfo=UTC)
 
 TABLES = {spec.name: spec for spec in (*SOURCE_TABLES, ORDER_EVENTS, CUSTOMER_CHANGES, MODEL_REPLIES, REFRESH_LOG)}
-TABLES |= {"customers_prior": CUSTOMERS, "menu_items_prior": MENU_ITEMS}
+TABLES |= {"customers_prior": CUSTOMERS, "menu_items_prior": MENU_ITEMS, "customer_changes_lossy": CUSTOMER_CHANGES}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -65,6 +67,26 @@ def deliver(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block these files hold only zeros, so a job that opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def forget_last_commits(root: str) -> None:
+    """Leave a warehouse as a crash would just after each stream wrote a batch, so that those batches come again."""
+    for commits in Path(root).glob("*/*/stream_checkpoint/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

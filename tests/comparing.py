@@ -2,8 +2,10 @@
 
 import io
 import json
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -11,11 +13,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galley.jobs import all_jobs
 from galley.sources.warehouse import Table
+from galley.sql import statement_names
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
+def stated_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that have a SQL statement, set to the load times that their statements name."""
+    jobs = {name: job for name, job in all_jobs().items() if name in statement_names()}
+    days = {"bronze_orders": 1, "ingest_source_tables": 2}
+    return jobs | {name: partial(jobs[name], loaded_at=datetime(2026, 5, days[name], tzinfo=UTC)) for name in days}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in the folder."""
     connection = duckdb.connect()

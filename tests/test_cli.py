@@ -26,6 +26,7 @@ def settings_file(tmp_path) -> str:
         warehouse = {{ root = "{tmp_path}/warehouse", name = "{tmp_path.name}" }}
         source.folder = "{folder}"
         topic.folder = "{folder}"
+        reviews.word_lists = true
     """
     (tmp_path / "galley.toml").write_text(text)
     return str(tmp_path / "galley.toml")
@@ -54,7 +55,7 @@ def test_a_bad_option_is_explained(tiny_dir, capsys, option, hint):
     assert hint in capsys.readouterr().err
 
 
-def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path):
+def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path, capsys):
     main(["refresh", "--config", settings_file])
     assert rows(spark.sql(f"SELECT customer_id, total_orders FROM {tmp_path.name}_gold.customer_360")) == [("C1", 1)]
 
@@ -64,6 +65,14 @@ def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path)
     main(["refresh", "--config", settings_file])
     assert rows(spark.sql(f"SELECT price, drop_id FROM {tmp_path.name}_silver.dim_menu_items")) == [(9, 7)]
 
+    main(["ledger", "--config", settings_file, "--rows", "99"])
+    assert capsys.readouterr().out.count("valid_item_count") == 2
+
+
+def test_word_lists_classify_only_when_asked_to(spark):
+    with pytest.raises(ConfigError, match="word_lists"):
+        Config().review_analysis(spark)
+
 
 def test_a_stream_reads_the_configured_topic(spark, settings_file, tmp_path):
     deliver(tmp_path / "raw", order_events=[message(0, payload("live"))])

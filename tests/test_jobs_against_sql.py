@@ -4,12 +4,11 @@ import re
 
 import pytest
 
-from galley.jobs import all_jobs
-from galley.sql import statement, statement_names
-from tests.comparing import assert_matches_sql, physical_plan
+from galley.sql import statement
+from tests.comparing import assert_matches_sql, physical_plan, stated_jobs
 
-JOBS = all_jobs()
-STATED_JOBS = sorted(set(JOBS) & statement_names())
+JOBS = stated_jobs()
+STATED_JOBS = sorted(JOBS)
 
 # Columns that hold JSON text, in which spacing and the spelling of numbers carry no meaning.
 JSON_COLUMNS = {"bronze_orders": ("items",), "latest_plan_events": ("planning_information",)}

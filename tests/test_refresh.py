@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from galley.jobs import all_jobs
 from galley.plans import gold, incremental, silver
 from galley.plans.chain_data import ChainData
+from galley.plans.ledger import read_ledger
 from galley.plans.refresh import describe_warehouse, refresh_warehouse
 from galley.schemas import CUSTOMERS, RESTAURANTS
+from galley.sources.sinks import catch_up
+from galley.sources.topic import FileTopic
 from galley.sources.warehouse import OtherWriterError, Warehouse
 from galley.sql import statement
+from galley.streaming.orders import live_orders
 from tests.awkward_chain import awkward_tables
-from tests.building import at, customer, deliver, line, message, order, payload
+from tests.building import at, customer, deliver, forget_last_commits, line, message, order, payload, unreadable
 from tests.comparing import assert_matches_sql, physical_plan, quality_tag, rows
 
 DERIVED_TABLES = (
@@ -54,11 +58,43 @@ def test_fifteen_tables_are_tagged_with_their_layer(refreshed):
     assert list(map(quality_tag, warehouse.tables())) == ["bronze"] * 6 + ["silver"] * 6 + ["gold"] * 3
 
 
-def test_a_further_run_changes_nothing(spark, refreshed):
+def test_a_further_run_with_replayed_batches_changes_no_table_and_counts_nothing_twice(spark, refreshed):
     warehouse, folder = refreshed
     before = rows(describe_warehouse(warehouse))
+    forget_last_commits(warehouse.root)
     refresh(spark, folder, Warehouse(spark, warehouse.root, name="another_session"))
     assert rows(describe_warehouse(warehouse)) == before
+    ledger = read_ledger(warehouse)
+    assert rows(ledger.groupBy("run_no").agg(F.count("*"), F.max("hit_rows") > 0)) == [(1, 22, True), (2, 22, False)]
+    per_rule = ledger.filter("measure LIKE 'valid%'").groupBy("dataset", F.col("measure").alias("rule"))
+    totals = per_rule.agg(F.expr("sum(total_rows - hit_rows) AS passed"), F.expr("sum(hit_rows) AS failed"))
+    assert_matches_sql(totals, statement("expectation_report"), folder)
+
+
+def test_a_refresh_recomputes_only_the_profiles_that_its_input_affects(spark, tmp_path, warehouse, monkeypatch):
+    recomputed, profiles_of = [], incremental.profiles_of
+
+    def watched(affected, *tables):
+        recomputed.append(sorted({row.customer_id for row in affected.dropna().collect()}))
+        return profiles_of(affected, *tables)
+
+    def run(day: str, branch_name: str, customers: list[dict], *sent: bytes) -> None:
+        history = [order(f"O{n}", customer_id=f"C{n}", restaurant_id="R2" if n == 3 else "R1") for n in range(1, 5)]
+        branches = [{"restaurant_id": "R1", "name": "Main"}, {"restaurant_id": "R2", "name": branch_name}]
+        snapshots = {"customers": customers, "restaurants": branches, "historical_orders": history}
+        source = ChainData(spark, deliver(tmp_path / day, **snapshots))
+        topic = ChainData(spark, deliver(tmp_path, **({"order_events": [message(0, *sent)]} if sent else {}))).topic()
+        refresh_warehouse(source, topic, warehouse, source.recorded_analysis)
+        assert rows(warehouse.gold.table("customer_360").read()) == rows(gold.run_customer_360(spark, warehouse.root))
+
+    monkeypatch.setattr(incremental, "profiles_of", watched)
+    run("first", "Quay", [customer(f"C{n}") for n in range(1, 5)])
+    later = [customer(f"C{n}", city="Birch" if n == 2 else "Alder") for n in range(1, 6)]
+    run("second", "Quay", later, payload("O9", customer_id="C1"))
+    run("third", "Harbour", later)
+    assert recomputed == [["C1", "C2", "C5"], ["C3"]]
+    changes = read_ledger(warehouse).filter("dataset = 'customer_360' AND hit_rows > 0").drop("dataset")
+    assert rows(changes) == [(1, "added", 4, 4), (2, "added", 1, 5), (2, "altered", 2, 5), (3, "altered", 1, 5)]
 
 
 @pytest.mark.parametrize("name", ["fact_orders", "fact_order_items", "fact_reviews"])
@@ -93,6 +129,23 @@ def test_a_late_order_rewrites_its_own_date_only(spark, tmp_path, warehouse):
     assert [Path(gone).parent.name for gone in files - set(summary.read().inputFiles())] == ["order_date=2026-03-08"]
 
 
+def test_a_first_load_sums_the_fact_once_and_a_late_order_opens_its_own_date_only(spark, tmp_path, warehouse):
+    fact, summary = warehouse.silver.table("fact_orders"), warehouse.gold.table("sales")
+
+    def take_in(*days: int) -> None:
+        for day in days:
+            folder = deliver(tmp_path, order_events=[message(day, payload(f"O{len(days)}", at(days=day)))])
+        messages = FileTopic(ChainData(spark, folder), files_per_batch=1).read_stream()
+        catch_up(silver.extend_fact(live_orders(messages), fact, origin="topic"))
+        catch_up(incremental.stream_sales_refresh(fact, summary))
+
+    take_in(0, 1, 2)
+    assert [commit.name for commit in Path(summary.stream_checkpoint).glob("commits/[0-9]*")] == ["0"]
+    with unreadable(Path(fact.folder.current()).glob("order_date=2026-03-0[79]/*.parquet")):
+        take_in(1)
+    assert [total_orders for _, total_orders, *_ in rows(summary.read())] == [1, 2, 1]
+
+
 def test_a_new_line_changes_the_profile_of_whoever_has_its_order_id(spark, tmp_path, warehouse):
     def facts_of(name: str, **tables: list[dict]) -> incremental.Facts:
         data = ChainData(spark, deliver(tmp_path / name, **tables))

@@ -7,7 +7,7 @@ import pytest
 from galley.plans.chain_data import ChainData
 from galley.plans.repairs import run_repair_rejected_orders, run_salvage_model_replies
 from galley.reports.baskets import dish_pair_affinity
-from galley.reports.change_log import run_audit_change_log
+from galley.reports.change_log import run_audit_change_log, run_audit_lossy_change_log
 from galley.reports.customers import link_customer_accounts
 from galley.reports.dishes import run_menu_price_effect
 from galley.reports.quality import run_revenue_bridge
@@ -37,6 +37,13 @@ def test_a_lost_change_shows_in_the_next_one(spark, tmp_path):
     ]
 
 
+def test_only_the_lossy_sample_log_shows_losses(spark, large_dir):
+    def findings(audit) -> set[str]:
+        return {finding for finding, in rows(audit(spark, large_dir).select("finding"))}
+
+    assert findings(run_audit_lossy_change_log) - findings(run_audit_change_log) >= {"half_update", "stale_image"}
+
+
 def test_the_newer_log_counts_where_the_two_disagree(spark, tmp_path):
     log = [change(1, "insert", city=None), change(1, "insert", capture_instance=2), change(2, "delete")]
     audit = run_audit_change_log(spark, deliver(tmp_path, customer_changes=log))

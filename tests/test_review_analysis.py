@@ -15,12 +15,12 @@ from galley.learning.language_model import run_classify_reviews_by_language_mode
 from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.plans import facts, review_analysis, silver
 from galley.schemas import REVIEWS
-from galley.session import default_settings
+from galley.session import default_settings, estimated_bytes, materialize
 from galley.sources.parquet import ParquetFolder
 from galley.sources.sinks import catch_up
-from galley.sources.text_models import ChatEndpoint
+from galley.sources.text_models import ChatEndpoint, Refusal
 from tests.building import deliver, frame, reply, review, table_rows
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, physical_plan, rows
 
 ENDPOINT = ChatEndpoint("https://models.example/chat", "reader", attempts=3, first_wait_seconds=0)
 
@@ -102,10 +102,39 @@ def test_a_resumed_stream_asks_only_about_new_reviews(spark, tmp_path, warehouse
     target = warehouse.silver.table("verdicts")
     for arrived in (["V1", "V2"], [], ["V3"]):
         reviews = ParquetFolder(spark, deliver(tmp_path, reviews=list(map(review, arrived)))).read_stream(REVIEWS)
-        catch_up(review_analysis.stream_verdicts(reviews, analyze, "content", target))
+        catch_up(review_analysis.stream_verdicts(reviews, analyze, target))
     assert target.read().count() == prompts_seen.value == 3
 
 
+def test_another_snapshot_costs_one_call_per_new_review(spark, warehouse, counted_analysis):
+    analyze, prompts_seen = counted_analysis
+    for snapshot in ("AB", "AB", "ABC"):
+        silver.analyze_new_reviews(frame(spark, REVIEWS, list(map(review, snapshot))), analyze, warehouse)
+        assert prompts_seen.value == len(snapshot)
+
+
+def test_a_refused_review_is_kept_with_the_reason_and_the_model_s_name(spark, warehouse):
+    answer, refusal = reply(), Refusal("context_length_exceeded")
+
+    def choosy_model(prompts):
+        return [refusal if prompt.endswith("and on") else answer for prompt in prompts]
+
+    analyze = partial(facts.analyze_with_model, model_factory=lambda: choosy_model, name="choosy")
+    reviews = frame(spark, REVIEWS, [review("long", "on and on"), review("short")])
+    catch_up(silver.stream_reviews(silver.analyze_new_reviews(reviews, analyze, warehouse), warehouse.silver, "test"))
+    kept = warehouse.staging.table("review_analyses").read().select("review_id", "classified_by", "refusal")
+    assert rows(kept) == [("long", "choosy", refusal.reason), ("short", "choosy", None)]
+    assert rows(warehouse.silver.table("fact_reviews").read().select("review_id")) == [("short",)]
+
+
+def test_many_replies_are_narrowed_to_few_reviews_before_they_are_joined(spark):
+    replies = materialize(spark.range(9000).selectExpr("string(id) AS review_id", "string(-id) AS reply_text"))
+    reviews = frame(spark, REVIEWS, [review("7"), review("unanswered")])
+    analyzed = facts.analyze_from_replies(reviews, replies, broadcast_limit=estimated_bytes(replies) - 1)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(analyzed)
+    assert rows(analyzed.select("review_id", "analysis_json")) == [("7", "-7"), ("unanswered", None)]
+
+
 def test_a_task_that_dies_halfway_loses_and_repeats_no_review(spark, tmp_path, warehouse):
     answer = reply()
 
@@ -116,9 +145,9 @@ def test_a_task_that_dies_halfway_loses_and_repeats_no_review(spark, tmp_path, w
 
     # More rows than Spark hands to Python at once, so that some are written before the failure.
     written = [*(review(f"V{number}") for number in range(12_000)), review("Z", "last")]
-    reviews = ParquetFolder(spark, deliver(tmp_path, reviews=written)).read_stream(REVIEWS)
+    reviews = ParquetFolder(spark, deliver(tmp_path, reviews=written)).read(REVIEWS)
     analyze = partial(facts.analyze_with_model, model_factory=lambda: flaky_model)
-    catch_up(silver.stream_reviews(reviews, analyze, warehouse.silver, origin="test"))
+    catch_up(silver.stream_reviews(silver.analyze_new_reviews(reviews, analyze, warehouse), warehouse.silver, "test"))
     stored = warehouse.silver.table("fact_reviews").read()
     assert stored.count() == stored.distinct().count() == len(written)
 
@@ -154,7 +183,7 @@ def test_an_endpoint_fails_rather_than_lose_a_review(service, statuses):
     assert len(requests) == len(statuses)
 
 
-@pytest.mark.parametrize(("status", "body"), [(413, b""), (400, b'{"error": {"code": "context_length_exceeded"}}')])
-def test_a_prompt_that_is_too_large_gets_no_reply_and_is_not_cut(service, status, body):
-    requests = service(status, body=body)
-    assert (ENDPOINT.ask("soup"), len(requests)) == (None, 1)
+@pytest.mark.parametrize(("status", "reason"), [(413, "request_too_large"), (400, "context_length_exceeded")])
+def test_a_prompt_that_is_too_large_is_refused_and_not_cut(service, status, reason):
+    requests = service(status, body=b'{"error": {"code": "context_length_exceeded"}}')
+    assert (ENDPOINT.ask("soup"), len(requests)) == (Refusal(reason), 1)

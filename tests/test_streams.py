@@ -2,21 +2,19 @@
 
 import os
 import random
-from pathlib import Path
 
 import pytest
 
-from galley.jobs import all_jobs
 from galley.plans.chain_data import ChainData
 from galley.sources.sinks import append_stream, catch_up, follow
 from galley.sources.topic import FileTopic
 from galley.sql import statement
 from galley.streaming import orders, reviews, sales, visits
 from tests.awkward_chain import awkward_tables
-from tests.building import at, deliver, message, order, payload, review
-from tests.comparing import assert_matches_sql, rows
+from tests.building import at, deliver, forget_last_commits, message, order, payload, review
+from tests.comparing import assert_matches_sql, rows, stated_jobs
 
-JOBS = all_jobs()
+JOBS = stated_jobs()
 STREAMING_JOBS = [
     *("bronze_orders", "fact_order_items", "fact_reviews", "apply_customer_changes"),
     *sorted(name for name in JOBS if name.startswith("stream_")),
@@ -24,14 +22,6 @@ STREAMING_JOBS = [
 ARRIVING_TABLES = ("order_events", "historical_orders", "reviews", "customer_changes")
 
 
-def forget_last_commits(warehouse) -> None:
-    """Leave the checkpoints as a crash would just after a batch was written, so that the batch comes again."""
-    for commits in Path(warehouse.root).glob("*/*/stream_checkpoint/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_three_shuffled_deliveries_and_a_crash_equal_one_batch(spark, tmp_path, warehouse, name):
     tables = awkward_tables()
@@ -43,7 +33,7 @@ def test_three_shuffled_deliveries_and_a_crash_equal_one_batch(spark, tmp_path,
         deliver(tmp_path, **{table: shuffled[delivery::3] for table, shuffled in arriving.items()})
         result = JOBS[name](spark, folder, warehouse)
         if delivery == 1:
-            forget_last_commits(warehouse)
+            forget_last_commits(warehouse.root)
     assert_matches_sql(result, statement(name), folder, json_columns=("items",))
 
 
@@ -58,7 +48,7 @@ def test_jobs_that_read_their_own_table_survive_its_compaction(spark, tmp_path,
         sales.stream_restaurant_daily_sales(live, daily),
         visits.stream_customer_visits(live, visited, warehouse.staging.table("seen")),
     )
-    assert len(daily.rows.partition_values()) == 2
+    assert daily.rows.folder.superseded() and visited.rows.folder.superseded()
     assert_matches_sql(spark.table(daily.catalog_name), statement("stream_restaurant_daily_sales"), folder)
     assert_matches_sql(visited.read().drop("withdrawn"), statement("stream_customer_visits"), folder)
 
