@@ -28,7 +28,7 @@ from galley.llm.arrays import (
 )
 from galley.llm.selection import bounded_sample
 from galley.operators.ordering import first_per_key
-from galley.session import materialize
+from galley.session import dropping_shuffles, materialize
 
 # A mean forgets order, so two things about it become words of their own: a line break, which tells lists and menus
 # from prose, and a word that merely repeats the one before it, which gives away keyword stuffing.
@@ -149,8 +149,9 @@ def train_quality_model(
     names = [f"d{dimension}" for dimension in range(training.dimensions)]
     schema = ", ".join(["row bigint", *(f"{name} float" for name in names)])
     for mixing in range(training.mixings):
-        changes = shares.groupBy("task").applyInArrow(_descent(model, training, mixing, names), schema)
-        rows, *sums = changes.groupBy("row").sum(*names).toArrow().columns
+        with dropping_shuffles(docs.sparkSession):
+            changes = shares.groupBy("task").applyInArrow(_descent(model, training, mixing, names), schema)
+            rows, *sums = changes.groupBy("row").sum(*names).toArrow().columns
         parameters = model.parameters.copy()
         parameters[rows.to_numpy()] += np.column_stack(sums) / tasks
         model = replace(model, parameters=parameters)
