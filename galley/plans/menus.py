@@ -10,6 +10,7 @@ from galley.functions.money import to_money
 from galley.operators.ordering import first_per_key, with_preceding
 from galley.operators.skew import join_dimension
 from galley.schemas import MENU_ITEMS, RESTAURANTS
+from galley.session import materialize
 from galley.sources.parquet import ParquetFolder
 
 # The price multiplier of each band: 0.95, 0.96 and so on up to 1.05.
@@ -33,7 +34,8 @@ def expand_menu(branches: DataFrame, master: DataFrame, multipliers: Sequence[De
     """A full price list for every branch: the master menu is priced once per band, and branches join their band."""
     bands = F.posexplode(F.lit(list(multipliers)).cast("array<decimal(3,2)>")).alias("price_band", "multiplier")
     price_lists = master.select("*", bands).withColumn("price", to_money(F.col("base_price") * F.col("multiplier")))
-    return join_dimension(branches, price_lists, ["price_band"]).drop("price_band")
+    # Only once they are stored does Spark know that the lists are many times larger than the master menu.
+    return join_dimension(branches, materialize(price_lists), ["price_band"]).drop("price_band")
 
 
 def menu_by_restaurant(menu_items: DataFrame) -> DataFrame:
