@@ -8,25 +8,32 @@ still has room.
 import hashlib
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.llm.expressions import constant_array, count_below
-from galley.operators.ordering import with_preceding
 from galley.operators.skew import join_lookup
 from galley.session import materialize
 
 
-class Placement(NamedTuple):
-    """Some rows of one arc, by their ranks within it, and where they go."""
+class Lot(NamedTuple):
+    """Rows that pass the same nodes and so can be counted as one: those of an arc that share their key, or do not."""
 
-    is_single: int
+    is_single: bool
     arc: int
-    first_rank: int
-    end_rank: int
+
+
+class Placement(NamedTuple):
+    """The next `rows` of a lot, which found room `hops` nodes further on."""
+
+    lot: Lot
+    hops: int
+    rows: int
     shard: int
     first_slot: int
 
@@ -44,25 +51,24 @@ class HashRing:
     def arc(self, point: Column) -> Column:
         return count_below(constant_array(self.positions, "bigint"), point) % len(self.positions)
 
-    def place(self, arc_rows: Iterable[tuple[int, int, int]], slack: float = 0.0) -> Iterator[Placement]:
-        """Fill the shards, given only (is_single, arc, number of rows).
+    def place(self, lot_rows: Mapping[Lot, int], slack: float = 0.0) -> Iterator[Placement]:
+        """Fill the shards, given only how many rows each lot has.
 
-        Rows of one arc pass the same nodes, so they can move as one lot. All rows try a node before any tries its
-        next, which leaves as many as possible with their first choice. Rows that share a key go before single ones.
+        All rows try a node before any tries its next, which leaves as many as possible with their first choice.
+        Rows that share a key go before single ones, so it is those that a full shard turns away.
         """
-        waiting = sorted((is_single, 0, arc, 0, rows) for is_single, arc, rows in arc_rows)
-        total = sum(lot[-1] for lot in waiting)
+        total = sum(lot_rows.values())
         room, spare = divmod(total + math.ceil(slack * total), self.shards)
         loads = [0] * self.shards
+        waiting = sorted((lot.is_single, 0, lot, rows) for lot, rows in lot_rows.items())
         while waiting:
-            is_single, hops, arc, placed, rows = heapq.heappop(waiting)
-            shard = self.owners[(arc + hops) % len(self.owners)]
-            taken = min(rows - placed, room + (shard < spare) - loads[shard])
-            if taken:
-                yield Placement(is_single, arc, placed, placed + taken, shard, loads[shard])
+            _, hops, lot, rows = heapq.heappop(waiting)
+            shard = self.owners[(lot.arc + hops) % len(self.owners)]
+            if taken := min(rows, room + (shard < spare) - loads[shard]):
+                yield Placement(lot, hops, taken, shard, loads[shard])
                 loads[shard] += taken
-            if placed + taken < rows:
-                heapq.heappush(waiting, (is_single, hops + 1, arc, placed + taken, rows))
+            if taken < rows:
+                heapq.heappush(waiting, (lot.is_single, hops + 1, lot, rows - taken))
 
 
 def assign_shards(
@@ -75,30 +81,23 @@ def assign_shards(
     included, stay together in id order unless their shard fills up, so even a key with a third of all rows leaves
     the balance intact. Repeated rows get a slot each. The result does not depend on partitioning.
 
-    Only two counts per virtual node are collected, and the plan made of them has at most one more row per shard.
-    Rows are shuffled with all their columns, so pass a hash instead of a long key where only the assignment matters.
+    The rows are sorted along the ring, in one shuffle. Only the lengths of their stretches are collected: two per
+    virtual node and one more per task. Shard and slot then follow from a row's rank alone.
     """
-    points = materialize(
-        rows.select(
-            F.struct("*").alias("row"),
-            F.xxhash64(key_col).alias("point"),
-            F.col(id_col).alias("id"),
-            F.monotonically_increasing_id().alias("serial"),
-        ).withColumn("arc", ring.arc(F.col("point")))
-    )
-    shared_points = materialize(points.groupBy("point").count().filter("count > 1"))
-    marked = join_lookup(points, shared_points, ["point"], "left", deal_by=["serial"])
-    lots = marked.withColumn("is_single", F.isnull("count").cast("int")).drop("count")
-    plan = list(ring.place(lots.groupBy("is_single", "arc").count().collect(), slack))
-    placements = (
-        rows.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(constant_array(plan, "array<bigint>")).alias("values"))
-        .select(*(F.col("values")[place].alias(name) for place, name in enumerate(Placement._fields)))
-    )
-    ranked = with_preceding(lots, ["is_single", "arc"], ["point", "id", "serial"], sums={"rank": F.lit(1)})
-    placed = ranked.join(F.broadcast(placements), ["is_single", "arc"]).filter("first_rank <= rank AND rank < end_rank")
-    row = F.col("row").withField("shard", F.col("shard").cast("int"))
-    return placed.select(row.withField("slot", F.expr("first_slot + rank - first_rank")).alias("row")).select("row.*")
+    lined_up = materialize(_line_up(rows, ring, key_col, id_col))
+    counted = lined_up.groupBy("task", *Lot._fields).agg(F.min("position").alias("first"), F.count("*").alias("rows"))
+    stretches = sorted(counted.collect(), key=lambda stretch: stretch.first)
+    lot_rows = Counter()
+    for stretch in stretches:
+        lot_rows[Lot(stretch.is_single, stretch.arc)] += stretch.rows
+    plan = sorted(ring.place(lot_rows, slack))
+
+    gaps = {stretch.first: [stretch.first - rank] for rank, stretch in _with_first_ranks(stretches)}
+    targets = {rank: [placement.shard, placement.first_slot - rank] for rank, placement in _with_first_ranks(plan)}
+    ranked = lined_up.select("row", (F.col("position") - _step_function(gaps, F.col("position"))[0]).alias("rank"))
+    placed = ranked.withColumn("target", _step_function(targets, F.col("rank")))
+    row = F.col("row").withField("shard", F.expr("int(target[0])")).withField("slot", F.expr("rank + target[1]"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -107,6 +106,31 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _line_up(rows: DataFrame, ring: HashRing, key_col: str, id_col: str) -> DataFrame:
+    """Each `row` with its lot and a `position` that rises along the ring, without gaps within one `task`."""
+    # The serial number spreads even identical rows over tasks. It is stored, so that a retried task sees the same.
+    identity = F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("serial")
+    points = materialize(rows.select(F.struct("*").alias("row"), F.xxhash64(key_col).alias("point"), *identity))
+    shared_points = materialize(points.groupBy("point").count().filter("count > 1"))
+    marked = join_lookup(points, shared_points, ["point"], "left", deal_by=["serial"])
+    in_lots = marked.withColumns({"is_single": F.isnull("count"), "arc": ring.arc(F.col("point"))}).drop("count")
+    order = [*Lot._fields, "point", "id", "serial"]
+    in_order = in_lots.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("position")
+    return in_order.select("row", *Lot._fields, *numbers)
+
+
+def _with_first_ranks(parts: Sequence) -> Iterator[tuple]:
+    """Each of the consecutive parts, after the number of `rows` in those before it."""
+    return zip(accumulate((part.rows for part in parts), initial=0), parts)
+
+
+def _step_function(steps: Mapping[int, Sequence[int]], number: Column) -> Column:
+    """The values at the last of the ascending `steps` that is not above the number."""
+    place = count_below(constant_array(list(steps), "bigint"), number + 1) - 1
+    return F.get(constant_array(list(steps.values()), "array<bigint>"), place)
+
+
 def _node_position(shard: int, node: int) -> int:
     """It does not depend on the number of shards, so adding one leaves the nodes of the others in place."""
     return int.from_bytes(hashlib.blake2b(f"{shard}/{node}".encode(), digest_size=8).digest(), signed=True)

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from galley.llm.jobs import run_sharding
 from galley.llm.sharding import HashRing, assign_shards, write_shards
 from tests.comparing import largest_task_share, physical_plan
-from tests.llm.corpora import data_folder, document, documents, rows, table
+from tests.llm.corpora import data_folder, document, documents, rows, table, with_clashing_columns
 
 TEXTS = [f"text {number}" for number in range(5003)]
 
@@ -66,6 +66,13 @@ def test_equal_texts_stay_together_however_the_input_lies(spark):
     assert rows(assign_shards(docs.repartition(5), HashRing(8))) == rows(assigned)
 
 
+def test_other_columns_are_carried_along_and_old_assignments_replaced(spark):
+    docs = with_clashing_columns(documents(spark, TEXTS[:4])).selectExpr("*", "'old' AS shard", "'old' AS slot")
+    assigned = assign_shards(docs, HashRing(2))
+    assert assigned.columns == docs.columns
+    assert rows(assigned.selectExpr("shard", "slot", "arc['arc']")) == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 1)]
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, TEXTS[:300]), HashRing(3)), str(tmp_path / "shards"))
