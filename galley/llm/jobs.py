@@ -5,6 +5,8 @@ source, n_chars), `labels` (doc_id, quality, toxic), `embeddings` (vec_id, embed
 and `benchmark` (item_id, text).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ URL_RULES = (
 )
 
 
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job here by its name."""
+    return {name.removeprefix("run_"): job for name, job in globals().items() if name.startswith("run_")}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

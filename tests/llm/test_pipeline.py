@@ -1,14 +1,14 @@
 """The pipeline and the jobs, from a folder to their results."""
 
-import inspect
-
 import pytest
 
 import corpus_pipeline
-from galley.llm import jobs
+from galley.llm.__main__ import main
+from galley.llm.jobs import all_jobs
+from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, data_folder, document, prose, rows, table, with_clashing_columns
 
-JOBS = {name: job for name, job in inspect.getmembers(jobs, inspect.isfunction) if name.startswith("run_")}
+JOBS = all_jobs()
 ITEM = prose(777, 25)
 ODD_DOCUMENTS = [
     *(document(*entry) for entry in enumerate(ODD_TEXTS)),
@@ -64,3 +64,34 @@ def test_a_job_returns_one_row_for_each_odd_row(spark, tmp_path, name):
         benchmark=[(1, ITEM), (None, None), (2, "")],
     )
     assert len(JOBS[name](spark, folder).toArrow()) == len(ODD_DOCUMENTS)
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory) -> str:
+    """Tables in which one source, line, text, host, label and vector each hold a third of the rows or more."""
+    variants = {number: number * (number % 3 > 0) for number in range(3600)}
+    texts = {variant: f"Home\n{prose(variant, 12)} {ITEM * (variant % 50 == 1)}" for variant in variants.values()}
+    return data_folder(
+        tmp_path_factory.mktemp("skewed"),
+        documents=[document(n, texts[own], source=f"site{own % 7}") for n, own in variants.items()],
+        labels=[(n, n % 2, 0) for n in range(100)],
+        embeddings=[(n, [1.0, own % 5, own % 11], own % 4) for n, own in variants.items()],
+        pages=[(n, f"https://site{own % 7}.test/{own}", None) for n, own in variants.items()],
+        benchmark=[(1, ITEM)],
+    )
+
+
+@pytest.mark.parametrize("name", ["pipeline", "embedding_near_dedup", "sharding", "url_filter"])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, skewed_dir, name, request, monkeypatch):
+    job = (JOBS | {"pipeline": corpus_pipeline.run})[name]
+    with_broadcasts = rows(job(spark, skewed_dir))
+    request.getfixturevalue("no_automatic_broadcast")
+    request.getfixturevalue("many_tasks")
+    monkeypatch.setattr("galley.operators.skew.estimated_bytes", lambda _: 2**60)
+    assert_same_rows(rows(job(spark, skewed_dir)), with_broadcasts)
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("galley.llm.__main__.build_session", lambda: spark)
+    main(["line_dedup", data_folder(tmp_path, documents=[document(1, "kari")]), str(tmp_path / "out")])
+    assert rows(spark.read.parquet(str(tmp_path / "out"))) == [(1, "a.example", "kari", 0)]
