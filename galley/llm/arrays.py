@@ -8,17 +8,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on this many bytes of text at a time, or on one longer text, whatever the size of Spark's batches.
 RUN_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, run_bytes: int = RUN_BYTES
 ) -> Column:
-    """A column that `compute` makes from runs of texts. Null arrives as an empty text, and broken UTF-8 as U+FFFD."""
+    """A column that `compute` makes from runs of texts. Null arrives as an empty text, and broken UTF-8 as U+FFFD.
+
+    Spark's default batches of text take hundreds of megabytes per task outside the heap. So unless the session has
+    chosen a size for them, it is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * RUN_BYTES)
 
     @F.arrow_udf(result_type)
     def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
