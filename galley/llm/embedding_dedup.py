@@ -18,12 +18,12 @@ from galley.operators.components import connected_components
 from galley.operators.ordering import with_preceding
 from galley.operators.skew import join_lookup
 from galley.operators.union_find import stars, unite
-from galley.session import materialize
+from galley.session import dropping_shuffles, materialize
 
 _SIGNATURE_BITS = 63
 # A pass's order is cut into blocks of this many windows, each of which one task compares in memory.
 _WINDOWS_PER_BLOCK = 16
-# Every pass shuffles the vectors once. Running a few per job lets Spark drop those shuffles as it goes.
+# Every pass shuffles the vectors once. Running a few per job bounds the disk that those shuffles take.
 _PASSES_PER_JOB = 4
 
 
@@ -35,27 +35,24 @@ def embedding_groups(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = "label",
+    with_counts: bool = True,
     seed: int = 0,
 ) -> DataFrame:
     """For each row its id, `n_links`, `component_id` (the lowest id that it reaches by links) and `kept`.
 
     Two rows link if their labels are equal and their cosine, in double precision, is at least `threshold`. Each
     vector meets the next `window` in as many passes as it takes to find a lone pair at the threshold with a
-    probability of about `recall`. Windows cannot show every link of a group that is larger than they are, so the
-    links within each component are then counted exactly.
+    probability of about `recall`.
+
+    Windows cannot show every link of a group that is larger than they are, so `count_links` then counts those of each
+    component exactly. For a huge and loose component that takes quadratic time; without `with_counts` it is skipped,
+    and `n_links` is null.
 
     A row links with nothing if its label is null or its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths do not link. Equal vectors are searched as one and do link, repeated
     rows included. `kept` says that a row's id is its component's. Other columns are ignored.
     """
-    vector = F.col(vector_col)
-    usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    label = F.col(label_col).cast("string") if label_col else F.lit("")
-    space = F.when(usable, F.concat(F.size(vector).cast("string"), F.lit(":"), label))
-    # 128 bits, so that different vectors are not taken for copies even among billions.
-    content = F.struct(F.xxhash64("space", "vector").alias("high"), F.xxhash64("vector", "space").alias("low"))
-    given = rows.select(F.col(id_col).alias("id"), space.alias("space"), vector.alias("vector"))
-    given = given.withColumn("content", F.when(F.isnotnull("space"), content))
+    given = _with_content(rows, id_col, vector_col, label_col)
     nodes = materialize(
         given.filter("space IS NOT NULL")
         .groupBy("content", "space", "vector")
@@ -67,16 +64,20 @@ def embedding_groups(
     links = _window_links(nodes, threshold, window, passes_needed(largest, threshold, window, recall), seed)
     roots = connected_components(links)
     members = materialize(nodes.join(roots.union(roots.select("root", "root").distinct()), "node"))
-    linked = nodes.select("node", "content", "lowest", "copies").join(count_links(members, threshold), "node", "left")
-    classes = linked.selectExpr(
-        "content", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(leader, lowest) AS component_id"
+    leaders = materialize(members.groupBy("root").agg(F.min("lowest").alias("leader")))
+    led = join_lookup(members.select("node", "root"), leaders, ["root"])
+    led = led.join(count_links(members, threshold), "node") if with_counts else led.withColumn("links", F.lit(0))
+    classes = (
+        nodes.join(led, "node", "left")
+        .filter("copies > 1 OR root IS NOT NULL")
+        .selectExpr("content", "copies - 1 + coalesce(links, 0) AS links", "coalesce(leader, lowest) AS component_id")
     )
 
-    judged = join_lookup(given.select("id", "content"), materialize(classes.filter("n_links > 0")), ["content"], "left")
+    judged = join_lookup(given.select("id", "content"), materialize(classes), ["content"], "left")
     component_id = F.coalesce("component_id", "id")
     return judged.select(
         F.col("id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.lit(with_counts), F.coalesce("links", F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("id")).alias("kept"),
     )
@@ -93,6 +94,18 @@ def passes_needed(vectors: int, threshold: float, window: int, recall: float) ->
     return math.ceil(math.log(1 - recall) / math.log(1 - chance)) if chance < 1 else 1
 
 
+def _with_content(rows: DataFrame, id_col: str, vector_col: str, label_col: str | None) -> DataFrame:
+    """(id, vector, space, content). Only vectors of one `space` can link; it is null for those that never do."""
+    vector = F.col(vector_col)
+    usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
+    label = F.col(label_col).cast("string") if label_col else F.lit("")
+    space = F.when(usable, F.concat(F.size(vector).cast("string"), F.lit(":"), label))
+    # 128 bits, so that different vectors are not taken for copies even among billions.
+    content = F.struct(F.xxhash64("space", "vector").alias("high"), F.xxhash64("vector", "space").alias("low"))
+    given = rows.select(F.col(id_col).alias("id"), vector.alias("vector"), space.alias("space"))
+    return given.withColumn("content", F.when(F.isnotnull("space"), content))
+
+
 def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
     """Edges that connect the same nodes as all verified pairs of neighbours would.
 
@@ -115,7 +128,8 @@ def _window_links(nodes: DataFrame, threshold: float, window: int, passes: int,
         placed = own.join(nodes.select("node", "space", "vector"), "node").withColumn("block", F.explode(blocks))
         return materialize(placed.groupBy("pass", "block").applyInArrow(link_block, "node bigint, root bigint"))
 
-    return reduce(DataFrame.union, map(job, range(0, passes, _PASSES_PER_JOB)))
+    with dropping_shuffles(nodes.sparkSession):
+        return reduce(DataFrame.union, map(job, range(0, passes, _PASSES_PER_JOB)))
 
 
 def _signatures(vector: Column, passes: int, seed: int) -> Column:

@@ -19,25 +19,20 @@ _ANGLE_MARGIN = 1e-6
 
 
 def count_links(members: DataFrame, threshold: float, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
-    """(node, links, leader) for a stored table of (node, root, vector, copies, lowest).
+    """(node, links) for a stored table of (node, root, vector, copies).
 
-    `links` sums the copies of the other nodes under the same root whose cosine is at least `threshold`, and `leader`
-    is the least `lowest` under that root.
+    `links` sums the copies of the other nodes under the same root whose cosine is at least `threshold`.
 
     The vectors within half the threshold's angle of their component's centre form its core. By the triangle
     inequality they all link with each other, so a crowd of near copies is counted without being compared. Only the
     others are compared, with the core and each other, in tiles of two blocks of about `block_vectors`.
     """
     vector = F.col("vector").cast("array<double>")
-    centres = members.groupBy("root").agg(
-        vector_to_array(Summarizer.mean(array_to_vector(vector))).alias("centre"), F.min("lowest").alias("leader")
-    )
+    centres = members.groupBy("root").agg(vector_to_array(Summarizer.mean(array_to_vector(vector))).alias("centre"))
     core_cosine = math.cos(max(math.acos(threshold) / 2 - _ANGLE_MARGIN, 0))
-    placed = materialize(
-        join_lookup(members, materialize(centres), ["root"], deal_by=["node"]).select(
-            "root", "node", "vector", "copies", "leader", _closer(vector, F.col("centre"), core_cosine).alias("in_core")
-        )
-    )
+    in_core = _closer(vector, F.col("centre"), core_cosine).alias("in_core")
+    centred = join_lookup(members, materialize(centres), ["root"], deal_by=["node"])
+    placed = materialize(centred.select("root", "node", "vector", "copies", in_core))
     shapes = placed.groupBy("root").agg(
         F.expr("sum(IF(in_core, copies, 0)) AS core_copies"),
         F.expr(f"int(ceil(count_if(NOT in_core) / {block_vectors})) AS outer_blocks"),
@@ -49,9 +44,8 @@ def count_links(members: DataFrame, threshold: float, block_vectors: int = BLOCK
         return _count_tile(tile, threshold)
 
     compared = _tiles(shaped).groupBy("root", "low", "high").applyInArrow(count_tile, "node bigint, links bigint")
-    inferred = shaped.selectExpr("node", "IF(in_core, core_copies - copies, 0) AS links", "leader")
-    parts = inferred.unionByName(compared, allowMissingColumns=True)
-    return parts.groupBy("node").agg(F.sum("links").alias("links"), F.max("leader").alias("leader"))
+    inferred = shaped.selectExpr("node", "IF(in_core, core_copies - copies, 0) AS links")
+    return inferred.union(compared).groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:

@@ -48,10 +48,10 @@ def test_links_are_counted_exactly_across_many_tiles(spark):
     draw = np.random.default_rng(1)
     vectors = at_cosine(unit(np.ones((200, 8))), draw.uniform(0.9, 1, (200, 1)), draw)
     copies = draw.integers(1, 4, 200)
-    members = [(node, node % 2, vectors[node].tolist(), int(copies[node]), 1000 - node) for node in range(200)]
-    schema = "node bigint, root bigint, vector array<double>, copies bigint, lowest bigint"
+    members = [(node, node % 2, vectors[node].tolist(), int(copies[node])) for node in range(200)]
+    schema = "node bigint, root bigint, vector array<double>, copies bigint"
     counts = plain_links(vectors, np.arange(200) % 2) @ copies
-    expected = [(node, counts[node], 802 - node % 2) for node in range(200)]
+    expected = list(enumerate(counts))
     assert rows(count_links(literal_rows(spark, members, schema), 0.93, block_vectors=8)) == expected
 
 
@@ -66,6 +66,12 @@ def test_unusable_vectors_link_with_nothing_not_even_their_copies(spark):
     assert Counter(rows(result.filter("n_links > 0"))) == expected
 
 
+def test_counts_and_labels_can_be_left_out_and_zero_has_no_sign(spark):
+    given = [(1, [1.0, 0.0], 1), (2, [1.0, -0.0], 2), (3, [1.0, 0.1], None), (4, [0.0, 1.0], 1)]
+    groups = embedding_groups(table(spark, "embeddings", given), label_col=None, with_counts=False)
+    assert rows(groups) == [(1, None, 1, True), (2, None, 1, False), (3, None, 1, False), (4, None, 4, True)]
+
+
 def test_more_vectors_get_more_passes():
     passes = [passes_needed(vectors, 0.93, 256, 0.999) for vectors in (0, 256, 10**4, 10**9)]
     assert passes[:2] == [1, 1] and 1 < passes[2] < passes[3] < 150
