@@ -53,7 +53,7 @@ def describe_snapshots(bronze: Layer, tables: Sequence[TableSpec] = SOURCE_TABLE
 
 
 def stream_new_rows(
-    snapshot: DataFrame, spec: TableSpec, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
+    snapshot: DataFrame, spec: TableSpec, warehouse: Warehouse, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream that delivers each key once, however many snapshots hold it.
 
@@ -65,7 +65,7 @@ def stream_new_rows(
 
 
 def stream_snapshot(
-    source: TableSource, spec: TableSpec, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
+    source: TableSource, spec: TableSpec, warehouse: Warehouse, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """`stream_new_rows` of a source table as it is now. All jobs of a warehouse share the table's feed."""
     snapshot = add_load_metadata(source.read(spec), spec.name)

@@ -114,6 +114,7 @@ def catch_up_profiles(warehouse: Warehouse, announce: Announce | None = None) ->
     refreshed = False
 
     def affected(new_ids: DataFrame) -> DataFrame:
+        # The ids of all three facts come in one table, whose `customer_id` already covers the reviews.
         concerned = [affected_customers(facts.orders, Facts(new_ids, new_ids, empty_like(new_ids)))]
         concerned.append(unmatched(details, profiles.read(), details.columns))
         if not (renamed := unmatched(names, last_names.read(), names.columns)).isEmpty():

@@ -100,9 +100,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: a reader scans only the columns that it needs, and Spark knows the size."""
-    folder = NewFolder(df.sparkSession, scratch_folder(df.sparkSession))
+def materialize(df: DataFrame, folder: NewFolder | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: a reader scans only the columns that it needs, and Spark knows the size.
+
+    The files last as long as the session's process. A caller that brings the `folder` can remove them sooner.
+    """
+    folder = folder or NewFolder(df.sparkSession, scratch_folder(df.sparkSession))
     df.write.parquet(folder.path)
     folder.remove_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)

@@ -172,6 +172,7 @@ def run_stream_loyalty_status(
     warehouse = warehouse or Warehouse.scratch(spark)
     target = KeyedTable(warehouse.gold, "loyalty_status", ["customer_id"])
     data = ChainData(spark, data_dir)
-    history = fact_orders(stream_snapshot(data, HISTORICAL_ORDERS, warehouse))
+    # History comes in one batch, or customers would seem to move up while theirs is still being read.
+    history = fact_orders(stream_snapshot(data, HISTORICAL_ORDERS, warehouse, files_per_batch=None))
     catch_up(upsert_stream(loyalty_status(history, live_orders(data.messages(topic))), target))
     return target.read()
