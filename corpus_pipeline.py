@@ -7,13 +7,14 @@ the columns that they were given, extra ones included, and every stage turns an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galley.folders import NewFolder
 from galley.llm.decontamination import decontaminate
 from galley.llm.jobs import read_table
 from galley.llm.language_id import keep_identified, train_language_model
 from galley.llm.line_dedup import find_boilerplate, remove_lines
 from galley.llm.simhash import drop_near_duplicates
 from galley.llm.unigram import UnigramTokenizer, read_pieces, tokenize
-from galley.session import materialize
+from galley.session import materialize, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, storing them as Parquet in the shared folder in between."""
+    """Take the folder's `documents` through all stages, storing them as Parquet in the shared folder in between.
+
+    A stage's output is removed once that of the next is stored, so there are never more than two copies.
+    """
     *cleaning, (_, last_stage) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = NewFolder(spark, scratch_folder(spark))
+        docs = materialize(stage(spark, docs, sf_dir), output)
+        if previous:
+            previous.remove()
+        previous = output
     return last_stage(spark, docs, sf_dir)
