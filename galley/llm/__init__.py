@@ -1,4 +1,8 @@
-"""Preparing text corpora for training language models. Nothing else in the library imports this package."""
+"""Preparing text corpora for training language models. Nothing else in the library imports this package.
+
+Every operator works on whole texts, however long, and turns an empty table into an empty result. It reads only the
+columns that it is told about. Where it returns its input rows, all other columns come along, whatever their names.
+"""
 
 import sys
 

@@ -50,7 +50,7 @@ def embedding_groups(
 
     A row links with nothing if its label is null or its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths do not link. Equal vectors are searched as one and do link, repeated
-    rows included. `kept` says that a row's id is its component's. Other columns are ignored.
+    rows included. `kept` says that a row's id is its component's. No rows give no rows; other columns are ignored.
     """
     given = _with_content(rows, id_col, vector_col, label_col)
     nodes = materialize(

@@ -132,7 +132,7 @@ def train_language_model(
 
     The model holds at most `max_grams` counts, shared evenly by the languages. Each keeps its most frequent
     grams, so its tree is deep only where there is evidence. Rows with a null language or without text teach
-    nothing, and rows with the same id and language count once.
+    nothing, rows with the same id and language count once, and an empty table gives a model without languages.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be from 0 to {_MAX_ORDER}")

@@ -5,7 +5,7 @@ softmax layer on that mean gives the probability of each label.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -35,6 +35,8 @@ from galley.session import dropping_shuffles, materialize
 _LINE_BREAK_WORD, _DITTO_WORD = "</s>", "〃〃〃"
 # After the embeddings, the parameter table has a row that is added to every mean and an output row for each label.
 _OFFSET_ROW, _OUTPUT_ROWS, _EXTRA_ROWS = -3, slice(-2, None), 3
+# Every example moves the offset, so it takes smaller steps than the rest.
+_OFFSET_STEP = 0.1
 _EXAMPLES_PER_TASK = 1500
 
 
@@ -130,11 +132,13 @@ def train_quality_model(
     """Learn from the documents that `labels` marks 0 or 1 by their id. Only the text is an input of the model.
 
     Other and null labels, null ids and labels without a document are ignored. An id counts once, with its lowest
-    label and text. Null text counts as empty. Without any example, the model scores everything 0.5.
+    label and text. Null text counts as empty, and other columns play no part. Without any example, as from empty
+    tables, the model scores everything 0.5.
     """
     texts = docs.select(id_col, F.coalesce(F.make_valid_utf8(text_col), F.lit(""))).toDF("id", "text")
     marks = labels.select(id_col, F.col(label_col).try_cast("int")).toDF("id", "label").filter("label IN (0, 1)")
-    chosen = materialize(bounded_sample(marks.join(texts, "id", "left_semi"), "id", training.max_examples))
+    with_document = materialize(marks.join(texts, "id", "left_semi"))
+    chosen = materialize(bounded_sample(with_document, "id", training.max_examples))
     tasks = math.ceil(chosen.count() / _EXAMPLES_PER_TASK)
 
     parameters = np.zeros((subwords.buckets + _EXTRA_ROWS, training.dimensions), np.float32)
@@ -144,6 +148,7 @@ def train_quality_model(
     if not tasks:
         return model
 
+    # `chosen` has at most `max_examples` rows of two numbers.
     examples = materialize(first_per_key(texts.join(F.broadcast(chosen), "id"), ["id"], ["text"]))
     shares = examples.withColumn("task", F.pmod(F.hash("id"), F.lit(tasks))).repartitionById(tasks, "task")
     names = [f"d{dimension}" for dimension in range(training.dimensions)]
@@ -158,7 +163,7 @@ def train_quality_model(
     return model
 
 
-def _descent(model: QualityModel, training: Training, mixing: int, names: list[str]):
+def _descent(model: QualityModel, training: Training, mixing: int, names: list[str]) -> Callable[[pa.Table], pa.Table]:
     """A task's work between two mixings: from its examples to the rows of parameters that it changed, and by what."""
 
     def descend(share: pa.Table) -> pa.Table:
@@ -187,7 +192,7 @@ def _step(parameters: np.ndarray, buckets: np.ndarray, shares: np.ndarray, label
     error[label] -= 1
     towards = -rate * (error @ parameters[_OUTPUT_ROWS])
     parameters[_OUTPUT_ROWS] -= rate / (1 + mean @ mean) * np.outer(error, mean)
-    parameters[_OFFSET_ROW] += 0.1 * towards
+    parameters[_OFFSET_ROW] += _OFFSET_STEP * towards
     if len(buckets):
         # Scaled so that the mean moves equally far in a short and in a long text.
         parameters[buckets] = vectors + np.outer(shares / (shares @ shares), towards)

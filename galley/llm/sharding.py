@@ -79,7 +79,8 @@ def assign_shards(
     No shard gets more than 1 + `slack` times the mean number of rows, rounded up. Without slack, the shards' row
     counts are at most one apart; with more, fewer rows move when a shard is added. Rows with equal keys, null
     included, stay together in id order unless their shard fills up, so even a key with a third of all rows leaves
-    the balance intact. Repeated rows get a slot each. The result does not depend on partitioning.
+    the balance intact. Repeated rows get a slot each, and with fewer rows than shards the last ones stay empty. The
+    result does not depend on partitioning.
 
     The rows are sorted along the ring, in one shuffle. Only the lengths of their stretches are collected: two per
     virtual node and one more per task. Shard and slot then follow from a row's rank alone.

@@ -47,7 +47,8 @@ def simhash_groups(
     """For each row its id, `fingerprint` and `component_id`: the lowest id that it reaches by a chain of links.
 
     Documents link when their fingerprints differ in at most `radius` bits. Texts without words link like any
-    other, through fingerprint zero. Null ids are passed over in choosing the lowest. Other columns are ignored.
+    other, through fingerprint zero. Null ids are passed over in choosing the lowest. Repeated rows
+    stay repeated, no rows give no rows, and other columns are ignored.
     """
     prints = docs.select(F.col(id_col).alias("id"), fingerprint(text_col, shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(prints), radius).toDF(id_col, "fingerprint", "component_id")
