@@ -54,6 +54,11 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def lots(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """`values` in slices of at most `size`, none of them empty."""
+    return (values[first : first + size] for first in range(0, len(values), size))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

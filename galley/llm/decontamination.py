@@ -5,9 +5,10 @@ edit distance. The index of the items travels to the documents, so no document i
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from galley.llm.arrays import (
     distinct_rows,
     flat_bytes,
     from_flat_bytes,
+    lots,
     map_texts,
     offsets_of,
     ranges,
@@ -39,6 +41,10 @@ _OWN_WORD_OR_SIGN = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7f\pL
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256))
 # Passages whose lengths lie within this factor share one window width.
 _WIDTH_STEP = 1.2
+# A key samples this many positions, and one more for each such factor of passages that it must tell apart.
+_FEWEST_SAMPLES, _PASSAGES_PER_SAMPLE = 3, 100
+# The sieve knows the phrases of these lengths, in a bitmap sparse enough to mistake few others for them.
+_PHRASE_SIZES, _SIEVE_BITS_PER_WORD = (2, 3), 64
 # A task hashes this many windows, and verifies this many candidates, at a time.
 _AT_ONCE = 1024
 
@@ -51,62 +57,105 @@ class Matching:
     document is at most `max_edit_ratio` of its length in word edits away. Items of fewer than `min_words` prove
     nothing and are ignored. One of more than `passage_words` is cut into even passages, any of which gives it away.
 
-    A verbatim item is always found, and one with the most edits allowed with a probability of about `recall`. More
-    `samples` per key mean fewer false candidates but more repetitions. An index holds `index_bytes` of item text,
-    plus at most one item; a larger benchmark is searched in several blocks, each one scan of the corpus.
+    A verbatim item is always found, and one with the most edits allowed with a probability of about `recall`. An
+    index holds `index_bytes` of item text, plus at most one item; a larger benchmark is searched in several blocks,
+    each one scan of the corpus.
     """
 
     max_edit_ratio: float = 0.2
     min_words: int = 8
     passage_words: int = 64
     recall: float = 0.99
-    samples: int = 3
     index_bytes: int = 2**22
     seed: int = 0
 
+    def __post_init__(self):
+        if not (0 <= self.max_edit_ratio <= 0.5 and 0 < self.recall < 1):
+            raise ValueError("max_edit_ratio must be from 0 to 0.5, and recall between 0 and 1")
+
+
+class _Phrases(NamedTuple):
+    """Where `size` words of the items follow each other in a padded text, and a hash of each such phrase."""
+
+    size: int
+    starts: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, size: int) -> "_Phrases":
+        is_known = words > _FOREIGN
+        starts = np.flatnonzero(np.all([np.roll(is_known, -place) for place in range(size)], axis=0))
+        packed = sum(words[starts + place].astype(np.int64) << (63 // size * place) for place in range(size))
+        return cls(size, starts, scramble(packed).view(np.int64))
+
+
+class _WindowSieve:
+    """Tells the windows that are not worth hashing, by the q-gram lemma (Ukkonen 1992).
+
+    An edit spoils at most `q` of a window's phrases of `q` words. A window with more phrases than that which occur
+    in no passage cannot be the start of a match, so skipping it loses nothing.
+    """
+
+    def __init__(self, passages: np.ndarray, width: int, edits: int):
+        self.width, self.edits = width, edits
+        self.mask = 2 ** (_SIEVE_BITS_PER_WORD * passages.size).bit_length() - 1
+        words = np.pad(passages, ((0, 0), (0, 1)), constant_values=PADDING).ravel()
+        occurs = np.zeros(self.mask + 1, bool)
+        for size in _PHRASE_SIZES:
+            occurs[_Phrases.of(words, size).hashes & self.mask] = True
+        self.bits = np.packbits(occurs, bitorder="little")
+
+    def viable_starts(self, words: np.ndarray, phrases: Sequence[_Phrases]) -> np.ndarray:
+        is_viable = words != PADDING
+        for size, starts, hashes in phrases:
+            needed = self.width - size + 1 - size * self.edits
+            if needed > 0:
+                slots = hashes & self.mask
+                known = starts[(self.bits[slots >> 3] >> (slots & 7)) & 1 == 1]
+                is_viable &= self._windows_holding(needed, known, size, len(words))
+        return np.flatnonzero(is_viable)
+
+    def _windows_holding(self, needed: int, known: np.ndarray, size: int, length: int) -> np.ndarray:
+        """For each start, whether its window has `needed` of the phrases of that size that begin at `known`."""
+        earliest = known[needed - 1 :] + size - self.width
+        latest = known[: len(earliest)]
+        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+        holds = np.zeros(length, bool)
+        holds[ranges(earliest, np.maximum(latest - earliest + 1, 0))] = True
+        return holds
+
 
 class _WindowTable:
     """The hashed passages of similar length. A passage is a padded row of word numbers."""
 
-    def __init__(self, passages: np.ndarray, items: np.ndarray, slots: int, matching: Matching):
+    def __init__(self, passages: np.ndarray, items: np.ndarray, matching: Matching):
         lengths = (passages != PADDING).sum(axis=1)
-        self.passages, self.items = passages, items
+        self.passages, self.items = passages[:, : lengths.max()], items
         self.budgets = np.floor(lengths * matching.max_edit_ratio + 1e-9).astype(np.int64)
         self.width, self.edits = int(lengths.min()), int(self.budgets.max())
-        self.hash = WalkHash.for_recall(self.width, self.edits, matching.samples, matching.recall, matching.seed)
+        self.sieve = _WindowSieve(self.passages, self.width, self.edits)
+        samples = _FEWEST_SAMPLES + int(math.log(len(passages), _PASSAGES_PER_SAMPLE))
+        self.hash = WalkHash.for_recall(self.width, self.edits, samples, matching.recall, matching.seed)
         keys = self.hash.keys(passages[:, : self.width]).ravel()
         ascending = np.argsort(keys)
         self.keys, self.owners = keys[ascending], (ascending // self.hash.repetitions).astype(np.int32)
-        self.has_pair = np.zeros(slots, bool)
-        self.has_pair[_pair_slots(passages, slots)[passages[:, 1:] != PADDING]] = True
-
-    def search(self, words: np.ndarray, pairs: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (item, edits, start, end). `pairs` are where two known words meet, and `slots` their hashes."""
-        for starts, passages in self._collisions(words, self._viable_windows(words, pairs[self.has_pair[slots]])):
-            firsts = starts - self.edits
-            regions = words[firsts[:, None] + np.arange(self.passages.shape[1] + 3 * self.edits)]
-            edits, begins, ends = best_alignments(self.passages[passages], regions)
-            found = np.column_stack([self.items[passages], edits, firsts + begins, firsts + ends])
-            yield found[edits <= self.budgets[passages]]
-
-    def _viable_windows(self, words: np.ndarray, known_pairs: np.ndarray) -> np.ndarray:
-        """Where the windows start that are worth hashing.
-
-        An edit spoils at most two of a window's word pairs. A window with more pairs than that which occur in no
-        passage cannot be the start of a match, so skipping it loses nothing.
-        """
-        needed = self.width - 1 - 2 * self.edits
-        if needed < 1:
-            return np.flatnonzero(words != PADDING)
-        lasts = known_pairs[needed - 1 :]
-        latest, earliest = known_pairs[: len(lasts)], lasts - self.width + 2
-        earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-        starts = ranges(earliest, np.maximum(latest - earliest + 1, 0))
-        return starts[words[starts] != PADDING]
+
+    def search(self, words: np.ndarray, phrases: Sequence[_Phrases]) -> Iterator[np.ndarray]:
+        """Rows of (item, edits, start, end) for the verified matches."""
+        # Neighbouring windows collide with the same passage, so those that start in one stretch are verified as one.
+        stretch = self.edits + 1
+        for starts, passages in self._collisions(words, self.sieve.viable_starts(words, phrases)):
+            for candidates in lots(np.unique(starts // stretch * len(self.passages) + passages), _AT_ONCE):
+                stretches, own = np.divmod(candidates, len(self.passages))
+                firsts = stretches * stretch - self.edits
+                regions = words[firsts[:, None] + np.arange(self.passages.shape[1] + 4 * self.edits)]
+                edits, begins, ends = best_alignments(self.passages[own], regions)
+                found = np.column_stack([self.items[own], edits, firsts + begins, firsts + ends])
+                yield found[edits <= self.budgets[own]]
 
     def _collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Window starts and the passages with which they share a key, in lots of bounded size."""
-        for some in _lots(starts):
+        for some in lots(starts, _AT_ONCE):
             # Repetitive text shows the same window over and over, and it is hashed once.
             windows, places = distinct_rows(words[some[:, None] + np.arange(self.width)])
             keys = self.hash.keys(windows)
@@ -114,9 +163,8 @@ class _WindowTable:
             counts = np.searchsorted(self.keys, keys, "right")[places] - firsts
             per_window = counts.sum(axis=1)
             for run in runs(per_window, _AT_ONCE * self.hash.repetitions):
-                owners = self.owners[ranges(firsts[run].ravel(), counts[run].ravel())]
-                for lot in _lots(np.unique(np.repeat(some[run], per_window[run]) * len(self.passages) + owners)):
-                    yield np.divmod(lot, len(self.passages))
+                entries = ranges(firsts[run].ravel(), counts[run].ravel())
+                yield np.repeat(some[run], per_window[run]), self.owners[entries]
 
 
 class BenchmarkIndex:
@@ -125,15 +173,11 @@ class BenchmarkIndex:
     def __init__(self, item_ids: pa.Array, texts: pa.Array, matching: Matching = Matching()):
         words, offsets = _words(texts)
         self._item_ids, self._vocabulary = item_ids, words.unique()
-        self._slots = 4 * len(words) + 2**16
         passages, items = _passages(self._numbers(words), offsets, matching)
         width_classes = np.floor(np.log((passages != PADDING).sum(axis=1)) / math.log(_WIDTH_STEP))
-        self._tables = []
-        for width_class in np.unique(width_classes):
-            own = passages[width_classes == width_class]
-            own = own[:, (own != PADDING).any(axis=0)]
-            self._tables.append(_WindowTable(own, items[width_classes == width_class], self._slots, matching))
-        self._margin = max((table.passages.shape[1] + 2 * table.edits for table in self._tables), default=1)
+        members = (width_classes == own for own in np.unique(width_classes))
+        self._tables = [_WindowTable(passages[own], items[own], matching) for own in members]
+        self._margin = max((table.passages.shape[1] + 3 * table.edits for table in self._tables), default=1)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text a list of (item_id, edits, start_word, end_word): the closest match of each item in it."""
@@ -141,9 +185,8 @@ class BenchmarkIndex:
         # With padding on both sides of every text, no window or region reaches into the next one.
         numbers = np.insert(self._numbers(words), np.repeat(offsets, self._margin), PADDING)
         text_starts = offsets[:-1] + self._margin * np.arange(1, len(offsets))
-        pairs = np.flatnonzero((numbers[:-1] > _FOREIGN) & (numbers[1:] > _FOREIGN))
-        slots = _pair_slots(numbers[pairs[:, None] + [0, 1]], self._slots)[:, 0]
-        found = (rows for table in self._tables for rows in table.search(numbers, pairs, slots))
+        phrases = [_Phrases.of(numbers, size) for size in _PHRASE_SIZES]
+        found = (rows for table in self._tables for rows in table.search(numbers, phrases))
         items, edits, starts, ends = np.concatenate([np.empty((0, 4), np.int64), *found]).T
         owners = np.searchsorted(text_starts, ends) - 1
         ranked = np.lexsort([ends, starts, edits, items, owners])
@@ -169,7 +212,7 @@ def find_contamination(
 
     `benchmark` has `item_id` and `text`. Whole texts are searched, and the closest match is reported, by its word
     positions from 0 with the end excluded. Null and empty texts match nothing, on either side. Repeated documents
-    give repeated rows, whereas a repeated item counts once. Other columns are ignored.
+    give repeated rows, whereas a repeated item counts once. An empty table matches nothing either.
     """
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).filter("text IS NOT NULL").distinct()
     sized = with_preceding(items, [], ["item_id", "text"], sums={"before": F.octet_length("text") + 1})
@@ -215,12 +258,3 @@ def _passages(words: np.ndarray, offsets: np.ndarray, matching: Matching) -> tup
     for row, (_, passage) in zip(passages, cut):
         row[: len(passage)] = passage
     return passages, np.array([item for item, _ in cut], np.int64)
-
-
-def _pair_slots(rows: np.ndarray, slots: int) -> np.ndarray:
-    """A hash below `slots` for each two adjacent word numbers in the rows."""
-    return scramble(rows[:, :-1].astype(np.int64) << 32 | rows[:, 1:]) % slots
-
-
-def _lots(values: np.ndarray) -> Iterator[np.ndarray]:
-    return (values[first : first + _AT_ONCE] for first in range(0, len(values), _AT_ONCE))
