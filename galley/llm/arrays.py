@@ -16,9 +16,7 @@ RUN_BYTES = 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def map_texts(
-    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, run_bytes: int = RUN_BYTES
-) -> Column:
+def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that `compute` makes from runs of texts. Null arrives as an empty text, and broken UTF-8 as U+FFFD.
 
     Spark's default batches of text take hundreds of megabytes per task outside the heap. So unless the session has
@@ -30,19 +28,14 @@ def map_texts(
 
     @F.arrow_udf(result_type)
     def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (compute(run) for texts in batches for run in text_runs(texts, run_bytes))
+        return (compute(run) for texts in batches for run in text_runs(texts))
 
     return in_runs(F.coalesce(F.make_valid_utf8(text), F.lit("")))
 
 
-def map_runs(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, run_bytes: int) -> pa.Array:
-    """The results of `compute` for all runs of `texts`, put together."""
-    return pa.concat_arrays([compute(run) for run in text_runs(texts, run_bytes)] or [compute(texts)])
-
-
-def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[pa.Array]:
-    """`texts` in slices of at most `run_bytes`; a longer text is a slice of its own."""
-    return (texts[run] for run in runs(pc.binary_length(texts).to_numpy(), run_bytes))
+def text_runs(texts: pa.Array) -> Iterator[pa.Array]:
+    """`texts` in slices of at most `RUN_BYTES`; a longer text is a slice of its own."""
+    return (texts[run] for run in runs(pc.binary_length(texts).to_numpy(), RUN_BYTES))
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:

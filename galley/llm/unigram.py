@@ -23,7 +23,7 @@ from galley.llm.arrays import (
     distinct_values,
     flat_bytes,
     from_flat_bytes,
-    map_runs,
+    lots,
     map_texts,
     offsets_of,
     ranges,
@@ -42,8 +42,10 @@ _UNKNOWN_SURFACE = " ⁇ "
 _SPACE = ord(" ")
 # Stands for a character that is spelled in bytes. As an index, it selects the score after those of the pieces.
 _IN_BYTES = -1
-# Long runs of text repeat more words, whereas the lattice of the different words is large and is built in short runs.
-_TEXT_RUN_BYTES, _LATTICE_RUN_BYTES = 4 * RUN_BYTES, RUN_BYTES // 8
+# The lattice is many times larger than its text, so it only ever exists for this many characters.
+_LATTICE_CHARACTERS = 2**16
+# How many bytes a UTF-8 character has, by its first one.
+_CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 class Kind(Enum):
@@ -112,7 +114,7 @@ class UnigramTokenizer:
         Among equally good cuts, that with the longest last piece wins. Control pieces are never produced, and a
         literal marker character is spelled in bytes, so that it is not taken for a space.
         """
-        return F.when(F.isnotnull(text), map_texts(text, self.encode_texts, "array<int>", _TEXT_RUN_BYTES))
+        return F.when(F.isnotnull(text), map_texts(text, self.encode_texts, "array<int>"))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that `ids` spell, without the space in front. Null stays null.
@@ -137,7 +139,7 @@ class UnigramTokenizer:
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         words, places = distinct_values(from_flat_bytes(data, borders))
-        by_word = map_runs(self._segment, words, _LATTICE_RUN_BYTES).take(places)
+        by_word = self._segment(words).take(places)
         return as_lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(borders, offsets)])
 
     def decode_lists(self, lists: pa.Array) -> pa.Array:
@@ -152,24 +154,67 @@ class UnigramTokenizer:
     def _segment(self, words: pa.Array) -> pa.Array:
         """The ids of each word's best cut."""
         data, offsets = flat_bytes(words)
-        edges = self._lattice(data, offsets)
-        starts, ends, pieces = edges[:, _best_path(edges[0], edges[1], self._scores[edges[2]], len(data))]
+        search = _Viterbi(len(data))
+        for characters in lots(np.flatnonzero(data & 0xC0 != 0x80), _LATTICE_CHARACTERS):
+            search.extend(self._lattice(data, offsets, characters), self._scores)
+        starts, ends, pieces = search.best_path()
         id_at = np.full(len(data), -1, np.int32)
         id_at[starts] = pieces
         spelled = ranges(starts[pieces == _IN_BYTES], (ends - starts)[pieces == _IN_BYTES])
         id_at[spelled] = self._byte_ids[data[spelled]]
         return as_lists(id_at[id_at >= 0], offsets_of(id_at >= 0)[offsets])
 
-    def _lattice(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Start, end and id of every piece within a word, and of every character that is no piece."""
-        starts = np.flatnonzero(data & 0xC0 != 0x80)
-        character_end = np.zeros(len(data), np.int64)
-        character_end[starts] = np.append(starts, len(data))[1:]
-        edges = self._trie.matches(data, starts, np.repeat(offsets[1:], np.diff(offsets))[starts])
-        is_piece = np.zeros(len(data), bool)
-        is_piece[edges[0, edges[1] == character_end[edges[0]]]] = True
-        unknown = starts[~is_piece[starts]]
-        return np.concatenate([edges, [unknown, character_end[unknown], np.full(len(unknown), _IN_BYTES)]], axis=1)
+    def _lattice(self, data: np.ndarray, word_offsets: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """Start, end and id of the pieces that begin at these characters, and of the characters that are no piece."""
+        edges = self._trie.matches(data, characters, word_offsets[np.searchsorted(word_offsets, characters, "right")])
+        starts, ends, _ = edges
+        unknown = characters[~np.isin(characters, starts[ends - starts == _CHARACTER_BYTES[data[starts]]])]
+        in_bytes = [unknown, unknown + _CHARACTER_BYTES[data[unknown]], np.full(len(unknown), _IN_BYTES)]
+        return np.concatenate([edges, in_bytes], axis=1)
+
+
+class _Viterbi:
+    """The search for the highest-scoring path of pieces from position 0 to `size`.
+
+    Every path visits the *cuts*, the positions that no piece passes over. The stretches between them are
+    independent, so all of those advance together, one position per step.
+    """
+
+    def __init__(self, size: int):
+        self.is_cut = np.ones(size + 1, bool)
+        # For each position: the best score since the cut before it, and the last piece on that path with its start.
+        self.best = np.full(size + 1, -np.inf)
+        self.last_start, self.last_piece = np.zeros((2, size + 1), np.int32)
+
+    def extend(self, edges: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the start, end and id of all pieces that begin in the next range of positions."""
+        depths = self._depths(edges[0], edges[1])
+        edges = edges[:, np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")]
+        for low, high in pairwise(offsets_of(np.bincount(depths))):
+            starts, ends, pieces = edges[:, low:high]
+            totals = scores[pieces] + np.where(self.is_cut[starts], 0, self.best[starts])
+            better = totals > self.best[ends]
+            ends = ends[better]
+            self.best[ends] = totals[better]
+            self.last_start[ends], self.last_piece[ends] = starts[better], pieces[better]
+
+    def best_path(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, end and id of each of its pieces."""
+        on_path, reached = self.is_cut.copy(), np.flatnonzero(self.is_cut)[1:]
+        while len(reached):
+            reached = self.last_start[reached]
+            reached = reached[~on_path[reached]]
+            on_path[reached] = True
+        ends = np.flatnonzero(on_path)[1:]
+        return self.last_start[ends], ends, self.last_piece[ends]
+
+    def _depths(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Unmark the cuts that these pieces pass over, and say how far each piece starts behind the last one left."""
+        first, span = starts.min(), ends.max() - starts.min() + 1
+        is_cut = self.is_cut[first : first + span]
+        is_cut &= np.cumsum(np.bincount(starts + 1 - first, minlength=span) - np.bincount(ends - first)) == 0
+        positions = np.arange(span)
+        return (positions - np.maximum.accumulate(positions * is_cut))[starts - first]
 
 
 def tokenize(docs: DataFrame, tokenizer: UnigramTokenizer, text_col: str = "text") -> DataFrame:
@@ -184,7 +229,7 @@ def tokenize(docs: DataFrame, tokenizer: UnigramTokenizer, text_col: str = "text
         return pa.StructArray.from_arrays([ids, pc.equal(tokenizer.decode_lists(ids), texts)], ["ids", "comes_back"])
 
     # Both ways are taken in one call, which spares the ids a second trip to Python and each task a second worker.
-    outcome = map_texts(text_col, there_and_back, "struct<ids: array<int>, comes_back: boolean>", _TEXT_RUN_BYTES)
+    outcome = map_texts(text_col, there_and_back, "struct<ids: array<int>, comes_back: boolean>")
     return docs.withColumn("token_ids", outcome).withColumns(
         {
             "token_ids": F.when(F.isnotnull(text_col), F.col("token_ids.ids")),
@@ -196,28 +241,3 @@ def tokenize(docs: DataFrame, tokenizer: UnigramTokenizer, text_col: str = "text
 
 def _lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
-
-
-def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """The edges of the highest-scoring path from 0 to `size`, by Viterbi's algorithm.
-
-    Every path visits the positions that no edge passes over. The stretches between those are independent, so all
-    of them advance together, one position per step.
-    """
-    passing = np.cumsum(np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1))
-    is_cut = passing == 0
-    positions = np.arange(size + 1)
-    depths = (positions - np.maximum.accumulate(positions * is_cut))[starts]
-    by_depth = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
-    best, last_edge = np.full(size + 1, -np.inf), np.zeros(size + 1, np.int64)
-    for depth, edges in enumerate(np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])):
-        totals = scores[edges] + (best[starts[edges]] if depth else 0.0)
-        better = totals > best[ends[edges]]
-        edges = edges[better]
-        best[ends[edges]], last_edge[ends[edges]] = totals[better], edges
-    on_path, reached = np.zeros(len(starts), bool), np.flatnonzero(is_cut)[1:]
-    while len(reached):
-        on_path[last_edge[reached]] = True
-        reached = starts[last_edge[reached]]
-        reached = reached[~is_cut[reached]]
-    return np.flatnonzero(on_path)

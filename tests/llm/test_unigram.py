@@ -74,6 +74,13 @@ def test_pieces_may_span_words():
     assert cut({"▁a": -1, "▁b": -1, "▁a▁b": -1.5}, "a b a") == ["▁a▁b", "▁a"]
 
 
+def test_building_the_lattice_in_parts_changes_no_cut(tokenizer, monkeypatch):
+    texts = pa.array(["internationalization of  é𐍈漢 " * 3, "x" * 100, ""])
+    at_once = tokenizer.encode_texts(texts)
+    monkeypatch.setattr("galley.llm.unigram._LATTICE_CHARACTERS", 3)
+    assert tokenizer.encode_texts(texts) == at_once
+
+
 def test_merge_ranks_become_probabilities(pieces):
     assert sum(np.exp(piece.score) for piece in pieces if piece.kind is Kind.TEXT) == pytest.approx(1)
 
