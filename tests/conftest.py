@@ -2,12 +2,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from galley.session import build_session, default_settings
 from galley.sources.warehouse import Warehouse
 from tests.awkward_chain import awkward_tables
 from tests.building import deliver
 
+# Spark keeps the machine busy, so generated cases get no time limits. They are the same in every run.
+settings.register_profile("galley", deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.load_profile("galley")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -64,7 +64,7 @@ def tampered_json(draw) -> str:
     return value[:cut] + "".join(draw(st.lists(scraps, max_size=4))) + draw(st.sampled_from([value[cut:], ""]))
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=15)
 @given(st.lists(tampered_json(), min_size=150, max_size=150))
 def test_parsing_agrees_with_a_strict_parser_whatever_is_added(spark, texts):
     def expected(text: str) -> tuple[bool, int | None]:
