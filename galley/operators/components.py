@@ -9,27 +9,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galley.operators.skew import salted_join
-from galley.operators.union_find import stars, unite
-from galley.session import checkpoint
+from galley.operators.skew import join_lookup
+from galley.operators.union_find import stars, unite, whole_groups
+from galley.session import materialize
 
 # A task holds this many Arrow batches of edges at a time: a million edges with Spark's default batch size.
 _BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, root) for every node but the roots, where a root is the lowest node of its component.
+    """A stored table of (node, root) for every node but the roots; a root is the lowest node of its component.
 
     `edges` has two columns of node ids. This is the alternating algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014): it never adds edges and needs few passes even for long chains.
-    Before each pass, every task merges the edges that it happens to hold, which saves most of the passes.
+    Its small-star step merges all the edges that a task holds, not just those of one node, which saves most passes.
     """
-    links = _pointing_down(edges)
+    # After this, a node has no more edges out than there were merges, so gathering them overloads no task.
+    links = _merge_within_tasks(_pointing_down(edges))
     while True:
-        links = checkpoint(_merge_within_tasks(links).distinct())
-        if _only_stars(links):
+        links = materialize(_merge_within_tasks(links, gathered_by="node"))
+        unsettled = materialize(_unsettled(links).toDF("root", "lowest"))
+        if unsettled.isEmpty():
             return links
-        links = _small_star(checkpoint(_large_star(links)))
+        # The large-star step: whatever points at a node moves on to that node's lowest neighbour.
+        links = join_lookup(links, unsettled, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:
@@ -38,26 +41,16 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).filter("node != root").distinct()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link each node's higher neighbours to its lowest neighbour."""
-    lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return salted_join(links, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root").distinct()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have several roots, counting a root as its own, each with the lowest of them."""
+    roles = links.selectExpr("stack(2, node, root, root, NULL) AS (id, own_root)")
+    nodes = roles.groupBy("id").agg(
+        F.min("own_root").alias("lowest"), F.expr("count(own_root) + max(int(own_root IS NULL)) AS roots")
+    )
+    return nodes.filter("roots > 1").drop("roots")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
-    relinked = salted_join(links, lowest, ["node"]).selectExpr("IF(root = lowest, node, root) AS node", "lowest")
-    return _pointing_down(relinked)
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node has one root, counting a root as its own."""
-    roles = links.selectExpr("stack(2, node, 1, root, 0) AS (id, links_out)")
-    return roles.groupBy("id").agg(F.expr("sum(links_out) + max(1 - links_out) AS roots")).filter("roots > 1").isEmpty()
-
-
-def _merge_within_tasks(links: DataFrame) -> DataFrame:
+def _merge_within_tasks(links: DataFrame, gathered_by: str | None = None) -> DataFrame:
     """Replace each bounded run of edges by the stars of its own components, which connect the same nodes."""
 
     def merged(held: pa.Table) -> pa.RecordBatch:
@@ -67,7 +60,10 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
         return pa.record_batch([ids.take(end) for end in ends], names=["node", "root"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = whole_groups(batches, gathered_by) if gathered_by else batches
         while held := list(islice(batches, _BATCHES_IN_MEMORY)):
             yield merged(pa.Table.from_batches(held))
 
+    if gathered_by:
+        links = links.repartition(gathered_by).sortWithinPartitions(gathered_by)
     return links.mapInArrow(merge, links.schema)

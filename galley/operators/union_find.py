@@ -1,8 +1,10 @@
-"""Merging sets of small integers inside one task."""
+"""Merging linked rows into sets inside one task."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks get this code with their closure, so executors need not have the package installed.
@@ -26,3 +28,14 @@ def stars(root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edges that hold the sets together: every member but the lowest, and that lowest member."""
     members = np.flatnonzero(root != np.arange(len(root)))
     return members, root[members]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, which are sorted by `key`, in batches that are not empty and end where a key ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        if last_start := rows[key].index(rows[key][-1]).as_py():
+            yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from held
