@@ -22,7 +22,7 @@ from galley.llm.expressions import constant_array
 from galley.llm.selection import row_key, with_keys, without_keys
 from galley.operators.components import connected_components
 from galley.operators.skew import join_lookup
-from galley.operators.union_find import stars, unite
+from galley.operators.union_find import stars, unite, whole_groups
 from galley.session import materialize
 
 BITS = 64
@@ -79,7 +79,7 @@ def group_fingerprints(prints: DataFrame, radius: int, crowded: int = CROWDED) -
     buckets = _buckets(materialize(prints.select("fingerprint").distinct()), radius, crowded)
     in_order = buckets.repartition("bucket").sortWithinPartitions("bucket")
     links = in_order.mapInArrow(partial(_link_buckets, radius=radius), "node bigint, root bigint")
-    roots = materialize(connected_components(links).toDF("fingerprint", "root"))
+    roots = connected_components(links).toDF("fingerprint", "root")
     rooted = join_lookup(prints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
     components = rooted.groupBy("root").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
     leaders = materialize(components.filter("members > 1").drop("members"))
@@ -122,7 +122,7 @@ def _buckets(distinct: DataFrame, radius: int, crowded: int) -> DataFrame:
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """From entries sorted by bucket, edges that connect the same fingerprints as all links within buckets would."""
-    for entries in _whole_buckets(batches):
+    for entries in whole_groups(batches, "bucket"):
         buckets, prints = entries["bucket"].to_numpy(), entries["fingerprint"].to_numpy()
         bucket_ends = np.searchsorted(buckets, buckets, "right")
         distinct, nodes = np.unique(prints, return_inverse=True)
@@ -136,18 +136,6 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
         yield pa.record_batch([distinct[end] for end in stars(root)], names=["node", "root"])
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same sorted rows, in batches that end where a bucket ends."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        buckets = rows["bucket"].to_numpy()
-        last_start = int(np.searchsorted(buckets, buckets[-1]))
-        yield rows[:last_start]
-        held = [rows[last_start:]]
-    yield from held
-
-
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words, text_offsets = split_words(pc.ascii_lower(texts))
     spaced, word_offsets = flat_bytes(pc.binary_join_element_wise(words, "", " "))
