@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from galley.config import Config, ConfigError
 from galley.jobs import all_jobs
 from galley.plans.dimensions import dimension
+from galley.plans.erasure import count_rows, describe_erasure, erase_customers
 from galley.plans.ledger import read_ledger
 from galley.plans.refresh import describe_warehouse, refresh_warehouse
 from galley.plans.uploads import load_csv_tables, upsert_menu_uploads
@@ -61,6 +62,13 @@ def _ledger(spark: SparkSession, config: Config, _: argparse.Namespace) -> DataF
     return read_ledger(config.open_warehouse(spark)).orderBy(F.desc("run_no"), "dataset", "measure")
 
 
+def _erase(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = config.open_warehouse(spark)
+    before = count_rows(warehouse)
+    erase_customers(warehouse, spark.read.parquet(arguments.customers))
+    return describe_erasure(warehouse, before)
+
+
 def _load_csv(spark: SparkSession, config: Config, arguments: argparse.Namespace) -> DataFrame:
     target = config.open_database(spark) if arguments.into == "source" else config.open_warehouse(spark).staging
     dialect = {"separator": arguments.separator, "encoding": arguments.encoding}
@@ -115,6 +123,9 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "take new input through bronze and silver to gold")
     command("ledger", _ledger, "show the rule failures, dropped rows and changed profiles of each refresh")
 
+    erase = command("erase", _erase, "erase customers' details and reviews, and keep them out of later refreshes")
+    erase.add_argument("customers", help="a Parquet table with the column customer_id")
+
     load = command("load-csv", _load_csv, "load folders of uploaded CSV files into the five source tables")
     load.add_argument("uploads", help="the folder that holds one numbered subfolder per upload")
     load.add_argument("--into", choices=("source", "staging"), default="staging")

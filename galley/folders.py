@@ -36,6 +36,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._path, name))
 
+    def mark(self, name: str) -> None:
+        """Make sure that an empty file of that name is inside."""
+        self._files.createNewFile(self._path_of(self._path, name))
+
     def read_bytes(self, name: str) -> bytes:
         stream = self._files.open(self._path_of(self._path, name))
         try:

@@ -7,7 +7,6 @@ from galley.plans import facts
 from galley.plans.bronze import BRONZE_ORDER_COLUMNS, union_orders
 from galley.plans.dimensions import DIMENSIONS, PRIOR_SNAPSHOT_FILES, dimension
 from galley.schemas import HISTORICAL_ORDERS, MODEL_REPLIES, REVIEWS, TableSpec
-from galley.session import materialize
 from galley.sources.interfaces import Topic
 from galley.sources.parquet import ParquetFolder
 from galley.sources.topic import FileTopic
@@ -42,10 +41,7 @@ class ChainData(ParquetFolder):
         return facts.fact_order_items(self.bronze_orders())
 
     def order_facts(self) -> tuple[DataFrame, DataFrame]:
-        """The order fact and the line fact, each cheap to read several times: their JSON is parsed once."""
-        typed = facts.typed_orders(facts.with_lines(self.bronze_orders()))
-        parsed = materialize(typed.select(*facts.ORDER_COLUMNS, "lines"))
-        return facts.valid_orders(parsed), facts.fact_order_items(parsed)
+        return facts.order_facts(self.bronze_orders())
 
     def recorded_analysis(self, reviews: DataFrame) -> DataFrame:
         """Analyze reviews with the model replies that lie in the folder."""

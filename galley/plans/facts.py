@@ -15,7 +15,7 @@ from galley.operators.lexicon import DEFAULT_LEXICON, Lexicon, classify_reviews
 from galley.operators.model_calls import TextModel, query_model
 from galley.operators.skew import BROADCAST_LIMIT
 from galley.schemas import ISSUE_FLAGS, ORDER_LINE_FIELDS, SENTIMENTS, VERDICT_FIELDS
-from galley.session import estimated_bytes
+from galley.session import estimated_bytes, materialize
 
 # Accepted values. Some tills write `confirm` for `confirmed`.
 ORDER_STATUSES = ("pending", "confirm", "confirmed", "preparing", "ready", "delivered", "completed")
@@ -118,6 +118,12 @@ def fact_order_items(orders: DataFrame, rules: Rules = LINE_RULES) -> DataFrame:
     return expect_or_drop(explode_items(orders), rules).select(*LINE_COLUMNS)
 
 
+def order_facts(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The order fact and the line fact, each cheap to read several times: their JSON is parsed once."""
+    parsed = materialize(typed_orders(with_lines(orders)).select(*ORDER_COLUMNS, "lines"))
+    return valid_orders(parsed), fact_order_items(parsed)
+
+
 def analyze_with_model(reviews: DataFrame, model_factory: Callable[[], TextModel], name: str = "model") -> DataFrame:
     """Ask a text model about every review that has text, and keep the `prompt` too."""
     prompted = reviews.withColumn("prompt", review_prompt(F.col("review_text")))

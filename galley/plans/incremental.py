@@ -17,7 +17,7 @@ from galley.plans.dimensions import dimension
 from galley.plans.facts import FACT_RULES
 from galley.plans.gold import PROFILE_ORDER_COLUMNS, customer_360, daily_sales_summary, one_file_per_date
 from galley.schemas import CUSTOMERS, RESTAURANTS
-from galley.session import checkpoint, empty_like, materialize
+from galley.session import empty_like, materialize
 from galley.sources.sinks import catch_up, each_batch
 from galley.sources.warehouse import Table, Warehouse
 
@@ -79,7 +79,7 @@ def upsert_profiles(profiles: Table, fresh: DataFrame, announce: Announce | None
     stored = profiles.read()
     known = stored.select("customer_id", F.lit(False).alias("is_new"))
     differing = unmatched(fresh, stored, fresh.columns).join(known, "customer_id", "left").fillna({"is_new": True})
-    changed = checkpoint(differing)
+    changed = materialize(differing)
     marks = changed.select("customer_id", "is_new")
     if not changed.isEmpty():
         if announce:

@@ -5,17 +5,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from galley.plans import bronze, facts, gold, silver
-from galley.plans.dimensions import dimension, sync_dimensions
+from galley.plans.dimensions import DIMENSIONS, dimension, dimension_name, sync_dimensions
 from galley.plans.incremental import catch_up_profiles, stream_sales_refresh
 from galley.plans.ledger import LedgerRun
-from galley.schemas import HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS
+from galley.schemas import HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS, SOURCE_TABLES
 from galley.session import concurrently
+from galley.sources.erased import ErasedCustomers, WithoutErased
 from galley.sources.interfaces import TableSource, Topic
 from galley.sources.sinks import append_stream, catch_up
 from galley.sources.warehouse import Table, Warehouse
 
+PUBLISHED_TABLES = {
+    *(spec.name for spec in SOURCE_TABLES),
+    "orders",
+    *map(dimension_name, DIMENSIONS),
+    *facts.FACT_RULES,
+    *("daily_sales_summary", "customer_360", "daily_restaurant_reviews"),
+}
+
 # The column whose sum lets a table be reconciled with the layer below it.
 CONTROL_TOTALS = {
     "fact_orders": "total_amount",
@@ -35,15 +45,16 @@ def refresh_warehouse(
     """Take in whatever is new and bring all fifteen tables up to date. The run is recorded in the ledger.
 
     Every step either replaces its table all or nothing or resumes from a checkpoint. So the job can be stopped
-    anywhere and run again, and no message, order or review is taken in, or sent to a model, twice.
+    anywhere and run again, and no message, order or review is taken in, or sent to a model, twice. The details
+    and reviews of erased customers are left out, even if the source still has them.
     """
     loaded_at = loaded_at or datetime.now(UTC)
     run = LedgerRun(warehouse)
-    bronze.ingest_tables(source, warehouse.bronze, loaded_at=loaded_at)
+    bronze.ingest_tables(WithoutErased(source, ErasedCustomers(warehouse)), warehouse.bronze, loaded_at=loaded_at)
     silver_steps = [
         lambda: sync_dimensions(warehouse.bronze, warehouse.silver, loaded_at),
         lambda: _extend_order_facts(topic, warehouse, run),
-        lambda: _extend_review_fact(analyze, warehouse, run),
+        lambda: _take_in_reviews(analyze, warehouse, run),
     ]
     concurrently(warehouse.spark, silver_steps)
     _refresh_gold(warehouse, run)
@@ -65,6 +76,22 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(describe, warehouse.tables()))
 
 
+def extend_review_fact(analyzed: DataFrame, warehouse: Warehouse, run: LedgerRun) -> None:
+    """Append the valid ones of a stream of analyzed reviews to their fact, and count those that fail a rule."""
+    catch_up(silver.stream_reviews(analyzed, warehouse.silver, origin="bronze"), count_review_failures(analyzed, run))
+
+
+def count_review_failures(analyzed: DataFrame, run: LedgerRun) -> DataStreamWriter:
+    return run.count_failures("fact_reviews", facts.extract_review_analysis(analyzed.filter("NOT is_counted")))
+
+
+def refresh_scorecards(warehouse: Warehouse) -> None:
+    """Replace `daily_restaurant_reviews` by what the review fact says now."""
+    restaurants, reviews = dimension(warehouse.silver, RESTAURANTS), warehouse.silver.table("fact_reviews")
+    scorecards = gold.daily_restaurant_reviews(restaurants.read(), reviews.read())
+    warehouse.gold.table("daily_restaurant_reviews").replace(scorecards)
+
+
 def _extend_order_facts(topic: Topic, warehouse: Warehouse, run: LedgerRun) -> None:
     catch_up(bronze.stream_orders(topic, warehouse.bronze.read(HISTORICAL_ORDERS), warehouse))
     # Parsing the lines is most of the work, so it is done once for both facts and their rule counts.
@@ -80,22 +107,16 @@ def _extend_order_facts(topic: Topic, warehouse: Warehouse, run: LedgerRun) -> N
     )
 
 
-def _extend_review_fact(analyze: facts.ReviewAnalysis, warehouse: Warehouse, run: LedgerRun) -> None:
+def _take_in_reviews(analyze: facts.ReviewAnalysis, warehouse: Warehouse, run: LedgerRun) -> None:
     analyzed = silver.analyze_new_reviews(warehouse.bronze.read(REVIEWS), analyze, warehouse)
-    catch_up(
-        silver.stream_reviews(analyzed, warehouse.silver, origin="bronze"),
-        run.count_failures("fact_reviews", facts.extract_review_analysis(analyzed)),
-    )
+    extend_review_fact(analyzed, warehouse, run)
 
 
 def _refresh_gold(warehouse: Warehouse, run: LedgerRun) -> None:
-    orders, reviews = map(warehouse.silver.table, ("fact_orders", "fact_reviews"))
-
-    def sales() -> None:
-        catch_up(stream_sales_refresh(orders, warehouse.gold.table("daily_sales_summary")))
-
-    def scorecards() -> None:
-        rows = gold.daily_restaurant_reviews(dimension(warehouse.silver, RESTAURANTS).read(), reviews.read())
-        warehouse.gold.table("daily_restaurant_reviews").replace(rows)
-
-    concurrently(warehouse.spark, [sales, scorecards, lambda: catch_up_profiles(warehouse, run.note_profiles)])
+    orders, sales = warehouse.silver.table("fact_orders"), warehouse.gold.table("daily_sales_summary")
+    steps = [
+        lambda: catch_up(stream_sales_refresh(orders, sales)),
+        lambda: refresh_scorecards(warehouse),
+        lambda: catch_up_profiles(warehouse, run.note_profiles),
+    ]
+    concurrently(warehouse.spark, steps)

@@ -48,7 +48,8 @@ def follow(job: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
 def append_stream(stream: DataFrame, target: Table, origin: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append each row to the table exactly once, across restarts. The table accepts no stream of another `origin`."""
     location = target.create_if_absent(stream.schema, partition_by, streamed_from=origin)
-    writer = stream.writeStream.format("parquet").options(path=location, checkpointLocation=target.stream_checkpoint)
+    folders = {"path": location, "checkpointLocation": target.checkpoint_for(location)}
+    writer = stream.writeStream.format("parquet").options(**folders)
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 

@@ -12,17 +12,25 @@ _VERSION_NAME = re.compile(r"v\d{9}")
 _MANIFEST = "_manifest.json"
 
 
+def version_number(version: str) -> int:
+    """The number in a version's path, from 1."""
+    return int(version[-9:])
+
+
 class VersionedFolder:
     """A folder of numbered versions, of which the newest complete one is current.
 
     Spark cannot overwrite files that it is reading, and an overwrite that fails loses them. So each rewrite goes
     to a new subfolder, and a small manifest, written last, makes it current. One process may write at a time.
+
+    `made` gathers the versions that this run writes, by path. Objects that stand for the same folder can share it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, made: dict[str, NewFolder] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._own_versions: list[NewFolder] = []
+        self._made = {} if made is None else made
+        self._published: list[str] = []
 
     def current(self) -> str | None:
         """The path of the current version, or None if nothing has been published."""
@@ -34,14 +42,15 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], manifest: dict | None = None) -> str:
         """Have `write` fill a new version and make that current. If it fails, the current version stays."""
-        last = max((int(version[-9:]) for version in self._versions()), default=0)
+        last = max(map(version_number, self._versions()), default=0)
         version = NewFolder(self.spark, f"{self.path}/v{last + 1:09d}")
+        self._made[version.path] = version
         write(version.path)
         version.write_bytes(_MANIFEST, json.dumps(manifest or {}).encode())
         # A long-running writer removes the old versions that it made itself, except the one that readers may be using.
-        self._own_versions.append(version)
-        if len(self._own_versions) > 2:
-            self._own_versions.pop(0).remove()
+        self._published.append(version.path)
+        if len(self._published) > 2:
+            self._remove_if_own(self._published.pop(0))
         return version.path
 
     def superseded(self) -> list[str]:
@@ -49,6 +58,16 @@ class VersionedFolder:
         current = self.current()
         return [version for version in self._versions() if current and version < current]
 
+    def remove_own_superseded(self) -> list[str]:
+        """Remove the `superseded` versions that this run made, and return those that other runs made."""
+        for version in self.superseded():
+            self._remove_if_own(version)
+        return self.superseded()
+
+    def _remove_if_own(self, version: str) -> None:
+        if own := self._made.pop(version, None):
+            own.remove()
+
     def _versions(self) -> list[str]:
         names = Folder(self.spark, self.path).subfolders()
         return [f"{self.path}/{name}" for name in names if _VERSION_NAME.fullmatch(name)]

@@ -5,14 +5,18 @@ from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galley.folders import Folder
+from galley.folders import Folder, NewFolder
 from galley.operators.merge import matched, require_unique, unmatched, upsert_evolving
 from galley.schemas import TableSpec
 from galley.session import few_listing_tasks, materialize, scratch_folder
 from galley.sources.interfaces import FILES_OF_ANY_AGE, FILES_PER_BATCH, LoadMode
-from galley.sources.versions import VersionedFolder
+from galley.sources.versions import VersionedFolder, version_number
+
+# This mark hides the partition in whose folder it lies. In a table's own folder, it says that there may be such.
+_RETIRED = "_retired"
 
 
 class SchemaMismatchError(ValueError):
@@ -38,7 +42,7 @@ class Table:
         self.layer = layer
         self.name = name
         self.catalog_name = f"{layer.database}.{name}"
-        self.folder = VersionedFolder(self.spark, f"{layer.path}/{name}")
+        self.folder = VersionedFolder(self.spark, f"{layer.path}/{name}", layer.made)
         self.stream_checkpoint = f"{self.folder.path}/stream_checkpoint"
 
     def exists(self) -> bool:
@@ -47,7 +51,8 @@ class Table:
     def read(self) -> DataFrame:
         files = self._files()
         with few_listing_tasks(self.spark):
-            return self.spark.read.schema(files.schema).parquet(files.location).select(*files.schema.names)
+            rows = self.spark.read.schema(files.schema).parquet(files.location).select(*files.schema.names)
+        return self._without_retired(rows, files)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows with these values in the first partition column of a table that batch writes fill.
@@ -59,15 +64,20 @@ class Table:
         paths = [f"{files.location}/{name}" for name in names if folder.has(name)]
         reader = self.spark.read.schema(files.schema).option("basePath", files.location)
         with few_listing_tasks(self.spark):
-            return reader.parquet(*paths).select(*files.schema.names)
+            return self._without_retired(reader.parquet(*paths).select(*files.schema.names), files)
 
     def read_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-        """The rows that an append-only table has, then those appended later; without a limit, all new ones at once."""
+        """The rows that an append-only table has, then those appended later; without a limit, all new ones at once.
+
+        If a table without partitions has been replaced since the stream last ran, all its rows come again.
+        """
         files = self._files()
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        # This turns off the search for partitions, which refuses a checkpoint that names another version's files.
+        options["recursiveFileLookup"] = not files.partition_by
         # Batches bring their partition columns last, even if the table had no partition yet when the stream began.
         as_scanned = StructType(sorted(files.schema, key=lambda field: field.name in files.partition_by))
-        reader = self.spark.readStream.schema(as_scanned).options(**limit, **FILES_OF_ANY_AGE)
+        reader = self.spark.readStream.schema(as_scanned).options(**options, **FILES_OF_ANY_AGE)
         with few_listing_tasks(self.spark):
             return reader.parquet(files.location).select(*files.schema.names)
 
@@ -109,6 +119,32 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {clauses}")
         return self
 
+    def retire_partitions(self, values: Collection[str]) -> None:
+        """Take these values of the only partition column out of the table until they are written again.
+
+        No file is removed: a mark hides the folder from `read`, and the catalog forgets it.
+        """
+        files = self._files()
+        self._require_writer(files, streamed_from=None)
+        [column], folder = files.partition_by, Folder(self.spark, files.location)
+        for value in values:
+            if folder.has(f"{column}={value}"):
+                folder.mark(_RETIRED)
+                folder.mark(f"{column}={value}/{_RETIRED}")
+        self._refresh_catalog(files)
+        self._forget_retired(files)
+
+    def start_over(self) -> None:
+        """Give a table that a stream appends to an empty version, into which the stream delivers all its rows anew."""
+        if self.exists():
+            files = self._files()
+            self._publish(lambda _: None, files.schema, files.partition_by, files.streamed_from)
+
+    def checkpoint_for(self, location: str) -> str:
+        """The checkpoint of the stream that appends to this version of the table."""
+        number = version_number(location)
+        return self.stream_checkpoint if number == 1 else f"{self.stream_checkpoint}_{number}"
+
     def append(self, df: DataFrame) -> Self:
         """Add rows to a table without partitions."""
         if not self.exists():
@@ -147,10 +183,34 @@ class Table:
     def partition_values(self) -> list[str]:
         """The values of the first partition column."""
         files = self._files()
+        return sorted(set(self._folder_values(files)) - set(self._retired(files)))
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced versions and retired partitions, which a retention job may remove."""
+        files = self._files()
+        retired = (f"{files.location}/{files.partition_by[0]}={value}" for value in self._retired(files))
+        return [*self.folder.superseded(), *retired]
+
+    def _folder_values(self, files: _Files) -> list[str]:
         prefix = f"{files.partition_by[0]}="
         names = Folder(self.spark, files.location).subfolders()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def _retired(self, files: _Files) -> list[str]:
+        folder = Folder(self.spark, files.location)
+        values = self._folder_values(files) if files.partition_by and folder.has(_RETIRED) else []
+        return [value for value in values if folder.has(f"{files.partition_by[0]}={value}/{_RETIRED}")]
+
+    def _without_retired(self, rows: DataFrame, files: _Files) -> DataFrame:
+        retired = self._retired(files)
+        return rows.filter(~F.col(files.partition_by[0]).cast("string").isin(retired)) if retired else rows
+
+    def _forget_retired(self, files: _Files) -> None:
+        """The catalog entry is external, so dropping its partitions removes no file."""
+        clauses = [f"PARTITION ({files.partition_by[0]} = {_quoted(value)})" for value in self._retired(files)]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} DROP IF EXISTS {', '.join(clauses)}")
+
     def _files(self) -> _Files:
         location = self.folder.current()
         if location is None:
@@ -210,6 +270,7 @@ class Table:
         )
         if tracked:
             self.spark.catalog.recoverPartitions(self.catalog_name)
+            self._forget_retired(files)
 
 
 class Layer:
@@ -220,6 +281,7 @@ class Layer:
         self.path = path
         self.database = database
         self.quality = quality
+        self.made: dict[str, NewFolder] = {}
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -262,8 +324,8 @@ class Warehouse:
         return [table for layer in (self.bronze, self.silver, self.gold) for table in layer.tables()]
 
     def superseded(self) -> list[str]:
-        """The folders of table versions that a later one has replaced, for a retention job to remove."""
-        return [folder for table in (*self.tables(), *self.staging.tables()) for folder in table.folder.superseded()]
+        """The folders of replaced table versions and retired partitions, for a retention job to remove."""
+        return [folder for table in (*self.tables(), *self.staging.tables()) for folder in table.superseded()]
 
     def artifact(self, name: str) -> VersionedFolder:
         """The place of an output that is not a table, such as a trained model or an export."""

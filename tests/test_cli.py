@@ -55,7 +55,7 @@ def test_a_bad_option_is_explained(tiny_dir, capsys, option, hint):
     assert hint in capsys.readouterr().err
 
 
-def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path, capsys):
+def test_refreshes_uploads_and_erasures_share_a_warehouse(spark, settings_file, tmp_path, capsys):
     main(["refresh", "--config", settings_file])
     assert rows(spark.sql(f"SELECT customer_id, total_orders FROM {tmp_path.name}_gold.customer_360")) == [("C1", 1)]
 
@@ -68,6 +68,9 @@ def test_refreshes_and_uploads_share_a_warehouse(spark, settings_file, tmp_path,
     main(["ledger", "--config", settings_file, "--rows", "99"])
     assert capsys.readouterr().out.count("valid_item_count") == 2
 
+    main(["erase", f"{tmp_path}/raw/customers.parquet", "--config", settings_file])
+    assert spark.table(f"{tmp_path.name}_gold.customer_360").isEmpty()
+
 
 def test_word_lists_classify_only_when_asked_to(spark):
     with pytest.raises(ConfigError, match="word_lists"):
