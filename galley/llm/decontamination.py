@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from galley.llm.arrays import (
     as_lists,
     distinct_rows,
+    distinct_values,
     flat_bytes,
     from_flat_bytes,
     lots,
@@ -54,8 +55,9 @@ class Matching:
     """What counts as an item's presence, and how hard to look for it.
 
     Texts are compared as lower-cased words of letters and digits. An item is present where some stretch of a
-    document is at most `max_edit_ratio` of its length in word edits away. Items of fewer than `min_words` prove
-    nothing and are ignored. One of more than `passage_words` is cut into even passages, any of which gives it away.
+    document is at most `max_edit_ratio` of its length in word edits away. An item of fewer than `min_words` occurs
+    by chance in running text, so it counts only where it is all the words of a line. One of more than `passage_words`
+    is cut into even passages, any of which gives it away.
 
     A verbatim item is always found, and one with the most edits allowed with a probability of about `recall`. An
     index holds `index_bytes` of item text, plus at most one item; a larger benchmark is searched in several blocks,
@@ -167,6 +169,34 @@ class _WindowTable:
                 yield np.repeat(some[run], per_window[run]), self.owners[entries]
 
 
+class _LineTable:
+    """The items that are too short for a window. They are looked up exactly, among the lines that are as short."""
+
+    def __init__(self, words: pa.Array, offsets: np.ndarray, min_words: int):
+        self.min_words = min_words
+        items, spellings = self._short_ones(words, offsets)
+        self.spellings, places = distinct_values(spellings)
+        self.items, self.offsets = items[np.argsort(places)], offsets_of(np.bincount(places))
+
+    def search(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Rows of (item, edits, start, end), with the words of all texts numbered through."""
+        if not len(self.items):
+            return
+        words, offsets = _words(pc.split_pattern(texts, "\n").flatten())
+        lines, spellings = self._short_ones(words, offsets)
+        places = pc.index_in(spellings, self.spellings).fill_null(-1).to_numpy()
+        lines, places = lines[places >= 0], places[places >= 0]
+        counts = self.offsets[places + 1] - self.offsets[places]
+        items, lines = self.items[ranges(self.offsets[places], counts)], np.repeat(lines, counts)
+        yield np.column_stack([items, np.zeros_like(items), offsets[lines], offsets[lines + 1]])
+
+    def _short_ones(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Which sequences have some words but fewer than `min_words`, and those words as one text each."""
+        lengths = np.diff(offsets)
+        short = np.flatnonzero((lengths > 0) & (lengths < self.min_words))
+        return short, pc.binary_join(as_lists(words, offsets).take(short), " ")
+
+
 class BenchmarkIndex:
     """One block of benchmark items, ready to be searched for within a task."""
 
@@ -177,6 +207,7 @@ class BenchmarkIndex:
         width_classes = np.floor(np.log((passages != PADDING).sum(axis=1)) / math.log(_WIDTH_STEP))
         members = (width_classes == own for own in np.unique(width_classes))
         self._tables = [_WindowTable(passages[own], items[own], matching) for own in members]
+        self._lines = _LineTable(words, offsets, matching.min_words)
         self._margin = max((table.passages.shape[1] + 3 * table.edits for table in self._tables), default=1)
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -186,7 +217,10 @@ class BenchmarkIndex:
         numbers = np.insert(self._numbers(words), np.repeat(offsets, self._margin), PADDING)
         text_starts = offsets[:-1] + self._margin * np.arange(1, len(offsets))
         phrases = [_Phrases.of(numbers, size) for size in _PHRASE_SIZES]
-        found = (rows for table in self._tables for rows in table.search(numbers, phrases))
+        found = [rows for table in self._tables for rows in table.search(numbers, phrases)]
+        for rows in self._lines.search(texts):
+            rows[:, 2:] += self._margin * np.searchsorted(offsets, rows[:, [2]], "right")
+            found.append(rows)
         items, edits, starts, ends = np.concatenate([np.empty((0, 4), np.int64), *found]).T
         owners = np.searchsorted(text_starts, ends) - 1
         ranked = np.lexsort([ends, starts, edits, items, owners])
@@ -211,7 +245,7 @@ def find_contamination(
     """A stored table with a row for each document and item in it: id, item_id, edits, start_word and end_word.
 
     `benchmark` has `item_id` and `text`. Whole texts are searched, and the closest match is reported, by its word
-    positions from 0 with the end excluded. Null and empty texts match nothing, on either side. Repeated documents
+    positions from 0 with the end excluded. Null and wordless texts match nothing, on either side. Repeated documents
     give repeated rows, whereas a repeated item counts once. An empty table matches nothing either.
     """
     items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).filter("text IS NOT NULL").distinct()
