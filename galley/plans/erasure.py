@@ -31,10 +31,11 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> list[str]:
     """
     if foreign := sorted({table.name for table in warehouse.tables()} - refresh.PUBLISHED_TABLES):
         raise OtherWriterError(f"Other jobs keep {foreign} in this warehouse, and an erasure would not reach those")
+    warehouse.silver.table("fact_reviews").require_writer(refresh.FACT_ORIGIN)
     erased = ErasedCustomers(warehouse)
     erased.add(customers)
     snapshots = [
-        *(warehouse.bronze.table(spec.name) for spec in (CUSTOMERS, REVIEWS)),
+        *(layer.table(spec.name) for layer in (warehouse.bronze, warehouse.staging) for spec in (CUSTOMERS, REVIEWS)),
         dimension(warehouse.silver, CUSTOMERS),
         warehouse.gold.table("customer_360"),
         warehouse.staging.table("profile_changes"),

@@ -18,6 +18,8 @@ from galley.sources.interfaces import TableSource, Topic
 from galley.sources.sinks import append_stream, catch_up
 from galley.sources.warehouse import Table, Warehouse
 
+# Where the facts of a refresh are streamed from, which tells them from those that other jobs keep.
+FACT_ORIGIN = "bronze"
 PUBLISHED_TABLES = {
     *(spec.name for spec in SOURCE_TABLES),
     "orders",
@@ -78,7 +80,7 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
 
 def extend_review_fact(analyzed: DataFrame, warehouse: Warehouse, run: LedgerRun) -> None:
     """Append the valid ones of a stream of analyzed reviews to their fact, and count those that fail a rule."""
-    catch_up(silver.stream_reviews(analyzed, warehouse.silver, origin="bronze"), count_review_failures(analyzed, run))
+    catch_up(silver.stream_reviews(analyzed, warehouse.silver, FACT_ORIGIN), count_review_failures(analyzed, run))
 
 
 def count_review_failures(analyzed: DataFrame, run: LedgerRun) -> DataStreamWriter:
@@ -97,11 +99,11 @@ def _extend_order_facts(topic: Topic, warehouse: Warehouse, run: LedgerRun) -> N
     # Parsing the lines is most of the work, so it is done once for both facts and their rule counts.
     parsed = warehouse.staging.table("parsed_orders")
     typed = facts.typed_orders(facts.with_lines(warehouse.bronze.table("orders").read_stream()))
-    catch_up(append_stream(typed.select(*facts.ORDER_COLUMNS, "lines"), parsed, origin="bronze"))
+    catch_up(append_stream(typed.select(*facts.ORDER_COLUMNS, "lines"), parsed, FACT_ORIGIN))
     orders = parsed.read_stream()
     catch_up(
-        silver.extend_fact(facts.valid_orders(orders), warehouse.silver.table("fact_orders"), origin="bronze"),
-        silver.stream_order_items(orders, warehouse.silver, origin="bronze"),
+        silver.extend_fact(facts.valid_orders(orders), warehouse.silver.table("fact_orders"), FACT_ORIGIN),
+        silver.stream_order_items(orders, warehouse.silver, FACT_ORIGIN),
         run.count_failures("fact_orders", orders),
         run.count_failures("fact_order_items", facts.explode_items(orders)),
     )

@@ -5,14 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from galley.plans import gold
+from galley.plans import gold, silver
 from galley.plans.chain_data import ChainData
 from galley.plans.erasure import count_rows, describe_erasure, erase_customers
 from galley.plans.ledger import read_ledger
 from galley.plans.refresh import refresh_warehouse
+from galley.schemas import REVIEWS
 from galley.session import literal_rows
+from galley.sources.interfaces import LoadMode
 from galley.sources.warehouse import OtherWriterError, Table, Warehouse
-from tests.building import customer, deliver, order, reply, review
+from tests.building import customer, deliver, frame, order, reply, review
 from tests.comparing import rows
 
 PRIVATE = "private"
@@ -53,6 +55,7 @@ def refreshed(spark, warehouse, tmp_path) -> Warehouse:
         **reviews(review("V1", PRIVATE), review("V2", customer_id="C2"), review("V3", customer_id=None)),
     )
     refresh(spark, tmp_path, warehouse)
+    warehouse.staging.load(frame(spark, REVIEWS, [review("uploaded", PRIVATE)]), REVIEWS, LoadMode.APPEND)
     return warehouse
 
 
@@ -102,3 +105,10 @@ def test_a_warehouse_with_tables_of_other_jobs_is_refused(spark, warehouse):
     warehouse.silver.table("mailing_list").replace(requests(spark, "C1"))
     with pytest.raises(OtherWriterError, match="mailing_list"):
         erase_customers(warehouse, requests(spark, "C1"))
+
+
+def test_a_review_fact_that_another_stream_keeps_is_left_whole(spark, warehouse, tmp_path):
+    silver.run_fact_reviews(spark, deliver(tmp_path, **reviews(review("V1"))), warehouse)
+    with pytest.raises(OtherWriterError):
+        erase_customers(warehouse, requests(spark, "C1"))
+    assert stored_reviews(warehouse) == ["V1"]
