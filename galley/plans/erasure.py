@@ -10,7 +10,7 @@ from galley.plans import refresh
 from galley.plans.dimensions import dimension
 from galley.plans.ledger import LedgerRun
 from galley.schemas import CUSTOMERS, REVIEWS
-from galley.session import concurrently, materialize
+from galley.session import bulk_storage, concurrently, materialize
 from galley.sources.erased import ErasedCustomers
 from galley.sources.sinks import catch_up
 from galley.sources.warehouse import OtherWriterError, Table, Warehouse
@@ -41,7 +41,8 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> list[str]:
         warehouse.staging.table("profile_changes"),
     ]
     steps = [partial(_erase_rows, table, erased) for table in snapshots] + [partial(_erase_reviews, warehouse, erased)]
-    remaining = [folder for folders in concurrently(warehouse.spark, steps) for folder in folders]
+    with bulk_storage(warehouse.spark):
+        remaining = [folder for folders in concurrently(warehouse.spark, steps) for folder in folders]
     if remaining:
         _log.warning("Erased rows may remain in these table versions until they are removed: %s", ", ".join(remaining))
     return remaining

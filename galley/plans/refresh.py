@@ -12,7 +12,7 @@ from galley.plans.dimensions import DIMENSIONS, dimension, dimension_name, sync_
 from galley.plans.incremental import catch_up_profiles, stream_sales_refresh
 from galley.plans.ledger import LedgerRun
 from galley.schemas import HISTORICAL_ORDERS, MONEY_TOTAL, RESTAURANTS, REVIEWS, SOURCE_TABLES
-from galley.session import concurrently
+from galley.session import bulk_storage, concurrently
 from galley.sources.erased import ErasedCustomers, WithoutErased
 from galley.sources.interfaces import TableSource, Topic
 from galley.sources.sinks import append_stream, catch_up
@@ -52,14 +52,15 @@ def refresh_warehouse(
     """
     loaded_at = loaded_at or datetime.now(UTC)
     run = LedgerRun(warehouse)
-    bronze.ingest_tables(WithoutErased(source, ErasedCustomers(warehouse)), warehouse.bronze, loaded_at=loaded_at)
     silver_steps = [
         lambda: sync_dimensions(warehouse.bronze, warehouse.silver, loaded_at),
         lambda: _extend_order_facts(topic, warehouse, run),
         lambda: _take_in_reviews(analyze, warehouse, run),
     ]
-    concurrently(warehouse.spark, silver_steps)
-    _refresh_gold(warehouse, run)
+    with bulk_storage(warehouse.spark):
+        bronze.ingest_tables(WithoutErased(source, ErasedCustomers(warehouse)), warehouse.bronze, loaded_at=loaded_at)
+        concurrently(warehouse.spark, silver_steps)
+        _refresh_gold(warehouse, run)
     run.close(warehouse.gold.table("customer_360"))
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from galley.plans import gold, silver
+from galley.plans import gold, incremental, silver
 from galley.plans.chain_data import ChainData
 from galley.plans.erasure import count_rows, describe_erasure, erase_customers
 from galley.plans.ledger import read_ledger
@@ -84,6 +84,22 @@ def test_no_file_keeps_an_erased_row_and_no_refresh_restores_one(spark, refreshe
     assert rows(judged.select("run_no", "total_rows")) == [(1, 3), (2, 1)]
 
 
+def test_an_erasure_leaves_compact_files_and_no_profile_to_recompute(spark, refreshed, tmp_path, monkeypatch):
+    recomputed, profiles_of = [], incremental.profiles_of
+
+    def watched(affected, *tables):
+        recomputed.append(rows(affected))
+        return profiles_of(affected, *tables)
+
+    monkeypatch.setattr(incremental, "profiles_of", watched)
+    erase_customers(refreshed, requests(spark, "C1"))
+    refresh(spark, tmp_path, refreshed)
+    assert recomputed == [[]]
+    files = (file for table in refreshed.tables() for file in Path(table.folder.path).rglob("*.parquet"))
+    footers = [footer for footer in map(pq.read_metadata, files) if footer.num_rows]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
 def test_a_later_run_completes_an_erasure_and_names_the_folders_of_earlier_runs(spark, refreshed, monkeypatch):
     replace = Table.replace
 
