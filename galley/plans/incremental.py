@@ -81,7 +81,7 @@ def profiles_of(affected: DataFrame, customers: DataFrame, restaurants: DataFram
     # Stored, the customers have a known size; if they are few, Spark filters the facts without shuffling them.
     affected = materialize(affected.distinct())
     if affected.isEmpty():
-        return empty_like(customer_360(customers, restaurants, *facts))
+        return _no_profiles(customers, restaurants, facts)
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "customer_id", "left_semi")
@@ -126,8 +126,7 @@ def catch_up_profiles(warehouse: Warehouse, announce: Announce | None = None) ->
     names = restaurants.select("restaurant_id", "name")
     tables = [warehouse.silver.table(name) for name in FACT_RULES]
     facts, arriving = Facts(*map(Table.read, tables)), Facts(*(table.read_stream(None) for table in tables))
-    everyone = customer_360(customers, restaurants, *facts)
-    profiles.create_if_absent(everyone.schema)
+    profiles.create_if_absent(_no_profiles(customers, restaurants, facts).schema)
     refreshed = False
 
     def affected(new_ids: DataFrame) -> DataFrame:
@@ -142,7 +141,10 @@ def catch_up_profiles(warehouse: Warehouse, announce: Announce | None = None) ->
 
     def refresh(new_ids: DataFrame, _: int) -> None:
         nonlocal refreshed
-        fresh = profiles_of(affected(new_ids), customers, restaurants, facts) if last_names.exists() else everyone
+        if last_names.exists():
+            fresh = profiles_of(affected(new_ids), customers, restaurants, facts)
+        else:
+            fresh = customer_360(customers, restaurants, *facts)
         upsert_profiles(profiles, fresh, announce)
         last_names.replace(names)
         refreshed = True
@@ -153,3 +155,8 @@ def catch_up_profiles(warehouse: Warehouse, announce: Announce | None = None) ->
     if not refreshed:
         # No fact is new, but a dimension may have changed.
         refresh(empty_like(new_ids), 0)
+
+
+def _no_profiles(customers: DataFrame, restaurants: DataFrame, facts: Facts) -> DataFrame:
+    """The columns of a profile. Given the real facts, `customer_360` would at once search them for repeated ids."""
+    return customer_360(*map(empty_like, (customers, restaurants, *facts)))

@@ -71,6 +71,14 @@ def test_a_further_run_with_replayed_batches_changes_no_table_and_counts_nothing
     assert_matches_sql(totals, statement("expectation_report"), folder)
 
 
+def test_profiles_that_are_up_to_date_open_no_file_of_the_order_facts(refreshed):
+    warehouse, _ = refreshed
+    before = rows(warehouse.gold.table("customer_360").read())
+    with unreadable(Path(warehouse.silver.path).glob("fact_order*/*/order_date=*/*.parquet")):
+        incremental.catch_up_profiles(warehouse)
+    assert rows(warehouse.gold.table("customer_360").read()) == before
+
+
 def test_a_refresh_recomputes_only_the_profiles_that_its_input_affects(spark, tmp_path, warehouse, monkeypatch):
     recomputed, profiles_of = [], incremental.profiles_of
 
