@@ -87,8 +87,7 @@ def profiles_of(affected: DataFrame, customers: DataFrame, restaurants: DataFram
         return rows.join(affected, "customer_id", "left_semi")
 
     orders = materialize(of_affected(facts.orders).select(*PROFILE_ORDER_COLUMNS))
-    items = matched(facts.items, orders, ["order_id"])
-    return customer_360(of_affected(customers), restaurants, orders, items, of_affected(facts.reviews))
+    return customer_360(of_affected(customers), restaurants, orders, facts.items, of_affected(facts.reviews))
 
 
 def upsert_profiles(profiles: Table, fresh: DataFrame, announce: Announce | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from galley.functions.times import utc_date
 from galley.plans import bronze, facts, gold, silver
 from galley.plans.dimensions import DIMENSIONS, dimension, dimension_name, sync_dimensions
 from galley.plans.incremental import catch_up_profiles, stream_sales_refresh
@@ -97,14 +98,16 @@ def refresh_scorecards(warehouse: Warehouse) -> None:
 
 def _extend_order_facts(topic: Topic, warehouse: Warehouse, run: LedgerRun) -> None:
     catch_up(bronze.stream_orders(topic, warehouse.bronze.read(HISTORICAL_ORDERS), warehouse))
-    # Parsing the lines is most of the work, so it is done once for both facts and their rule counts.
+    # Gathering by date and parsing are most of the work, so they are done once for both facts and their rule counts.
+    # Gathering comes first because lines take less room in a shuffle as text than parsed.
     parsed = warehouse.staging.table("parsed_orders")
-    typed = facts.typed_orders(facts.with_lines(warehouse.bronze.table("orders").read_stream()))
+    dated = warehouse.bronze.table("orders").read_stream().withColumn("order_date", utc_date("order_timestamp"))
+    typed = facts.typed_orders(facts.with_lines(silver.by_date(dated)))
     catch_up(append_stream(typed.select(*facts.ORDER_COLUMNS, "lines"), parsed, FACT_ORIGIN))
-    orders = parsed.read_stream()
+    orders, order_fact = parsed.read_stream(), warehouse.silver.table("fact_orders")
     catch_up(
-        silver.extend_fact(facts.valid_orders(orders), warehouse.silver.table("fact_orders"), FACT_ORIGIN),
-        silver.stream_order_items(orders, warehouse.silver, FACT_ORIGIN),
+        silver.extend_fact(facts.valid_orders(orders), order_fact, FACT_ORIGIN, gathered=True),
+        silver.stream_order_items(orders, warehouse.silver, FACT_ORIGIN, gathered=True),
         run.count_failures("fact_orders", orders),
         run.count_failures("fact_order_items", facts.explode_items(orders)),
     )
